@@ -43,7 +43,7 @@ _OPTIONS = {
     "artifact": {"required": True, "choices": list(ARTIFACTS)},
     "kind": {"required": True, "choices": KINDS},
     "out": {"required": True, "help": "folder that the job publishes into"},
-    "roles": {"default": "raw-flows", "help": f"JSON file of column roles, or {' or '.join(_PRESETS)}"},
+    "roles": {"default": "raw-flows", "help": f"{', '.join(_PRESETS)} or a JSON file of roles"},
     "seed": {"type": int, "default": SEED},
     "val-fraction": {"type": float, "default": VAL_FRACTION},
     "through": {"choices": STAGES, "default": STAGES[-1], "help": "the last stage to run"},
@@ -163,8 +163,9 @@ def _roles(spark: SparkSession, args: argparse.Namespace) -> ColumnRoles:
 
 
 def _rows(spark: SparkSession, path: str) -> DataFrame:
-    is_loaded = VersionedFolder(spark, path).versions()
-    return read_loaded(spark, path).rows.drop("file_name") if is_loaded else spark.read.parquet(path)
+    if VersionedFolder(spark, path).versions():
+        return read_loaded(spark, path).rows.drop("file_name")
+    return spark.read.parquet(path)
 
 
 def _splits(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -1,6 +1,6 @@
 """Fitted transforms: learned from the train split alone, then applied unchanged to any rows."""
 
-from flowsieve.features.store import VersionMismatchError, load_transformer
-from flowsieve.features.transformers import ARTIFACTS, FeatureEncoder
+from flowsieve.features.store import VersionMismatchError
+from flowsieve.features.transformers import ARTIFACTS, FeatureEncoder, load_transformer
 
 __all__ = ["ARTIFACTS", "FeatureEncoder", "VersionMismatchError", "load_transformer"]

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import quoted
+from flowsieve.functions.columns import double_sql, quoted
 from flowsieve.operators.order_statistics import OrderStatistics
 from flowsieve.sources.tables import small_table
 
@@ -44,9 +44,7 @@ def fit_numeric(
         if ordered.present[name]
     }
     values = ordered.values_at({name: r.needed() for name, r in ranks.items()}, rank_error)
-    return {
-        name: r.stats({rank: values[name, rank] for rank in r.needed()}) for name, r in ranks.items()
-    }
+    return {name: ranks[name].stats(values[name]) for name in ranks}
 
 
 class _Ranks(NamedTuple):
@@ -93,15 +91,16 @@ def imputed_sql(name: str, stats: Mapping[str, NumericStats]) -> str:
     """SQL for the column as a double with the median filled in; null if train had no value."""
     if name not in stats:
         return "CAST(NULL AS double)"
-    return f"coalesce(nanvl(double({quoted(name)}), NULL), double('{stats[name].median!r}'))"
+    value, median = quoted(name), double_sql(stats[name].median)
+    return f"IF({value} IS NULL, {median}, nanvl(double({value}), {median}))"
 
 
 def scaled_sql(name: str, stats: Mapping[str, NumericStats]) -> str:
     """SQL for the imputed column's distance from the median, in interquartile ranges."""
     if name not in stats:
         return imputed_sql(name, stats)
-    median, scale = stats[name].median, stats[name].scale
-    return f"({imputed_sql(name, stats)} - double('{median!r}')) / double('{scale!r}')"
+    median, spread = double_sql(stats[name].median), double_sql(stats[name].scale)
+    return f"({imputed_sql(name, stats)} - {median}) / {spread}"
 
 
 def impute(df: DataFrame, columns: Sequence[str], stats: Mapping[str, NumericStats]) -> DataFrame:

@@ -31,16 +31,10 @@ class Vocabulary(NamedTuple):
 
     def feature(self) -> Column:
         """The name of the indicator that a row sets; null for an unseen level without a bucket."""
-        return F.get(F.lit(self.features).cast("array<string>"), self._slot())
+        return F.get(F.lit(self.features).cast("array<string>"), self.slot())
 
-    def indicators(self) -> Column:
-        """The 0/1 array of a row: a window onto a constant array whose only 1 is in the middle."""
-        width = len(self.features)
-        zeros = f"array_repeat(0D, {width})"
-        return F.slice(F.expr(f"concat({zeros}, array(1D), {zeros})"), width + 1 - self._slot(), width)
-
-    def _slot(self) -> Column:
-        """The level's place among the kept ones, or the place after them."""
+    def slot(self) -> Column:
+        """The place of a row's level among the kept ones, or else the place after them."""
         kept = F.lit(self.kept).cast("array<string>")
         place = F.array_position(kept, fill_level(column(self.column_name))) - 1
         return F.pmod(place, F.lit(len(self.kept) + 1)).cast("int")
@@ -67,11 +61,10 @@ class Folding:
             .select("column_name", F.when(self._keeps(), F.col("level")).alias("kept"))
             .collect()
         )
-        levels = {name: [row.kept for row in leaders if row.column_name == name] for name in columns}
-        return [
-            Vocabulary(name, sorted(set(found) - {None}), None in found)
-            for name, found in levels.items()
-        ]
+        found = {name: set() for name in columns}
+        for name, kept in leaders:
+            found[name].add(kept)
+        return [Vocabulary(n, sorted(found[n] - {None}), None in found[n]) for n in columns]
 
     def explain(self, counts: DataFrame) -> DataFrame:
         """All `level_counts` with their rank, whether they are kept, and the feature they set."""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.defaults import UNSEEN_CODE
@@ -20,7 +21,7 @@ CODES_SCHEMA = "column_name string, level string, train_rows bigint, code double
 
 # The most that one level of a large vocabulary may weigh if it is to be broadcast.
 _COMMON_LEVEL_BYTES = 256
-_LEVEL, _CODE = "_level", "_code"
+_LEVEL, _ROW = "_level", "_row"
 
 
 @dataclass(frozen=True)
@@ -36,39 +37,53 @@ class LevelCodes:
         return cls(checkpoint(numbered.withColumn("code", F.col("code") - 1.0)))
 
     def encode(self, df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
-        """Put the code of each column into its output column; -1 for a level that train lacks."""
-        for name, output in outputs.items():
-            coded = self._look_up(df.withColumn(_LEVEL, fill_level(column(name))), name)
-            df = coded.withColumn(output, F.coalesce(_CODE, F.lit(UNSEEN_CODE))).drop(_LEVEL, _CODE)
-        return df
+        """Put the code of each column into its output column; -1 for a level that train lacks.
+
+        A small vocabulary is broadcast whole, and of a large one only the common levels. The rows
+        that these do not settle are the only ones to be shuffled.
+        """
+        for name in outputs:
+            entries = F.broadcast(self._entries(name, self._broadcast_part(name)))
+            df = df.join(entries, fill_level(column(name)) == F.col(_LEVEL), "left").drop(_LEVEL)
+        if large := [name for name in outputs if name in self._large]:
+            settled = reduce(and_, (column(_found(name)).isNotNull() for name in large))
+            df = df.where(settled).unionByName(self._look_up_rare(df.where(~settled), large))
+        unseen = F.lit(UNSEEN_CODE)
+        codes = {outputs[name]: F.coalesce(column(_found(name)), unseen) for name in outputs}
+        return df.withColumns(codes).drop(*map(_found, outputs))
 
     @cached_property
-    def _sizes(self) -> dict[str, Row]:
+    def _large(self) -> dict[str, int]:
+        """The train rows of each column whose levels are too many bytes to broadcast."""
         sizes = self.table.groupBy("column_name").agg(
-            F.sum(joins.row_bytes(self.table)).alias("n_bytes"), F.sum("train_rows").alias("n_rows")
+            F.sum("train_rows"), F.sum(joins.row_bytes(self.table))
         )
-        return {row.column_name: row for row in sizes.collect()}
+        return {name: rows for name, rows, size in sizes.collect() if size > joins.BROADCAST_BYTES}
 
-    def _look_up(self, rows: DataFrame, name: str) -> DataFrame:
-        """Broadcast a small vocabulary whole, and of a large one only the common levels.
+    def _broadcast_part(self, name: str) -> Column:
+        if name not in self._large:
+            return F.lit(True)
+        # No more than `room` levels can each hold 1 / room of the rows.
+        room = joins.BROADCAST_BYTES // _COMMON_LEVEL_BYTES
+        frequent = F.col("train_rows") * float(room) >= self._large[name]
+        return frequent & (joins.row_bytes(self.table) <= _COMMON_LEVEL_BYTES)
 
-        The rows with rare levels are then the only ones to be shuffled.
-        """
-        levels, size = self.table.where(F.col("column_name") == name), self._sizes.get(name)
-        entry = [F.col("level").alias(_LEVEL), F.col("code").alias(_CODE)]
-        if size is None or size.n_bytes <= joins.BROADCAST_BYTES:
-            return rows.join(F.broadcast(levels.select(entry)), _LEVEL, "left")
+    def _look_up_rare(self, rows: DataFrame, columns: list[str]) -> DataFrame:
+        # An unseen level may be hot. Stored row numbers are a salt that task retries cannot change.
+        if rows.isStreaming:
+            rows = rows.withColumn(_ROW, F.lit(0))
+        else:
+            rows = checkpoint(rows.withColumn(_ROW, F.monotonically_increasing_id()))
+        for name in columns:
+            rows = rows.drop(_found(name)).withColumn(_LEVEL, fill_level(column(name)))
+            rows = joins.salted_join(rows, self._entries(name, F.lit(True)), _LEVEL, [_ROW], "left")
+        return rows.drop(_LEVEL, _ROW)
 
-        # No more than `room` levels can each hold 1 / room of the rows.
-        room = max(joins.BROADCAST_BYTES // _COMMON_LEVEL_BYTES, 1)
-        short = joins.row_bytes(levels) <= _COMMON_LEVEL_BYTES
-        common = short & (F.col("train_rows") >= size.n_rows / room)
-        tried = rows.join(F.broadcast(levels.where(common).select(entry)), _LEVEL, "left")
-        rare = joins.salted_join(
-            tried.where(F.col(_CODE).isNull()).drop(_CODE),
-            levels.where(~common).select(entry),
-            _LEVEL,
-            rows.columns,
-            "left",
+    def _entries(self, name: str, chosen: Column) -> DataFrame:
+        return self.table.where((F.col("column_name") == name) & chosen).select(
+            F.col("level").alias(_LEVEL), F.col("code").alias(_found(name))
         )
-        return tried.where(F.col(_CODE).isNotNull()).unionByName(rare)
+
+
+def _found(name: str) -> str:
+    return f"_found_{name}"

@@ -7,7 +7,6 @@ from flowsieve.features.numeric import STATS_SCHEMA, NumericStats, stats_table
 from flowsieve.features.one_hot import Vocabulary
 from flowsieve.features.ordinal import CODES_SCHEMA, LevelCodes
 from flowsieve.features.state import FittedState
-from flowsieve.features.transformers import ARTIFACTS, FeatureTransformer
 from flowsieve.session import run_together
 from flowsieve.sources.folders import VersionedFolder, read_json, write_json
 
@@ -65,8 +64,3 @@ def save_state(state: FittedState, artifacts_dir: str) -> None:
 def load_state(spark: SparkSession, artifacts_dir: str) -> FittedState:
     """The current state of an artifacts folder. The training data is not needed."""
     return read_state(spark, VersionedFolder(spark, artifacts_dir).latest())
-
-
-def load_transformer(spark: SparkSession, artifacts_dir: str, name: str) -> FeatureTransformer:
-    """One of the `ARTIFACTS` by name, as it was fitted."""
-    return ARTIFACTS[name].build(load_state(spark, artifacts_dir))

@@ -4,13 +4,22 @@ from abc import abstractmethod
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import (
+    DefaultParamsReader,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.features.numeric import imputed_sql, scaled_sql
-from flowsieve.features.one_hot import Folding
+from flowsieve.features.one_hot import Folding, Vocabulary
 from flowsieve.features.state import FittedState
-from flowsieve.functions.columns import column, quoted
+from flowsieve.features.store import load_state, read_state, write_state
+from flowsieve.functions.columns import quoted
 from flowsieve.roles import ColumnRoles
 
 
@@ -21,112 +30,149 @@ class Feature(NamedTuple):
     column_name: str
 
 
-class FeatureTransformer(Model):
+class FeatureTransformer(Model, MLWritable, MLReadable):
     """Replaces the predictors of cleaned rows by numbers without gaps; other columns pass through.
 
     A numeric predictor without any train value is no feature; `transform` returns it as null.
+
+    Attributes:
+        features: The model's inputs in order: numbers first, then categories.
     """
 
     def __init__(self, state: FittedState, include_leaks: bool = False):
         super().__init__()
         left_out = () if include_leaks else state.leaks
-        self.state = state
-        self.numbers = [name for name in state.numbers if name not in left_out]
-        self.vocabularies = [v for v in state.vocabularies if v.column_name not in left_out]
+        self.state, self.include_leaks = state, include_leaks
+        self._numbers = [name for name in state.numbers if name not in left_out]
+        self._vocabularies = [v for v in state.vocabularies if v.column_name not in left_out]
+        self.features = [Feature(name, name) for name in self._numbers if name in state.stats]
+        for vocabulary in self._vocabularies:
+            self.features += [Feature(n, vocabulary.column_name) for n in self._names(vocabulary)]
+
+    @abstractmethod
+    def look_up(self, df: DataFrame) -> DataFrame:
+        """Add the helper columns that the features of the categories are computed from."""
 
-    @property
-    def features(self) -> list[Feature]:
-        """The model's inputs in order: numbers first, then categories."""
-        return [Feature(name, name) for name in self._fitted_numbers] + self._category_features()
+    def array(self) -> Column:
+        """All `features` of looked-up rows as one array of doubles."""
+        numbers = [self._number_sql(name) for name in self._numbers if name in self.state.stats]
+        return F.expr(self._array_sql(numbers))
 
     def with_array(self, df: DataFrame, name: str = "features") -> DataFrame:
         """Add all `features` as one array of doubles, keeping the columns of `df`."""
-        numbers = ", ".join(map(self._number_sql, self._fitted_numbers))
-        encoded, categories = self._category_array(df)
-        array = F.concat(F.expr(f"CAST(array({numbers}) AS array<double>)"), categories)
-        return encoded.withColumn(name, array).drop(*set(encoded.columns) - set(df.columns))
+        encoded = self.look_up(df).withColumn(name, self.array())
+        return encoded.selectExpr(*map(quoted, [*df.columns, name]))
 
     def to_columns(self, df: DataFrame) -> DataFrame:
         """Replace the predictors by one column of doubles per feature, under the feature's name."""
-        names = [feature.name for feature in self.features]
-        if len({name.lower() for name in names}) < len(names):
+        if len({feature.name.lower() for feature in self.features}) < len(self.features):
             raise ValueError("two features have the same name; use with_array instead")
-        outputs = [f"_features[{n}] AS {quoted(name)}" for n, name in enumerate(names)]
-        return self._in_place_of_predictors(df, self.with_array(df, "_features"), outputs)
+        outputs = {feature.name: f"get(_features, {n})" for n, feature in enumerate(self.features)}
+        return self.with_array(df, "_features").selectExpr(*self._replacing_predictors(df, outputs))
+
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader(cls)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        encoded, categories = self._category_columns(dataset)
-        numbers = [f"{self._number_sql(name)} AS {quoted(name)}" for name in self.numbers]
-        return self._in_place_of_predictors(dataset, encoded, [*numbers, *map(quoted, categories)])
+        outputs = {name: self._number_sql(name) for name in self._numbers}
+        outputs |= self._category_outputs()
+        return self.look_up(dataset).selectExpr(*self._replacing_predictors(dataset, outputs))
 
-    def _in_place_of_predictors(
-        self, original: DataFrame, encoded: DataFrame, outputs: list[str]
-    ) -> DataFrame:
+    def _replacing_predictors(self, df: DataFrame, outputs: dict[str, str]) -> list[str]:
+        """A select list with the outputs where `df` has its first predictor."""
         predictors = {*self.state.numbers, *(v.column_name for v in self.state.vocabularies)}
-        first = min(n for n, name in enumerate(original.columns) if name in predictors)
-        others = [quoted(name) for name in original.columns if name not in predictors]
-        return encoded.selectExpr(*others[:first], *outputs, *others[first:])
+        first = min(n for n, name in enumerate(df.columns) if name in predictors)
+        others = [quoted(name) for name in df.columns if name not in predictors]
+        encoded = [f"{sql} AS {quoted(name)}" for name, sql in outputs.items()]
+        return [*others[:first], *encoded, *others[first:]]
 
-    @property
-    def _fitted_numbers(self) -> list[str]:
-        return [name for name in self.numbers if name in self.state.stats]
+    def _array_sql(self, numbers: list[str]) -> str:
+        """SQL for an array of the numbers, followed by the features of all categories."""
+        first = f"CAST(array({', '.join(numbers)}) AS array<double>)"
+        return f"concat({', '.join([first, *map(self._block_sql, self._vocabularies)])})"
 
     @abstractmethod
     def _number_sql(self, name: str) -> str:
         """SQL for the feature of a numeric predictor."""
 
     @abstractmethod
-    def _category_features(self) -> list[Feature]:
-        """The features of the categorical predictors."""
+    def _names(self, vocabulary: Vocabulary) -> list[str]:
+        """The names of a category's features."""
 
     @abstractmethod
-    def _category_columns(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The rows with their categories encoded, and the columns that hold the encoding."""
+    def _block_sql(self, vocabulary: Vocabulary) -> str:
+        """SQL for the array of a category's features."""
 
     @abstractmethod
-    def _category_array(self, df: DataFrame) -> tuple[DataFrame, Column]:
-        """The rows with any helper columns added, and the encoded categories as one array."""
+    def _category_outputs(self) -> dict[str, str]:
+        """The columns in which `transform` returns the categories, and their SQL."""
 
 
 class LinearTransformer(FeatureTransformer):
     """For linear and neural models: scaled numbers and one `indicators` array. A projection."""
 
+    def look_up(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({f"_slot_{v.column_name}": v.slot() for v in self._vocabularies})
+
     def _number_sql(self, name: str) -> str:
         return scaled_sql(name, self.state.stats)
 
-    def _category_features(self) -> list[Feature]:
-        return [Feature(name, v.column_name) for v in self.vocabularies for name in v.features]
-
-    def _category_columns(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
-        return df.withColumn("indicators", self._indicators()), ["indicators"]
+    def _names(self, vocabulary: Vocabulary) -> list[str]:
+        return vocabulary.features
 
-    def _category_array(self, df: DataFrame) -> tuple[DataFrame, Column]:
-        return df, self._indicators()
+    def _block_sql(self, vocabulary: Vocabulary) -> str:
+        # One comparison per indicator would give a method too long for the JVM to compile.
+        slot, width = quoted(f"_slot_{vocabulary.column_name}"), len(vocabulary.features)
+        return f"transform(array_repeat({slot}, {width}), (_set, _place) -> double(_place = _set))"
 
-    def _indicators(self) -> Column:
-        return F.concat(F.array().cast("array<double>"), *(v.indicators() for v in self.vocabularies))
+    def _category_outputs(self) -> dict[str, str]:
+        return {"indicators": self._array_sql([])}
 
 
 class TreeTransformer(FeatureTransformer):
     """For tree models, which need neither scaling nor indicators: numbers and ordinal codes."""
 
-    @property
-    def _categories(self) -> list[str]:
-        return [vocabulary.column_name for vocabulary in self.vocabularies]
+    def look_up(self, df: DataFrame) -> DataFrame:
+        helpers = {v.column_name: f"_code_{v.column_name}" for v in self._vocabularies}
+        lacking = {name: helper for name, helper in helpers.items() if helper not in df.columns}
+        return self.state.codes.encode(df, lacking)
 
     def _number_sql(self, name: str) -> str:
         return imputed_sql(name, self.state.stats)
 
-    def _category_features(self) -> list[Feature]:
-        return [Feature(name, name) for name in self._categories]
+    def _names(self, vocabulary: Vocabulary) -> list[str]:
+        return [vocabulary.column_name]
 
-    def _category_columns(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
-        return self.state.codes.encode(df, {n: n for n in self._categories}), self._categories
+    def _block_sql(self, vocabulary: Vocabulary) -> str:
+        return f"array({self._category_outputs()[vocabulary.column_name]})"
 
-    def _category_array(self, df: DataFrame) -> tuple[DataFrame, Column]:
-        helpers = {name: f"_code_of_{name}" for name in self._categories}
-        codes = F.array(*map(column, helpers.values())).cast("array<double>")
-        return self.state.codes.encode(df, helpers), codes
+    def _category_outputs(self) -> dict[str, str]:
+        return {v.column_name: quoted(f"_code_{v.column_name}") for v in self._vocabularies}
+
+
+class _Writer(MLWriter):
+    def __init__(self, transformer: FeatureTransformer):
+        super().__init__()
+        self._transformer = transformer
+
+    def saveImpl(self, path: str) -> None:
+        extra = {"include_leaks": self._transformer.include_leaks}
+        DefaultParamsWriter.saveMetadata(self._transformer, path, self.sparkSession, extra)
+        write_state(self._transformer.state, path)
+
+
+class _Reader(MLReader):
+    def __init__(self, kind: type[FeatureTransformer]):
+        super().__init__()
+        self._kind = kind
+
+    def load(self, path: str) -> FeatureTransformer:
+        saved = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        return self._kind(read_state(self.sparkSession, path), saved["include_leaks"])
 
 
 class Artifact(NamedTuple):
@@ -148,6 +194,11 @@ ARTIFACTS = {
 }
 
 
+def load_transformer(spark: SparkSession, artifacts_dir: str, name: str) -> FeatureTransformer:
+    """One of the `ARTIFACTS` by name, as it was fitted."""
+    return ARTIFACTS[name].build(load_state(spark, artifacts_dir))
+
+
 class FeatureEncoder(Estimator):
     """Fits one of the `ARTIFACTS` as a stage of a `pyspark.ml.Pipeline`."""
 

@@ -19,17 +19,17 @@ def validate_transformers(
 ) -> dict[str, list[Row]]:
     """Apply all transformers to all rows in one scan, and raise unless their output is sound.
 
-    Returns each transformer's `n_rows` and `missing` cells per `split`.
+    Returns, per transformer and `split`, the `n_rows` and those with a `missing` value.
     """
     findings = []
     for name, transformer in transformers.items():
-        splits = transformer.with_array(splits, name)
+        splits, features = transformer.look_up(splits), transformer.array()
         findings.append(
             F.struct(
                 F.lit(name).alias("name"),
                 F.count("*").alias("n_rows"),
-                F.sum(_gaps(F.col(name))).alias("missing"),
-                F.count_if(F.size(name) != len(transformer.features)).alias("misshapen"),
+                F.count_if(_has_gap(features)).alias("missing"),
+                F.count_if(F.size(features) != len(transformer.features)).alias("misshapen"),
             )
         )
     found = splits.groupBy("split").agg(F.inline(F.array(*findings))).collect()
@@ -59,10 +59,9 @@ def feature_ranges(splits: DataFrame, transformer: FeatureTransformer) -> DataFr
     return small_table(splits.sparkSession, found, ranges.schema)
 
 
-def _gaps(features: Column) -> Column:
-    """The nulls and NaN in an array. `array_contains` is false only if there are neither."""
-    whole = ~F.array_contains(features, float("nan"))
-    return F.when(whole, 0).otherwise(F.size(F.filter(features, lambda x: ~is_present(x))))
+def _has_gap(features: Column) -> Column:
+    """Whether an array has NaN or a null; `array_contains` answers the latter with null."""
+    return F.coalesce(F.array_contains(features, float("nan")), F.lit(True))
 
 
 def _require_none(fault: str, places: Iterable[tuple]) -> None:

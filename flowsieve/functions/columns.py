@@ -16,6 +16,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def double_sql(value: float) -> str:
+    """SQL for exactly this double."""
+    return f"double('{value!r}')"
+
+
 def for_each(template: str, names: Iterable[str]) -> str:
     """A comma-separated SQL list with one entry per column; `{c}` stands for the column.
 

@@ -33,6 +33,12 @@ class Confusion(NamedTuple):
         outcomes = [(1, 1), (0, 1), (1, 0), (0, 0)]
         return cls(*(F.count_if((label == y) & (prediction == p)) for y, p in outcomes))
 
+    @classmethod
+    def of_constant(cls, prediction: Column | int, attacks: Column, normal: Column) -> Confusion:
+        """Cells of making the same 0/1 prediction for so many attacks and normal rows."""
+        passed = 1 - prediction
+        return cls(attacks * prediction, normal * prediction, attacks * passed, normal * passed)
+
     @classmethod
     def from_columns(cls) -> Confusion:
         """Cells that a table already holds as `tp`, `fp`, `fn` and `tn`."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.defaults import SEED
-from flowsieve.features.transformers import ARTIFACTS, FeatureTransformer
+from flowsieve.features.transformers import ARTIFACTS, Artifact, FeatureTransformer
 from flowsieve.functions.columns import column
 from flowsieve.models.logistic import fit_logistic, probability
 from flowsieve.roles import ColumnRoles
@@ -48,11 +48,11 @@ _RECIPES = {
 KINDS = ("logistic", *_RECIPES)
 
 
-def artifact_for(kind: str, include_leaks: bool = False) -> str:
-    """The name of the transformer that is meant for this kind of classifier."""
-    for name, artifact in ARTIFACTS.items():
+def artifact_for(kind: str, include_leaks: bool = False) -> Artifact:
+    """The transformer that is meant for this kind of classifier."""
+    for artifact in ARTIFACTS.values():
         if kind in artifact.serves and artifact.ttl_included == include_leaks:
-            return name
+            return artifact
     raise ValueError(f"kind must be one of {KINDS}")
 
 
@@ -140,6 +140,6 @@ class Detector:
 
 
 def _with_vector(rows: DataFrame, kind: str) -> DataFrame:
-    """The features as an MLlib vector. Outliers would saturate a network, so it takes their asinh."""
+    """Add the features as a vector. Outliers would saturate a network, so it gets their asinh."""
     features = F.transform("features", lambda x: F.asinh(x)) if kind == "neural" else "features"
     return rows.withColumn("_vector", array_to_vector(features))

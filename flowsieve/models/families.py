@@ -15,7 +15,7 @@ from flowsieve.models.detector import training_examples
 from flowsieve.operators.splitting import class_sizes
 from flowsieve.operators.twins import mark_records, without_twins
 from flowsieve.roles import ColumnRoles
-from flowsieve.sources.scratch import stage_table
+from flowsieve.sources.scratch import staged_table
 
 
 def predict_families(
@@ -28,15 +28,15 @@ def predict_families(
     """
     family = normalize_category(column(annotation))
     records = without_twins(mark_records(train.where(family.isNotNull()), holdout, roles))
-    records = stage_table(records.withColumn(annotation, family), "family-records")
-    families = F.lit(sorted(class_sizes(records, annotation)))
-
-    encoder = FeatureEncoder("preprocess_tree", roles).fit(records)
-    examples = training_examples(records, encoder, replace(roles, target=annotation)).select(
+    with staged_table(records.withColumn(annotation, family), "family-records") as records:
+        families = F.lit(sorted(class_sizes(records, annotation)))
+        encoder = FeatureEncoder("preprocess_tree", roles).fit(records)
+        examples = training_examples(records, encoder, replace(roles, target=annotation))
+    examples = examples.select(
         array_to_vector("features").alias("features"),
         (F.array_position(families, F.col("label")) - 1).alias("label"),
     )
-    forest = RandomForestClassifier(numTrees=20, maxDepth=10, seed=seed).fit(examples)
+    forest = RandomForestClassifier(numTrees=16, maxDepth=8, seed=seed).fit(examples)
 
     encoded = encoder.with_array(holdout).withColumn("features", array_to_vector("features"))
     return forest.transform(encoded).select(

@@ -7,18 +7,18 @@ sum loss, gradient and Hessian over their rows, and Spark adds those sums up.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Tasks carry this module's functions with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from flowsieve.functions.columns import double_sql
+from flowsieve.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 # The rounding noise of a summed objective, relative to its size.
 _NOISE = 1e-12
@@ -58,7 +58,7 @@ def fit_logistic(
 
 def probability(weights: list[float]) -> Column:
     """The attack probability of the `features` array under fitted weights."""
-    intercept, *slopes = (f"double('{weight!r}')" for weight in weights)
+    intercept, *slopes = map(double_sql, weights)
     terms = f"zip_with(features, array({', '.join(slopes)}), (x, w) -> x * w)"
     return 1 / (1 + F.exp(-F.expr(f"aggregate({terms}, {intercept}, (sum, x) -> sum + x)")))
 

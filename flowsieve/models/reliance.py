@@ -16,6 +16,9 @@ from flowsieve.sources.tables import small_table
 # Values are swapped within random groups of about this many rows.
 _GROUP_ROWS = 1000
 _INTACT = -1
+_SCHEMA = (
+    "position int, column_name string, pr_auc_drop double, impurity_share double, pr_auc double"
+)
 
 
 def feature_reliance(
@@ -40,11 +43,8 @@ def feature_reliance(
         ((name, intact - area.get(n, 0.0), shares[n]) for n, name in enumerate(names)),
         key=lambda finding: (-finding[1], -finding[2]),
     )
-    return small_table(
-        splits.sparkSession,
-        [(position, *finding, intact) for position, finding in enumerate(findings, start=1)],
-        "position int, column_name string, pr_auc_drop double, impurity_share double, pr_auc double",
-    )
+    rows = [(position, *finding, intact) for position, finding in enumerate(findings, start=1)]
+    return small_table(splits.sparkSession, rows, _SCHEMA)
 
 
 def _scramble_each(rows: DataFrame, width: int, roles: ColumnRoles, seed: int) -> DataFrame:
@@ -57,12 +57,12 @@ def _scramble_each(rows: DataFrame, width: int, roles: ColumnRoles, seed: int) -
     ring = Window.partitionBy(F.pmod(draw, F.lit(rows.count() // _GROUP_ROWS + 1))).orderBy(draw)
     donor = F.coalesce(F.lead("features").over(ring), F.first("features").over(ring))
     swapped = F.expr(
-        "concat(slice(features, 1, scrambled), array(donor[scrambled]), "
-        f"slice(features, scrambled + 2, {width}))"
+        f"IF(scrambled = {_INTACT}, features, concat(slice(features, 1, scrambled), "
+        f"array(donor[scrambled]), slice(features, scrambled + 2, {width})))"
     )
     return (
         rows.select(column(roles.target).alias("label"), "features", donor.alias("donor"))
         .withColumn("scrambled", F.explode(F.sequence(F.lit(_INTACT), F.lit(width - 1))))
-        .withColumn("features", F.when(F.col("scrambled") >= 0, swapped).otherwise(F.col("features")))
+        .withColumn("features", swapped)
         .drop("donor")
     )

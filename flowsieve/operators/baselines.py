@@ -40,8 +40,7 @@ class Prior(NamedTuple):
 
     def majority_outcome(self, n_rows: Column, attacks: Column) -> Confusion:
         """The result of always predicting the majority on rows with this many attacks."""
-        flagged, passed, normal = self.majority, 1 - self.majority, n_rows - attacks
-        return Confusion(attacks * flagged, normal * flagged, attacks * passed, normal * passed)
+        return Confusion.of_constant(self.majority, attacks, n_rows - attacks)
 
 
 def baseline_predictions(splits: DataFrame, roles: ColumnRoles, seed: int = SEED) -> DataFrame:

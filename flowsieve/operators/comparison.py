@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import as_rows
-from flowsieve.operators.baselines import Prior
+from flowsieve.operators.baselines import METRICS, Prior
 from flowsieve.operators.evaluation import attach_truth, scorecard
 from flowsieve.operators.joins import balanced_join
 from flowsieve.sources.scratch import checkpoint
@@ -14,11 +14,11 @@ _AREA_TOLERANCE = 1e-13
 
 
 def beside_baseline(card: DataFrame, prior: Prior) -> DataFrame:
-    """Add the majority baseline's F1 and PR-AUC to a scorecard, and whether both are beaten."""
-    n_rows, attacks = F.col("n_rows"), F.col("attacks")
-    f1, pr_auc = prior.majority_outcome(n_rows, attacks).f1, attacks / n_rows
-    beaten = (F.col("f1") > f1) & (F.col("pr_auc") > pr_auc + _AREA_TOLERANCE)
-    return card.withColumns({"baseline_f1": f1, "baseline_pr_auc": pr_auc, "beats_baseline": beaten})
+    """Add the majority baseline's metrics to a scorecard, and whether F1 and PR-AUC beat them."""
+    baseline = prior.majority_outcome(F.col("n_rows"), F.col("attacks"))
+    metrics = {f"baseline_{name}": getattr(baseline, name) for name in METRICS}
+    beaten = F.expr(f"f1 > baseline_f1 AND pr_auc > baseline_pr_auc + {_AREA_TOLERANCE}")
+    return card.withColumns(metrics).withColumn("beats_baseline", beaten)
 
 
 def runs_vs_baseline(outputs: DataFrame, truth: DataFrame, runs: DataFrame) -> DataFrame:

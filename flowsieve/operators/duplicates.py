@@ -29,10 +29,15 @@ def unpack_pattern(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select("*", f"{PATTERN}.*").selectExpr(*map(quoted, columns))
 
 
+def record_key(df: DataFrame, roles: ColumnRoles) -> list[str]:
+    """What makes up a record once the table is packed: `PATTERN`, annotations and target."""
+    predictors = roles.predictors(df)
+    return [PATTERN, *(name for name in roles.record(df) if name not in predictors)]
+
+
 def by_record(df: DataFrame, roles: ColumnRoles) -> GroupedData:
-    """Group rows that agree in `PATTERN`, annotations and target."""
-    described = [name for name in roles.record(df) if name in (*roles.annotations, roles.target)]
-    return pack_pattern(df, roles).groupBy(PATTERN, *map(quoted, described))
+    """Pack the table and group its rows by their `record_key`."""
+    return pack_pattern(df, roles).groupBy(*map(quoted, record_key(df, roles)))
 
 
 def deduplicate(df: DataFrame, roles: ColumnRoles) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import as_rows, column, digest, packed
 from flowsieve.functions.metrics import ratio, total
+from flowsieve.operators.duplicates import PATTERN, record_key
 from flowsieve.operators.evaluation import average_precision
 from flowsieve.operators.joins import salted_join
 from flowsieve.operators.order_statistics import magnitude_bucket, numeric_cells
@@ -26,20 +27,22 @@ _ODDS_STEPS = 256
 
 def estimate_distinct(train: DataFrame, test: DataFrame, roles: ColumnRoles) -> DataFrame:
     """Distinct records and patterns of train, test and `both`, each within 3%."""
-    keys = {"records": roles.record(train), "patterns": roles.predictors(train)}
+    kinds = ("records", "patterns")
     sketches = (
         stack(train=train, test=test)
+        .withColumn(PATTERN, digest(roles.predictors(train)))
         .groupBy("src", F.spark_partition_id() % _LANES)
         .agg(
             F.count("*").alias("n_rows"),
-            *(F.hll_sketch_agg(digest(names), _HLL_BITS).alias(k) for k, names in keys.items()),
+            F.hll_sketch_agg(digest(record_key(train, roles)), _HLL_BITS).alias("records"),
+            F.hll_sketch_agg(PATTERN, _HLL_BITS).alias("patterns"),
         )
     )
 
     def summary(src: str, *members: str) -> dict:
         inside = F.col("src").isin(*members)
         row = {"src": src, "n_rows": total("n_rows", inside)}
-        for kind in keys:
+        for kind in kinds:
             estimate = F.hll_sketch_estimate(F.hll_union_agg(F.when(inside, F.col(kind))))
             row[f"distinct_{kind}"] = F.least(estimate, row["n_rows"])
         return row
@@ -65,7 +68,7 @@ def frequent_values(
             F.expr(f"approx_top_k(value + 0D, {listed}, {slots})").alias("items"),
         )
         .select("*", F.inline("items"))
-        .where(F.col("count") >= share * F.col("class_rows"))
+        .where(F.col("item").isNotNull() & (F.col("count") >= share * F.col("class_rows")))
         .select(
             F.lit(list(columns))[F.col("position")].alias("column_name"),
             "label",
@@ -91,7 +94,7 @@ def estimate_average_precision(
     if brackets.where(~tight).isEmpty():
         return estimates
     loose = brackets.where(~tight).select(packed(by).alias("group"))
-    crowded = salted_join(scored.withColumn("group", packed(by)), loose, "group", scored.columns)
+    crowded = salted_join(scored.withColumn("group", packed(by)), loose, "group", ["score"])
     return estimates.unionByName(average_precision(crowded, by))
 
 

@@ -9,6 +9,7 @@ from flowsieve.functions.columns import column, named
 from flowsieve.functions.metrics import CELLS, RATES, Confusion, ratio, total
 from flowsieve.functions.values import fill_level, is_present, normalize_category
 from flowsieve.operators.joins import balanced_join
+from flowsieve.operators.resends import drop_resends
 from flowsieve.operators.running import running_totals
 from flowsieve.operators.splitting import evaluation_rows
 from flowsieve.sources.scratch import checkpoint
@@ -18,7 +19,7 @@ def usable_outputs(outputs: DataFrame, *needed: str) -> DataFrame:
     """Each run's output for each flow once, if the `needed` values are present. Streams too."""
     for name in needed:
         outputs = outputs.where(is_present(F.col(name)))
-    return outputs.select("flow_id", "run_id", *needed).dropDuplicates(["flow_id", "run_id"])
+    return drop_resends(outputs.select("flow_id", "run_id", *needed), ["flow_id", "run_id"])
 
 
 def attach_truth(outputs: DataFrame, truth: DataFrame, *needed: str) -> DataFrame:
@@ -47,9 +48,8 @@ def score_steps(scored: DataFrame, by: Sequence[str], *tallies: Column) -> DataF
 
 def precision_recall_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Precision and recall when everything from each distinct score upwards is flagged."""
-    return score_steps(scored, by).select(
-        *by, F.col("score").alias("threshold"), *_at_step().columns("tp", "fp", "precision", "recall")
-    )
+    point = _at_step().columns("tp", "fp", "precision", "recall")
+    return score_steps(scored, by).select(*by, F.col("score").alias("threshold"), *point)
 
 
 def average_precision(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -104,7 +104,7 @@ def tune_thresholds(scored: DataFrame, run: str = "run_id") -> DataFrame:
         test_f1=cells.f1,
     )
     tested = balanced_join(steps.where("split = 'test'"), chosen, run, ["score"])
-    return chosen.join(tested.groupBy(run).agg(*results), run, "left")
+    return chosen.join(tested.groupBy(run).agg(*results), run, "left").fillna(0, "test_rows")
 
 
 def detection_by_family(scored: DataFrame, by: Sequence[str], annotation: str) -> DataFrame:

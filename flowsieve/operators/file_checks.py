@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.file_text import fingerprint, lines_after_header, split_lines
 from flowsieve.operators.joins import salted_join
 from flowsieve.sources.csv_lines import read_lines
-from flowsieve.sources.raw_folder import list_files
+from flowsieve.sources.raw_folder import RawFolder
 from flowsieve.sources.scratch import checkpoint
 
 
@@ -50,10 +50,10 @@ def is_valid() -> Column:
 
 def check_folder(expected: DataFrame, folder: str, rule: HeaderRule = FLOW_HEADER) -> DataFrame:
     """One verdict for each file that is expected or in the folder. An absent file is no error."""
-    spark = expected.sparkSession
+    files = RawFolder(expected.sparkSession, folder)
     header = F.when(F.col("line_no") == 1, F.col("line"))
     findings = (
-        read_lines(spark, folder)
+        read_lines(files)
         .groupBy("file_name")
         .agg(
             (F.max("line_no") - 1).alias("data_rows"),
@@ -61,7 +61,7 @@ def check_folder(expected: DataFrame, folder: str, rule: HeaderRule = FLOW_HEADE
             F.bool_or(rule.names_ok(header)).alias("header_ok"),
         )
     )
-    present = list_files(spark, folder).join(findings, "file_name", "left").fillna(0)
+    present = files.names().join(findings, "file_name", "left").fillna(0)
     return (
         expected.select("file_name", "expected_rows")
         .join(present, "file_name", "full")

@@ -54,15 +54,36 @@ def salted_join(
     """Inner or left join that deals the rows of each hot key out to several tasks.
 
     The `spread_by` columns must vary within a hot key, as a row id does. Only the rows of `table`
-    that have a hot key are repeated. The digest just routes rows and makes them cheap to sort;
-    whether they match is decided by the key itself.
+    that have a hot key are repeated.
     """
-    rows, table = (side.withColumn(_DIGEST, F.xxhash64(column(key))) for side in (rows, table))
+    rows, table = _with_digest(rows, key), _with_digest(table, key)
     cases = "".join(f"WHEN {hot}L THEN {n}L " for hot, n in _hot_digests(rows).items())
     ways = F.expr(f"CASE {_DIGEST} {cases} ELSE 1L END" if cases else "1L")
-    rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(packed(spread_by)), ways))
+    # A salt that might be null would make Spark add a filter that computes the key a second time.
+    rows = rows.withColumn(_SALT, F.zeroifnull(F.pmod(F.xxhash64(packed(spread_by)), ways)))
     table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return rows.join(table, [_DIGEST, _SALT, key], how).drop(_DIGEST, _SALT)
+    return _routed_join(rows, table, key, [_DIGEST, _SALT], how)
+
+
+def wide_key_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Inner or left join on a struct of many columns, for sides without hot keys."""
+    return _routed_join(_with_digest(rows, key), _with_digest(table, key), key, [_DIGEST], how)
+
+
+def _with_digest(df: DataFrame, key: str) -> DataFrame:
+    return df.withColumn(_DIGEST, F.xxhash64(column(key)))
+
+
+def _routed_join(
+    rows: DataFrame, table: DataFrame, key: str, route: list[str], how: str
+) -> DataFrame:
+    """Shuffle and sort by the short `route` alone; the key itself still decides every match."""
+    theirs = {name: f"_their_{name}" for name in [key, *route]}
+    # Written as equality, the comparison would join the sort keys.
+    same_key = column(key).between(column(theirs[key]), column(theirs[key]))
+    conditions = [*(column(name) == column(theirs[name]) for name in route), same_key]
+    joined = rows.join(table.withColumnsRenamed(theirs), conditions, how)
+    return joined.drop(*route, *theirs.values())
 
 
 def _hot_digests(rows: DataFrame) -> dict[int, int]:

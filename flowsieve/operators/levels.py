@@ -16,10 +16,8 @@ def level_cells(df: DataFrame, columns: Sequence[str], *keep: str | Column) -> D
     """One row per cell: `keep`, its `column_name`, and its `level` as written."""
     levels = F.expr(f"CAST(array({for_each('CAST({c} AS string)', columns)}) AS array<string>)")
     names = F.lit(list(columns)).cast("array<string>")
-    return (
-        df.select(*keep, F.posexplode(levels).alias("column_name", "level"))
-        .withColumn("column_name", names[F.col("column_name")])
-    )
+    cells = df.select(*keep, F.posexplode(levels).alias("column_name", "level"))
+    return cells.withColumn("column_name", names[F.col("column_name")])
 
 
 def count_levels(df: DataFrame, columns: Sequence[str], **conditions: Column) -> DataFrame:
@@ -60,13 +58,14 @@ def compare_levels(train: DataFrame, test: DataFrame, columns: Sequence[str]) ->
 def category_drift(compared: DataFrame) -> DataFrame:
     """Mark which side has each of the `compare_levels`, and number train's in code-point order."""
     in_train, in_test = F.col("train_rows") > 0, F.col("test_rows") > 0
+    presence = F.when(~in_test, "train_only").when(in_train, "both").otherwise("test_only")
     levels = name_missing_level(compared).withColumn("known", in_train.cast("int"))
     return running_totals(levels, ["column_name"], [F.asc("level")], ["known"]).select(
         "column_name",
         "level",
         "train_rows",
         "test_rows",
-        F.when(~in_test, "train_only").when(in_train, "both").otherwise("test_only").alias("presence"),
+        presence.alias("presence"),
         F.when(in_train, F.col("running_known")).alias("train_position"),
     )
 

@@ -6,7 +6,7 @@ Only histograms are shuffled and collected, and the grid bounds their size whate
 """
 
 from bisect import bisect_right
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -54,15 +54,22 @@ class _Interval(NamedTuple):
 class OrderStatistics:
     """Histograms of some columns, read as `double` or `bigint`, that can be asked for any rank.
 
+    Another `grid` may be given: any bounded numbering of buckets that never falls as values rise.
+
     Attributes:
         present: The number of values of each column that are neither null nor NaN.
         missing: The number of its other rows.
     """
 
-    def __init__(self, df: DataFrame, columns: Sequence[str], kind: str = "double"):
+    def __init__(
+        self,
+        df: DataFrame,
+        columns: Sequence[str],
+        kind: str = "double",
+        grid: Callable[[Column], Column] = magnitude_bucket,
+    ):
         self._df, self._kind = df, kind
-        cells = numeric_cells(df, columns, kind=kind)
-        found = _histograms(cells, "position", magnitude_bucket(F.col("value")))
+        found = _histograms(self._cells(columns), "position", grid(F.col("value")))
         self._grid, self.present, self.missing = {}, {}, {}
         for position, name in enumerate(columns):
             buckets = found.get(position, [])
@@ -71,9 +78,9 @@ class OrderStatistics:
             self.missing[name] = sum(size for low, _, size in buckets if low is None)
 
     def values_at(
-        self, ranks: Mapping[str, Iterable[int]], rank_error: float = 0.0
-    ) -> dict[tuple[str, int], float]:
-        """The value at each (column, rank), ranks counting the present values from 0.
+        self, ranks: Mapping[str, Collection[int]], rank_error: float = 0.0
+    ) -> dict[str, dict[int, float]]:
+        """The values of each column by rank, ranks counting the present values from 0.
 
         With a `rank_error`, a value may be off by that share of the ranks, which saves passes.
         """
@@ -91,12 +98,13 @@ class OrderStatistics:
             )
 
         columns = sorted({home.name for home in unsettled()})
-        cells = numeric_cells(self._df, columns, kind=self._kind)
+        cells = self._cells(columns)
+        if not rank_error and any(home.size > LISTED_ROWS for home in unsettled()):
+            # Several passes are ahead, so the few values that still matter are stored for them.
+            inside = self._cells_inside(cells, columns, unsettled())
+            cells = checkpoint(inside.groupBy("position", "value").count())
         while intervals := unsettled():
             inside = self._cells_inside(cells, columns, intervals)
-            if not rank_error and max(home.size for home in intervals) > LISTED_ROWS:
-                inside = checkpoint(inside)
-                cells = inside.select("position", "value")
             found = _histograms(inside, "interval", _finer_bucket(self._kind))
             finer = {
                 home: _intervals(home.name, home.start, found[number])
@@ -105,7 +113,10 @@ class OrderStatistics:
             for (name, rank), home in homes.items():
                 if home in finer:
                     homes[name, rank] = _holding(finer[home], rank)
-        return {wanted: home.low for wanted, home in homes.items()}
+        return {name: {rank: homes[name, rank].low for rank in ranks[name]} for name in ranks}
+
+    def _cells(self, columns: Sequence[str]) -> DataFrame:
+        return numeric_cells(self._df, columns, F.lit(1).alias("count"), kind=self._kind)
 
     def _cells_inside(
         self, cells: DataFrame, columns: list[str], intervals: list[_Interval]
@@ -131,7 +142,7 @@ def _histograms(cells: DataFrame, key: str, bucket: Column) -> dict[int, list[tu
     """The (low, high, size) of every occupied bucket, by key."""
     table = (
         cells.groupBy(key, bucket.alias("bucket"))
-        .agg(F.min("value"), F.max("value"), F.count("*"))
+        .agg(F.min("value"), F.max("value"), F.sum("count"))
         .drop("bucket")
         .toArrow()
         .sort_by(key)

@@ -85,8 +85,7 @@ def memorized_score(train: DataFrame, test: DataFrame, roles: ColumnRoles) -> Da
         tn=total("test_0", seen & ~voted_attack),
     )
     guess = (total("train_1") > total("train_0")).cast("long")
-    attacks, normal = total("test_1", ~seen), total("test_0", ~seen)
-    guessed = Confusion(attacks * guess, normal * guess, attacks * (1 - guess), normal * (1 - guess))
+    guessed = Confusion.of_constant(guess, total("test_1", ~seen), total("test_0", ~seen))
     together = Confusion(*(a + b for a, b in zip(recalled, guessed, strict=True)))
     subsets = {"seen": recalled, "unseen": guessed, "all": together}
     return (

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.defaults import HISTOGRAM_BINS, TOP_VALUES
-from flowsieve.functions.columns import as_rows, column, for_each, quoted
+from flowsieve.functions.columns import as_rows, column, for_each, named, quoted
 from flowsieve.functions.metrics import ratio
 from flowsieve.functions.values import NUMERAL, coerce_numeric, is_present, matches, strip_space
 from flowsieve.operators.cleaning import nan_to_null, text_columns
+from flowsieve.operators.order_statistics import numeric_cells
 from flowsieve.roles import ColumnRoles
+from flowsieve.sources.tables import small_table
 
 CLASS_NAMES = {0: "normal", 1: "attack"}
 
@@ -98,13 +100,13 @@ def numeric_ranges(df: DataFrame, roles: ColumnRoles) -> DataFrame:
     """Count, minimum and maximum of each numeric predictor before any filling or clamping."""
     columns = roles.numbers(df)
     parsed = {name: coerce_numeric(column(name)) for name in text_columns(df) if name in columns}
-    return summarize_columns(
-        nan_to_null(df).withColumns(parsed),
-        columns,
-        present="count({c})",
-        min_value="CAST(min({c}) AS double)",
-        max_value="CAST(max({c}) AS double)",
+    found = (
+        numeric_cells(df.withColumns(parsed), columns)
+        .groupBy("position")
+        .agg(*named(present=F.count("value"), min_value=F.min("value"), max_value=F.max("value")))
     )
+    names = small_table(df.sparkSession, enumerate(columns), "position int, column_name string")
+    return names.join(found, "position", "left").drop("position").fillna(0, "present")
 
 
 def class_values(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:

@@ -7,14 +7,13 @@ none of its attacks together with all or none of its normal rows. Only the bucke
 could match the best edge are read again, value by value.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import as_rows, column
-from flowsieve.functions.metrics import ratio
+from flowsieve.functions.columns import as_rows, column, named
 from flowsieve.functions.values import threshold_rule
 from flowsieve.operators.order_statistics import magnitude_bucket, numeric_cells
 from flowsieve.operators.running import running_totals
@@ -22,16 +21,21 @@ from flowsieve.operators.splitting import class_sizes
 from flowsieve.sources.scratch import checkpoint
 from flowsieve.sources.tables import small_table
 
-# A candidate: the rows of each class at or above the threshold, and in the whole node.
-_CANDIDATE = ["node", "position", "threshold", "above_0", "above_1", "node_0", "node_1"]
-
 # Costs are compared as doubles while pruning; this margin keeps every possible tie in the race.
 _MARGIN = 1 + 1e-9
 
 # The grid's histogram grows with the nodes of a level, so only shallow trees are grown.
 MAX_DEPTH = 5
 
-_Cost = Callable[[Column, Column], Column]
+# Costs as SQL; {n0} and {n1} stand for the rows of each class at or above the threshold.
+_MISTAKES = {
+    "ge": "{n0} + node_1 - {n1}",
+    "lt": "(present_0 - {n0}) + node_1 - (present_1 - {n1})",
+}
+_IMPURITY = (
+    "double({n0}) * {n1} / greatest({n0} + {n1}, 1)"
+    " + double(node_0 - {n0}) * (node_1 - {n1}) / greatest(node_0 + node_1 - {n0} - {n1}, 1)"
+)
 
 
 def best_rules(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
@@ -39,23 +43,15 @@ def best_rules(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
 
     A missing value predicts normal. Ties go to `ge`, then to the smaller threshold.
     """
-
-    def mistakes(above_0: Column, above_1: Column) -> dict[str, Column]:
-        below_0, below_1 = F.col("present_0") - above_0, F.col("present_1") - above_1
-        attacks = F.col("node_1")
-        return {"ge": above_0 + attacks - above_1, "lt": below_0 + attacks - below_1}
-
-    candidates = _contenders(
-        df, columns, target, F.lit(1), ["position"], lambda *n: F.least(*mistakes(*n).values())
-    )
-    directions = mistakes(F.col("above_0"), F.col("above_1"))
+    fewer = f"least({', '.join(_MISTAKES.values())})"
+    candidates = _contenders(df, columns, target, F.lit(1), "position", fewer)
     correct = F.col("n_rows") - F.col("best.wrong")
     return (
         candidates.select(
             "position",
             "threshold",
             F.expr("node_0 + node_1 AS n_rows"),
-            as_rows({"direction": name, "wrong": wrong} for name, wrong in directions.items()),
+            as_rows({"direction": name, "wrong": _cost(sql)} for name, sql in _MISTAKES.items()),
         )
         .groupBy("position", "n_rows")
         .agg(F.min(F.struct("wrong", "direction", "threshold")).alias("best"))
@@ -112,57 +108,51 @@ def rule_tree(df: DataFrame, columns: Sequence[str], target: str, depth: int = 3
 
 def _purest_cuts(df: DataFrame, columns: Sequence[str], target: str, node: Column) -> DataFrame:
     """One candidate for each node that can be divided."""
-
-    def impurity(above_0: Column, above_1: Column) -> Column:
-        below_0, below_1 = F.col("node_0") - above_0, F.col("node_1") - above_1
-        above = ratio(above_0.cast("double") * above_1, above_0 + above_1)
-        return above + ratio(below_0.cast("double") * below_1, below_0 + below_1)
-
-    # The same impurity as one fraction of whole numbers, so that ties are recognised exactly.
-    above_0, above_1 = (F.col(name).cast("decimal(19)") for name in ("above_0", "above_1"))
-    below_0, below_1 = F.col("node_0") - above_0, F.col("node_1") - above_1
-    above, below = above_0 + above_1, below_0 + below_1
-    exact = _long_division(above_0 * above_1 * below + below_0 * below_1 * above, above * below)
+    # The impurity again, as one fraction of whole numbers, so that ties are recognised exactly.
+    above, below = "(above_0 + above_1)", "(below_0 + below_1)"
+    counts_below = [f"CAST(node_{y} - above_{y} AS decimal(19)) AS below_{y}" for y in (0, 1)]
+    candidates = (
+        _contenders(df, columns, target, node, "node", _IMPURITY)
+        .selectExpr("*", *counts_below)
+        .where(f"{below} > 0")
+        .selectExpr(
+            "*",
+            f"{below} * above_0 * above_1 + below_0 * below_1 * {above} AS numerator",
+            f"{below} * {above} AS denominator",
+        )
+    )
+    order = [_long_division("numerator", "denominator"), "position", "threshold"]
     return (
-        _contenders(df, columns, target, node, ["node"], impurity)
-        .where(below > 0)
-        .groupBy("node")
-        .agg(F.min(F.struct(exact, "position", "threshold", "above_0", "above_1")).alias("best"))
+        candidates.groupBy("node")
+        .agg(F.min(F.struct(*order, "above_0", "above_1")).alias("best"))
         .select("node", "best.position", "best.threshold", "best.above_0", "best.above_1")
     )
 
 
-def _long_division(numerator: Column, denominator: Column) -> Column:
+def _long_division(numerator: str, denominator: str) -> Column:
     """The quotient's whole part and 60 decimals, as an array that sorts like the fraction."""
     digits = []
     for _ in range(6):
-        digits.append(F.call_function("div", numerator, denominator))
-        numerator = numerator % denominator * 10**12
-    return F.array(*digits)
+        digits.append(f"{numerator} div {denominator}")
+        numerator = f"({numerator} % {denominator} * {10**12})"
+    return F.expr(f"array({', '.join(digits)})")
+
+
+def _cost(template: str, n0: str = "above_0", n1: str = "above_1") -> Column:
+    return F.expr(template.format(n0=n0, n1=n1))
 
 
 def _contenders(
-    df: DataFrame,
-    columns: Sequence[str],
-    target: str,
-    node: Column,
-    contest: Sequence[str],
-    cost: _Cost,
+    df: DataFrame, columns: Sequence[str], target: str, node: Column, contest: str, cost: str
 ) -> DataFrame:
-    """Candidates that include every threshold with the least cost in its contest."""
+    """Candidates that include every threshold with the least cost among those of its `contest`."""
     rows = df.withColumns({"_node": node, "_label": column(target)}).where("_node IS NOT NULL")
-    above_0, above_1 = F.col("above_0"), F.col("above_1")
-    past_0, past_1 = above_0 - F.col("rows_0"), above_1 - F.col("rows_1")
-    grid = checkpoint(
-        _grid(rows, columns).withColumn(
-            "bar", F.min(cost(above_0, above_1)).over(Window.partitionBy(*contest)) * _MARGIN
-        )
-    )
-    corners = [cost(n0, n1) for n0 in (past_0, above_0) for n1 in (past_1, above_1)]
+    bar = F.min(_cost(cost)).over(Window.partitionBy(contest)) * _MARGIN
+    grid = checkpoint(_grid(rows, columns).withColumn("bar", bar))
+    corners = [_cost(cost, n0, n1) for n0 in ("past_0", "above_0") for n1 in ("past_1", "above_1")]
     promising = grid.where(F.expr("threshold < high") & (F.least(*corners) <= F.col("bar")))
 
-    kept = [*_CANDIDATE, "present_0", "present_1", "bar"]
-    candidates = grid.select(kept)
+    candidates = grid
     positions = sorted(row.position for row in promising.select("position").distinct().collect())
     if positions:
         keys = ["node", "position", "bucket"]
@@ -176,34 +166,32 @@ def _contenders(
         inner = (
             running_totals(values, keys, [F.desc("value")], ["tied_0", "tied_1"])
             .join(F.broadcast(promising), keys)
-            .withColumns(
-                {
-                    "threshold": F.col("value"),
-                    "above_0": past_0 + F.col("running_tied_0"),
-                    "above_1": past_1 + F.col("running_tied_1"),
-                }
-            )
+            .withColumn("threshold", F.col("value"))
+            .withColumns({f"above_{y}": F.expr(f"past_{y} + running_tied_{y}") for y in (0, 1)})
         )
-        candidates = candidates.unionByName(inner.select(kept))
-    return candidates.where(cost(above_0, above_1) <= F.col("bar"))
+        candidates = grid.union(inner.select(grid.columns))
+    return candidates.where(_cost(cost) <= F.col("bar"))
 
 
 def _grid(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One candidate per occupied bucket, at its smallest value."""
-    whole = Window.partitionBy("node", "position")
-    from_top = whole.orderBy(F.desc_nulls_last("bucket"))
-    has_value = F.col("bucket").isNotNull()
-    sums = {}
-    for y in (0, 1):
-        sums[f"above_{y}"] = F.sum(f"rows_{y}").over(from_top)
-        sums[f"present_{y}"] = F.sum(F.when(has_value, F.col(f"rows_{y}"))).over(whole)
-        sums[f"node_{y}"] = F.sum(f"rows_{y}").over(whole)
+    """One candidate per occupied bucket, with its smallest value as the `threshold`.
+
+    For each class it has the rows `past` the bucket, at or `above` the threshold, with any value
+    `present`, and in the whole `node`.
+    """
+    whole = "PARTITION BY node, position"
+    sums = [
+        f"sum(rows_{{y}}) OVER ({whole} ORDER BY bucket DESC NULLS LAST) AS above_{{y}}",
+        f"sum(IF(bucket IS NULL, 0, rows_{{y}})) OVER ({whole}) AS present_{{y}}",
+        f"sum(rows_{{y}}) OVER ({whole}) AS node_{{y}}",
+    ]
     return (
         _cells(rows, columns, range(len(columns)))
         .groupBy("node", "position", "bucket")
-        .agg(F.min("value").alias("threshold"), F.max("value").alias("high"), *_class_counts("rows"))
-        .withColumns(sums)
-        .where(has_value)
+        .agg(*named(threshold=F.min("value"), high=F.max("value")), *_class_counts("rows"))
+        .selectExpr("*", *(entry.format(y=y) for entry in sums for y in (0, 1)))
+        .selectExpr("*", "above_0 - rows_0 AS past_0", "above_1 - rows_1 AS past_1")
+        .where("bucket IS NOT NULL")
     )
 
 

@@ -23,33 +23,27 @@ def running_totals(
 
     No two rows of a group may tie in `order`; aggregate ties first.
     """
-    # Block borders come from a sample, so both readers below must see one stored outcome of it.
+    # Block borders come from a sample, so every reader below must see one stored outcome of it.
+    group = [column(name) for name in by]
     blocks = checkpoint(
-        df.repartitionByRange(*map(column, by), *order).withColumn(_BLOCK, F.spark_partition_id())
-    ).withColumn(_GROUP, F.struct(*map(column, by)))
-
-    group = Window.partitionBy(_GROUP)
-    earlier = group.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        blocks.groupBy(_GROUP, _BLOCK)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .withColumns({f"running_{name}": F.sum(name).over(earlier) for name in amounts})
-        .withColumns({f"all_{name}": F.sum(name).over(group) for name in amounts})
-        .drop(*amounts)
+        df.repartitionByRange(*group, *order).withColumn(_BLOCK, F.spark_partition_id())
     )
+    if blocks.rdd.getNumPartitions() <= 1:
+        return _accumulate(blocks, [_BLOCK, *group], order, amounts).drop(_BLOCK)
 
-    so_far = (
-        Window.partitionBy(_GROUP, _BLOCK, *map(column, by))
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = blocks.withColumn(_GROUP, F.struct(*group))
+    sums = blocks.groupBy(_GROUP, _BLOCK).agg(*(F.sum(name).alias(name) for name in amounts))
+    offsets = _accumulate(sums, [_GROUP], [F.asc(_BLOCK)], amounts).selectExpr(
+        _GROUP,
+        _BLOCK,
+        *(f"running_{name} - {name} AS before_{name}" for name in amounts),
+        *(f"all_{name} AS overall_{name}" for name in amounts),
     )
-    return blocks.join(offsets, [_GROUP, _BLOCK]).select(
+    shifted = blocks.join(offsets, [_GROUP, _BLOCK])
+    return _accumulate(shifted, [_GROUP, _BLOCK, *group], order, amounts).selectExpr(
         *map(quoted, df.columns),
-        *(
-            (F.zeroifnull(f"running_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}")
-            for name in amounts
-        ),
-        *(f"all_{name}" for name in amounts),
+        *(f"before_{name} + running_{name} AS running_{name}" for name in amounts),
+        *(f"overall_{name} AS all_{name}" for name in amounts),
     )
 
 
@@ -57,3 +51,15 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column], name:
     """Add each row's place in its group, counted from 1."""
     counted = running_totals(df.withColumn("one", F.lit(1)), by, order, ["one"])
     return counted.withColumnRenamed("running_one", name).drop("one", "all_one")
+
+
+def _accumulate(
+    df: DataFrame, within: Sequence[str | Column], order: Sequence[Column], amounts: Sequence[str]
+) -> DataFrame:
+    """Running and overall sums by a plain window, for partitions of a safe size."""
+    whole = Window.partitionBy(*within)
+    so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    frames = {"running": so_far, "all": whole}
+    return df.withColumns(
+        {f"{kind}_{name}": F.sum(name).over(w) for kind, w in frames.items() for name in amounts}
+    )

@@ -65,12 +65,12 @@ def stratified_split(
     label, draw = column(target), random_bits(key, seed, "split")
 
     draws = df.select(*(F.when(label == value, draw).alias(n) for n, value in classes.items()))
-    cuts = OrderStatistics(draws, list(classes), kind="bigint").values_at(
-        {name: [quotas[value] - 1] for name, value in classes.items()}
-    )
+    # Draws are uniform, so their leading twelve bits make an even grid.
+    ordered = OrderStatistics(draws, list(classes), "bigint", lambda bits: F.shiftright(bits, 52))
+    cuts = ordered.values_at({name: [quotas[value] - 1] for name, value in classes.items()})
     in_train = F.lit(False)
-    for (name, _), last_draw in cuts.items():
-        in_train |= (label == classes[name]) & (draw <= last_draw)
+    for name, value in classes.items():
+        in_train |= (label == value) & (draw <= cuts[name][quotas[value] - 1])
     return df.withColumn("split", F.when(in_train, "train").otherwise("val"))
 
 

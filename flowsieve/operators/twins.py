@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import column, digest, packed, quoted
-from flowsieve.operators.duplicates import PATTERN, deduplicate, pack_pattern, unpack_pattern
-from flowsieve.operators.joins import fits_broadcast, salted_join
+from flowsieve.operators.duplicates import (
+    PATTERN,
+    deduplicate,
+    pack_pattern,
+    record_key,
+    unpack_pattern,
+)
+from flowsieve.operators.joins import fits_broadcast, salted_join, wide_key_join
 from flowsieve.roles import ColumnRoles
 
 _DIGEST, _RECORD = "_pattern_digest", "_record"
@@ -32,13 +38,9 @@ def mark_records(train: DataFrame, holdout: DataFrame, roles: ColumnRoles) -> Da
 def mark_twins(records: DataFrame, holdout: DataFrame, roles: ColumnRoles) -> DataFrame:
     """Add `twin_id`, the first hold-out row with the same pattern, to deduplicated records.
 
-    Neither side has copies left, so no key is hot. The digest only makes the rows cheap to sort.
+    Neither side has copies left, so no key is hot.
     """
-    rows, patterns = (
-        side.withColumn(_DIGEST, F.xxhash64(PATTERN))
-        for side in _comparable(records, holdout, roles)
-    )
-    marked = rows.join(patterns, [_DIGEST, PATTERN], "left")
+    marked = wide_key_join(*_comparable(records, holdout, roles), PATTERN, "left")
     return unpack_pattern(marked, [*records.columns, "twin_id"])
 
 
@@ -49,18 +51,19 @@ def without_twins(marked: DataFrame) -> DataFrame:
 
 def row_fates(train: DataFrame, holdout: DataFrame, roles: ColumnRoles) -> DataFrame:
     """Whether each training row is kept, a duplicate or a twin, and which row decides that."""
-    row_id, record = column(roles.row_id), packed(roles.record(train)).alias(_RECORD)
-    records = mark_records(train, holdout, roles).select(
-        record.cast(train.select(record).schema[0].dataType).alias(_RECORD),
-        row_id.alias("first_id"),
-        F.col("twin_id").alias("test_id"),
-    )
+    rows, patterns = _comparable(train, holdout, roles)
+    row_id = column(roles.row_id)
+    rows = rows.select(row_id, packed(record_key(train, roles)).alias(_RECORD))
+    firsts = rows.groupBy(_RECORD).agg(F.min(row_id).alias("first_id"))
+    causes = wide_key_join(
+        firsts.withColumn(PATTERN, F.col(_RECORD)[PATTERN]), patterns, PATTERN, "left"
+    ).selectExpr(_RECORD, "first_id", "twin_id AS test_id")
     fate = (
         F.when(F.col("first_id") != row_id, "duplicate")
         .when(F.col("test_id").isNotNull(), "overlap")
         .otherwise("kept")
     )
-    return salted_join(train.select(row_id, record), records, _RECORD, [roles.row_id]).select(
+    return salted_join(rows, causes, _RECORD, [roles.row_id], "left").select(
         row_id, fate.alias("fate"), "first_id", "test_id"
     )
 

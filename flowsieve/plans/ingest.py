@@ -13,7 +13,7 @@ from flowsieve.operators.file_checks import FLOW_HEADER, HeaderRule, inspect_con
 from flowsieve.operators.joins import balanced_join, broadcast_if_small
 from flowsieve.session import run_together
 from flowsieve.sources.folders import VersionedFolder, make_folder
-from flowsieve.sources.raw_folder import place_files, read_files
+from flowsieve.sources.raw_folder import RawFolder, place_files
 from flowsieve.sources.scratch import checkpoint
 from flowsieve.sources.tables import write_report
 
@@ -30,8 +30,8 @@ def ingest(
 
     Normally a valid file in the folder stays, and any other gets its first valid delivery; the
     report counts the deliveries `rejected` before that one and `skipped` after it. With `force`
-    every file gets its latest delivery, or is withdrawn if that is invalid; the report gives the
-    `action` and the `old_fingerprint`.
+    every file gets its latest delivery, or is withdrawn if that is invalid or absent; the report
+    gives the `action` and the `old_fingerprint`.
     """
     spark = expected.sparkSession
     make_folder(spark, raw_dir)
@@ -55,7 +55,7 @@ def ingest(
 
 def _folder_state(expected: DataFrame, raw_dir: str, rule: HeaderRule) -> DataFrame:
     """The expected files, whether each is `in_folder`, and its `held_sha256` if valid there."""
-    found = inspect_contents(read_files(expected.sparkSession, raw_dir), rule)
+    found = inspect_contents(RawFolder(expected.sparkSession, raw_dir).contents(), rule)
     return expected.join(found, "file_name", "left").select(
         "file_name",
         "src",
@@ -75,7 +75,9 @@ def _take_first_valid(files: DataFrame, fetches: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("delivery_id", "sha256")).alias("first"))
     )
     return files.join(first, "file_name", "left").select(
-        *files.columns, "first.delivery_id", F.coalesce("held_sha256", "first.sha256").alias("sha256")
+        *files.columns,
+        "first.delivery_id",
+        F.coalesce("held_sha256", "first.sha256").alias("sha256"),
     )
 
 
@@ -94,9 +96,9 @@ def _take_latest(files: DataFrame, fetches: DataFrame) -> DataFrame:
 def _changes(plan: DataFrame, contents: DataFrame) -> DataFrame:
     """The contents to write, and a null content for each file to withdraw."""
     chosen = plan.where("sha256 IS NOT NULL AND NOT sha256 <=> held_sha256").select("delivery_id")
-    withdrawn = plan.where("in_folder AND sha256 IS NULL").selectExpr("file_name", "NULL AS content")
+    withdrawn = plan.where("in_folder AND sha256 IS NULL").select("file_name")
     landing = contents.join(broadcast_if_small(chosen), "delivery_id", "left_semi")
-    return landing.select("file_name", "content").unionByName(withdrawn)
+    return landing.unionByName(withdrawn, allowMissingColumns=True)
 
 
 def _fetch_counts(plan: DataFrame, fetches: DataFrame) -> DataFrame:

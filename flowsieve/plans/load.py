@@ -11,6 +11,7 @@ from flowsieve.schemas import RAW_FLOW
 from flowsieve.sources.csv_lines import read_lines
 from flowsieve.sources.csv_rows import infer_schema, loaded_rows, parse_lines, rejected_lines
 from flowsieve.sources.folders import VersionedFolder, read_json, write_json
+from flowsieve.sources.raw_folder import RawFolder
 
 
 class LoadedFiles(NamedTuple):
@@ -32,7 +33,7 @@ def load_csv(
     Without a schema, one is inferred in a pass of its own. Without roles, no line needs an id or a
     valid label.
     """
-    lines = read_lines(spark, csv_path)
+    lines = read_lines(RawFolder(spark, csv_path))
     parsed = parse_lines(lines, schema or infer_schema(lines), roles).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "loaded").otherwise("quarantined")
     )

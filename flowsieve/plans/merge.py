@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import column, packed, quoted
 from flowsieve.operators.cleaning import clean
-from flowsieve.operators.duplicates import deduplicate
+from flowsieve.operators.joins import wide_key_join
 from flowsieve.operators.twins import mark_records, narrow_to_batch, without_twins
 from flowsieve.roles import RAW_FLOWS, ColumnRoles
 from flowsieve.sources.change_log import ChangeLog
@@ -41,7 +41,8 @@ class TrainingStore:
         """Add the labelled raw flows that no earlier merge took: as copies, or as new records."""
         roles = self.roles
         fresh = checkpoint(clean(self._unmerged(feed), roles))
-        holdout, known = narrow_to_batch(fresh, roles, clean(holdout, roles), self._log.read("records"))
+        stored = self._log.read("records")
+        holdout, known = narrow_to_batch(fresh, roles, clean(holdout, roles), stored)
         arrivals = without_twins(mark_records(fresh, holdout, roles))
         self._log.commit(
             max(self._log.commits()) + 1,
@@ -75,9 +76,9 @@ class TrainingStore:
         record = packed(self.roles.record(arrivals)).alias("record")
         counts = ["origin", "entered_as", "train_copies", "feed_copies"]
         smallest = F.when(F.col("origin") == "train", row_id).otherwise(F.least(row_id, new_id))
+        arrivals = arrivals.select(record, row_id.alias("new_id"), "copies")
         return (
-            arrivals.select(record, row_id.alias("new_id"), "copies")
-            .join(known.select(record, row_id, *counts), "record", "left")
+            wide_key_join(arrivals, known.select(record, row_id, *counts), "record", "left")
             .select(
                 smallest.alias(self.roles.row_id),
                 "record.*",

@@ -8,16 +8,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.defaults import SEED, VAL_FRACTION
+from flowsieve.defaults import REPORT_DECIMALS, SEED, SPLITS, VAL_FRACTION
 from flowsieve.functions.columns import column, digest
 from flowsieve.functions.metrics import ratio
 from flowsieve.operators.cleaning import clean, features_and_target, nan_to_null
-from flowsieve.operators.profile import stack
-from flowsieve.operators.splitting import class_sizes, split_balance, stratified_split, train_quotas
+from flowsieve.operators.profile import CLASS_NAMES, for_both
+from flowsieve.operators.splitting import class_sizes, stratified_split, train_quotas
 from flowsieve.operators.twins import mark_records, without_twins
 from flowsieve.roles import RAW_FLOWS, ColumnRoles
 from flowsieve.session import run_together
-from flowsieve.sources.scratch import stage_table
+from flowsieve.sources.scratch import staged_table
 from flowsieve.sources.split_store import SplitStore
 from flowsieve.sources.tables import small_table
 
@@ -35,24 +35,21 @@ def prepare(
     Copies that straddled train and val would inflate validation scores, and twins test scores.
     Test is cleaned but keeps every row. Stored rows are identified by `src` and their row id.
     """
-    holdout = clean(test, roles)
+    store, holdout = SplitStore(train.sparkSession, store_dir), clean(test, roles)
     # Row ids of separate files may clash, so a record's values are part of its key for the draw.
     key = digest([roles.row_id, *roles.record(train)])
-    marked = mark_records(clean(train, roles), holdout, roles).withColumn("_key", key)
-    marked = stage_table(marked, "records")
-
-    funnel, split = run_together(
-        train.sparkSession,
-        lambda: Funnel.count(train, test, roles, val_fraction, marked),
-        lambda: stratified_split(without_twins(marked), roles.target, F.col("_key"), val_fraction, seed),
-    )
-    splits = stack(
-        train=features_and_target(split.drop("_key"), roles, keep=["split"]),
-        test=features_and_target(holdout.withColumn("split", F.lit("test")), roles, keep=["split"]),
-    )
-    balance = {row.split: row.asDict() for row in split_balance(splits, roles.target).collect()}
-    store = SplitStore(train.sparkSession, store_dir)
-    store.write(splits, {**funnel.manifest(seed), "splits": dict(sorted(balance.items()))})
+    records = mark_records(clean(train, roles), holdout, roles).withColumn("_key", key)
+
+    with staged_table(records, "records") as marked:
+        kept = without_twins(marked)
+        funnel, split = run_together(
+            store.spark,
+            lambda: Funnel.count(train, test, roles, val_fraction, marked),
+            lambda: stratified_split(kept, roles.target, F.col("_key"), val_fraction, seed),
+        )
+        sides = split.drop("_key"), holdout.withColumn("split", F.lit("test"))
+        splits = for_both(*sides, lambda rows: features_and_target(rows, roles, keep=["split"]))
+        store.write(splits, {**funnel.manifest(seed), "splits": funnel.split_shares()})
     return store
 
 
@@ -88,11 +85,14 @@ class Funnel:
         )
         flags = [name for name in roles.flags if name in train.columns]
         maxima = nan_to_null(train).agg(F.count("*"), *(F.max(column(name)) for name in flags))
-        counted, test_sizes, (_, *largest) = run_together(
-            train.sparkSession, classes.collect, lambda: class_sizes(test, roles.target), maxima.first
+        counted, (_, *largest), test_sizes = run_together(
+            train.sparkSession,
+            classes.collect,
+            maxima.first,
+            lambda: class_sizes(test, roles.target),
         )
 
-        stages = {stage: {row.label: row[stage] for row in counted} for stage in classes.columns[1:]}
+        stages = {name: {row.label: row[name] for row in counted} for name in classes.columns[1:]}
         left = stages["overlap_free"]
         stages["train"] = train_quotas(left, val_fraction)
         stages["val"] = {label: left[label] - quota for label, quota in stages["train"].items()}
@@ -118,11 +118,23 @@ class Funnel:
             "feature_columns": self.predictors,
         }
 
+    def split_shares(self) -> dict[str, dict[str, float]]:
+        """The size and rounded class shares of each split."""
+        shares = {}
+        for split in SPLITS:
+            n_rows = sum(self.stages[split].values())
+            shares[split] = {"n_rows": n_rows}
+            for label, name in CLASS_NAMES.items():
+                share = self.stages[split].get(label, 0) / max(n_rows, 1)
+                shares[split][f"{name}_share"] = round(share, REPORT_DECIMALS)
+        return shares
+
     def balance(self, spark: SparkSession) -> DataFrame:
         """Size and class balance by stage."""
         rows = [
             (stage, sum(sizes.values()), sizes.get(0, 0), sizes.get(1, 0))
             for stage, sizes in self.stages.items()
         ]
-        table = small_table(spark, rows, "stage string, n_rows bigint, normal bigint, attacks bigint")
+        schema = "stage string, n_rows bigint, normal bigint, attacks bigint"
+        table = small_table(spark, rows, schema)
         return table.withColumn("attack_share", ratio("attacks", "n_rows"))

@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import as_rows
 from flowsieve.functions.metrics import ratio, total
-from flowsieve.operators import profile as summaries
 from flowsieve.operators.cleaning import text_columns
 from flowsieve.operators.leaks import threshold_sweep
 from flowsieve.operators.levels import category_cardinality, compare_levels, sorted_levels
 from flowsieve.operators.overlap import record_counts
+from flowsieve.operators.profile import (
+    class_balance,
+    class_values,
+    for_both,
+    histogram,
+    missing_profile,
+    top_values,
+)
 from flowsieve.roles import RAW_FLOWS, ColumnRoles
 from flowsieve.session import run_together
 from flowsieve.sources.folders import VersionedFolder, write_json
@@ -39,8 +46,8 @@ def profile(
     with VersionedFolder(spark, report_dir).publish() as path:
         parts = run_together(
             spark,
-            lambda: _collect(class_balance=summaries.class_balance(train, test, target)),
-            lambda: _collect(missing=summaries.for_both(train, test, summaries.missing_profile, target)),
+            lambda: _collect(class_balance=class_balance(train, test, target)),
+            lambda: _collect(missing=for_both(train, test, missing_profile, target)),
             lambda: _collect(duplicates=_duplicates(train, test, roles)),
             lambda: _level_sections(train, test, roles, path),
             lambda: _leak_sections(train, roles),
@@ -85,12 +92,12 @@ def _leak_sections(train: DataFrame, roles: ColumnRoles) -> Sections:
     leaks = [name for name in roles.leaks if name in roles.numbers(train)]
     if not leaks:
         return {"leak_rules": []}
-    values = checkpoint(summaries.class_values(train, leaks, roles.target))
-    rules = threshold_sweep(train, leaks[0], roles.target).withColumn("column_name", F.lit(leaks[0]))
+    values = checkpoint(class_values(train, leaks, roles.target))
+    rules = threshold_sweep(train, leaks[0], roles.target)
     return _collect(
-        leak_rules=rules,
-        leak_top_values=summaries.top_values(values),
-        leak_histograms=summaries.histogram(values),
+        leak_rules=rules.withColumn("column_name", F.lit(leaks[0])),
+        leak_top_values=top_values(values),
+        leak_histograms=histogram(values),
     )
 
 

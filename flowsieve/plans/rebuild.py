@@ -83,7 +83,7 @@ class Build:
         """The rows loaded from those files, with their `src`."""
         rows = read_loaded(self.spark, self.folder("load")).rows
         sides = self.files.select("file_name", "src")
-        return balanced_join(rows, sides, "file_name", rows.columns).drop("file_name")
+        return balanced_join(rows, sides, "file_name", [RAW_FLOWS.row_id]).drop("file_name")
 
     @cached_property
     def splits(self) -> DataFrame:

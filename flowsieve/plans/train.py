@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.defaults import SEED
-from flowsieve.features.store import load_transformer, read_state
-from flowsieve.features.transformers import ARTIFACTS
+from flowsieve.features.state import FittedState
+from flowsieve.features.store import read_state
 from flowsieve.functions.columns import as_rows, column
 from flowsieve.models.detector import (
     Detector,
@@ -25,7 +25,7 @@ from flowsieve.operators.evaluation import average_precision, scorecard
 from flowsieve.operators.splitting import evaluation_rows, training_rows
 from flowsieve.roles import ColumnRoles
 from flowsieve.session import run_together
-from flowsieve.sources.folders import VersionedFolder, read_json, write_json
+from flowsieve.sources.folders import VersionedFolder, absolute_path, read_json, write_json
 from flowsieve.sources.tables import write_table
 
 # Areas that agree to this many places are equal but for rounding.
@@ -43,18 +43,18 @@ class Experiment:
 
     def train(self, kind: str, out_dir: str, **settings: Any) -> Detector:
         """Train a detector without the leak columns and save it for `load_detector`."""
-        source = VersionedFolder(self._spark, self.artifacts_dir).latest()
         detector = self._fit(kind, False, **settings)
+        description = {"kind": kind, "artifacts": absolute_path(self._spark, self._artifacts)}
         with VersionedFolder(self._spark, out_dir).publish() as path:
             detector.classifier.write(self._spark, f"{path}/classifier")
-            write_json(self._spark, f"{path}/detector.json", {"kind": kind, "artifacts": source})
+            write_json(self._spark, f"{path}/detector.json", description)
         return detector
 
     def evaluate(self, detector: Detector, out_dir: str) -> DataFrame:
         """Store and return the val and test `scores`, with metrics beside the baseline's."""
-        scored = self._identified(detector.score(evaluation_rows(self.splits)), "score", "prediction")
+        scored = detector.score(evaluation_rows(self.splits))
         with VersionedFolder(self._spark, out_dir).publish() as path:
-            scores = write_table(scored, f"{path}/scores")
+            scores = write_table(self._identified(scored, "score", "prediction"), f"{path}/scores")
             self._write_metrics(scores, ["split"], path)
         return scores
 
@@ -65,12 +65,13 @@ class Experiment:
         )
         renamed = {"score": "ttl_score", "prediction": "ttl_prediction"}
         both = plain.score(leaky.score(evaluation_rows(self.splits)).withColumnsRenamed(renamed))
+        both = self._identified(both, *renamed, *renamed.values())
         runs = [
             {"is_primary": True, **{name: F.col(name) for name in renamed}},
             {"is_primary": False, **{name: F.col(ttl_name) for name, ttl_name in renamed.items()}},
         ]
         with VersionedFolder(self._spark, out_dir).publish() as path:
-            scores = write_table(self._identified(both, *renamed, *renamed.values()), f"{path}/scores")
+            scores = write_table(both, f"{path}/scores")
             by_run = scores.select("split", "label", as_rows(runs))
             self._write_metrics(by_run, ["is_primary", "split"], path)
         return scores
@@ -80,7 +81,7 @@ class Experiment:
 
         The best has the highest val PR-AUC, and is the shallowest on a tie.
         """
-        transformer = load_transformer(self._spark, self.artifacts_dir, artifact_for("forest"))
+        transformer = artifact_for("forest").build(self._state)
         examples = training_examples(training_rows(self.splits), transformer, self.roles)
         fit = partial(fit_classifier, "forest", examples, len(transformer.features), self.seed)
         forests = run_together(self._spark, *(partial(fit, maxDepth=depth) for depth in depths))
@@ -103,9 +104,17 @@ class Experiment:
     def _spark(self) -> SparkSession:
         return self.splits.sparkSession
 
+    @cached_property
+    def _artifacts(self) -> str:
+        """The one version of the artifacts that the whole experiment uses."""
+        return VersionedFolder(self._spark, self.artifacts_dir).latest()
+
+    @cached_property
+    def _state(self) -> FittedState:
+        return read_state(self._spark, self._artifacts)
+
     def _fit(self, kind: str, include_leaks: bool, **settings: Any) -> Detector:
-        name = artifact_for(kind, include_leaks)
-        transformer = load_transformer(self._spark, self.artifacts_dir, name)
+        transformer = artifact_for(kind, include_leaks).build(self._state)
         examples = training_examples(training_rows(self.splits), transformer, self.roles)
         width = len(transformer.features)
         return Detector(transformer, fit_classifier(kind, examples, width, self.seed, **settings))
@@ -124,5 +133,5 @@ def load_detector(spark: SparkSession, model_dir: str) -> Detector:
     """The latest saved detector, with the very version of the artifacts that it was trained on."""
     path = VersionedFolder(spark, model_dir).latest()
     saved = read_json(spark, f"{path}/detector.json")
-    transformer = ARTIFACTS[artifact_for(saved["kind"])].build(read_state(spark, saved["artifacts"]))
+    transformer = artifact_for(saved["kind"]).build(read_state(spark, saved["artifacts"]))
     return Detector(transformer, read_classifier(spark, saved["kind"], f"{path}/classifier"))

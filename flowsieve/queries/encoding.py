@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flowsieve.defaults import SPLITS
 from flowsieve.features import numeric
 from flowsieve.features.one_hot import Folding, level_counts
 from flowsieve.features.ordinal import LevelCodes
 from flowsieve.features.state import FittedState
 from flowsieve.features.store import load_state
-from flowsieve.features.transformers import ARTIFACTS, FeatureEncoder
+from flowsieve.features.transformers import ARTIFACTS
 from flowsieve.features.validation import feature_ranges
 from flowsieve.functions.values import fill_level
 from flowsieve.plans.featurize import fit_artifacts
 from flowsieve.queries.inputs import (
     cleaned,
     cleaned_pair,
+    fitted_transformer,
     saved_artifacts,
     saved_transformer,
     stored_splits,
@@ -27,22 +29,25 @@ from flowsieve.sources.scratch import scratch_path
 from flowsieve.sources.tables import small_table
 
 _CATEGORIES = STORED_FLOWS.categorical
-_ARTIFACT_SCHEMA = (
+_CHECKS_SCHEMA = (
     "artifact string, ttl_included boolean, is_primary boolean, n_features_out int, "
     "train_rows bigint, val_rows bigint, test_rows bigint, missing_cells bigint"
 )
+_LINEAGE_SCHEMA = (
+    "artifact string, is_primary boolean, n_features_out int, serves array<string>, "
+    "flowsieve_version string, spark_version string, random_state int, "
+    "train_fingerprint string, val_fingerprint string, test_fingerprint string"
+)
 
 
 def fit_feature_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, check and publish the four transformers, and report on each."""
-    splits = stored_splits(spark, data_dir)
-    manifest = fit_artifacts(splits, scratch_path(spark, "artifacts"), STORED_FLOWS)
-    schema = StructType.fromDDL(_ARTIFACT_SCHEMA)
-    rows = [
-        (name, *(entry[field] for field in schema.names[1:]))
-        for name, entry in manifest["artifacts"].items()
-    ]
-    return small_table(spark, rows, schema)
+    return _publish_artifacts(spark, data_dir, _CHECKS_SCHEMA)
+
+
+def lineage_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the four transformers, and trace each to the software and the data that made it."""
+    return _publish_artifacts(spark, data_dir, _LINEAGE_SCHEMA)
 
 
 def apply_linear_artifact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +70,7 @@ def featurize_raw_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All splits as the primary linear features, with every indicator a named column."""
-    transformer = FeatureEncoder("preprocess_linear", STORED_FLOWS).fit(train_split(spark, data_dir))
+    transformer = fitted_transformer(spark, data_dir, "preprocess_linear")
     return transformer.to_columns(stored_splits(spark, data_dir))
 
 
@@ -78,16 +83,17 @@ def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered outputs of the four transformers."""
     state = FittedState.fit(train_split(spark, data_dir), STORED_FLOWS)
     rows = [
-        (name, position, *feature)
+        (name, position, feature.name, feature.column_name)
         for name, artifact in ARTIFACTS.items()
         for position, feature in enumerate(artifact.build(state).features)
     ]
-    return small_table(spark, rows, "artifact string, position int, feature string, column_name string")
+    schema = "artifact string, position int, feature string, column_name string"
+    return small_table(spark, rows, schema)
 
 
 def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the linear features have no gaps in any split, and report their ranges."""
-    transformer = FeatureEncoder("preprocess_linear", STORED_FLOWS).fit(train_split(spark, data_dir))
+    transformer = fitted_transformer(spark, data_dir, "preprocess_linear")
     return feature_ranges(stored_splits(spark, data_dir), transformer)
 
 
@@ -138,7 +144,8 @@ def fold_rare_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every flow, the name of the one indicator that each of its categories sets."""
-    vocabularies = Folding().fit(level_counts(train_split(spark, data_dir), _CATEGORIES), _CATEGORIES)
+    counts = level_counts(train_split(spark, data_dir), _CATEGORIES)
+    vocabularies = Folding().fit(counts, _CATEGORIES)
     features = (v.feature().alias(f"{v.column_name}_feature") for v in vocabularies)
     return stored_splits(spark, data_dir).select("flow_id", "split", *features)
 
@@ -156,5 +163,19 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.encode(holdout.select("id", *_CATEGORIES), outputs).select("id", *outputs.values())
 
 
+def _publish_artifacts(spark: SparkSession, data_dir: str, columns: str) -> DataFrame:
+    """Run the fitting job and return these columns of its manifest, with one row per artifact."""
+    splits, schema = stored_splits(spark, data_dir), StructType.fromDDL(columns)
+    manifest = fit_artifacts(splits, scratch_path(spark, "artifacts"), STORED_FLOWS)
+    shared = {
+        "random_state": manifest["random_state"],
+        **{f"{name}_version": version for name, version in manifest["versions"].items()},
+        **{f"{split}_fingerprint": manifest["split_fingerprints"].get(split) for split in SPLITS},
+    }
+    entries = [{"artifact": name, **own, **shared} for name, own in manifest["artifacts"].items()]
+    return small_table(spark, [[entry[name] for name in schema.names] for entry in entries], schema)
+
+
 def _numeric_stats(rows: DataFrame) -> DataFrame:
-    return numeric.stats_table(rows.sparkSession, numeric.fit_numeric(rows, STORED_FLOWS.numbers(rows)))
+    stats = numeric.fit_numeric(rows, STORED_FLOWS.numbers(rows))
+    return numeric.stats_table(rows.sparkSession, stats)

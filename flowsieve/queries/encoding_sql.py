@@ -1,5 +1,6 @@
 """DuckDB statements of the encoding queries."""
 
+from flowsieve.defaults import SPLITS
 from flowsieve.queries.inputs_sql import (
     CATEGORIES,
     CLEAN,
@@ -43,7 +44,9 @@ def _level_stats(rows: str) -> str:
 FITTED = f"""{STORED},
 stats AS ({_numeric_stats(_TRAIN)}),
 levels AS ({_level_stats(_TRAIN)}),
-slots AS (SELECT DISTINCT column_name, place, if(kept, level, NULL) AS level, feature FROM levels)"""
+slots AS (
+    SELECT DISTINCT column_name, place, if(kept, level, NULL) AS level, feature FROM levels
+)"""
 
 _MEDIAN = "(SELECT median FROM stats WHERE column_name = '{c}')"
 _SCALE = "(SELECT scale FROM stats WHERE column_name = '{c}')"
@@ -78,7 +81,8 @@ WITH {FITTED}, {CLEAN} {_linear_features("id", NUMBERS, "clean WHERE src = 'trai
 
 IMPUTE_MODEL_INPUTS = f"""
 WITH {FITTED}
-SELECT flow_id, split, {each(_FILLED, PRIMARY_NUMBERS)}, {each(_LEVEL + " AS {c}", CATEGORIES)}, label
+SELECT flow_id, split, {each(_FILLED, PRIMARY_NUMBERS)},
+    {each(_LEVEL + " AS {c}", CATEGORIES)}, label
 FROM stored
 """
 
@@ -131,7 +135,7 @@ SELECT id, {each(_CODE + " AS {c}_code", CATEGORIES)} FROM clean WHERE src = 'te
 _OUTPUTS = f"""{FITTED},
 artifacts AS (
     SELECT 'preprocess_' || kind || suffix AS artifact, kind, suffix != '' AS ttl_included
-    FROM (SELECT kind, unnest(['', '_with_ttl']) AS suffix FROM (VALUES ('linear'), ('tree')) k(kind))
+    FROM (SELECT *, unnest(['', '_with_ttl']) AS suffix FROM (VALUES ('linear'), ('tree')) k(kind))
 ),
 parts AS (
     SELECT unnest(['linear', 'tree']) AS kind, 0 AS block, place, NULL AS level,
@@ -158,7 +162,7 @@ FIT_FEATURE_ARTIFACTS = f"""
 WITH {_OUTPUTS}
 SELECT artifact, ttl_included, NOT ttl_included AS is_primary,
     (SELECT count(*) FROM outputs WHERE artifact = artifacts.artifact)::INT AS n_features_out,
-    {each("(SELECT count(*) FROM stored WHERE split = '{c}') AS {c}_rows", ["train", "val", "test"])},
+    {each("(SELECT count(*) FROM stored WHERE split = '{c}') AS {c}_rows", list(SPLITS))},
     0::BIGINT AS missing_cells
 FROM artifacts
 """

@@ -47,4 +47,5 @@ def approx_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_stable_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign about a fifth of the rows to val, such that none changes side as the table grows."""
-    return stable_split(read_table(spark, data_dir, "flows_train").select("id", "label"), F.col("id"))
+    rows = read_table(spark, data_dir, "flows_train").select("id", "label")
+    return stable_split(rows, F.col("id"))

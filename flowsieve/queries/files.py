@@ -13,7 +13,7 @@ from flowsieve.roles import RAW_FLOWS
 from flowsieve.schemas import RAW_FLOW
 from flowsieve.sources.csv_lines import content_lines
 from flowsieve.sources.csv_rows import infer_types, parse_lines, rejected_lines
-from flowsieve.sources.raw_folder import place_files, read_files
+from flowsieve.sources.raw_folder import RawFolder, place_files
 from flowsieve.sources.scratch import checkpoint, scratch_path
 from flowsieve.sources.tables import read_table, write_report
 
@@ -68,7 +68,7 @@ def folder_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and fingerprint of each landed file, taken from its bytes in the raw folder."""
     raw_dir = scratch_path(spark, "raw")
     _ingest(spark, data_dir, raw_dir)
-    return file_checks.fingerprint_files(read_files(spark, raw_dir)).drop("sha256")
+    return file_checks.fingerprint_files(RawFolder(spark, raw_dir).contents()).drop("sha256")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

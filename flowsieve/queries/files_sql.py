@@ -10,7 +10,8 @@ _NULL_TOKENS = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None')"
 # `deliveries`: each delivery's lines, and whether it is valid for its name.
 _DELIVERIES = r"""
 texts AS (
-    SELECT *, regexp_replace(regexp_replace(content, '^\x{FEFF}', ''), '\r\n?', chr(10), 'g') AS text
+    SELECT *,
+        regexp_replace(regexp_replace(content, '^\x{FEFF}', ''), '\r\n?', chr(10), 'g') AS text
     FROM file_deliveries LEFT JOIN expected_files USING (file_name)
 ),
 deliveries AS (
@@ -145,7 +146,9 @@ FROM headers LEFT JOIN fields USING (delivery_id, name) GROUP BY name
 # The loaded files take the names of the raw tables, so that the preparation stages apply to them.
 REBUILD_FROM_FILES = f"""
 WITH {PARSED},
-rows_in_use AS (SELECT src, loaded.* EXCLUDE (delivery_id) FROM loaded JOIN landed USING (delivery_id)),
+rows_in_use AS (
+    SELECT src, loaded.* EXCLUDE (delivery_id) FROM loaded JOIN landed USING (delivery_id)
+),
 flows_train AS (SELECT * EXCLUDE (src) FROM rows_in_use WHERE src = 'train'),
 flows_test AS (SELECT * EXCLUDE (src) FROM rows_in_use WHERE src = 'test'),
 {STAGES},

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.features.state import FittedState
-from flowsieve.features.store import load_transformer, save_state
-from flowsieve.features.transformers import FeatureTransformer
+from flowsieve.features.store import save_state
+from flowsieve.features.transformers import FeatureEncoder, FeatureTransformer, load_transformer
 from flowsieve.operators.cleaning import clean
 from flowsieve.operators.evaluation import attach_truth
 from flowsieve.operators.splitting import training_rows
@@ -39,6 +39,11 @@ def train_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_rows(stored_splits(spark, data_dir))
 
 
+def fitted_transformer(spark: SparkSession, data_dir: str, name: str) -> FeatureTransformer:
+    """A transformer fitted on the train split."""
+    return FeatureEncoder(name, STORED_FLOWS).fit(train_split(spark, data_dir))
+
+
 def saved_artifacts(spark: SparkSession, data_dir: str) -> str:
     """Fit on the train split, save the state, and return its folder."""
     folder = scratch_path(spark, "artifacts")
@@ -59,4 +64,5 @@ def scored_flows(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
 
 def experiment(spark: SparkSession, data_dir: str) -> Experiment:
     """The stored splits with freshly saved artifacts, ready for training."""
-    return Experiment(stored_splits(spark, data_dir), saved_artifacts(spark, data_dir), STORED_FLOWS)
+    artifacts_dir = saved_artifacts(spark, data_dir)
+    return Experiment(stored_splits(spark, data_dir), artifacts_dir, STORED_FLOWS)

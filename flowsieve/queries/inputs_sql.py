@@ -54,8 +54,9 @@ def cells(names: list[str], value: str = "{c}::DOUBLE", alias: str = "value") ->
 
 FTP_COMMANDS = f"CASE WHEN {is_numeral('ct_ftp_cmd')} THEN trim(ct_ftp_cmd)::DOUBLE END"
 
-# Not `nullif`: DuckDB rules that comparison out from Parquet statistics, which leave NaN aside.
-_NAN_AS_NULL = each("if(isnan({c}), NULL, {c}) AS {c}", _DOUBLES)
+# NaN is recognised by its text. DuckDB answers `isnan` from Parquet statistics, which omit NaN.
+_WITHOUT_NAN = "if(ends_with({c}::VARCHAR, 'nan'), NULL, {c}) AS {c}"
+_NAN_AS_NULL = each(_WITHOUT_NAN, _DOUBLES)
 
 # `raw`: train and test under `src`, NaN as null.
 RAW = f"""
@@ -80,9 +81,9 @@ FEED = f"feed AS (SELECT DISTINCT * REPLACE ({_NAN_AS_NULL}, {_CLEANING}) FROM f
 STORED = f"stored AS (SELECT * REPLACE ({_NAN_AS_NULL}) FROM flow_splits)"
 
 # `scored`: each model output for a known flow once, with the truth, NaN as null.
-SCORED = """
+SCORED = f"""
 scored AS (
-    SELECT DISTINCT * REPLACE (if(isnan(score), NULL, score) AS score)
+    SELECT DISTINCT * REPLACE ({each(_WITHOUT_NAN, ["score"])})
     FROM model_scores JOIN eval_labels USING (flow_id)
 )"""
 

@@ -84,4 +84,5 @@ def memorized_test_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _leak_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.class_values(read_table(spark, data_dir, "flows_train"), RAW_FLOWS.leaks, "label")
+    train = read_table(spark, data_dir, "flows_train")
+    return profile.class_values(train, RAW_FLOWS.leaks, "label")

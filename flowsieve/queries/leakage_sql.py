@@ -182,7 +182,8 @@ votes AS (
     FROM clean QUALIFY src = 'test'
 ),
 guesses AS (
-    SELECT label, (coalesce(vote, (SELECT avg(label) FROM flows_train), 0) > 0.5)::INT AS prediction,
+    SELECT label,
+        (coalesce(vote, (SELECT avg(label) FROM flows_train), 0) > 0.5)::INT AS prediction,
         unnest([if(vote IS NULL, 'unseen', 'seen'), 'all']) AS subset
     FROM votes
 )

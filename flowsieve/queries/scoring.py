@@ -78,4 +78,5 @@ def detection_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("model_scores", "eval_labels", "model_runs")]
+    names = ("model_scores", "eval_labels", "model_runs")
+    return [read_table(spark, data_dir, name) for name in names]

@@ -8,11 +8,11 @@ from flowsieve.queries.inputs_sql import (
     RECALL,
     SCORED,
     normalized,
-    share,
     tally,
 )
 
-_COMPLETE = f"{SCORED}, complete AS (FROM scored WHERE prediction IS NOT NULL AND score IS NOT NULL)"
+_COMPLETE = f"""{SCORED},
+complete AS (FROM scored WHERE prediction IS NOT NULL AND score IS NOT NULL)"""
 
 
 def _scorecard(rows: str, by: str) -> str:

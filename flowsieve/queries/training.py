@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.features.transformers import FeatureEncoder
 from flowsieve.models.detector import training_examples
 from flowsieve.models.families import predict_families
 from flowsieve.models.logistic import fit_logistic
 from flowsieve.models.reliance import feature_reliance
-from flowsieve.queries.inputs import cleaned_pair, experiment, stored_splits, train_split
+from flowsieve.queries.inputs import (
+    cleaned_pair,
+    experiment,
+    fitted_transformer,
+    stored_splits,
+    train_split,
+)
 from flowsieve.roles import RAW_FLOWS, STORED_FLOWS
 from flowsieve.sources.scratch import scratch_path
 from flowsieve.sources.tables import small_table
@@ -53,7 +58,7 @@ def train_family_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intercept and the weight of each primary linear feature, fitted to convergence."""
     train = train_split(spark, data_dir)
-    transformer = FeatureEncoder("preprocess_linear", STORED_FLOWS).fit(train)
+    transformer = fitted_transformer(spark, data_dir, "preprocess_linear")
     names = [feature.name for feature in transformer.features]
     weights = fit_logistic(training_examples(train, transformer, STORED_FLOWS), len(names))
     rows = zip(range(-1, len(names)), ["intercept", *names], weights, strict=True)
@@ -62,7 +67,7 @@ def fit_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictors that a forest without the known leaks leans on most."""
-    transformer = FeatureEncoder("preprocess_tree", STORED_FLOWS).fit(train_split(spark, data_dir))
+    transformer = fitted_transformer(spark, data_dir, "preprocess_tree")
     return feature_reliance(stored_splits(spark, data_dir), transformer, STORED_FLOWS)
 
 

@@ -1,16 +1,18 @@
-"""Starting a Spark session, and running independent actions on it side by side."""
+"""Starting a Spark session, and keeping its cores busy."""
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.app.name": "flowsieve",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stages over 40-odd columns can outgrow the largest method that the JVM will compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every Column costs more than planning these wide tables.
@@ -23,6 +25,20 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def send_with_tasks(module_name: str) -> None:
+    """Let tasks carry a module's functions, so that executors need not have the library."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def use_all_cores(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal a table with fewer partitions than cores out by `keys`, ahead of costly work per row.
+
+    Only small tables have so few partitions, so large ones are never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

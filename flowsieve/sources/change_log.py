@@ -65,8 +65,8 @@ class ChangeLog:
             return base.unionByName(changes)
 
         # Only the changes are ranked; the large base merely loses the keys that they mention.
-        columns = [*map(quoted, base.columns)]
-        base, changes = (rows.withColumn(_KEY, packed(self.keys[table])) for rows in (base, changes))
+        columns, key = [*map(quoted, base.columns)], packed(self.keys[table])
+        base, changes = base.withColumn(_KEY, key), changes.withColumn(_KEY, key)
         age = F.row_number().over(Window.partitionBy(_KEY).orderBy(F.desc(_COMMIT)))
         newest = changes.withColumn("_age", age).where("_age = 1")
         untouched = base.join(changes.select(_KEY), _KEY, "left_anti")

@@ -4,13 +4,14 @@ Spark's CSV reader takes one header for all files and gives no line numbers, so
 follow files whose columns have moved nor say where a bad line is.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.file_text import split_lines
 from flowsieve.operators.joins import broadcast_if_small
-from flowsieve.sources.raw_folder import original_name, read_files
-from flowsieve.sources.scratch import checkpoint, stage_table
+from flowsieve.session import use_all_cores
+from flowsieve.sources.raw_folder import RawFolder, larger_than, original_name
+from flowsieve.sources.scratch import checkpoint
 
 # Files up to this size are read whole by one task; larger ones are divided among tasks.
 WHOLE_FILE_BYTES = 64 << 20
@@ -21,7 +22,7 @@ def content_lines(files: DataFrame) -> DataFrame:
     keys = [name for name in files.columns if name != "content"]
     pieces, place, line = F.col("pieces"), F.col("place"), F.col("line")
     after_last_line_end = (line == "") & (place > 0) & (place == F.col("n_pieces") - 1)
-    return (
+    lines = (
         files.where(F.col("content") != "")
         .select(*keys, split_lines(F.col("content")).alias("pieces"))
         .select(*keys, pieces, pieces[0].alias("header"), F.size(pieces).alias("n_pieces"))
@@ -29,26 +30,28 @@ def content_lines(files: DataFrame) -> DataFrame:
         .where(~after_last_line_end)
         .select(*keys, "header", (place.cast("long") + 1).alias("line_no"), line)
     )
+    return use_all_cores(lines, *keys, "line_no")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file or of all files in a folder, keyed by `file_name`."""
-    lines = content_lines(read_files(spark, path, WHOLE_FILE_BYTES))
-    large = spark.read.text(path).where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
-    return lines if large.isEmpty() else lines.unionByName(_number_across_blocks(large))
+def read_lines(folder: RawFolder) -> DataFrame:
+    """The lines of all files of any size in the folder, keyed by `file_name`."""
+    lines = content_lines(folder.contents(WHOLE_FILE_BYTES))
+    if not folder.has_file_over(WHOLE_FILE_BYTES):
+        return lines
+    large = folder.spark.read.text(folder.path).where(larger_than(WHOLE_FILE_BYTES))
+    return lines.unionByName(_number_across_blocks(large))
 
 
 def _number_across_blocks(text: DataFrame) -> DataFrame:
     """Number lines within the blocks that tasks read, then shift by the earlier blocks' lines."""
     # Two scans might cut the files differently, so the places come from a single stored one.
-    lines = stage_table(
+    lines = checkpoint(
         text.select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line"),
-        ),
-        "lines",
+        )
     )
     so_far = Window.partitionBy("uri").orderBy("block")
     blocks = checkpoint(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StringType, StructType
 
-from flowsieve.functions.columns import column, quoted
+from flowsieve.functions.columns import column, named, quoted
 from flowsieve.functions.values import NUMERAL, WHOLE_NUMERAL, matches
 from flowsieve.roles import ColumnRoles
 
@@ -21,7 +21,9 @@ _VERDICT = ("reason", "column_name", "line")
 _INFERRED = {"integer": LongType(), "float": DoubleType(), "text": StringType()}
 
 
-def parse_lines(lines: DataFrame, schema: StructType, roles: ColumnRoles | None = None) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, schema: StructType, roles: ColumnRoles | None = None
+) -> DataFrame:
     """Type every line by its file's header, or give the first `reason` why it cannot be loaded.
 
     - `header`: the file does not name exactly the schema's columns; only its line 1 is returned.
@@ -80,8 +82,9 @@ def loaded_rows(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The file keys, place, reason and text of the lines that `parse_lines` refused."""
-    described = parsed.columns[: parsed.columns.index(_VERDICT[-1]) + 1]
-    return parsed.where(F.col("reason").isNotNull()).select(described)
+    described = F.struct(*parsed.columns[: parsed.columns.index(_VERDICT[-1]) + 1])
+    # Spark would push a filter below the parsing and repeat that; a generator stays where it is.
+    return parsed.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(described))))
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
@@ -90,48 +93,37 @@ def infer_types(lines: DataFrame) -> DataFrame:
     One field of junk makes a column `text`, and one missing field makes whole numbers `float`.
     Lines of the wrong width are ignored. `position` is the column's usual place in the headers.
     """
-    names, fields, field = F.col("names"), F.col("fields"), F.col("cell.fields")
-    # A header line stands for its columns without fields, so that files without rows count too.
-    is_header = F.col("line_no") == 1
-    kind = (
-        F.when(is_header, "none")
+    names, fields, field, kind = F.col("names"), F.col("fields"), F.col("col.fields"), F.col("kind")
+    classified = (
+        F.when(F.col("line_no") == 1, "header")
         .when(matches(field, WHOLE_NUMERAL), "whole")
         .when(matches(field, NUMERAL), "fraction")
         .when(field.isin(*NULL_TOKENS), "missing")
         .otherwise("junk")
     )
-    keys = _keys(lines)
-    per_file = (
-        lines.withColumns({"names": F.split("header", ","), "fields": F.split("line", ",")})
-        .select(
-            *keys,
-            "line_no",
-            F.posexplode(F.when(F.size(fields) == F.size(names), F.arrays_zip(names, fields))).alias(
-                "position", "cell"
-            ),
-        )
-        .select(*keys, "position", F.col("cell.names").alias("column_name"), kind.alias("kind"))
-        .groupBy(*keys, "column_name")
-        .agg(
-            F.min("position").alias("position"),
-            *(F.expr(f"count_if(kind = '{k}') AS {k}") for k in ("whole", "missing", "junk")),
-            F.expr("count_if(kind != 'none') AS n_fields"),
-        )
-    )
-    n_fields = F.sum("n_fields")
+    cells = F.when(F.size(fields) == F.size(names), F.arrays_zip(names, fields))
+    n_fields, junk = F.count_if(kind != "header"), F.count_if(kind == "junk")
     inferred = (
-        F.when(F.sum("junk") > 0, "text")
-        .when((n_fields > 0) & (F.sum("whole") == n_fields), "integer")
+        F.when(junk > 0, "text")
+        .when((n_fields > 0) & (F.count_if(kind == "whole") == n_fields), "integer")
         .otherwise("float")
     )
-    return per_file.groupBy("column_name").agg(
-        F.count("*").alias("n_files"),
-        n_fields.alias("n_fields"),
-        F.sum("missing").alias("missing"),
-        F.sum("junk").alias("non_numeric"),
-        F.count_if(F.col("junk") > 0).alias("text_files"),
-        inferred.alias("inferred_type"),
-        F.avg("position").alias("position"),
+    return (
+        lines.withColumns({"names": F.split("header", ","), "fields": F.split("line", ",")})
+        .select(*_keys(lines), "line_no", F.posexplode(cells))
+        .withColumn("kind", classified)
+        .groupBy(F.col("col.names").alias("column_name"))
+        .agg(
+            *named(
+                n_files=F.count_if(kind == "header"),
+                n_fields=n_fields,
+                missing=F.count_if(kind == "missing"),
+                non_numeric=junk,
+                text_files=F.count_distinct(F.when(kind == "junk", F.struct(_keys(lines)))),
+                inferred_type=inferred,
+                position=F.avg("pos"),
+            )
+        )
     )
 
 

@@ -12,40 +12,47 @@ from pyspark.sql import SparkSession
 _MARKER = "_COMPLETE"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path, so that schemes and credentials are Spark's own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def absolute_uri(spark: SparkSession, path: str) -> str:
-    """The URI that Spark takes the path to mean."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """What Spark takes the path to mean, scheme included."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files under the path, and their bytes."""
+    system, location = locate(spark, path)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, unless they exist."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small document, such as a manifest, as one new file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write((json.dumps(document, indent=2) + "\n").encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON document."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.open(location)) as stream:
         return json.loads(stream.readAllBytes())
 
@@ -64,7 +71,7 @@ class VersionedFolder:
 
     def versions(self) -> dict[int, str]:
         """Paths of the complete versions by number, oldest first."""
-        system, markers = _locate(self.spark, f"{self.root}/[0-9]*-*/{_MARKER}")
+        system, markers = locate(self.spark, f"{self.root}/[0-9]*-*/{_MARKER}")
         found = system.globStatus(markers) or []
         names = sorted(status.getPath().getParent().getName() for status in found)
         return {int(name.split("-")[0]): f"{self.root}/{name}" for name in names}

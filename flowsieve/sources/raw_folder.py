@@ -4,27 +4,29 @@ File names come from data, so characters that could leave the folder, hide a fil
 upset a file system are percent-encoded on the way in and decoded on the way out.
 """
 
-import sys
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.sources.folders import absolute_uri, make_folder
+from flowsieve.session import send_with_tasks
+from flowsieve.sources.folders import absolute_path, folder_size, make_folder
 from flowsieve.sources.tables import small_table
 
-# Tasks carry this module's functions with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 # Subfolders that Spark's readers skip: files being written, and files taken out of use.
 INCOMING, RETIRED = "_incoming", "_retired"
 
+# The work of one reading task. Left alone, Spark starts a task for every few dozen tiny files.
+_TASK_BYTES, _TASK_FILES = 64 << 20, 2_000
+
 
 def stored_name(file_name: str) -> str:
     """The name under which a file lies in the folder. Ordinary names stay as they are."""
@@ -41,22 +43,39 @@ def original_name(uri: Column) -> Column:
     return decoded(decoded(F.substring_index(uri, "/", -1)))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` of everything in Spark's listing of the folder, empty files included."""
-    uris = spark.read.format("binaryFile").load(folder).inputFiles()
-    listing = small_table(spark, zip(uris), "uri string")
-    return listing.select(original_name(F.col("uri")).alias("file_name"))
+@dataclass(frozen=True)
+class RawFolder:
+    """The files of a folder as of its first use; the folder is listed only once."""
+
+    spark: SparkSession
+    path: str
+
+    def names(self) -> DataFrame:
+        """The `file_name` of everything in Spark's listing, empty files included."""
+        listing = small_table(self.spark, zip(self._files.inputFiles()), "uri string")
+        return listing.select(original_name(F.col("uri")).alias("file_name"))
+
+    def contents(self, max_bytes: int | None = None) -> DataFrame:
+        """The `file_name` and whole `content` of each non-empty file. A value holds up to 2 GiB."""
+        files = self._files if max_bytes is None else self._files.where(~larger_than(max_bytes))
+        n_files, n_bytes = folder_size(self.spark, self.path)
+        cores = self.spark.sparkContext.defaultParallelism
+        return files.select(
+            original_name(F.col("_metadata.file_path")).alias("file_name"),
+            F.col("content").cast("string"),
+        ).coalesce(max(cores, n_bytes // _TASK_BYTES, n_files // _TASK_FILES))
+
+    def has_file_over(self, n_bytes: int) -> bool:
+        return not self._files.where(larger_than(n_bytes)).isEmpty()
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        return self.spark.read.format("binaryFile").load(self.path)
 
 
-def read_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
-    """The `file_name` and whole `content` of each non-empty file. One value holds up to 2 GiB."""
-    files = spark.read.format("binaryFile").load(folder)
-    if max_bytes is not None:
-        files = files.where(F.col("_metadata.file_size") <= max_bytes)
-    return files.select(
-        original_name(F.col("_metadata.file_path")).alias("file_name"),
-        F.col("content").cast("string"),
-    )
+def larger_than(n_bytes: int) -> Column:
+    """A condition on file size, which Spark settles from its listing without opening any file."""
+    return F.col("_metadata.file_size") > n_bytes
 
 
 def place_files(files: DataFrame, folder: str) -> None:
@@ -68,7 +87,7 @@ def place_files(files: DataFrame, folder: str) -> None:
     spark = files.sparkSession
     for subfolder in (INCOMING, RETIRED):
         make_folder(spark, f"{folder}/{subfolder}")
-    uri = absolute_uri(spark, folder).replace("s3a://", "s3://", 1)
+    uri = quote(absolute_path(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
     files.select("file_name", F.col("content").cast("binary")).mapInArrow(
         partial(_place_batches, uri), "file_name string"
     ).write.format("noop").mode("append").save()

@@ -6,9 +6,14 @@ What is stored there outlives any executor, so later stages survive the loss of
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsieve.sources.folders import locate
+from flowsieve.sources.tables import write_table
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -43,8 +48,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage_table(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once into Parquet, for wide results of which most readers need little."""
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+@contextmanager
+def staged_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Hold the rows as Parquet within the block, for wide results of which readers need little."""
+    spark = df.sparkSession
+    own_path = scratch_path(spark, purpose)
+    try:
+        yield write_table(df, own_path)
+    finally:
+        system, location = locate(spark, own_path)
+        system.delete(location, True)

@@ -7,6 +7,7 @@ from flowsieve.functions.columns import column
 from flowsieve.models.detector import Detector
 from flowsieve.operators.cleaning import clean
 from flowsieve.operators.duplicates import deduplicate
+from flowsieve.operators.resends import drop_resends
 from flowsieve.operators.twins import mark_twins, narrow_to_batch, without_twins
 from flowsieve.roles import RAW_FLOWS, ColumnRoles
 from flowsieve.sources.scratch import checkpoint
@@ -37,7 +38,7 @@ def encode_flows(
 ) -> StreamJob:
     """Append each flow's features under a frozen transformer, once per id."""
     encoded = transformer.transform(clean(feed, roles)).drop(*roles.annotations, *roles.ignored)
-    return append_to_table(encoded.dropDuplicates([roles.row_id]), out_dir)
+    return append_to_table(drop_resends(encoded, [roles.row_id]), out_dir)
 
 
 def detect_attacks(
@@ -47,4 +48,4 @@ def detect_attacks(
     scores = detector.score(clean(feed, roles)).select(
         column(roles.row_id), column(roles.target), "score", "prediction"
     )
-    return append_to_table(scores.dropDuplicates([roles.row_id]), out_dir)
+    return append_to_table(drop_resends(scores, [roles.row_id]), out_dir)

@@ -32,9 +32,10 @@ class DeliveredFlows:
 
         def write(batch: DataFrame, batch_id: int) -> None:
             if batch_id not in self._log.commits():
-                self._take_in(batch.select("delivery_id", "file_name", "content"), expected, batch_id)
+                self._take_in(batch, expected, batch_id)
 
-        return StreamJob(self.spark, self.root, deliveries.writeStream.foreachBatch(write), self.rows)
+        writer = deliveries.select("delivery_id", "file_name", "content").writeStream
+        return StreamJob(self.spark, self.root, writer.foreachBatch(write), self.rows)
 
     def files(self) -> DataFrame:
         """Each file's `src` and the `delivery_id` in use."""
@@ -44,7 +45,7 @@ class DeliveredFlows:
     def rows(self) -> DataFrame:
         """The flows in use, with their file's name, `src` and `delivery_id`."""
         flows = self._log.read("flows")
-        return balanced_join(flows, checkpoint(self.files()), "delivery_id", flows.columns)
+        return balanced_join(flows, checkpoint(self.files()), "delivery_id", [RAW_FLOWS.row_id])
 
     def rejected_deliveries(self) -> DataFrame:
         """The deliveries that were turned down, with the `reason`."""
@@ -70,8 +71,9 @@ class DeliveredFlows:
             "delivery_id", "file_name", "src", "sha256", reason.alias("reason")
         )
         chosen = checkpoint(_latest(verdicts.where(F.col("reason").isNull())).select("delivery_id"))
-        contents = batch.drop("file_name").join(broadcast_if_small(chosen), "delivery_id", "left_semi")
-        parsed = parse_lines(content_lines(contents), RAW_FLOW, RAW_FLOWS).persist()
+        contents = batch.join(broadcast_if_small(chosen), "delivery_id", "left_semi")
+        lines = content_lines(contents.drop("file_name"))
+        parsed = parse_lines(lines, RAW_FLOW, RAW_FLOWS).persist()
         try:
             self._log.commit(
                 batch_id,

@@ -17,6 +17,7 @@ from flowsieve.functions.values import fill_level
 from flowsieve.operators.cleaning import clean
 from flowsieve.operators.evaluation import attach_truth, confusion_metrics
 from flowsieve.operators.leaks import rule_accuracy
+from flowsieve.operators.resends import drop_resends
 from flowsieve.roles import RAW_FLOWS, ColumnRoles
 from flowsieve.sources.scratch import checkpoint
 from flowsieve.streaming.jobs import StreamJob, upsert_into_table
@@ -24,7 +25,9 @@ from flowsieve.streaming.jobs import StreamJob, upsert_into_table
 _HOUR, _DAY = 3_600, 86_400
 
 
-def hourly_class_balance(feed: DataFrame, out_dir: str, roles: ColumnRoles = RAW_FLOWS) -> StreamJob:
+def hourly_class_balance(
+    feed: DataFrame, out_dir: str, roles: ColumnRoles = RAW_FLOWS
+) -> StreamJob:
     """Per UTC hour: the flows by label, and those received only after the hour had ended."""
     hour, label = _period(_flow_time(), _HOUR), F.col("label")
     flows = feed.select(
@@ -32,18 +35,17 @@ def hourly_class_balance(feed: DataFrame, out_dir: str, roles: ColumnRoles = RAW
         column(roles.target).alias("label"),
         F.timestamp_seconds(hour * _HOUR).alias("hour_start"),
         (_period(F.col("received_at"), _HOUR) > hour).alias("late"),
-    ).dropDuplicates([roles.row_id])
+    )
     normal, attacks = F.count_if(label == 0), F.count_if(label == 1)
-    hours = flows.groupBy("hour_start").agg(
-        *named(
-            n_rows=F.count("*"),
-            normal=normal,
-            attacks=attacks,
-            unlabelled=F.count_if(label.isNull()),
-            attack_share=F.try_divide(attacks, normal + attacks),
-            late_rows=F.count_if("late"),
-        )
+    summary = named(
+        n_rows=F.count("*"),
+        normal=normal,
+        attacks=attacks,
+        unlabelled=F.count_if(label.isNull()),
+        attack_share=F.try_divide(attacks, normal + attacks),
+        late_rows=F.count_if("late"),
     )
+    hours = drop_resends(flows, [roles.row_id]).groupBy("hour_start").agg(*summary)
     return upsert_into_table(hours, out_dir, ["hour_start"])
 
 
@@ -55,11 +57,8 @@ def daily_leak_rules(
 ) -> StreamJob:
     """Per UTC day: how well thresholds on the first leak column still predict the label."""
     leak, day = roles.leaks[0], F.date_from_unix_date(_period(_flow_time(), _DAY).cast("int"))
-    flows = (
-        feed.where(column(roles.target).isNotNull())
-        .select(column(roles.row_id), column(leak), column(roles.target), day.alias("day"))
-        .dropDuplicates([roles.row_id])
-    )
+    flows = feed.select(column(roles.row_id), column(leak), column(roles.target), day.alias("day"))
+    flows = drop_resends(flows.where(column(roles.target).isNotNull()), [roles.row_id])
     rules = rule_accuracy(flows, leak, roles.target, thresholds, [F.col("day")])
     days = rules.select("day", "threshold", "n_rows", "correct", "accuracy")
     return upsert_into_table(days, out_dir, ["day", "threshold"])
@@ -77,11 +76,13 @@ def unseen_levels(
         {"column_name": name, "level": fill_level(column(name)), "code": column(code)}
         for name, code in codes.items()
     )
-    levels = (
+    unseen = (
         known.encode(clean(feed, roles), codes)
         .select(column(roles.row_id), "received_at", cells)
         .where(F.col("code") == UNSEEN_CODE)
-        .dropDuplicates([roles.row_id, "column_name"])
+    )
+    levels = (
+        drop_resends(unseen, [roles.row_id, "column_name"])
         .groupBy("column_name", "level")
         .agg(
             F.count("*").alias("n_rows"),
