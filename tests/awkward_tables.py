@@ -1,4 +1,4 @@
-"""A small, hostile copy of every table. All of it, the corrupt files too, is made up for the tests."""
+"""Small, hostile versions of the tables. All rows and corrupt files are made up for the tests."""
 
 import random
 from datetime import UTC, datetime, timedelta
@@ -28,7 +28,10 @@ ODD_VALUES = {
     "service": ["-", "dns", "infrequent", None],
     "is_ftp_login": [None, -3, 0, 1, 4],
     "ct_flw_http_mthd": [None, 0, 2],
-    "ct_ftp_cmd": [None, "", " ", " 2 ", "+2.0", "2e0", ".5", "5.", "-0", "1d", "0x2", "nan", "\t2", "2\n", "٢"],
+    "ct_ftp_cmd": [
+        *(" 2 ", "+2.0", "2e0", ".5", "5.", "-0"),
+        *(None, "", " ", "1d", "0x2", "nan", "\t2", "2\n", "\N{ARABIC-INDIC DIGIT TWO}"),
+    ],
     "attack_cat": [None, "Flood", " flood", "__MISSING__", ""],
 }
 
@@ -59,7 +62,8 @@ def _flows(chance, ids):
 def _feed(chance):
     rows = []
     for row in _flows(chance, range(90)):
-        captured = START + timedelta(minutes=30 * chance.randrange(9), microseconds=-(row["id"] % 2))
+        just_before = timedelta(microseconds=row["id"] % 2)
+        captured = START + timedelta(minutes=30 * chance.randrange(9)) - just_before
         delay = timedelta(minutes=chance.choice([-5, 0, 30, 60, 4000]))
         rows.append(
             row
@@ -157,13 +161,14 @@ def _file_tables():
         flow(7, proto="né\N{LINE SEPARATOR}x", label=1),
     ]
     lines = [*map(csv_line, faulty), "", "1,2", HEADER, " "]
+    moved_lines = [csv_line(row, moved) for row in faulty]
     files = {
         "plain.csv": ("train", 9, [None, "<html>\n", sound(10, 9), sound(20, 9), sound(10, 9)]),
         "revised.csv": ("train", 2, [sound(30), BOM + sound(40).replace("\n", "\r\n")]),
         "spoiled.csv": ("test", 2, [sound(10).replace("\n", "\r").rstrip(), sound(50, 1)]),
         "dropped.csv": ("test", 2, [sound(60), None]),
         "faulty.csv": ("train", 16, ["\n".join([HEADER, *lines])]),
-        "moved.csv": ("train", 12, ["\n".join([",".join(moved), *(csv_line(r, moved) for r in faulty)])]),
+        "moved.csv": ("train", 12, ["\n".join([",".join(moved), *moved_lines])]),
         "renamed.csv": ("train", 2, [sound(70).replace("sbytes", "Sbytes")]),
         "twice.csv": ("train", 2, [sound(70).replace("sbytes", "dbytes")]),
         "wider.csv": ("train", 0, [HEADER.replace("sbytes", "sbytes,extra")]),

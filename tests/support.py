@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 from datetime import datetime
 from pathlib import Path
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from flowsieve.schemas import RAW_FLOW, TABLES
+from flowsieve.sources.folders import VersionedFolder
 from flowsieve.sources.tables import small_table
 
 HEADER = ",".join(RAW_FLOW.names)
@@ -46,6 +48,15 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def latest_output(spark, folder):
+    return Path(VersionedFolder(spark, str(folder)).latest())
+
+
+def published(spark, folder, name):
+    """A JSON document of a job's latest output."""
+    return json.loads((latest_output(spark, folder) / name).read_text())
+
+
 def run_sql(data_dir, statement):
     """The statement's result in DuckDB, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -59,14 +70,23 @@ def rows_of(df, *columns):
     return _ordered((df.select(*columns) if columns else df).toArrow())
 
 
+def differences(actual, expected):
+    """How two Arrow tables differ, apart from row order and the rounding of doubles."""
+    if _described(actual) != _described(expected):
+        return [("columns", _described(actual), _described(expected))]
+    if actual.num_rows != expected.num_rows:
+        return [("rows", actual.num_rows, expected.num_rows)]
+    return [
+        (found[0], name, a, b)
+        for found, wanted in zip(_ordered(actual), _ordered(expected), strict=True)
+        for name, a, b in zip(actual.column_names, found, wanted, strict=True)
+        if not _same(a, b)
+    ]
+
+
 def assert_same_table(df, expected):
-    """Same columns, types and rows in any order; doubles may differ by rounding."""
-    actual = df.toArrow()
-    assert _described(actual) == _described(expected)
-    assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(_ordered(actual), _ordered(expected), strict=True):
-        pairs = zip(actual.column_names, found, wanted, strict=True)
-        assert not [(name, a, b) for name, a, b in pairs if not _same(a, b)], found
+    found = differences(df.toArrow(), expected)
+    assert not found, found[:10]
 
 
 def step_area(labels, scores):
@@ -94,7 +114,7 @@ def _ordered(table):
     exact_first = sorted(
         range(table.num_columns), key=lambda n: pa.types.is_floating(table.schema[n].type)
     )
-    rows = [tuple(map(plain, row)) for row in zip(*(c.to_pylist() for c in table.columns), strict=True)]
+    rows = zip(*(map(plain, values.to_pylist()) for values in table.columns), strict=True)
     return sorted(rows, key=lambda row: [(row[n] is not None, row[n]) for n in exact_first])
 
 

@@ -1,10 +1,11 @@
-"""Every query with a fixed result agrees with its DuckDB statement."""
+"""Every query with a fixed result agrees with its DuckDB statement, on three sets of tables."""
 
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_table, run_sql
+from flowsieve.session import run_together
+from tests.support import differences, run_sql
 
 TOPICS = ("files", "profiling", "leakage", "preparation", "encoding", "scoring", "streams")
 
@@ -18,8 +19,9 @@ def stated_queries():
                 yield pytest.param(query, statement, id=query.__name__)
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_agrees_with_sql(spark, request, tables, query, statement):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_table(query(spark, data_dir), run_sql(data_dir, statement))
+def test_query_agrees_with_sql(spark, awkward_dir, sample_dir, empty_dir, query, statement):
+    data_dirs = [awkward_dir, sample_dir, empty_dir]
+    results = run_together(spark, *(lambda d=d: query(spark, d).toArrow() for d in data_dirs))
+    for data_dir, result in zip(data_dirs, results, strict=True):
+        assert differences(result, run_sql(data_dir, statement)) == [], data_dir
