@@ -37,6 +37,7 @@ def predict_families(
         (F.array_position(families, F.col("label")) - 1).alias("label"),
     )
     forest = RandomForestClassifier(numTrees=16, maxDepth=8, seed=seed).fit(examples)
+    forest.setRawPredictionCol("").setProbabilityCol("")
 
     encoded = encoder.with_array(holdout).withColumn("features", array_to_vector("features"))
     return forest.transform(encoded).select(

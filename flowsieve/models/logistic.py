@@ -1,14 +1,18 @@
-"""Ridge-penalised logistic regression by Newton's method.
+"""Ridge-penalised logistic regression by Newton's method, in about eight passes.
 
-Robust scaling leaves outliers a million times the usual value. They slow MLlib's L-BFGS to hundreds
-of passes, whereas Newton steps do not depend on scale and need about ten. In each pass the tasks
-sum loss, gradient and Hessian over their rows, and Spark adds those sums up.
+In each pass the tasks sum loss, gradient and Hessian over their rows, and Spark adds those sums up.
+
+Robust scaling leaves outliers a million times the usual value, which slow MLlib's L-BFGS to
+hundreds of passes. Their loss rises like a wall that no quadratic can describe, so a fixed number
+of the largest rows enter each step with their exact loss instead. Every row counts either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import warnings
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,40 +24,65 @@ from flowsieve.session import send_with_tasks
 
 send_with_tasks(__name__)
 
+# At most this many rows are outliers, and only if a feature exceeds this size.
+_MAX_OUTLIERS, _OUTLIER_SIZE = 500, 100.0
+_MAX_PASSES, _MAX_INNER_STEPS = 50, 3_000
+
 # The rounding noise of a summed objective, relative to its size.
 _NOISE = 1e-12
 
 
+class _Expansion(NamedTuple):
+    """A function's value and first two derivatives at one point."""
+
+    value: float
+    gradient: np.ndarray
+    hessian: np.ndarray
+
+    def plus(self, other: _Expansion) -> _Expansion:
+        return _Expansion(*(a + b for a, b in zip(self, other, strict=True)))
+
+    def moved(self, step: np.ndarray) -> _Expansion:
+        """The expansion one step away, were the function quadratic."""
+        change = self.hessian @ step
+        value = self.value + (self.gradient + change / 2) @ step
+        return _Expansion(value, self.gradient + change, self.hessian)
+
+
 def fit_logistic(
-    examples: DataFrame,
-    width: int,
-    penalty: float = 1.0,
-    tolerance: float = 1e-3,
-    max_passes: int = 200,
+    examples: DataFrame, width: int, penalty: float = 1.0, tolerance: float = 1e-3
 ) -> list[float]:
     """The intercept and weights that minimise summed log loss plus `penalty / 2 * |weights|^2`.
 
     `examples` has a `label` and an array of `width` `features`. The penalty makes the objective
     strongly convex, so the gradient shows when it is within `tolerance` of its least value.
     """
-    ridge = np.array([0.0] + [penalty] * width)
-    weights, step, best = np.zeros(width + 1), np.zeros(width + 1), np.inf
-    examples = examples.select("features", "label").persist()
+    origin = np.zeros(width + 1)
+    ridge = _Expansion(0.0, origin, np.diag([0.0] + [penalty] * width))
+
+    def one_pass(weights: np.ndarray) -> tuple[float, np.ndarray | None]:
+        smooth = _sum_over(bulk, weights).plus(ridge.moved(weights))
+        here = smooth.plus(_log_loss(*outliers, weights))
+        small = 2 * penalty * tolerance * here.value
+        if here.gradient @ here.gradient <= small:
+            return here.value, None
+
+        def newton_step(step: np.ndarray) -> tuple[float, np.ndarray | None]:
+            value, gradient, hessian = smooth.moved(step).plus(_log_loss(*outliers, weights + step))
+            if gradient @ gradient <= small / 100:
+                return value, None
+            # Beside a huge outlier the rest of the matrix can round away and leave it singular.
+            return value, -np.linalg.solve(hessian + np.diag(hessian.diagonal() * 1e-14), gradient)
+
+        return here.value, _descend(newton_step, origin, _MAX_INNER_STEPS)
+
+    size = F.greatest(F.array_max("features"), -F.array_min("features"), F.lit(0.0))
+    examples = examples.select("features", "label", size.alias("size")).persist()
     try:
-        for _ in range(max_passes):
-            trial = weights + step
-            loss, gradient, hessian = _derivatives(examples, trial)
-            objective = loss + ridge @ trial**2 / 2
-            if objective > best * (1 + _NOISE):
-                step /= 4
-                continue
-            weights, best, gradient = trial, objective, gradient + ridge * trial
-            if gradient @ gradient / (2 * penalty) <= tolerance * objective:
-                return weights.tolist()
-            step = -np.linalg.solve(hessian + np.diag(ridge), gradient)
+        bulk, outliers = _set_outliers_apart(examples, width)
+        return _descend(one_pass, origin, _MAX_PASSES).tolist()
     finally:
         examples.unpersist()
-    raise RuntimeError(f"logistic regression did not converge in {max_passes} passes")
 
 
 def probability(weights: list[float]) -> Column:
@@ -63,8 +92,30 @@ def probability(weights: list[float]) -> Column:
     return 1 / (1 + F.exp(-F.expr(f"aggregate({terms}, {intercept}, (sum, x) -> sum + x)")))
 
 
-def _derivatives(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Loss, gradient and Hessian over all rows. Their size depends on the width alone."""
+def _descend(examine: Callable, point: np.ndarray, max_steps: int) -> np.ndarray:
+    """Follow the steps that `examine` proposes until it has none, halving any that lead uphill."""
+    step, best = np.zeros_like(point), np.inf
+    for _ in range(max_steps):
+        objective, onward = examine(point + step)
+        if objective > best + _NOISE * abs(best):
+            step = step / 2
+        elif onward is None:
+            return point + step
+        else:
+            point, step, best = point + step, onward, objective
+    warnings.warn(f"logistic regression did not converge in {max_steps} steps", stacklevel=2)
+    return point
+
+
+def _set_outliers_apart(examples: DataFrame, width: int) -> tuple[DataFrame, tuple]:
+    largest = examples.select("size").orderBy(F.desc("size")).take(_MAX_OUTLIERS + 1)
+    limit = max([_OUTLIER_SIZE, *(row.size for row in largest[_MAX_OUTLIERS:])])
+    is_outlier = F.col("size") > limit
+    return examples.where(~is_outlier), _as_arrays(examples.where(is_outlier).toArrow(), width)
+
+
+def _sum_over(examples: DataFrame, weights: np.ndarray) -> _Expansion:
+    """The log loss of all rows. What is shuffled and collected depends on the width alone."""
     totals = (
         examples.mapInArrow(partial(_task_sums, weights), "slot bigint, amount double")
         .groupBy("slot")
@@ -74,20 +125,29 @@ def _derivatives(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.nd
     size = len(weights)
     sums = np.zeros(1 + size + size**2)
     sums[totals["slot"].to_numpy()] = totals["amount"].to_numpy()
-    return sums[0], sums[1 : 1 + size], sums[1 + size :].reshape(size, size)
+    return _Expansion(sums[0], sums[1 : 1 + size], sums[1 + size :].reshape(size, size))
 
 
 def _task_sums(weights: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = len(weights)
-    loss, gradient, hessian = 0.0, np.zeros(size), np.zeros((size, size))
+    sums = np.zeros(1 + size + size**2)
     for batch in batches:
-        inputs = np.ones((batch.num_rows, size))
-        inputs[:, 1:] = batch["features"].flatten().to_numpy().reshape(batch.num_rows, size - 1)
-        labels, margins = batch["label"].to_numpy(), inputs @ weights
-        chances = (1 + np.tanh(margins / 2)) / 2
-        loss += np.logaddexp(0, np.where(labels == 1, -margins, margins)).sum()
-        gradient += (chances - labels) @ inputs
-        inputs *= np.sqrt(chances * (1 - chances))[:, None]
-        hessian += inputs.T @ inputs
-    sums = np.concatenate([[loss], gradient, hessian.ravel()])
+        loss = _log_loss(*_as_arrays(pa.table(batch), size - 1), weights)
+        sums += np.concatenate([np.ravel(part) for part in loss])
     yield pa.record_batch({"slot": np.arange(len(sums)), "amount": sums})
+
+
+def _as_arrays(examples: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features after a column of ones, and the labels as -1 for an attack, else 1."""
+    inputs = np.ones((len(examples), width + 1))
+    features = examples["features"].combine_chunks().flatten().to_numpy()
+    inputs[:, 1:] = features.reshape(len(examples), width)
+    return inputs, 1 - 2 * examples["label"].to_numpy()
+
+
+def _log_loss(inputs: np.ndarray, signs: np.ndarray, weights: np.ndarray) -> _Expansion:
+    wrongness = signs * (inputs @ weights)
+    losses = np.logaddexp(0, wrongness)
+    wrong, right = np.exp(wrongness - losses), np.exp(-losses)
+    weighted = inputs * np.sqrt(wrong * right)[:, None]
+    return _Expansion(losses.sum(), (signs * wrong) @ inputs, weighted.T @ weighted)

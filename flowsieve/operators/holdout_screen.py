@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import digest, quoted
 from flowsieve.operators.joins import balanced_join
+from flowsieve.operators.twins import predictor_types, require_types
 from flowsieve.roles import ColumnRoles
 from flowsieve.sources.folders import VersionedFolder, read_json, write_json
 
@@ -35,14 +36,14 @@ class HoldoutScreen:
     @classmethod
     def build(cls, holdout: DataFrame, roles: ColumnRoles) -> HoldoutScreen:
         """Summarize a cleaned hold-out."""
-        predictors, types = roles.predictors(holdout), dict(holdout.dtypes)
+        types = predictor_types(holdout, roles)
         n_blocks = holdout.count() // _ROWS_PER_BLOCK + 1
         blocks = (
-            _addressed(holdout, predictors, n_blocks)
+            _addressed(holdout, list(types), n_blocks)
             .groupBy("block")
             .agg(*(F.bit_or(mask).alias(word) for word, mask in _masks().items()))
         )
-        return cls(blocks, n_blocks, {name: types[name] for name in predictors})
+        return cls(blocks, n_blocks, types)
 
     def save(self, folder: str) -> None:
         spark = self.blocks.sparkSession
@@ -59,8 +60,7 @@ class HoldoutScreen:
 
     def screen(self, df: DataFrame, roles: ColumnRoles) -> DataFrame:
         """The row id and target of each cleaned row, and whether it is a `suspect`."""
-        if not self.predictor_types.items() <= dict(df.dtypes).items():
-            raise ValueError("the rows must have the hold-out's predictors, with the same types")
+        require_types(df, self.predictor_types)
         keep = [quoted(roles.row_id), quoted(roles.target)]
         probes = _addressed(df, list(self.predictor_types), self.n_blocks, *keep)
         hit = reduce(and_, (F.col(w).bitwiseAND(mask) == mask for w, mask in _masks().items()))

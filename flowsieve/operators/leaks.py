@@ -47,6 +47,7 @@ def threshold_sweep(
     df: DataFrame, name: str, target: str, thresholds: Sequence[float] = LEAK_THRESHOLDS
 ) -> DataFrame:
     """The accuracy at each threshold. The earliest of the most accurate is best, if ever right."""
+    # The window ranks one row per threshold.
     place = F.row_number().over(Window.orderBy(F.desc("correct"), "candidate"))
     is_best = (place == 1) & (F.col("correct") > 0)
     return rule_accuracy(df, name, target, thresholds).select(

@@ -76,6 +76,7 @@ def missing_profile(df: DataFrame, target: str) -> DataFrame:
         missing_attacks="count_if({c} IS NULL AND _is_attack)",
         share="try_divide(count_if({c} IS NULL), count(*))",
     )
+    # The window ranks one row per column.
     worst_first = Window.orderBy(F.desc("missing"), "column_name")
     return counts.where("missing > 0").withColumn("position", F.row_number().over(worst_first))
 

@@ -152,25 +152,25 @@ def _contenders(
     corners = [_cost(cost, n0, n1) for n0 in ("past_0", "above_0") for n1 in ("past_1", "above_1")]
     promising = grid.where(F.expr("threshold < high") & (F.least(*corners) <= F.col("bar")))
 
-    candidates = grid
-    positions = sorted(row.position for row in promising.select("position").distinct().collect())
-    if positions:
-        keys = ["node", "position", "bucket"]
-        # Both broadcasts are parts of the grid, whose size does not depend on the row count.
-        values = (
-            _cells(rows, columns, positions)
-            .join(F.broadcast(promising.select(keys)), keys)
-            .groupBy(*keys, "value")
-            .agg(*_class_counts("tied"))
-        )
-        inner = (
-            running_totals(values, keys, [F.desc("value")], ["tied_0", "tied_1"])
-            .join(F.broadcast(promising), keys)
-            .withColumn("threshold", F.col("value"))
-            .withColumns({f"above_{y}": F.expr(f"past_{y} + running_tied_{y}") for y in (0, 1)})
-        )
-        candidates = grid.union(inner.select(grid.columns))
-    return candidates.where(_cost(cost) <= F.col("bar"))
+    # The grid's size does not depend on the row count, so parts of it may be held and broadcast.
+    buckets = promising.toArrow()
+    if len(buckets):
+        cells = _cells(rows, columns, sorted(set(buckets["position"].to_pylist())))
+        inner = _candidates_inside(cells, F.broadcast(df.sparkSession.createDataFrame(buckets)))
+        grid = grid.union(inner.select(grid.columns))
+    return grid.where(_cost(cost) <= F.col("bar"))
+
+
+def _candidates_inside(cells: DataFrame, buckets: DataFrame) -> DataFrame:
+    """One candidate for each distinct value in some buckets of the grid."""
+    keys = ["node", "position", "bucket"]
+    values = cells.join(buckets, keys).groupBy(*keys, "value").agg(*_class_counts("tied"))
+    above = {f"above_{y}": F.expr(f"past_{y} + running_tied_{y}") for y in (0, 1)}
+    return (
+        running_totals(values, keys, [F.desc("value")], ["tied_0", "tied_1"])
+        .join(buckets, keys)
+        .withColumns({"threshold": F.col("value"), **above})
+    )
 
 
 def _grid(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

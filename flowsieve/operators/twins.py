@@ -5,6 +5,8 @@ can memorize such a row and be rewarded for it, so twins leave train; the hold-o
 All operators here expect cleaned tables.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,12 @@ _DIGEST, _RECORD = "_pattern_digest", "_record"
 def remove_twins(train: DataFrame, holdout: DataFrame, roles: ColumnRoles) -> DataFrame:
     """The rows of `train`, copies included, whose pattern is not in the hold-out."""
     rows, patterns = _comparable(train, holdout, roles)
+    if fits_broadcast(holdout.selectExpr(*map(quoted, roles.predictors(train)))):
+        marked = wide_key_join(rows, F.broadcast(patterns), PATTERN, "left")
+    else:
+        marked = salted_join(rows, patterns, PATTERN, [roles.row_id], "left")
     # Spark would push an anti join below the cleaning, and then clean again in every comparison.
-    marked = salted_join(rows, patterns, PATTERN, [roles.row_id], "left")
-    return unpack_pattern(marked.where(F.col("twin_id").isNull()), train.columns)
+    return unpack_pattern(without_twins(marked), train.columns)
 
 
 def mark_records(train: DataFrame, holdout: DataFrame, roles: ColumnRoles) -> DataFrame:
@@ -72,9 +77,12 @@ def narrow_to_batch(batch: DataFrame, roles: ColumnRoles, *tables: DataFrame) ->
     """Drop rows of large `tables` whose pattern cannot occur in a stored or cached `batch`.
 
     An incremental job then scans the large tables but shuffles next to none of them. If the batch's
-    digests are too many to broadcast, the tables are returned whole. Predictor types must agree.
+    digests are too many to broadcast, the tables are returned whole.
     """
-    pattern_digest = digest(roles.predictors(batch))
+    types = predictor_types(batch, roles)
+    for table in tables:
+        require_types(table, types)
+    pattern_digest = digest(types)
     digests = batch.select(pattern_digest.alias(_DIGEST))
     if not fits_broadcast(digests):
         return list(tables)
@@ -82,6 +90,18 @@ def narrow_to_batch(batch: DataFrame, roles: ColumnRoles, *tables: DataFrame) ->
     return [table.join(F.broadcast(digests), wanted, "left_semi") for table in tables]
 
 
+def predictor_types(df: DataFrame, roles: ColumnRoles) -> dict[str, str]:
+    """The type of each predictor, in table order."""
+    types = dict(df.dtypes)
+    return {name: types[name] for name in roles.predictors(df)}
+
+
+def require_types(df: DataFrame, types: Mapping[str, str]) -> None:
+    """Equal values of different types have different digests, so twins would slip through."""
+    if differing := sorted(types.items() - set(df.dtypes)):
+        raise ValueError(f"both tables must have the same types; expected {differing}")
+
+
 def _comparable(
     train: DataFrame, holdout: DataFrame, roles: ColumnRoles
 ) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""Landing delivered files in the raw folder, which then holds valid expected files only.
+"""Landing delivered files in the raw folder, where an expected file is then valid or absent.
 
 `expected` has `file_name`, `src` and `expected_rows`. `deliveries` has one row per fetch, with
 `delivery_id`, `file_name` and `content`. Contents are read once to judge them and once more to
@@ -48,19 +48,18 @@ def ingest(
     report = _refresh_details(plan) if force else _fetch_counts(plan, fetches)
     report = report.withColumns(
         {"status": status.otherwise("missing"), "fingerprint": fingerprint("sha256")}
-    ).drop("expected_rows", "in_folder", "held_sha256", "sha256", "delivered")
+    ).drop("expected_rows", "held_sha256", "sha256", "delivered")
     with VersionedFolder(spark, report_dir).publish() as path:
         return write_report(report, f"{path}/files")
 
 
 def _folder_state(expected: DataFrame, raw_dir: str, rule: HeaderRule) -> DataFrame:
-    """The expected files, whether each is `in_folder`, and its `held_sha256` if valid there."""
+    """The expected files, with the `held_sha256` of those that are valid in the folder."""
     found = inspect_contents(RawFolder(expected.sparkSession, raw_dir).contents(), rule)
     return expected.join(found, "file_name", "left").select(
         "file_name",
         "src",
         "expected_rows",
-        F.col("sha256").isNotNull().alias("in_folder"),
         F.when(is_valid(), F.col("sha256")).alias("held_sha256"),
     )
 
@@ -96,7 +95,7 @@ def _take_latest(files: DataFrame, fetches: DataFrame) -> DataFrame:
 def _changes(plan: DataFrame, contents: DataFrame) -> DataFrame:
     """The contents to write, and a null content for each file to withdraw."""
     chosen = plan.where("sha256 IS NOT NULL AND NOT sha256 <=> held_sha256").select("delivery_id")
-    withdrawn = plan.where("in_folder AND sha256 IS NULL").select("file_name")
+    withdrawn = plan.where("sha256 IS NULL").select("file_name")
     landing = contents.join(broadcast_if_small(chosen), "delivery_id", "left_semi")
     return landing.unionByName(withdrawn, allowMissingColumns=True)
 
@@ -109,12 +108,11 @@ def _fetch_counts(plan: DataFrame, fetches: DataFrame) -> DataFrame:
         .agg(
             F.expr("count_if(landed_id IS NULL OR delivery_id < landed_id) AS rejected"),
             F.expr("count_if(delivery_id > landed_id) AS skipped"),
+            F.lit(True).alias("delivered"),
         )
     )
-    counted = plan.join(counts, "file_name", "left")
-    return counted.withColumn("delivered", F.col("rejected").isNotNull()).fillna(
-        0, ["rejected", "skipped"]
-    )
+    never_fetched = {"rejected": 0, "skipped": 0, "delivered": False}
+    return plan.join(counts, "file_name", "left").fillna(never_fetched)
 
 
 def _refresh_details(plan: DataFrame) -> DataFrame:

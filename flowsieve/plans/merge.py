@@ -28,7 +28,7 @@ class TrainingStore:
 
     def create(self, train: DataFrame, holdout: DataFrame) -> None:
         """Start the store from raw training flows, unless it has been started already."""
-        if self._log.commits():
+        if self._log.versions():
             return
         roles, row_id = self.roles, column(self.roles.row_id)
         records = without_twins(mark_records(clean(train, roles), clean(holdout, roles), roles))
@@ -45,7 +45,7 @@ class TrainingStore:
         holdout, known = narrow_to_batch(fresh, roles, clean(holdout, roles), stored)
         arrivals = without_twins(mark_records(fresh, holdout, roles))
         self._log.commit(
-            max(self._log.commits()) + 1,
+            max(self._log.versions()) + 1,
             records=self._upserts(arrivals, known),
             merged=fresh.select(column(roles.row_id)),
         )
@@ -55,8 +55,9 @@ class TrainingStore:
         return self._log.read("records").drop("entered_as")
 
     def compact(self) -> None:
-        """Fold all merges so far into one table, which makes reading cheaper."""
+        """Fold all merges so far together, which makes reading and merging cheaper."""
         self._log.compact("records")
+        self._log.compact("merged")
 
     @property
     def _log(self) -> ChangeLog:

@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stages over 40-odd columns can outgrow the largest method that the JVM will compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One job generates more than the 100 classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every Column costs more than planning these wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import packed, quoted
@@ -15,24 +15,18 @@ _COMMIT, _KEY = "_commit", "_key"
 
 
 @dataclass(frozen=True)
-class ChangeLog:
-    """Some tables that change together, one commit at a time.
+class ChangeLog(VersionedFolder):
+    """Some tables that change together; each version of the folder is one commit.
 
     Rows of a table named in `keys` replace earlier rows with the same key; rows of any other table
     are appended.
     """
 
-    spark: SparkSession
-    root: str
     keys: Mapping[str, Sequence[str]]
 
-    def commits(self) -> dict[int, str]:
-        """Paths of the complete commits by number."""
-        return VersionedFolder(self.spark, self.root).versions()
-
     def commit(self, number: int, **tables: DataFrame) -> None:
         """Write changes for every table of the log. They take effect together or not at all."""
-        with VersionedFolder(self.spark, self.root).publish(number) as path:
+        with self.publish(number) as path:
             writes = [
                 partial(rows.withColumn(_COMMIT, F.lit(number)).write.parquet, f"{path}/{name}")
                 for name, rows in tables.items()
@@ -41,11 +35,11 @@ class ChangeLog:
 
     def read(self, table: str) -> DataFrame:
         """The table as of the latest commit."""
-        return self._merged(table, self.commits()).drop(_COMMIT)
+        return self._merged(table, self.versions()).drop(_COMMIT)
 
     def compact(self, table: str) -> None:
         """Store the table's present rows, so that reads can skip all commits up to now."""
-        commits = self.commits()
+        commits = self.versions()
         with self._snapshots(table).publish(max(commits)) as path:
             self._merged(table, commits).write.parquet(f"{path}/{table}")
 

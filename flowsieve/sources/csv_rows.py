@@ -33,30 +33,8 @@ def parse_lines(
 
     Sound headers and empty lines are left out. Only rejected lines keep their text.
     """
-    header, line, fields = F.col("header"), F.col("line"), F.col("_fields")
-    usual = header == ",".join(schema.names)
-    names = F.when(usual, _texts(schema.names)).otherwise(F.split(header, ","))
-    known = usual | (F.sort_array(F.split(header, ",")) == _texts(sorted(schema.names)))
-    wanted = F.when(F.col("line_no") == 1, ~known).otherwise(known & (line != ""))
-
-    # One pattern clears nearly all lines; only the others are examined field by field.
-    cleared = usual & matches(line, ",".join(_field_pattern(f.dataType) for f in schema))
-    aligned = (F.col("line_no") > 1) & (F.size(fields) == len(schema))
-    by_name = F.transform(
-        _texts(schema.names), lambda name: F.get(fields, _index(F.col("_names"), name))
-    )
-    values = F.transform(
-        F.when(usual, fields).otherwise(by_name), lambda f: F.when(~f.isin(*NULL_TOKENS), f)
-    )
-    examined = (
-        lines.where(wanted)
-        .withColumns({"_names": names, "_fields": F.split(line, ",")})
-        .withColumn("column_name", F.when(aligned & ~cleared, _leftmost_misfit(schema)))
-        .withColumn("_values", F.when(aligned & F.col("column_name").isNull(), values))
-    )
-
     keys = [*_keys(lines), "line_no"]
-    typed = examined.selectExpr(
+    typed = _examine(lines, schema).selectExpr(
         *keys,
         "line",
         "column_name",
@@ -71,7 +49,7 @@ def parse_lines(
         labelled = F.coalesce(column(roles.target).isin(0, 1), F.lit(False))
         unusable = F.when(column(roles.row_id).isNull(), "id").when(~labelled, "label")
         typed = typed.withColumn("reason", F.coalesce("reason", unusable))
-    typed = typed.withColumn("line", F.when(F.col("reason").isNotNull(), line))
+    typed = typed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     return typed.selectExpr(*keys, *_VERDICT, *map(quoted, schema.names))
 
 
@@ -138,12 +116,42 @@ def infer_schema(lines: DataFrame) -> StructType:
     return schema
 
 
+def _examine(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The lines to report on, with their misfit's `column_name` or else their `_values` as text."""
+    header, line, fields = F.col("header"), F.col("line"), F.col("_fields")
+    usual_header = ",".join(schema.names)
+    usual, names = header == usual_header, F.split(header, ",")
+    reordered = (F.octet_length(header) == len(usual_header.encode())) & (
+        F.sort_array(names) == _texts(sorted(schema.names))
+    )
+    known = usual | reordered
+    wanted = F.when(F.col("line_no") == 1, ~known).otherwise(known & (line != ""))
+
+    # One pattern clears nearly all lines; only the others are examined field by field.
+    cleared = usual & matches(line, ",".join(_field_pattern(f.dataType) for f in schema))
+    aligned = (F.col("line_no") > 1) & (F.size(fields) == len(schema))
+    by_name = F.transform(
+        _texts(schema.names), lambda name: F.get(fields, _index(F.col("_names"), name))
+    )
+    values = F.transform(
+        F.when(usual, fields).otherwise(by_name), lambda f: F.when(~f.isin(*NULL_TOKENS), f)
+    )
+    return (
+        lines.where(wanted)
+        .withColumn("_names", F.when(usual, _texts(schema.names)).otherwise(names))
+        .withColumn("_fields", F.split(line, ","))
+        .withColumn("column_name", F.when(aligned & ~cleared, _leftmost_misfit(schema)))
+        .withColumn("_values", F.when(aligned & F.col("column_name").isNull(), values))
+    )
+
+
 def _keys(lines: DataFrame) -> list[str]:
     """The columns that say which file a line belongs to."""
     return [name for name in lines.columns if name not in _LINE]
 
 
 def _texts(names: list[str]) -> Column:
+    """A constant array of column names, none of which has a comma."""
     return F.split(F.lit(",".join(names)), ",")
 
 

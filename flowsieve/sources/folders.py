@@ -71,10 +71,11 @@ class VersionedFolder:
 
     def versions(self) -> dict[int, str]:
         """Paths of the complete versions by number, oldest first."""
-        system, markers = locate(self.spark, f"{self.root}/[0-9]*-*/{_MARKER}")
-        found = system.globStatus(markers) or []
-        names = sorted(status.getPath().getParent().getName() for status in found)
-        return {int(name.split("-")[0]): f"{self.root}/{name}" for name in names}
+        return {int(name.split("-")[0]): f"{self.root}/{name}" for name in self._complete("[0-9]*")}
+
+    def has(self, number: int) -> bool:
+        """Whether this version is complete."""
+        return bool(self._complete(f"{number:09d}"))
 
     def latest(self) -> str:
         """Path of the newest complete version."""
@@ -91,3 +92,8 @@ class VersionedFolder:
         path = f"{self.root}/{number:09d}-{uuid.uuid4().hex[:8]}"
         yield path
         write_json(self.spark, f"{path}/{_MARKER}", {"version": number})
+
+    def _complete(self, number_pattern: str) -> list[str]:
+        system, markers = locate(self.spark, f"{self.root}/{number_pattern}-*/{_MARKER}")
+        found = system.globStatus(markers) or []
+        return sorted(status.getPath().getParent().getName() for status in found)

@@ -31,7 +31,7 @@ class DeliveredFlows:
         """The job that verifies and loads a stream of deliveries."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            if batch_id not in self._log.commits():
+            if not self._log.has(batch_id):
                 self._take_in(batch, expected, batch_id)
 
         writer = deliveries.select("delivery_id", "file_name", "content").writeStream

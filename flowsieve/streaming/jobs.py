@@ -1,5 +1,6 @@
 """Reading tables as streams, and writing streams to tables exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def read_stream(
@@ -53,7 +55,7 @@ class StreamJob:
     def start(self, **trigger: Any) -> StreamingQuery:
         """Run in the background with a trigger such as `processingTime="1 minute"`."""
         writer = self.writer.option("checkpointLocation", f"{self.out_dir}/_progress")
-        with _state_on_disk(self.spark):
+        with _starting, _state_on_disk(self.spark):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -79,7 +81,7 @@ def upsert_into_table(
     log = ChangeLog(aggregates.sparkSession, out_dir, {"rows": key})
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        if batch_id in log.commits():
+        if log.has(batch_id):
             # The batch was written before a stop. It must still run, to advance the state.
             changed.write.format("noop").mode("append").save()
         else:

@@ -11,7 +11,7 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     session = start_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",
             # Small inputs would otherwise end up in one partition and hide mistakes between them.

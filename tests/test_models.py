@@ -105,13 +105,13 @@ def test_the_stream_is_scored_once_per_flow_and_usefully(spark, sample_dir):
 
 def assert_optimal(features, labels, weights):
     """A dual solution made from the fitted probabilities bounds the least objective from below."""
-    margins = weights[0] + features @ weights[1:]
-    objective = np.logaddexp(0, (1 - 2 * labels) * margins).sum() + weights[1:] @ weights[1:] / 2
-    chances = np.clip((1 + np.tanh(margins / 2)) / 2, 1e-15, 1 - 1e-15)
-    entropy = -(chances * np.log(chances) + (1 - chances) * np.log(1 - chances)).sum()
-    implied = features.T @ (labels - chances)
-    assert abs((labels - chances).sum()) < 0.5
-    assert objective <= 1.005 * (entropy - implied @ implied / 2)
+    signs = 1 - 2 * labels
+    wrongness = signs * (weights[0] + features @ weights[1:])
+    losses = np.logaddexp(0, wrongness)
+    wrong = np.exp(wrongness - losses)
+    entropy, implied = (losses - wrong * wrongness).sum(), features.T @ (signs * wrong)
+    assert abs(signs @ wrong) < 0.5
+    assert losses.sum() + weights[1:] @ weights[1:] / 2 <= 1.005 * (entropy - implied @ implied / 2)
 
 
 def test_logistic_weights_of_the_flows_are_optimal(spark, sample_dir):
@@ -137,6 +137,17 @@ def test_logistic_fit_converges_despite_huge_outliers_and_equal_columns(spark):
     assert_optimal(features, labels, np.array(fit_logistic(examples, 4)))
 
 
+def test_logistic_fit_needs_few_passes_when_outliers_hem_in_many_weights(spark, monkeypatch):
+    monkeypatch.setattr("flowsieve.models.logistic._MAX_PASSES", 10)
+    chance = np.random.default_rng(5)
+    features = chance.normal(size=(3000, 12))
+    labels = (features[:, :6].sum(axis=1) + chance.normal(size=3000) > 0).astype(int)
+    features[:20] *= 10 ** chance.uniform(7, 10, size=(20, 12))
+    rows = zip(features.tolist(), labels.tolist(), strict=True)
+    examples = small_table(spark, rows, "features array<double>, label int")
+    assert_optimal(features, labels, np.array(fit_logistic(examples, 12)))
+
+
 def test_a_planted_giveaway_ranks_first_in_reliance(spark):
     roles = ColumnRoles(row_id="id", target="label", categorical=("host",))
     splits = spark.range(3000).selectExpr(

@@ -1,10 +1,11 @@
 """Every query with a fixed result agrees with its DuckDB statement, on three sets of tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from operator import itemgetter
 
 import pytest
 
-from flowsieve.session import run_together
 from tests.support import differences, run_sql
 
 TOPICS = ("files", "profiling", "leakage", "preparation", "encoding", "scoring", "streams")
@@ -19,9 +20,24 @@ def stated_queries():
                 yield pytest.param(query, statement, id=query.__name__)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected queries, started side by side; one at a time would leave most cores idle."""
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    cases = [t.callspec.params for t in request.session.items if t.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (query, tables): pool.submit(run, query, request.getfixturevalue(tables))
+        for query, tables in map(itemgetter("query", "tables"), cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_agrees_with_sql(spark, awkward_dir, sample_dir, empty_dir, query, statement):
-    data_dirs = [awkward_dir, sample_dir, empty_dir]
-    results = run_together(spark, *(lambda d=d: query(spark, d).toArrow() for d in data_dirs))
-    for data_dir, result in zip(data_dirs, results, strict=True):
-        assert differences(result, run_sql(data_dir, statement)) == [], data_dir
+def test_query_agrees_with_sql(request, results, query, statement, tables):
+    expected = run_sql(request.getfixturevalue(tables), statement)
+    assert differences(results[query, tables].result(), expected) == []
