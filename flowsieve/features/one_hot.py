@@ -11,7 +11,7 @@ from flowsieve.defaults import BUCKET_NAME, MAX_INDICATORS, MIN_LEVEL_ROWS, SPLI
 from flowsieve.functions.columns import as_rows, column
 from flowsieve.functions.metrics import total
 from flowsieve.functions.values import fill_level
-from flowsieve.operators.levels import level_cells
+from flowsieve.operators.reshape import level_cells
 from flowsieve.operators.running import number_rows
 from flowsieve.sources.scratch import checkpoint
 

@@ -43,7 +43,7 @@ def feature_ranges(splits: DataFrame, transformer: FeatureTransformer) -> DataFr
     value = F.col("value")
     ranges = (
         transformer.with_array(splits, "_features")
-        .select("split", F.posexplode_outer("_features").alias("position", "value"))
+        .select("split", F.posexplode("_features").alias("position", "value"))
         .groupBy("split", "position")
         .agg(
             F.count("*").alias("n_rows"),

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
-from typing import Any, NamedTuple
+from typing import Any, ClassVar, NamedTuple
 
 from pyspark.ml import classification as mllib
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -78,6 +79,7 @@ class LogisticClassifier:
     """An intercept followed by one weight per feature."""
 
     weights: list[float]
+    kind: ClassVar[str] = "logistic"
 
     def score(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("score", probability(self.weights))
@@ -110,6 +112,9 @@ def fit_classifier(
     kind: str, examples: DataFrame, width: int, seed: int = SEED, **settings: Any
 ) -> Classifier:
     """Fit one of the `KINDS` to `training_examples`; `settings` override its defaults."""
+    if examples.isEmpty():
+        warnings.warn("there are no training rows, so every score will be 0.5", stacklevel=2)
+        return LogisticClassifier([0.0] * (width + 1))
     if kind == "logistic":
         return LogisticClassifier(fit_logistic(examples, width, **settings))
     shape = {"layers": [width, _HIDDEN_UNITS, 2]} if kind == "neural" else {}

@@ -24,24 +24,26 @@ def predict_families(
     """Each cleaned hold-out row's `family`, the normalized annotation, and a forest's guess at it.
 
     The encoder and the forest learn only from distinct training records that have a family and no
-    twin in the hold-out, and they never see the leak columns or the binary label.
+    twin in the hold-out, and they never see the leak columns or the binary label. Without any such
+    record, there is no guess.
     """
     family = normalize_category(column(annotation))
+    known = [column(roles.row_id), family.alias("family")]
     records = without_twins(mark_records(train.where(family.isNotNull()), holdout, roles))
     with staged_table(records.withColumn(annotation, family), "family-records") as records:
-        families = F.lit(sorted(class_sizes(records, annotation)))
+        names = sorted(class_sizes(records, annotation))
+        if not names:
+            return holdout.select(*known, F.lit(None).cast("string").alias("predicted_family"))
         encoder = FeatureEncoder("preprocess_tree", roles).fit(records)
         examples = training_examples(records, encoder, replace(roles, target=annotation))
+
     examples = examples.select(
         array_to_vector("features").alias("features"),
-        (F.array_position(families, F.col("label")) - 1).alias("label"),
+        (F.array_position(F.lit(names), F.col("label")) - 1).alias("label"),
     )
     forest = RandomForestClassifier(numTrees=16, maxDepth=8, seed=seed).fit(examples)
     forest.setRawPredictionCol("").setProbabilityCol("")
 
     encoded = encoder.with_array(holdout).withColumn("features", array_to_vector("features"))
-    return forest.transform(encoded).select(
-        column(roles.row_id),
-        family.alias("family"),
-        families[F.col("prediction").cast("int")].alias("predicted_family"),
-    )
+    guess = F.lit(names)[F.col("prediction").cast("int")]
+    return forest.transform(encoded).select(*known, guess.alias("predicted_family"))

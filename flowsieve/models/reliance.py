@@ -31,6 +31,8 @@ def feature_reliance(
     """
     names = [feature.column_name for feature in transformer.features]
     examples = training_examples(training_rows(splits), transformer, roles)
+    if examples.isEmpty():
+        return small_table(splits.sparkSession, [], _SCHEMA)
     forest = fit_classifier("forest", examples, len(names), seed)
 
     val = transformer.with_array(splits.where("split = 'val'"))

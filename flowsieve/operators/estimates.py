@@ -10,8 +10,8 @@ from flowsieve.functions.metrics import ratio, total
 from flowsieve.operators.duplicates import PATTERN, record_key
 from flowsieve.operators.evaluation import average_precision
 from flowsieve.operators.joins import salted_join
-from flowsieve.operators.order_statistics import magnitude_bucket, numeric_cells
-from flowsieve.operators.profile import stack
+from flowsieve.operators.order_statistics import magnitude_bucket
+from flowsieve.operators.reshape import numeric_cells, stack
 from flowsieve.roles import ColumnRoles
 from flowsieve.sources.scratch import checkpoint
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.defaults import LEAK_THRESHOLDS
@@ -12,16 +12,16 @@ from flowsieve.functions.values import threshold_rule
 from flowsieve.operators.levels import count_levels, for_every_column
 
 
-def rule_accuracy(
+def threshold_sweep(
     df: DataFrame,
     name: str,
     target: str,
     thresholds: Sequence[float] = LEAK_THRESHOLDS,
-    by: Sequence[Column] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """How often "attack if the column is at least t" is right, per group and threshold.
 
-    `candidate` is the threshold's place in the list. It works on streams too.
+    The earliest of the most accurate thresholds `is_best`, if it is ever right. Streams too.
     """
     outcomes = []
     for threshold in thresholds:
@@ -33,25 +33,18 @@ def rule_accuracy(
                 F.count_if(prediction == column(target)).alias("correct"),
             )
         )
+    best_place = F.array_position("outcomes.correct", F.array_max("outcomes.correct")) - 1
     return (
         df.groupBy(*by)
         .agg(F.count("*").alias("n_rows"), F.array(*outcomes).alias("outcomes"))
-        .select("*", F.posexplode("outcomes").alias("candidate", "outcome"))
-        .select("*", "outcome.*")
-        .drop("outcomes", "outcome")
-        .withColumn("accuracy", ratio("correct", "n_rows"))
-    )
-
-
-def threshold_sweep(
-    df: DataFrame, name: str, target: str, thresholds: Sequence[float] = LEAK_THRESHOLDS
-) -> DataFrame:
-    """The accuracy at each threshold. The earliest of the most accurate is best, if ever right."""
-    # The window ranks one row per threshold.
-    place = F.row_number().over(Window.orderBy(F.desc("correct"), "candidate"))
-    is_best = (place == 1) & (F.col("correct") > 0)
-    return rule_accuracy(df, name, target, thresholds).select(
-        "threshold", "flagged", "correct", "accuracy", is_best.alias("is_best")
+        .select("*", F.posexplode("outcomes").alias("place", "outcome"))
+        .select(
+            *by,
+            "n_rows",
+            "outcome.*",
+            ratio("outcome.correct", "n_rows").alias("accuracy"),
+            ((F.col("place") == best_place) & (F.col("outcome.correct") > 0)).alias("is_best"),
+        )
     )
 
 

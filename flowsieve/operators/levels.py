@@ -5,19 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import for_each, named
+from flowsieve.functions.columns import named
 from flowsieve.functions.values import fill_level, normalize_category
-from flowsieve.operators.profile import stack
+from flowsieve.operators.reshape import for_every_column, level_cells, stack
 from flowsieve.operators.running import running_totals
-from flowsieve.sources.tables import small_table
-
-
-def level_cells(df: DataFrame, columns: Sequence[str], *keep: str | Column) -> DataFrame:
-    """One row per cell: `keep`, its `column_name`, and its `level` as written."""
-    levels = F.expr(f"CAST(array({for_each('CAST({c} AS string)', columns)}) AS array<string>)")
-    names = F.lit(list(columns)).cast("array<string>")
-    cells = df.select(*keep, F.posexplode(levels).alias("column_name", "level"))
-    return cells.withColumn("column_name", names[F.col("column_name")])
 
 
 def count_levels(df: DataFrame, columns: Sequence[str], **conditions: Column) -> DataFrame:
@@ -34,20 +25,6 @@ def count_levels(df: DataFrame, columns: Sequence[str], **conditions: Column) ->
     )
 
 
-def name_missing_level(counts: DataFrame) -> DataFrame:
-    """Give the null level of `count_levels` its name, merging it with text that spells the same."""
-    amounts = [name for name in counts.columns if name not in ("column_name", "level")]
-    return counts.groupBy("column_name", fill_level(F.col("level")).alias("level")).agg(
-        *(F.sum(name).alias(name) for name in amounts)
-    )
-
-
-def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Complete a per-column summary with zeros for the columns that have no levels."""
-    names = small_table(summary.sparkSession, zip(columns), "column_name string")
-    return names.join(summary, "column_name", "left").fillna(0)
-
-
 def compare_levels(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every normalized level of either table with its `train_rows` and `test_rows`."""
     in_train = F.col("src") == "train"
@@ -59,7 +36,7 @@ def category_drift(compared: DataFrame) -> DataFrame:
     """Mark which side has each of the `compare_levels`, and number train's in code-point order."""
     in_train, in_test = F.col("train_rows") > 0, F.col("test_rows") > 0
     presence = F.when(~in_test, "train_only").when(in_train, "both").otherwise("test_only")
-    levels = name_missing_level(compared).withColumn("known", in_train.cast("int"))
+    levels = _name_missing_level(compared).withColumn("known", in_train.cast("int"))
     return running_totals(levels, ["column_name"], [F.asc("level")], ["known"]).select(
         "column_name",
         "level",
@@ -89,3 +66,11 @@ def sorted_levels(counts: DataFrame) -> DataFrame:
         .select("column_name", "level", "train_rows")
         .orderBy("column_name", "level")
     )
+
+
+def _name_missing_level(counts: DataFrame) -> DataFrame:
+    """Give the null level of `count_levels` its name, merging it with text that spells the same."""
+    amounts = [name for name in counts.columns if name not in ("column_name", "level")]
+    return counts.groupBy("column_name", fill_level(F.col("level")).alias("level")).agg(
+        *(F.sum(name).alias(name) for name in amounts)
+    )

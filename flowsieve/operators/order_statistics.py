@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import for_each
+from flowsieve.operators.reshape import numeric_cells
 from flowsieve.sources.scratch import checkpoint
 from flowsieve.sources.tables import small_table
 
@@ -32,15 +32,6 @@ def magnitude_bucket(value: Column, steps: int = 24) -> Column:
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).when(value == 0, 0)
 
 
-def numeric_cells(
-    df: DataFrame, columns: Sequence[str], *keep: str | Column, kind: str = "double"
-) -> DataFrame:
-    """One row per cell: `keep`, the column's `position` in `columns`, and `value`, NaN as null."""
-    value = "nanvl(CAST({c} AS double), NULL)" if kind == "double" else f"CAST({{c}} AS {kind})"
-    cells = F.expr(f"CAST(array({for_each(value, columns)}) AS array<{kind}>)")
-    return df.select(*keep, F.posexplode(cells).alias("position", "value"))
-
-
 class _Interval(NamedTuple):
     """A run of `size` sorted values of a column, from rank `start` on, between `low` and `high`."""
 

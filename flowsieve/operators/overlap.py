@@ -14,7 +14,7 @@ from flowsieve.functions.columns import as_rows, column, named
 from flowsieve.functions.metrics import CELLS, Confusion, total
 from flowsieve.operators.cleaning import clean, nan_to_null
 from flowsieve.operators.duplicates import PATTERN, by_record, pack_pattern
-from flowsieve.operators.profile import stack
+from flowsieve.operators.reshape import stack
 from flowsieve.roles import ColumnRoles
 from flowsieve.sources.tables import small_table
 

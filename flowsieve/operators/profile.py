@@ -1,48 +1,22 @@
 """Column-level summaries of raw tables. Each is one scan with map-side aggregation."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.defaults import HISTOGRAM_BINS, TOP_VALUES
-from flowsieve.functions.columns import as_rows, column, for_each, named, quoted
+from flowsieve.functions.columns import as_rows, column, named, quoted
 from flowsieve.functions.metrics import ratio
 from flowsieve.functions.values import NUMERAL, coerce_numeric, is_present, matches, strip_space
 from flowsieve.operators.cleaning import nan_to_null, text_columns
-from flowsieve.operators.order_statistics import numeric_cells
+from flowsieve.operators.reshape import for_both, for_every_column, level_cells, numeric_cells
 from flowsieve.roles import ColumnRoles
 from flowsieve.sources.tables import small_table
 
 CLASS_NAMES = {0: "normal", 1: "attack"}
 
 
-def stack(**tables: DataFrame) -> DataFrame:
-    """The rows of all tables, with the keyword of each in a leading `src` column."""
-    tagged = (df.select(F.lit(src).alias("src"), "*") for src, df in tables.items())
-    return reduce(DataFrame.unionByName, tagged)
-
-
-def for_both(
-    train: DataFrame, test: DataFrame, operator: Callable[..., DataFrame], *arguments
-) -> DataFrame:
-    """Apply an operator to train and to test, and stack the results."""
-    return stack(train=operator(train, *arguments), test=operator(test, *arguments))
-
-
-def summarize_columns(df: DataFrame, columns: Sequence[str], **measures: str) -> DataFrame:
-    """One row per `column_name`, with SQL aggregates in which `{c}` stands for the column."""
-    if not columns:
-        return summarize_columns(df.withColumn("_none", F.lit(0)), ["_none"], **measures).limit(0)
-    summary = ", ".join(f"{aggregate} AS {name}" for name, aggregate in measures.items())
-    return (
-        df.selectExpr(f"array({for_each(f'struct({summary})', columns)}) AS summaries")
-        .select(F.posexplode("summaries"))
-        .select(F.lit(list(columns))[F.col("pos")].alias("column_name"), "col.*")
-    )
-
-
 def table_shape(df: DataFrame) -> DataFrame:
     """One row: the number of rows, and the number and names of the columns."""
     return df.agg(
@@ -69,32 +43,41 @@ def class_balance(train: DataFrame, test: DataFrame, target: str) -> DataFrame:
 
 def missing_profile(df: DataFrame, target: str) -> DataFrame:
     """The columns that have nulls or NaN, ranked by how many, and how many of these are attacks."""
-    counts = summarize_columns(
-        nan_to_null(df).withColumn("_is_attack", column(target) == 1),
-        df.columns,
-        missing="count_if({c} IS NULL)",
-        missing_attacks="count_if({c} IS NULL AND _is_attack)",
-        share="try_divide(count_if({c} IS NULL), count(*))",
+    columns = sorted(df.columns)
+    # These structs sort by fewest present values, then by name.
+    summaries = ", ".join(
+        f"struct(count({name}) AS present, {place} AS place, "
+        f"count_if({name} IS NULL AND {quoted(target)} = 1) AS missing_attacks)"
+        for place, name in enumerate(map(quoted, columns))
+    )
+    missing = F.col("n_rows") - F.col("col.present")
+    return (
+        nan_to_null(df)
+        .selectExpr("count(*) AS n_rows", f"sort_array(array({summaries})) AS summaries")
+        .select("n_rows", F.posexplode("summaries"))
+        .where(missing > 0)
+        .select(
+            F.lit(columns)[F.col("col.place")].alias("column_name"),
+            missing.alias("missing"),
+            "col.missing_attacks",
+            (missing / F.col("n_rows")).alias("share"),
+            (F.col("pos") + 1).alias("position"),
+        )
     )
-    # The window ranks one row per column.
-    worst_first = Window.orderBy(F.desc("missing"), "column_name")
-    return counts.where("missing > 0").withColumn("position", F.row_number().over(worst_first))
 
 
 def text_column_audit(df: DataFrame) -> DataFrame:
     """How many values of each text column are null, blank, numerals or something else."""
-    columns = text_columns(df)
-    kinds = {}
-    for name in columns:
-        text = column(name)
-        kinds[name] = (
-            F.when(text.isNull(), "nulls")
-            .when(matches(text, NUMERAL), "numerals")
-            .when(strip_space(text) == "", "blanks")
-            .otherwise("others")
-        )
-    counts = {k: f"count_if({{c}} = '{k}')" for k in ("nulls", "blanks", "numerals", "others")}
-    return summarize_columns(df.withColumns(kinds), columns, **counts)
+    columns, text = text_columns(df), F.col("level")
+    kind = (
+        F.when(text.isNull(), "nulls")
+        .when(matches(text, NUMERAL), "numerals")
+        .when(strip_space(text) == "", "blanks")
+        .otherwise("others")
+    )
+    counts = {k: F.count_if(F.col("kind") == k) for k in ("nulls", "blanks", "numerals", "others")}
+    cells = level_cells(df, columns).withColumn("kind", kind)
+    return for_every_column(cells.groupBy("column_name").agg(*named(**counts)), columns)
 
 
 def numeric_ranges(df: DataFrame, roles: ColumnRoles) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import as_rows, column, named
 from flowsieve.functions.values import threshold_rule
-from flowsieve.operators.order_statistics import magnitude_bucket, numeric_cells
+from flowsieve.operators.order_statistics import magnitude_bucket
+from flowsieve.operators.reshape import numeric_cells
 from flowsieve.operators.running import running_totals
 from flowsieve.operators.splitting import class_sizes
 from flowsieve.sources.scratch import checkpoint

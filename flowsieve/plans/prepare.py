@@ -12,7 +12,8 @@ from flowsieve.defaults import REPORT_DECIMALS, SEED, SPLITS, VAL_FRACTION
 from flowsieve.functions.columns import column, digest
 from flowsieve.functions.metrics import ratio
 from flowsieve.operators.cleaning import clean, features_and_target, nan_to_null
-from flowsieve.operators.profile import CLASS_NAMES, for_both
+from flowsieve.operators.profile import CLASS_NAMES
+from flowsieve.operators.reshape import for_both
 from flowsieve.operators.splitting import class_sizes, stratified_split, train_quotas
 from flowsieve.operators.twins import mark_records, without_twins
 from flowsieve.roles import RAW_FLOWS, ColumnRoles

@@ -15,11 +15,11 @@ from flowsieve.operators.overlap import record_counts
 from flowsieve.operators.profile import (
     class_balance,
     class_values,
-    for_both,
     histogram,
     missing_profile,
     top_values,
 )
+from flowsieve.operators.reshape import for_both
 from flowsieve.roles import RAW_FLOWS, ColumnRoles
 from flowsieve.session import run_together
 from flowsieve.sources.folders import VersionedFolder, write_json

@@ -44,7 +44,11 @@ class Experiment:
     def train(self, kind: str, out_dir: str, **settings: Any) -> Detector:
         """Train a detector without the leak columns and save it for `load_detector`."""
         detector = self._fit(kind, False, **settings)
-        description = {"kind": kind, "artifacts": absolute_path(self._spark, self._artifacts)}
+        description = {
+            "artifacts": absolute_path(self._spark, self._artifacts),
+            "features_for": kind,
+            "kind": detector.classifier.kind,
+        }
         with VersionedFolder(self._spark, out_dir).publish() as path:
             detector.classifier.write(self._spark, f"{path}/classifier")
             write_json(self._spark, f"{path}/detector.json", description)
@@ -133,5 +137,5 @@ def load_detector(spark: SparkSession, model_dir: str) -> Detector:
     """The latest saved detector, with the very version of the artifacts that it was trained on."""
     path = VersionedFolder(spark, model_dir).latest()
     saved = read_json(spark, f"{path}/detector.json")
-    transformer = artifact_for(saved["kind"]).build(read_state(spark, saved["artifacts"]))
+    transformer = artifact_for(saved["features_for"]).build(read_state(spark, saved["artifacts"]))
     return Detector(transformer, read_classifier(spark, saved["kind"], f"{path}/classifier"))

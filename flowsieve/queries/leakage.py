@@ -22,7 +22,8 @@ def class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How accurate "a high source time to live means attack" is at each candidate threshold."""
-    return leaks.threshold_sweep(read_table(spark, data_dir, "flows_train"), "sttl", "label")
+    train = read_table(spark, data_dir, "flows_train")
+    return leaks.threshold_sweep(train, "sttl", "label").drop("n_rows")
 
 
 def threshold_rule(spark: SparkSession, data_dir: str) -> DataFrame:

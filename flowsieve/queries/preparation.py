@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.defaults import SPLITS
 from flowsieve.operators import cleaning, duplicates, splitting, twins
-from flowsieve.operators.profile import for_both
+from flowsieve.operators.reshape import for_both
 from flowsieve.plans.merge import TrainingStore
 from flowsieve.plans.prepare import Funnel, prepare
 from flowsieve.queries.inputs import cleaned, cleaned_pair, raw_pair, stored_splits

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.operators import duplicates, levels, profile
-from flowsieve.operators.profile import for_both
+from flowsieve.operators.reshape import for_both
 from flowsieve.plans import profile as audit
 from flowsieve.queries.inputs import raw_pair
 from flowsieve.roles import RAW_FLOWS

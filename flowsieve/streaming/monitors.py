@@ -16,7 +16,7 @@ from flowsieve.functions.metrics import CELLS
 from flowsieve.functions.values import fill_level
 from flowsieve.operators.cleaning import clean
 from flowsieve.operators.evaluation import attach_truth, confusion_metrics
-from flowsieve.operators.leaks import rule_accuracy
+from flowsieve.operators.leaks import threshold_sweep
 from flowsieve.operators.resends import drop_resends
 from flowsieve.roles import RAW_FLOWS, ColumnRoles
 from flowsieve.sources.scratch import checkpoint
@@ -59,7 +59,7 @@ def daily_leak_rules(
     leak, day = roles.leaks[0], F.date_from_unix_date(_period(_flow_time(), _DAY).cast("int"))
     flows = feed.select(column(roles.row_id), column(leak), column(roles.target), day.alias("day"))
     flows = drop_resends(flows.where(column(roles.target).isNotNull()), [roles.row_id])
-    rules = rule_accuracy(flows, leak, roles.target, thresholds, [F.col("day")])
+    rules = threshold_sweep(flows, leak, roles.target, thresholds, by=["day"])
     days = rules.select("day", "threshold", "n_rows", "correct", "accuracy")
     return upsert_into_table(days, out_dir, ["day", "threshold"])
 

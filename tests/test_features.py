@@ -70,6 +70,12 @@ def test_one_hot_folding_of_worked_examples(spark, counts, folding, features, ro
     assert [row[1:] for row in rows_of(encoded)] == rows
 
 
+def test_a_transformer_without_features_has_no_ranges(spark):
+    transformer = FeatureEncoder("preprocess_linear", TOY).fit(numbered(spark, []))
+    test = numbered(spark, ["a"]).selectExpr("*", "'test' AS split")
+    assert feature_ranges(test, transformer).isEmpty()
+
+
 def test_a_level_named_like_the_bucket_cannot_become_a_column(spark):
     train = numbered(spark, ["infrequent"] * 10 + ["rare"])
     transformer = FeatureEncoder("preprocess_linear", TOY).fit(train)

@@ -73,6 +73,16 @@ def test_training_without_any_attack_flags_nothing(spark, awkward_experiment, tm
     assert all(row["f1"] == row["baseline_f1"] == 0 for row in metrics)
 
 
+def test_a_detector_without_training_rows_warns_and_is_undecided(
+    spark, awkward_experiment, tmp_path
+):
+    held_out = awkward_experiment.splits.where("split != 'train'")
+    setup = Experiment(held_out, awkward_experiment.artifacts_dir, STORED_FLOWS)
+    with pytest.warns(UserWarning, match="no training rows"):
+        setup.train("forest", str(tmp_path))
+    assert set(rows_of(load_detector(spark, str(tmp_path)).score(held_out), "score")) == {(0.5,)}
+
+
 def test_leak_columns_inflate_the_result(spark, sample_dir):
     rows = training.train_leak_ablation(spark, sample_dir).collect()
     assert_useful(rows)
