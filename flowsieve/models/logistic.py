@@ -71,7 +71,7 @@ def fit_logistic(
             value, gradient, hessian = smooth.moved(step).plus(_log_loss(*outliers, weights + step))
             if gradient @ gradient <= small / 100:
                 return value, None
-            # Beside a huge outlier the rest of the matrix can round away and leave it singular.
+            # Beside a huge outlier the rest of the matrix can vanish and leave it singular.
             return value, -np.linalg.solve(hessian + np.diag(hessian.diagonal() * 1e-14), gradient)
 
         return here.value, _descend(newton_step, origin, _MAX_INNER_STEPS)

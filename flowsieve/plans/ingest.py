@@ -1,7 +1,7 @@
 """Landing delivered files in the raw folder, where an expected file is then valid or absent.
 
 `expected` has `file_name`, `src` and `expected_rows`. `deliveries` has one row per fetch, with
-`delivery_id`, `file_name` and `content`. Contents are read once to judge them and once more to
+`delivery_id`, `file_name` and `content`. Contents are read once to check them and once more to
 write the chosen ones; every decision in between is made on digests and counts.
 """
 

@@ -27,18 +27,21 @@ def load_csv(
     out_dir: str,
     schema: StructType | None = RAW_FLOW,
     roles: ColumnRoles | None = RAW_FLOWS,
+    listed: DataFrame | None = None,
 ) -> LoadedFiles:
     """Parse every line once, and store it under `outcome=loaded` or `outcome=quarantined`.
 
     Without a schema, one is inferred in a pass of its own. Without roles, no line needs an id or a
-    valid label.
+    valid label. With a table of `listed` file names only those files are loaded, and its other
+    columns, such as `src`, divide the rows into further folders.
     """
-    lines = read_lines(RawFolder(spark, csv_path))
+    lines = read_lines(RawFolder(spark, csv_path), listed)
+    tags = [] if listed is None else listed.drop("file_name").columns
     parsed = parse_lines(lines, schema or infer_schema(lines), roles).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "loaded").otherwise("quarantined")
     )
     with VersionedFolder(spark, out_dir).publish() as path:
-        parsed.write.partitionBy("outcome").parquet(f"{path}/lines")
+        parsed.write.partitionBy("outcome", *tags).parquet(f"{path}/lines")
         write_json(spark, f"{path}/schema.json", parsed.schema.jsonValue())
     return read_loaded(spark, out_dir)
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from flowsieve.defaults import SEED, VAL_FRACTION
 from flowsieve.operators.baselines import Prior
-from flowsieve.operators.joins import balanced_join
 from flowsieve.operators.splitting import split_balance
 from flowsieve.plans.baseline import score_baselines
 from flowsieve.plans.featurize import fit_artifacts
@@ -47,10 +46,9 @@ class Build:
         through: str = STAGES[-1],
     ) -> None:
         """Run the stages that are not complete yet, in order, up to and including `through`."""
-        raw_dir = self.folder("raw")
         jobs: dict[str, Callable[[str], object]] = {
-            "ingest": lambda out: ingest(expected, deliveries, raw_dir, out),
-            "load": lambda out: load_csv(self.spark, raw_dir, out),
+            "ingest": lambda out: ingest(expected, deliveries, self.folder("raw"), out),
+            "load": self._load,
             "profile": lambda out: profile(*self._raw_pair(), out),
             "splits": lambda out: prepare(*self._raw_pair(), out, RAW_FLOWS, val_fraction, seed),
             "artifacts": lambda out: fit_artifacts(self.splits, out, RAW_FLOWS, seed, self.files),
@@ -81,9 +79,7 @@ class Build:
     @cached_property
     def raw_rows(self) -> DataFrame:
         """The rows loaded from those files, with their `src`."""
-        rows = read_loaded(self.spark, self.folder("load")).rows
-        sides = self.files.select("file_name", "src")
-        return balanced_join(rows, sides, "file_name", [RAW_FLOWS.row_id]).drop("file_name")
+        return read_loaded(self.spark, self.folder("load")).rows.drop("file_name")
 
     @cached_property
     def splits(self) -> DataFrame:
@@ -109,5 +105,9 @@ class Build:
             )
         )
 
+    def _load(self, out_dir: str) -> None:
+        sides = self.files.select("file_name", "src")
+        load_csv(self.spark, self.folder("raw"), out_dir, listed=sides)
+
     def _raw_pair(self) -> list[DataFrame]:
         return [self.raw_rows.where(F.col("src") == src).drop("src") for src in ("train", "test")]

@@ -33,42 +33,52 @@ def content_lines(files: DataFrame) -> DataFrame:
     return use_all_cores(lines, *keys, "line_no")
 
 
-def read_lines(folder: RawFolder) -> DataFrame:
-    """The lines of all files of any size in the folder, keyed by `file_name`."""
-    lines = content_lines(folder.contents(WHOLE_FILE_BYTES))
+def read_lines(folder: RawFolder, listed: DataFrame | None = None) -> DataFrame:
+    """The lines of the folder's files, whatever their size, keyed by `file_name`.
+
+    A table of `listed` names restricts the files, and its other columns are added to their lines.
+    """
+    lines = content_lines(_restrict(folder.contents(WHOLE_FILE_BYTES), listed))
     if not folder.has_file_over(WHOLE_FILE_BYTES):
         return lines
     large = folder.spark.read.text(folder.path).where(larger_than(WHOLE_FILE_BYTES))
-    return lines.unionByName(_number_across_blocks(large))
+    return lines.unionByName(_number_across_blocks(large, listed))
+
+
+def _restrict(files: DataFrame, listed: DataFrame | None) -> DataFrame:
+    return files if listed is None else files.join(broadcast_if_small(listed), "file_name")
 
 
-def _number_across_blocks(text: DataFrame) -> DataFrame:
+def _number_across_blocks(text: DataFrame, listed: DataFrame | None) -> DataFrame:
     """Number lines within the blocks that tasks read, then shift by the earlier blocks' lines."""
     # Two scans might cut the files differently, so the places come from a single stored one.
     lines = checkpoint(
         text.select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
+            F.monotonically_increasing_id().alias("line_no"),
             F.col("value").alias("line"),
         )
     )
     so_far = Window.partitionBy("uri").orderBy("block")
-    blocks = checkpoint(
+    blocks = (
         lines.groupBy("uri", "block")
         .agg(
             F.count("*").alias("n_lines"),
-            F.max("place").alias("last_place"),
-            F.min_by("line", "place").alias("opening"),
+            F.max("line_no").alias("last_no"),
+            F.min_by(F.when(F.col("block") == 0, F.col("line")), "line_no").alias("header"),
         )
         .select(
             "uri",
             "block",
             original_name(F.col("uri")).alias("file_name"),
-            F.first("opening").over(so_far).alias("header"),
-            (F.sum("n_lines").over(so_far) - F.col("last_place")).alias("shift"),
+            F.first("header").over(so_far).alias("header"),
+            (F.sum("n_lines").over(so_far) - F.col("last_no")).alias("shift"),
         )
     )
-    return lines.join(broadcast_if_small(blocks), ["uri", "block"]).selectExpr(
-        "file_name", "header", "place + shift AS line_no", "line"
+    blocks = broadcast_if_small(checkpoint(_restrict(blocks, listed)))
+    return (
+        lines.join(blocks, ["uri", "block"])
+        .withColumn("line_no", F.col("line_no") + F.col("shift"))
+        .drop("uri", "block", "shift")
     )

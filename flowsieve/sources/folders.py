@@ -7,7 +7,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_COMPLETE"
 
@@ -37,6 +37,12 @@ def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def listed_uris(files: DataFrame) -> list[str]:
+    """`DataFrame.inputFiles` in one call to the JVM instead of two per file."""
+    joined = files.sparkSession._jvm.java.lang.String.join("\n", files._jdf.inputFiles())
+    return joined.split("\n") if joined else []
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, unless they exist."""
     system, location = locate(spark, path)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.session import send_with_tasks
-from flowsieve.sources.folders import absolute_path, folder_size, make_folder
+from flowsieve.sources.folders import absolute_path, folder_size, listed_uris, make_folder
 from flowsieve.sources.tables import small_table
 
 send_with_tasks(__name__)
@@ -52,7 +52,7 @@ class RawFolder:
 
     def names(self) -> DataFrame:
         """The `file_name` of everything in Spark's listing, empty files included."""
-        listing = small_table(self.spark, zip(self._files.inputFiles()), "uri string")
+        listing = small_table(self.spark, zip(listed_uris(self._files)), "uri string")
         return listing.select(original_name(F.col("uri")).alias("file_name"))
 
     def contents(self, max_bytes: int | None = None) -> DataFrame:

@@ -121,6 +121,8 @@ def test_large_files_are_divided_among_tasks_with_the_same_result(spark, tmp_pat
     try:
         assert rows_of(csv_lines.read_lines(RawFolder(spark, str(tmp_path)))) == whole
         expected = small_table(spark, [("crlf.csv", 301)], "file_name string, expected_rows bigint")
+        listed = csv_lines.read_lines(RawFolder(spark, str(tmp_path)), expected)
+        assert rows_of(listed.groupBy(*expected.columns).count()) == [("crlf.csv", 301, 302)]
         verdicts = check_folder(expected, str(tmp_path))
         assert rows_of(verdicts.where("valid"), "file_name") == [("crlf.csv",)]
     finally:

@@ -1,4 +1,4 @@
-"""Models are judged on rows that they never saw, and the logistic fit by its optimality."""
+"""Models are scored on rows that they never saw, and the logistic fit by its optimality."""
 
 import numpy as np
 import pytest
