@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import column, quoted
+from flowsieve.operators.joins import broadcast_if_small
 from flowsieve.sources.scratch import checkpoint
 
-_GROUP, _BLOCK = "_running_group", "_running_block"
+_BLOCK, _PART = "_block", "_block_and_group"
 
 
 def running_totals(
@@ -23,27 +24,32 @@ def running_totals(
 
     No two rows of a group may tie in `order`; aggregate ties first.
     """
-    # Block borders come from a sample, so every reader below must see one stored outcome of it.
     group = [column(name) for name in by]
+    # Block borders come from a sample, so every reader below must see one stored outcome of it.
     blocks = checkpoint(
         df.repartitionByRange(*group, *order).withColumn(_BLOCK, F.spark_partition_id())
     )
-    if blocks.rdd.getNumPartitions() <= 1:
-        return _accumulate(blocks, [_BLOCK, *group], order, amounts).drop(_BLOCK)
+    n_blocks, part = blocks.rdd.getNumPartitions(), [_BLOCK, *group]
+    if n_blocks <= 1:
+        return _accumulate(blocks, part, order, amounts).drop(_BLOCK)
 
-    blocks = blocks.withColumn(_GROUP, F.struct(*group))
-    sums = blocks.groupBy(_GROUP, _BLOCK).agg(*(F.sum(name).alias(name) for name in amounts))
-    offsets = _accumulate(sums, [_GROUP], [F.asc(_BLOCK)], amounts).selectExpr(
-        _GROUP,
-        _BLOCK,
+    sums = blocks.groupBy(*part).agg(*(F.sum(name).alias(name) for name in amounts))
+    offsets = broadcast_if_small(checkpoint(_accumulate(sums, group, [F.asc(_BLOCK)], amounts)))
+    offsets = offsets.withColumn(_PART, F.struct(*part)).selectExpr(
+        _PART,
         *(f"running_{name} - {name} AS before_{name}" for name in amounts),
         *(f"all_{name} AS overall_{name}" for name in amounts),
     )
-    shifted = blocks.join(offsets, [_GROUP, _BLOCK])
-    return _accumulate(shifted, [_GROUP, _BLOCK, *group], order, amounts).selectExpr(
-        *map(quoted, df.columns),
-        *(f"before_{name} + running_{name} AS running_{name}" for name in amounts),
-        *(f"overall_{name} AS all_{name}" for name in amounts),
+    # Hashing would pile several blocks into some tasks; this gives each task exactly one.
+    within = _accumulate(blocks.repartitionById(n_blocks, _BLOCK), part, order, amounts)
+    return (
+        within.withColumn(_PART, F.struct(*part))
+        .join(offsets, _PART)
+        .selectExpr(
+            *map(quoted, df.columns),
+            *(f"before_{name} + running_{name} AS running_{name}" for name in amounts),
+            *(f"overall_{name} AS all_{name}" for name in amounts),
+        )
     )
 
 

@@ -1,7 +1,6 @@
 """The read-only audit of a raw train and test pair, on which the cleaning decisions rest."""
 
 from collections.abc import Iterator
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +51,7 @@ def profile(
             lambda: _level_sections(train, test, roles, path),
             lambda: _leak_sections(train, roles),
         )
-        sections = reduce(dict.__or__, parts)
+        sections = {name: rows for part in parts for name, rows in part.items()}
         write_json(spark, f"{path}/report.json", {"columns": train.columns, **sections})
         measures = [(*key, float(value)) for *key, value in _measures(train, test, sections)]
         summary = small_table(spark, measures, _SUMMARY_SCHEMA)

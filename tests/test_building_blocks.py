@@ -81,7 +81,7 @@ def test_one_large_group_is_numbered_by_many_tasks(spark, shuffle_partitions):
     rows = spark.range(8000).withColumn("g", F.lit("a"))
     numbered = number_rows(rows, ["g"], [F.asc("id")], "place")
     assert numbered.where("place != id + 1").isEmpty()
-    assert largest_task(numbered.where("place > 0")) < 3000
+    assert largest_task(numbered.where("place > 0")) < 1000
 
 
 def test_order_statistics_are_exact_on_hostile_distributions(spark, tiny_intervals):
