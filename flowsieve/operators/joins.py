@@ -13,9 +13,10 @@ from flowsieve.functions.metrics import total
 BROADCAST_BYTES = 32 << 20
 
 _FIELD_BYTES = 16
-_HOT_KEYS = 64
+_PARTS_PER_TASK = 4
+_PARTS_PER_SKETCH = 16
 _SKETCH_SLOTS = 1024
-_DIGEST, _SALT = "_key_digest", "_key_salt"
+_DIGEST, _SALT, _WAYS = "_key_digest", "_key_salt", "_key_ways"
 
 
 def row_bytes(table: DataFrame) -> Column:
@@ -57,12 +58,18 @@ def salted_join(
     that have a hot key are repeated.
     """
     rows, table = _with_digest(rows, key), _with_digest(table, key)
-    cases = "".join(f"WHEN {hot}L THEN {n}L " for hot, n in _hot_digests(rows).items())
-    ways = F.expr(f"CASE {_DIGEST} {cases} ELSE 1L END" if cases else "1L")
+    hot = _hot_digests(rows)
+    if not hot:
+        return _routed_join(rows, table, key, [_DIGEST], how)
+
+    listed = ", ".join(f"({digest}L, {ways}L)" for digest, ways in hot.items())
+    splits = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS hot({_DIGEST}, {_WAYS})"))
+    rows, table = rows.join(splits, _DIGEST, "left"), table.join(splits, _DIGEST, "left")
+    ways = F.coalesce(_WAYS, F.lit(1))
     # A salt that might be null would make Spark add a filter that computes the key a second time.
     rows = rows.withColumn(_SALT, F.zeroifnull(F.pmod(F.xxhash64(packed(spread_by)), ways)))
     table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return _routed_join(rows, table, key, [_DIGEST, _SALT], how)
+    return _routed_join(rows.drop(_WAYS), table.drop(_WAYS), key, [_DIGEST, _SALT], how)
 
 
 def wide_key_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -89,13 +96,19 @@ def _routed_join(
 def _hot_digests(rows: DataFrame) -> dict[int, int]:
     """Into how many parts to cut each frequent key, so that none fills over a quarter of a task.
 
-    A stream cannot be measured ahead; the size of its micro-batches bounds its keys instead.
+    There can be only four such keys per shuffle partition. The keys are dealt out to as many
+    sketches as that number calls for, so no task has to merge them all.
     """
     if rows.isStreaming:
         return {}
-    n_rows, frequent = rows.agg(
-        F.count("*"), F.expr(f"approx_top_k({_DIGEST}, {_HOT_KEYS}, {_SKETCH_SLOTS})")
-    ).first()
-    parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = _PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_frequent = F.expr(f"approx_top_k({_DIGEST}, {8 * _PARTS_PER_SKETCH}, {_SKETCH_SLOTS})")
+    lanes = (
+        rows.groupBy(F.pmod(_DIGEST, F.lit(math.ceil(parts / _PARTS_PER_SKETCH))))
+        .agg(F.count("*").alias("n_rows"), most_frequent.alias("frequent"))
+        .collect()
+    )
+    n_rows = sum(lane.n_rows for lane in lanes)
+    frequent = (pair for lane in lanes for pair in lane.frequent)
     ways = {key: min(count, math.ceil(parts * count / n_rows)) for key, count in frequent}
     return {key: n for key, n in ways.items() if n > 1}

@@ -20,6 +20,8 @@ _SETTINGS = {
     # Recording the call site of every Column costs more than planning these wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# By default Spark cuts files into splits of at least this size.
+_LEAST_SPLIT_BYTES = 4 << 20
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -32,13 +34,19 @@ def send_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of the files and tables that a plan reads, as Spark has listed them. Runs no job."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
 def use_all_cores(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal a table with fewer partitions than cores out by `keys`, ahead of costly work per row.
+    """Deal a table too small to give each core a split out by `keys`, ahead of costly work per row.
 
-    Only small tables have so few partitions, so large ones are never shuffled for this.
+    Larger tables are never shuffled for this.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores, *keys) if input_bytes(df) < cores * _LEAST_SPLIT_BYTES else df
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
