@@ -1,8 +1,10 @@
 """Starting a Spark session, and keeping its cores busy."""
 
 import sys
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -23,12 +25,33 @@ _SETTINGS = {
 # By default Spark cuts files into splits of at least this size.
 _LEAST_SPLIT_BYTES = 4 << 20
 
+# For each setting that is changed just now, its earlier value and the number of its users.
+_changed: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_changing = threading.Lock()
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for wide tables. The library also works on any other session."""
     return SparkSession.builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of Spark SQL's settings another value until the last thread has left the block."""
+    with _changing:
+        before, users = _changed.get((spark, name), (spark.conf.get(name), 0))
+        _changed[spark, name] = before, users + 1
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _changing:
+            if users := _changed.pop((spark, name))[1] - 1:
+                _changed[spark, name] = before, users
+            else:
+                spark.conf.set(name, before)
+
+
 def send_with_tasks(module_name: str) -> None:
     """Let tasks carry a module's functions, so that executors need not have the library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -8,13 +8,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsieve.session import setting
 from flowsieve.sources.folders import locate
 from flowsieve.sources.tables import write_table
 
 _SETTING = "spark.checkpoint.dir"
+_made_in_block: ContextVar[list[DataFrame]] = ContextVar("checkpoints")
 
 
 @functools.cache
@@ -45,7 +48,32 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, for results that are read again in full."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if (made := _made_in_block.get(None)) is not None:
+        made.append(stored)
+    return stored
+
+
+def checkpoint_by(df: DataFrame, key: str) -> DataFrame:
+    """A checkpoint that is dealt out and sorted by `key`, so that joins on it do neither again."""
+    # Spark remembers the layout of a checkpoint only if the plan behind it was not adaptive.
+    with setting(df.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return checkpoint(df.repartition(key).sortWithinPartitions(key))
+
+
+@contextmanager
+def passing_checkpoints() -> Iterator[None]:
+    """Remove the checkpoints that this thread makes within the block when it ends."""
+    made: list[DataFrame] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for stored in made:
+            files = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+            system, location = locate(stored.sparkSession, files)
+            system.delete(location, True)
 
 
 @contextmanager
