@@ -18,10 +18,21 @@ def split_lines(content: Column) -> Column:
     return F.split(text, "\n")
 
 
-def lines_after_header(pieces: Column) -> Column:
-    """How many physical lines follow the first one, given the result of `split_lines`."""
-    open_ended = (F.element_at(pieces, -1) != "").cast("long")
-    return F.greatest(F.size(pieces) - 2 + open_ended, F.lit(0))
+def first_line(content: Column) -> Column:
+    """The first of `split_lines`, without looking at the others."""
+    line = F.substring_index(F.substring_index(content, "\n", 1), "\r", 1)
+    return F.substr(line, line.startswith(_BYTE_ORDER_MARK).cast("int") + 1)
+
+
+def lines_after_header(content: Column) -> Column:
+    """How many physical lines follow the first one, without splitting the text."""
+
+    def occurrences(line_end: str) -> Column:
+        removed = F.octet_length(content) - F.octet_length(F.replace(content, F.lit(line_end)))
+        return (removed / len(line_end)).cast("long")
+
+    closed = (content.endswith("\n") | content.endswith("\r")).cast("long")
+    return occurrences("\n") + occurrences("\r") - occurrences("\r\n") - closed
 
 
 def fingerprint(sha256: Column | str) -> Column:

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.file_text import fingerprint, lines_after_header, split_lines
+from flowsieve.functions.file_text import fingerprint, first_line, lines_after_header
 from flowsieve.operators.joins import salted_join
-from flowsieve.sources.csv_lines import read_lines
 from flowsieve.sources.raw_folder import RawFolder
 from flowsieve.sources.scratch import checkpoint
 
@@ -33,16 +32,23 @@ FLOW_HEADER = HeaderRule("id,dur,proto,service,state", "attack_cat,label", 45)
 
 def inspect_contents(files: DataFrame, rule: HeaderRule) -> DataFrame:
     """Add each `content`'s `sha256`, and `sound_rows`: its data lines, if its header is right."""
-    pieces = F.col("_pieces")
-    sound = rule.columns_ok(pieces[0]) & rule.names_ok(pieces[0])
+    content, header = F.col("content"), F.col("_header")
+    sound = rule.columns_ok(header) & rule.names_ok(header)
     return (
-        files.withColumn("_pieces", split_lines(F.col("content")))
-        .withColumn("sound_rows", F.when(sound, lines_after_header(pieces)))
-        .withColumn("sha256", F.sha2("content", 256))
-        .drop("_pieces")
+        files.withColumn("_header", first_line(content))
+        .withColumn("sound_rows", F.when(sound, lines_after_header(content)))
+        .withColumn("sha256", F.sha2(content, 256))
+        .drop("_header")
     )
 
 
+def inspect_folder(folder: RawFolder, rule: HeaderRule) -> DataFrame:
+    """The same for the files of a folder, of any size, by `file_name`."""
+    sound = rule.columns_ok(F.col("header")) & rule.names_ok(F.col("header"))
+    sound_rows = F.when(sound, _data_rows()).alias("sound_rows")
+    return folder.digests().select("file_name", sound_rows, "sha256")
+
+
 def is_valid() -> Column:
     """Whether an inspected content has the right header and its `expected_rows`."""
     return F.coalesce(F.col("sound_rows") == F.col("expected_rows"), F.lit(False))
@@ -50,18 +56,12 @@ def is_valid() -> Column:
 
 def check_folder(expected: DataFrame, folder: str, rule: HeaderRule = FLOW_HEADER) -> DataFrame:
     """One verdict for each file that is expected or in the folder. An absent file is no error."""
-    files = RawFolder(expected.sparkSession, folder)
-    header = F.when(F.col("line_no") == 1, F.col("line"))
-    findings = (
-        read_lines(files)
-        .groupBy("file_name")
-        .agg(
-            (F.max("line_no") - 1).alias("data_rows"),
-            F.bool_or(rule.columns_ok(header)).alias("columns_ok"),
-            F.bool_or(rule.names_ok(header)).alias("header_ok"),
-        )
+    present = RawFolder(expected.sparkSession, folder).outlines().select(
+        "file_name",
+        _data_rows().alias("data_rows"),
+        rule.columns_ok(F.col("header")).alias("columns_ok"),
+        rule.names_ok(F.col("header")).alias("header_ok"),
     )
-    present = files.names().join(findings, "file_name", "left").fillna(0)
     return (
         expected.select("file_name", "expected_rows")
         .join(present, "file_name", "full")
@@ -90,8 +90,18 @@ def fingerprint_files(files: DataFrame) -> DataFrame:
     )
 
 
+def fingerprint_folder(folder: RawFolder) -> DataFrame:
+    """The same for the files of a folder, of any size, by `file_name`."""
+    short = fingerprint("sha256").alias("fingerprint")
+    return folder.digests().select("file_name", "n_bytes", short, "sha256")
+
+
 def trace_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each delivery's fingerprint, and the first delivery that brought the same bytes."""
     prints = checkpoint(fingerprint_files(deliveries.select("delivery_id", "file_name", "content")))
     firsts = prints.groupBy("sha256").agg(F.min("delivery_id").alias("first_delivery_id"))
     return salted_join(prints, firsts, "sha256", ["delivery_id"]).drop("sha256")
+
+
+def _data_rows() -> Column:
+    return F.greatest(F.col("n_lines") - 1, F.lit(0))

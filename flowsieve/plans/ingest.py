@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.file_text import fingerprint
-from flowsieve.operators.file_checks import FLOW_HEADER, HeaderRule, inspect_contents, is_valid
+from flowsieve.operators.file_checks import (
+    FLOW_HEADER,
+    HeaderRule,
+    inspect_contents,
+    inspect_folder,
+    is_valid,
+)
 from flowsieve.operators.joins import balanced_join, broadcast_if_small
 from flowsieve.session import run_together
 from flowsieve.sources.folders import VersionedFolder, make_folder
@@ -55,8 +61,8 @@ def ingest(
 
 def _folder_state(expected: DataFrame, raw_dir: str, rule: HeaderRule) -> DataFrame:
     """The expected files, with the `held_sha256` of those that are valid in the folder."""
-    found = inspect_contents(RawFolder(expected.sparkSession, raw_dir).contents(), rule)
-    return expected.join(found, "file_name", "left").select(
+    folder = RawFolder(expected.sparkSession, raw_dir, listed=expected.select("file_name"))
+    return expected.join(inspect_folder(folder, rule), "file_name", "left").select(
         "file_name",
         "src",
         "expected_rows",

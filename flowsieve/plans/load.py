@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flowsieve.operators.file_checks import fingerprint_folder
 from flowsieve.roles import RAW_FLOWS, ColumnRoles
 from flowsieve.schemas import RAW_FLOW
 from flowsieve.sources.csv_lines import read_lines
-from flowsieve.sources.csv_rows import infer_schema, loaded_rows, parse_lines, rejected_lines
+from flowsieve.sources.csv_records import MAX_COLUMNS, infer_schema, parse_records, read_records
+from flowsieve.sources.csv_rows import loaded_rows, parse_lines, rejected_lines
 from flowsieve.sources.folders import VersionedFolder, read_json, write_json
+from flowsieve.sources.lineage import write_raw_files
 from flowsieve.sources.raw_folder import RawFolder
 
 
@@ -28,21 +31,32 @@ def load_csv(
     schema: StructType | None = RAW_FLOW,
     roles: ColumnRoles | None = RAW_FLOWS,
     listed: DataFrame | None = None,
+    fingerprints: bool = False,
+    max_columns: int = MAX_COLUMNS,
 ) -> LoadedFiles:
     """Parse every line once, and store it under `outcome=loaded` or `outcome=quarantined`.
 
-    Without a schema, one is inferred in a pass of its own. Without roles, no line needs an id or a
-    valid label. With a table of `listed` file names only those files are loaded, and its other
-    columns, such as `src`, divide the rows into further folders.
+    With a schema, files are unquoted and must name exactly its columns, and with roles every line
+    needs an id and a valid label. Without a schema they are ordinary CSV, as `csv_records`
+    describes, and up to `max_columns` columns are inferred in a pass of their own.
+
+    With a table of `listed` file names only those files are loaded, and its other columns, such as
+    `src`, divide the rows into further folders. `fingerprints` adds a pass that hashes the files.
     """
-    lines = read_lines(RawFolder(spark, csv_path), listed)
+    folder = RawFolder(spark, csv_path, listed)
+    if schema is None:
+        records = read_records(folder)
+        parsed = parse_records(records, infer_schema(records, max_columns))
+    else:
+        parsed = parse_lines(read_lines(folder), schema, roles)
     tags = [] if listed is None else listed.drop("file_name").columns
-    parsed = parse_lines(lines, schema or infer_schema(lines), roles).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "loaded").otherwise("quarantined")
-    )
+    outcome = F.when(F.col("reason").isNull(), "loaded").otherwise("quarantined")
+    parsed = parsed.withColumn("outcome", outcome)
     with VersionedFolder(spark, out_dir).publish() as path:
         parsed.write.partitionBy("outcome", *tags).parquet(f"{path}/lines")
         write_json(spark, f"{path}/schema.json", parsed.schema.jsonValue())
+        if fingerprints:
+            write_raw_files(fingerprint_folder(folder), path)
     return read_loaded(spark, out_dir)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.file_text import split_lines
+from flowsieve.functions.file_text import first_line
 from flowsieve.operators import file_checks
 from flowsieve.operators.joins import broadcast_if_small
 from flowsieve.plans.ingest import ingest
@@ -68,17 +68,17 @@ def folder_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and fingerprint of each landed file, taken from its bytes in the raw folder."""
     raw_dir = scratch_path(spark, "raw")
     _ingest(spark, data_dir, raw_dir)
-    return file_checks.fingerprint_files(RawFolder(spark, raw_dir).contents()).drop("sha256")
+    return file_checks.fingerprint_folder(RawFolder(spark, raw_dir)).drop("sha256")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each column's type over all deliveries that look like flow files."""
-    header = split_lines(F.col("content"))[0]
+    header = first_line(F.col("content"))
     names = F.split(header, ",")
     flow_files = _fetched(spark, data_dir).where(
         header.startswith(file_checks.FLOW_HEADER.prefix) & (F.array_distinct(names) == names)
     )
-    return infer_types(content_lines(flow_files.drop("file_name"))).drop("position")
+    return infer_types(content_lines(flow_files.drop("file_name")))
 
 
 def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:

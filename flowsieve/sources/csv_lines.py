@@ -4,17 +4,25 @@ Spark's CSV reader takes one header for all files and gives no line numbers, so
 follow files whose columns have moved nor say where a bad line is.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from flowsieve.functions.file_text import split_lines
-from flowsieve.operators.joins import broadcast_if_small
-from flowsieve.session import use_all_cores
-from flowsieve.sources.raw_folder import RawFolder, larger_than, original_name
-from flowsieve.sources.scratch import checkpoint
+from flowsieve.session import send_with_tasks, use_all_cores
+from flowsieve.sources.file_blocks import CHUNK_BYTES, Block, open_blocks
+from flowsieve.sources.raw_folder import RawFolder
+
+send_with_tasks(__name__)
 
-# Files up to this size are read whole by one task; larger ones are divided among tasks.
-WHOLE_FILE_BYTES = 64 << 20
+# Some of a block's items: the file's header, their line numbers within the block, and the items.
+Part = tuple[object, Sequence[int], list]
 
 
 def content_lines(files: DataFrame) -> DataFrame:
@@ -33,52 +41,49 @@ def content_lines(files: DataFrame) -> DataFrame:
     return use_all_cores(lines, *keys, "line_no")
 
 
-def read_lines(folder: RawFolder, listed: DataFrame | None = None) -> DataFrame:
-    """The lines of the folder's files, whatever their size, keyed by `file_name`.
+def read_lines(folder: RawFolder) -> DataFrame:
+    """The same for the folder's files, keyed by `file_name`. No text is shuffled or stored."""
+    lines = read_blocks(folder.blocks(), _lines, "header", "line", "binary")
+    return lines.withColumns({name: F.col(name).cast("string") for name in ("header", "line")})
 
-    A table of `listed` names restricts the files, and its other columns are added to their lines.
-    """
-    lines = content_lines(_restrict(folder.contents(WHOLE_FILE_BYTES), listed))
-    if not folder.has_file_over(WHOLE_FILE_BYTES):
-        return lines
-    large = folder.spark.read.text(folder.path).where(larger_than(WHOLE_FILE_BYTES))
-    return lines.unionByName(_number_across_blocks(large, listed))
 
+def read_blocks(
+    blocks: DataFrame, read: Callable[[Block], Iterable[Part]], header: str, item: str, kind: str
+) -> DataFrame:
+    """A row for each item that `read` finds: the file's keys, `header`, `line_no` and `item`."""
+    keys = blocks.drop("uri", "start", "end", "lines_before").schema
+    schema = StructType([*keys, *StructType.fromDDL(f"{header} {kind}, line_no long, {item} {kind}")])
+    item_type = to_arrow_schema(schema).types[-1]
 
-def _restrict(files: DataFrame, listed: DataFrame | None) -> DataFrame:
-    return files if listed is None else files.join(broadcast_if_small(listed), "file_name")
+    def assembled(batch: pa.RecordBatch, parts: list[tuple]) -> pa.RecordBatch:
+        rows, headers, numbers, items = zip(*parts)
+        part_of_item = np.repeat(np.arange(len(parts)), [len(part) for part in items])
+        own = [pa.array(headers, item_type).take(part_of_item), np.concatenate(numbers)]
+        files = batch.select(keys.names).take(list(rows)).take(part_of_item)
+        return pa.record_batch([*files.columns, *own, pa.concat_arrays(items)], schema.names)
 
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, size, before = [], 0, batch["lines_before"].fill_null(0).to_numpy()
+            for row, block in enumerate(open_blocks(batch)):
+                for first, numbers, items in read(block):
+                    items = pa.array(items, item_type)
+                    parts.append((row, first, before[row] + np.array(numbers, np.int64), items))
+                    size += items.nbytes + len(first) * len(items)
+                    if size >= CHUNK_BYTES:
+                        yield assembled(batch, parts)
+                        parts, size = [], 0
+            if parts:
+                yield assembled(batch, parts)
 
-def _number_across_blocks(text: DataFrame, listed: DataFrame | None) -> DataFrame:
-    """Number lines within the blocks that tasks read, then shift by the earlier blocks' lines."""
-    # Two scans might cut the files differently, so the places come from a single stored one.
-    lines = checkpoint(
-        text.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
-        )
-    )
-    so_far = Window.partitionBy("uri").orderBy("block")
-    blocks = (
-        lines.groupBy("uri", "block")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.max("line_no").alias("last_no"),
-            F.min_by(F.when(F.col("block") == 0, F.col("line")), "line_no").alias("header"),
-        )
-        .select(
-            "uri",
-            "block",
-            original_name(F.col("uri")).alias("file_name"),
-            F.first("header").over(so_far).alias("header"),
-            (F.sum("n_lines").over(so_far) - F.col("last_no")).alias("shift"),
-        )
-    )
-    blocks = broadcast_if_small(checkpoint(_restrict(blocks, listed)))
-    return (
-        lines.join(blocks, ["uri", "block"])
-        .withColumn("line_no", F.col("line_no") + F.col("shift"))
-        .drop("uri", "block", "shift")
-    )
+    return blocks.mapInArrow(scan, schema)
+
+
+def _lines(block: Block) -> Iterator[Part]:
+    header, done = block.header(), 0
+    # Every line carries the header, so a long one makes for short parts.
+    at_once = max(CHUNK_BYTES // (len(header) + 1), 1)
+    for text in block.texts():
+        for lines in map(list, batched(text.splitlines(), at_once)):
+            yield header, np.arange(done + 1, done + len(lines) + 1), lines
+            done += len(lines)

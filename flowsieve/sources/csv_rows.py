@@ -1,10 +1,10 @@
-"""Turning numbered lines of unquoted CSV into typed rows, by a declared or an inferred schema."""
+"""Turning numbered lines of unquoted CSV into typed rows, and auditing their fields' types."""
 
 import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, IntegralType, LongType, StringType, StructType
 
 from flowsieve.functions.columns import column, named, quoted
 from flowsieve.functions.values import NUMERAL, WHOLE_NUMERAL, matches
@@ -13,12 +13,8 @@ from flowsieve.roles import ColumnRoles
 # The fields that stand for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
-# The most columns that a schema is inferred for; more means that the files are not one table.
-MAX_COLUMNS = 10_000
-
 _LINE = ("header", "line_no", "line")
 _VERDICT = ("reason", "column_name", "line")
-_INFERRED = {"integer": LongType(), "float": DoubleType(), "text": StringType()}
 
 
 def parse_lines(
@@ -69,7 +65,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     """Per column name, over all files: counts of its kinds of field, and the type they imply.
 
     One field of junk makes a column `text`, and one missing field makes whole numbers `float`.
-    Lines of the wrong width are ignored. `position` is the column's usual place in the headers.
+    Lines of the wrong width are ignored.
     """
     names, fields, field, kind = F.col("names"), F.col("fields"), F.col("col.fields"), F.col("kind")
     classified = (
@@ -88,7 +84,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.withColumns({"names": F.split("header", ","), "fields": F.split("line", ",")})
-        .select(*_keys(lines), "line_no", F.posexplode(cells))
+        .select(*_keys(lines), "line_no", F.explode(cells))
         .withColumn("kind", classified)
         .groupBy(F.col("col.names").alias("column_name"))
         .agg(
@@ -99,23 +95,11 @@ def infer_types(lines: DataFrame) -> DataFrame:
                 non_numeric=junk,
                 text_files=F.count_distinct(F.when(kind == "junk", F.struct(_keys(lines)))),
                 inferred_type=inferred,
-                position=F.avg("pos"),
             )
         )
     )
 
 
-def infer_schema(lines: DataFrame) -> StructType:
-    """The schema that `infer_types` finds, for files whose columns are not declared."""
-    columns = infer_types(lines).orderBy("position", "column_name").take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"the headers name more than {MAX_COLUMNS} columns")
-    schema = StructType()
-    for found in columns:
-        schema.add(found.column_name, _INFERRED[found.inferred_type])
-    return schema
-
-
 def _examine(lines: DataFrame, schema: StructType) -> DataFrame:
     """The lines to report on, with their misfit's `column_name` or else their `_values` as text."""
     header, line, fields = F.col("header"), F.col("line"), F.col("_fields")

@@ -1,37 +1,42 @@
-"""A folder of raw files, written byte for byte by the executors.
+"""A folder of raw files, written and read byte for byte by the executors.
 
 File names come from data, so characters that could leave the folder, hide a file from Spark or
 upset a file system are percent-encoded on the way in and decoded on the way out.
 """
 
+import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from urllib.parse import quote
+from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from flowsieve.session import send_with_tasks
-from flowsieve.sources.folders import absolute_path, folder_size, make_folder
-from flowsieve.sources.tables import small_table
+from flowsieve.session import input_bytes, send_with_tasks
+from flowsieve.sources.file_blocks import Block, arrow_path, count_lines, open_blocks
+from flowsieve.sources.folders import absolute_path, make_folder
+from flowsieve.sources.scratch import checkpoint
 
 send_with_tasks(__name__)
 
 # Subfolders that Spark's readers skip: files being written, and files taken out of use.
 INCOMING, RETIRED = "_incoming", "_retired"
 
-# The work of one reading task. Left alone, Spark starts a task for every few dozen tiny files.
-_TASK_BYTES, _TASK_FILES = 64 << 20, 2_000
+# The work of one reading task: about this many bytes, or this many tiny files.
+BLOCK_BYTES, _TASK_FILES = 64 << 20, 2_000
+
+_UNSAFE = re.compile(r'[\x00-\x1f\x7f/\\:%*?\[\]{}"<>|#=]|\A[._]|(?<=\.)_')
 
 
 def stored_name(file_name: str) -> str:
-    """The name under which a file lies in the folder. Ordinary names stay as they are."""
-    name = quote(file_name, safe=" ()+,@").replace("._", ".%5F")
-    return {"_": "%5F", ".": "%2E"}.get(name[:1], name[:1]) + name[1:]
+    """The name under which a file lies in the folder. Ordinary names, in any script, stay."""
+    return _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", file_name)
 
 
 def original_name(uri: Column) -> Column:
@@ -45,37 +50,89 @@ def original_name(uri: Column) -> Column:
 
 @dataclass(frozen=True)
 class RawFolder:
-    """The files of a folder as of its first use; the folder is listed only once."""
+    """The files of a folder, empty ones included, as of its first use; it is listed only once.
+
+    A table of `listed` file names restricts the files, and its other columns are added to theirs.
+    """
 
     spark: SparkSession
     path: str
-
-    def names(self) -> DataFrame:
-        """The `file_name` of everything in Spark's listing, empty files included."""
-        listing = small_table(self.spark, zip(self._files.inputFiles()), "uri string")
-        return listing.select(original_name(F.col("uri")).alias("file_name"))
-
-    def contents(self, max_bytes: int | None = None) -> DataFrame:
-        """The `file_name` and whole `content` of each non-empty file. A value holds up to 2 GiB."""
-        files = self._files if max_bytes is None else self._files.where(~larger_than(max_bytes))
-        n_files, n_bytes = folder_size(self.spark, self.path)
-        cores = self.spark.sparkContext.defaultParallelism
-        return files.select(
-            original_name(F.col("_metadata.file_path")).alias("file_name"),
-            F.col("content").cast("string"),
-        ).coalesce(max(cores, n_bytes // _TASK_BYTES, n_files // _TASK_FILES))
-
-    def has_file_over(self, n_bytes: int) -> bool:
-        return not self._files.where(larger_than(n_bytes)).isEmpty()
+    listed: DataFrame | None = None
+
+    def digests(self) -> DataFrame:
+        """Each file's `n_bytes`, `sha256`, `n_lines` and `header`, from one streaming read."""
+        found = "n_bytes long, sha256 string, n_lines long, header string"
+        return _examine(self._dealt_out(self._files), _digest, found).drop("uri")
+
+    def outlines(self) -> DataFrame:
+        """Each file's `n_lines` and `header`. Large files are counted by many tasks."""
+        blocks = self._dealt_out(self._files.join(self._cuts, "uri", "left"))
+        return (
+            _examine(blocks, _outline, "n_lines long, header string")
+            .groupBy("file_name")
+            .agg(F.sum("n_lines").alias("n_lines"), F.max("header").alias("header"))
+        )
+
+    def blocks(self, mind_quotes: bool = False) -> DataFrame:
+        """The work of reading all lines: `uri`, `start`, `end` and `lines_before` of each block.
+
+        Only files of several blocks are read ahead, to count their lines. With `mind_quotes`, a
+        file that holds a quote stays whole, since its records may span lines.
+        """
+        if self._large.isEmpty():
+            whole = dict.fromkeys(["start", "end", "lines_before"], F.lit(None).cast("long"))
+            return self._dealt_out(self._files.withColumns(whole))
+        cuts = self._dealt_out(self._cuts.join(self._files, "uri", "left_semi"))
+        in_file = Window.partitionBy("uri")
+        before = F.sum("n_lines").over(in_file.orderBy("start")) - F.col("n_lines")
+        numbered = checkpoint(
+            _examine(cuts, _survey, "n_lines long, quoted boolean")
+            .withColumns({"lines_before": before, "quoted": F.bool_or("quoted").over(in_file)})
+            .where(~(F.col("quoted") & F.lit(mind_quotes)))
+            .drop("n_lines", "quoted")
+        )
+        return self._dealt_out(self._files.join(numbered, "uri", "left"))
 
     @cached_property
-    def _files(self) -> DataFrame:
+    def _listing(self) -> DataFrame:
         return self.spark.read.format("binaryFile").load(self.path)
 
+    @cached_property
+    def _uris(self) -> Any:
+        """Spark's own listing, which stays in the JVM. A scan of it would skip the empty files."""
+        return self._listing._jdf.inputFiles()
 
-def larger_than(n_bytes: int) -> Column:
-    """A condition on file size, which Spark settles from its listing without opening any file."""
-    return F.col("_metadata.file_size") > n_bytes
+    @property
+    def _files(self) -> DataFrame:
+        jvm = self.spark._jvm
+        uris = self.spark._jsparkSession.createDataset(
+            jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._uris),
+            jvm.org.apache.spark.sql.Encoders.STRING(),
+        )
+        files = DataFrame(uris.toDF(), self.spark).toDF("uri")
+        files = files.withColumn("file_name", original_name(F.col("uri")))
+        return files if self.listed is None else files.join(self.listed, "file_name")
+
+    @property
+    def _large(self) -> DataFrame:
+        """The files that exceed a block, which Spark finds in its listing without opening any."""
+        size, name = F.col("_metadata.file_size"), original_name(F.col("_metadata.file_path"))
+        return self._listing.where(size > BLOCK_BYTES).select(name, size).toDF("file_name", "size")
+
+    @property
+    def _cuts(self) -> DataFrame:
+        """The byte ranges into which those are cut."""
+        start, starts = F.col("start"), F.sequence(F.lit(0), F.col("size") - 1, F.lit(BLOCK_BYTES))
+        return (
+            self._large.join(self._files.select("file_name", "uri"), "file_name")
+            .withColumn("start", F.explode(starts))
+            .select("uri", start, (start + BLOCK_BYTES).alias("end"))
+        )
+
+    def _dealt_out(self, work: DataFrame) -> DataFrame:
+        by_size = input_bytes(self._listing) // BLOCK_BYTES
+        cores = self.spark.sparkContext.defaultParallelism
+        return work.repartition(max(cores, by_size, len(self._uris) // _TASK_FILES))
 
 
 def place_files(files: DataFrame, folder: str) -> None:
@@ -87,14 +144,40 @@ def place_files(files: DataFrame, folder: str) -> None:
     spark = files.sparkSession
     for subfolder in (INCOMING, RETIRED):
         make_folder(spark, f"{folder}/{subfolder}")
-    uri = quote(absolute_path(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
     files.select("file_name", F.col("content").cast("binary")).mapInArrow(
-        partial(_place_batches, uri), "file_name string"
+        partial(_place_batches, absolute_path(spark, folder)), "file_name string"
     ).write.format("noop").mode("append").save()
 
 
-def _place_batches(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = fs.FileSystem.from_uri(uri)
+def _examine(blocks: DataFrame, look: Callable[[Block], tuple], findings: str) -> DataFrame:
+    """Add to each row, as the columns of `findings`, what `look` finds in its block."""
+    added = StructType.fromDDL(findings)
+    as_struct = pa.struct(to_arrow_schema(added))
+
+    def examine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([look(block) for block in open_blocks(batch)], as_struct)
+            yield pa.record_batch(batch.columns + found.flatten(), batch.column_names + added.names)
+
+    return blocks.mapInArrow(examine, StructType([*blocks.schema, *added]))
+
+
+def _digest(block: Block) -> tuple[int, str, int, str]:
+    return block.file.size(), *block.digest(), block.header().decode(errors="replace")
+
+
+def _outline(block: Block) -> tuple[int, str | None]:
+    header = block.header().decode(errors="replace") if block.start == 0 else None
+    return sum(map(count_lines, block.texts())), header
+
+
+def _survey(block: Block) -> tuple[int, bool]:
+    parts = [(count_lines(text), b'"' in text) for text in block.texts()]
+    return sum(n_lines for n_lines, _ in parts), any(quoted for _, quoted in parts)
+
+
+def _place_batches(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = arrow_path(folder)
     for batch in batches:
         for file in batch.to_pylist():
             _place(system, root, stored_name(file["file_name"]), file["content"])
