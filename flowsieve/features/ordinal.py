@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import and_
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.defaults import UNSEEN_CODE
-from flowsieve.functions.columns import column
+from flowsieve.functions.columns import as_rows, column, digest
 from flowsieve.functions.values import fill_level
 from flowsieve.operators import joins
 from flowsieve.operators.running import number_rows
@@ -42,9 +42,7 @@ class LevelCodes:
         A small vocabulary is broadcast whole, and of a large one only the common levels. The rows
         that these do not settle are the only ones to be shuffled.
         """
-        for name in outputs:
-            entries = F.broadcast(self._entries(name, self._broadcast_part(name)))
-            df = df.join(entries, fill_level(column(name)) == F.col(_LEVEL), "left").drop(_LEVEL)
+        df = self._look_up_common(df, outputs)
         if large := [name for name in outputs if name in self._large]:
             settled = reduce(and_, (column(_found(name)).isNotNull() for name in large))
             df = df.where(settled).unionByName(self._look_up_rare(df.where(~settled), large))
@@ -52,6 +50,29 @@ class LevelCodes:
         codes = {outputs[name]: F.coalesce(column(_found(name)), unseen) for name in outputs}
         return df.withColumns(codes).drop(*map(_found, outputs))
 
+    def doubtful_cells(self, df: DataFrame, columns: Sequence[str], *keep: str | Column) -> DataFrame:
+        """`keep`, `column_name` and `level` of the cells that may be unseen, without a shuffle.
+
+        Of a vocabulary too large to broadcast, the rare levels are among them too.
+        """
+        cells = as_rows(
+            {"column_name": name, "level": fill_level(column(name)), "code": column(_found(name))}
+            for name in columns
+        )
+        looked_up = self._look_up_common(df, columns).select(*keep, cells)
+        return looked_up.where(F.col("code").isNull()).drop("code")
+
+    def unseen(self, levels: DataFrame) -> DataFrame:
+        """Those of the distinct levels of `doubtful_cells` that train lacks."""
+        known = self.table.where(F.col("column_name").isin(*self._large))
+        return levels.join(known, ["column_name", "level"], "left_anti")
+
+    def _look_up_common(self, df: DataFrame, columns: Iterable[str]) -> DataFrame:
+        for name in columns:
+            entries = F.broadcast(self._entries(name, self._broadcast_part(name)))
+            df = df.join(entries, fill_level(column(name)) == F.col(_LEVEL), "left").drop(_LEVEL)
+        return df
+
     @cached_property
     def _large(self) -> dict[str, int]:
         """The train rows of each column whose levels are too many bytes to broadcast."""
@@ -71,7 +92,7 @@ class LevelCodes:
     def _look_up_rare(self, rows: DataFrame, columns: list[str]) -> DataFrame:
         # An unseen level may be hot. Stored row numbers are a salt that task retries cannot change.
         if rows.isStreaming:
-            rows = rows.withColumn(_ROW, F.lit(0))
+            rows = rows.withColumn(_ROW, digest(rows.columns))
         else:
             rows = checkpoint(rows.withColumn(_ROW, F.monotonically_increasing_id()))
         for name in columns:

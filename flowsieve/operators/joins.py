@@ -9,6 +9,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from flowsieve.functions.columns import column, packed
 from flowsieve.functions.metrics import total
+from flowsieve.sources.scratch import checkpoint_by
 
 BROADCAST_BYTES = 32 << 20
 
@@ -16,6 +17,7 @@ _FIELD_BYTES = 16
 _PARTS_PER_TASK = 4
 _PARTS_PER_SKETCH = 16
 _SKETCH_SLOTS = 1024
+_STREAM_WAYS = 16
 _DIGEST, _SALT, _WAYS = "_key_digest", "_key_salt", "_key_ways"
 
 
@@ -55,17 +57,18 @@ def salted_join(
     """Inner or left join that deals the rows of each hot key out to several tasks.
 
     The `spread_by` columns must vary within a hot key, as a row id does. Only the rows of `table`
-    that have a hot key are repeated.
+    that have a hot key are repeated. A stream cannot be measured ahead, so all its keys are split.
     """
     rows, table = _with_digest(rows, key), _with_digest(table, key)
-    hot = _hot_digests(rows)
-    if not hot:
+    if rows.isStreaming:
+        ways = F.lit(_STREAM_WAYS)
+    elif hot := _hot_digests(rows):
+        listed = ", ".join(f"({digest}L, {ways}L)" for digest, ways in hot.items())
+        splits = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS hot({_DIGEST}, {_WAYS})"))
+        rows, table = rows.join(splits, _DIGEST, "left"), table.join(splits, _DIGEST, "left")
+        ways = F.coalesce(_WAYS, F.lit(1))
+    else:
         return _routed_join(rows, table, key, [_DIGEST], how)
-
-    listed = ", ".join(f"({digest}L, {ways}L)" for digest, ways in hot.items())
-    splits = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS hot({_DIGEST}, {_WAYS})"))
-    rows, table = rows.join(splits, _DIGEST, "left"), table.join(splits, _DIGEST, "left")
-    ways = F.coalesce(_WAYS, F.lit(1))
     # A salt that might be null would make Spark add a filter that computes the key a second time.
     rows = rows.withColumn(_SALT, F.zeroifnull(F.pmod(F.xxhash64(packed(spread_by)), ways)))
     table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -77,8 +80,13 @@ def wide_key_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner
     return _routed_join(_with_digest(rows, key), _with_digest(table, key), key, [_DIGEST], how)
 
 
+def stored_for_joins(table: DataFrame, key: str) -> DataFrame:
+    """The table, laid out once for being the second side of many a `wide_key_join`."""
+    return checkpoint_by(_with_digest(table, key), _DIGEST)
+
+
 def _with_digest(df: DataFrame, key: str) -> DataFrame:
-    return df.withColumn(_DIGEST, F.xxhash64(column(key)))
+    return df if _DIGEST in df.columns else df.withColumn(_DIGEST, F.xxhash64(column(key)))
 
 
 def _routed_join(
@@ -99,8 +107,6 @@ def _hot_digests(rows: DataFrame) -> dict[int, int]:
     There can be only four such keys per shuffle partition. The keys are dealt out to as many
     sketches as that number calls for, so no task has to merge them all.
     """
-    if rows.isStreaming:
-        return {}
     parts = _PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most_frequent = F.expr(f"approx_top_k({_DIGEST}, {8 * _PARTS_PER_SKETCH}, {_SKETCH_SLOTS})")
     lanes = (

@@ -5,7 +5,7 @@ can memorize such a row and be rewarded for it, so twins leave train; the hold-o
 All operators here expect cleaned tables.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from flowsieve.operators.duplicates import (
     record_key,
     unpack_pattern,
 )
-from flowsieve.operators.joins import fits_broadcast, salted_join, wide_key_join
+from flowsieve.operators.joins import fits_broadcast, salted_join, stored_for_joins, wide_key_join
 from flowsieve.roles import ColumnRoles
 
 _DIGEST, _RECORD = "_pattern_digest", "_record"
@@ -49,6 +49,23 @@ def mark_twins(records: DataFrame, holdout: DataFrame, roles: ColumnRoles) -> Da
     return unpack_pattern(marked, [*records.columns, "twin_id"])
 
 
+def twin_filter(
+    like: DataFrame, holdout: DataFrame, roles: ColumnRoles
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops the twins from deduplicated records with the columns of `like`.
+
+    The hold-out's patterns are stored now, so that no call shuffles or sorts them again.
+    """
+    patterns = stored_for_joins(_comparable(like, holdout, roles)[1], PATTERN)
+
+    def drop_twins(records: DataFrame) -> DataFrame:
+        rows, _ = _comparable(records, holdout, roles)
+        marked = wide_key_join(rows, patterns, PATTERN, "left")
+        return unpack_pattern(without_twins(marked), records.columns)
+
+    return drop_twins
+
+
 def without_twins(marked: DataFrame) -> DataFrame:
     """The marked records that may be trained on."""
     return marked.where(F.col("twin_id").isNull()).drop("twin_id")

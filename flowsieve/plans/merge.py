@@ -1,6 +1,7 @@
 """A store of prepared training records that newly labelled flows can be merged into."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,10 @@ class TrainingStore:
 
     def create(self, train: DataFrame, holdout: DataFrame) -> None:
         """Start the store from raw training flows, unless it has been started already."""
-        if self._log.versions():
+        if self._log.has(0):
             return
         roles, row_id = self.roles, column(self.roles.row_id)
+        train, holdout = roles.admit(train), roles.admit(holdout)
         records = without_twins(mark_records(clean(train, roles), clean(holdout, roles), roles))
         entries = records.withColumnRenamed("copies", "train_copies").withColumns(
             {"feed_copies": F.lit(0).cast("long"), "origin": F.lit("train"), "entered_as": row_id}
@@ -40,12 +42,13 @@ class TrainingStore:
     def merge(self, feed: DataFrame, holdout: DataFrame) -> None:
         """Add the labelled raw flows that no earlier merge took: as copies, or as new records."""
         roles = self.roles
+        feed, holdout = roles.admit(feed), roles.admit(holdout)
         fresh = checkpoint(clean(self._unmerged(feed), roles))
         stored = self._log.read("records")
         holdout, known = narrow_to_batch(fresh, roles, clean(holdout, roles), stored)
         arrivals = without_twins(mark_records(fresh, holdout, roles))
         self._log.commit(
-            max(self._log.versions()) + 1,
+            self._log.n_commits(),
             records=self._upserts(arrivals, known),
             merged=fresh.select(column(roles.row_id)),
         )
@@ -56,10 +59,9 @@ class TrainingStore:
 
     def compact(self) -> None:
         """Fold all merges so far together, which makes reading and merging cheaper."""
-        self._log.compact("records")
-        self._log.compact("merged")
+        self._log.compact("records", "merged")
 
-    @property
+    @cached_property
     def _log(self) -> ChangeLog:
         # A later flow may lower a record's id, so the id that it entered with is its lasting key.
         return ChangeLog(self.spark, self.root, {"records": ["origin", "entered_as"]})

@@ -8,7 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-# Columns that the library itself adds to rows. They are never predictors.
+# Columns that the library itself adds to rows. They are never predictors, so a raw table may not
+# use their names.
 BOOKKEEPING = ("src", "split", "copies", "twin_id")
 
 
@@ -38,11 +39,20 @@ class ColumnRoles:
     flags: tuple[str, ...] = ()
     ignored: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        roles = [names for role, names in vars(self).items() if role != "ignored"]
+        _refuse_reserved({self.row_id, self.target}.union(*roles[2:]))
+
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> ColumnRoles:
         """Build roles from parsed JSON, whose keys are the attribute names."""
         return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in settings.items()})
 
+    def admit(self, raw: DataFrame) -> DataFrame:
+        """A caller's raw table, once sure that none of its columns will pass for the library's."""
+        _refuse_reserved(set(raw.columns) - set(self.ignored))
+        return raw.drop(*BOOKKEEPING)
+
     def record(self, df: DataFrame) -> list[str]:
         """Columns on which rows must agree to be duplicates: predictors, annotations, target."""
         skipped = {self.row_id, *self.ignored, *BOOKKEEPING}
@@ -63,6 +73,14 @@ class ColumnRoles:
         return [name for name in self.categorical if name in present]
 
 
+def _refuse_reserved(names: set[str]) -> None:
+    if clashing := sorted(name for name in names if name.lower() in BOOKKEEPING):
+        raise ValueError(
+            f"the column names {clashing} are reserved for the library's own columns; "
+            "rename these, or list them as ignored"
+        )
+
+
 # Roles of raw network flows. The time-to-live columns identify the machine that made a flow, and
 # with it the class; attack_cat is "Normal" exactly when the label is 0.
 RAW_FLOWS = ColumnRoles(

@@ -1,57 +1,118 @@
-"""Parquet tables that are changed by adding commits, so that a batch writes only what it brings."""
+"""Parquet tables that are changed by adding commits, so that a batch writes only what it brings.
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+Commits are folded together in tiers as they come: every eight into one segment, every eight of
+those into a larger one, and so on. A row is rewritten once per tier, and a read opens at most seven
+segments per tier, or about fifty after a million commits. The commits are never listed.
+"""
+
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import packed, quoted
 from flowsieve.session import run_together
-from flowsieve.sources.folders import VersionedFolder
+from flowsieve.sources.folders import VersionedFolder, locate, read_json, write_json
+
+FOLDED_AT_ONCE = 8
 
 _COMMIT, _KEY = "_commit", "_key"
 
 
+class Segment(NamedTuple):
+    """A folder that holds the changes of the commits from `first` on."""
+
+    first: int
+    path: str
+
+
 @dataclass(frozen=True)
-class ChangeLog(VersionedFolder):
-    """Some tables that change together; each version of the folder is one commit.
+class ChangeLog:
+    """Some tables that change together, by commits that one writer numbers from 0 without gaps.
 
     Rows of a table named in `keys` replace earlier rows with the same key; rows of any other table
-    are appended.
+    are appended. A function in `still_needed` picks the rows of its table that outlive a folding.
+
+    Segments that this very object wrote are removed at the folding after the one that replaced
+    them, which gives readers several commits' time to finish. Those of earlier runs are left alone.
     """
 
+    spark: SparkSession
+    root: str
     keys: Mapping[str, Sequence[str]]
+    still_needed: Mapping[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+    _own: set[str] = field(default_factory=set, init=False)
+    _replaced: set[str] = field(default_factory=set, init=False)
+
+    def has(self, number: int) -> bool:
+        """Whether this commit is complete."""
+        return bool(self._folder("commits", number).versions())
+
+    def n_commits(self) -> int:
+        """The number of commits, which is also the number of the next."""
+        beyond = 1
+        while self.has(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda n: not self.has(n))
 
     def commit(self, number: int, **tables: DataFrame) -> None:
         """Write changes for every table of the log. They take effect together or not at all."""
-        with self.publish(number) as path:
-            writes = [
-                partial(rows.withColumn(_COMMIT, F.lit(number)).write.parquet, f"{path}/{name}")
-                for name, rows in tables.items()
-            ]
-            run_together(self.spark, *writes)
+        stamped = {name: rows.withColumn(_COMMIT, F.lit(number)) for name, rows in tables.items()}
+        self._write("commits", number, number, stamped)
+        span = 1
+        while (number + 1) % (span * FOLDED_AT_ONCE) == 0:
+            span *= FOLDED_AT_ONCE
+        if span > 1:
+            self.compact(*tables, since=number + 1 - span)
 
     def read(self, table: str) -> DataFrame:
         """The table as of the latest commit."""
-        return self._merged(table, self.versions()).drop(_COMMIT)
+        return self._merged(table, self.segments()).drop(_COMMIT)
 
-    def compact(self, table: str) -> None:
-        """Store the table's present rows, so that reads can skip all commits up to now."""
-        commits = self.versions()
-        with self._snapshots(table).publish(max(commits)) as path:
-            self._merged(table, commits).write.parquet(f"{path}/{table}")
+    def compact(self, *tables: str, since: int = 0) -> None:
+        """Fold the commits from `since` on into one segment. All the log's tables must be named."""
+        segments = self.segments(since)
+        folded = {name: self._merged(name, segments) for name in tables}
+        folded |= {name: keep(folded[name]) for name, keep in self.still_needed.items()}
+        self._write("folded", segments[0].first, self.n_commits() - 1, folded)
+        while self._replaced:
+            system, location = locate(self.spark, self._replaced.pop())
+            for name in tables:
+                system.delete(location.suffix(f"/{name}"), True)
+        self._replaced.update(self._own & {segment.path for segment in segments})
+        self._own.difference_update(self._replaced)
 
-    def _snapshots(self, table: str) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.root}/snapshots/{table}")
-
-    def _merged(self, table: str, commits: dict[int, str]) -> DataFrame:
-        if not commits:
+    def segments(self, since: int = 0) -> list[Segment]:
+        """The fewest segments that hold all commits from `since` on, oldest first."""
+        found, last = [], self.n_commits() - 1
+        if last < 0:
             raise FileNotFoundError(f"nothing has been committed to {self.root}")
-        start, first = max(self._snapshots(table).versions().items(), default=min(commits.items()))
-        base = self.spark.read.parquet(f"{first}/{table}")
-        later = [f"{path}/{table}" for number, path in commits.items() if number > start]
+        while last >= since:
+            if folded := self._folder("folded", last).versions():
+                path = folded[max(folded)]
+                found.append(Segment(read_json(self.spark, f"{path}/span.json")["first"], path))
+            else:
+                found.append(Segment(last, self._folder("commits", last).latest()))
+            last = found[-1].first - 1
+        return found[::-1]
+
+    def _folder(self, kind: str, last: int) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.root}/{kind}/{last:09d}")
+
+    def _write(self, kind: str, first: int, last: int, tables: Mapping[str, DataFrame]) -> None:
+        with self._folder(kind, last).publish() as path:
+            writes = [partial(df.write.parquet, f"{path}/{name}") for name, df in tables.items()]
+            run_together(self.spark, *writes)
+            write_json(self.spark, f"{path}/span.json", {"first": first, "last": last})
+        self._own.add(path)
+
+    def _merged(self, table: str, segments: Sequence[Segment]) -> DataFrame:
+        oldest, *later = (f"{segment.path}/{table}" for segment in segments)
+        base = self.spark.read.parquet(oldest)
         if not later:
             return base
         changes = self.spark.read.schema(base.schema).parquet(*later)

@@ -30,13 +30,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files under the path, and their bytes."""
-    system, location = locate(spark, path)
-    summary = system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, unless they exist."""
     system, location = locate(spark, path)
@@ -71,11 +64,7 @@ class VersionedFolder:
 
     def versions(self) -> dict[int, str]:
         """Paths of the complete versions by number, oldest first."""
-        return {int(name.split("-")[0]): f"{self.root}/{name}" for name in self._complete("[0-9]*")}
-
-    def has(self, number: int) -> bool:
-        """Whether this version is complete."""
-        return bool(self._complete(f"{number:09d}"))
+        return {int(name.split("-")[0]): f"{self.root}/{name}" for name in self._complete()}
 
     def latest(self) -> str:
         """Path of the newest complete version."""
@@ -85,15 +74,14 @@ class VersionedFolder:
         return versions[max(versions)]
 
     @contextmanager
-    def publish(self, number: int | None = None) -> Iterator[str]:
+    def publish(self) -> Iterator[str]:
         """Yield a fresh path to write to, and make it a version if the block ends without error."""
-        if number is None:
-            number = max(self.versions(), default=-1) + 1
+        number = max(self.versions(), default=-1) + 1
         path = f"{self.root}/{number:09d}-{uuid.uuid4().hex[:8]}"
         yield path
         write_json(self.spark, f"{path}/{_MARKER}", {"version": number})
 
-    def _complete(self, number_pattern: str) -> list[str]:
-        system, markers = locate(self.spark, f"{self.root}/{number_pattern}-*/{_MARKER}")
+    def _complete(self) -> list[str]:
+        system, markers = locate(self.spark, f"{self.root}/[0-9]*-*/{_MARKER}")
         found = system.globStatus(markers) or []
         return sorted(status.getPath().getParent().getName() for status in found)

@@ -8,9 +8,8 @@ from flowsieve.models.detector import Detector
 from flowsieve.operators.cleaning import clean
 from flowsieve.operators.duplicates import deduplicate
 from flowsieve.operators.resends import drop_resends
-from flowsieve.operators.twins import mark_twins, narrow_to_batch, without_twins
+from flowsieve.operators.twins import twin_filter
 from flowsieve.roles import RAW_FLOWS, ColumnRoles
-from flowsieve.sources.scratch import checkpoint
 from flowsieve.streaming.jobs import StreamJob, append_to_table, upsert_into_table
 
 
@@ -19,17 +18,12 @@ def prepare_records(
 ) -> StreamJob:
     """Keep a table of the feed's distinct labelled records that have no twin in the raw hold-out.
 
-    Twins are looked up after deduplication, when a flood has shrunk to one row.
+    Twins are looked up after deduplication, when a flood has shrunk to one row. The hold-out is
+    cleaned, deduplicated and laid out for that only once.
     """
-    labelled = clean(feed.where(column(roles.target).isNotNull()), roles)
-    holdout = clean(holdout, roles)
-
-    def drop_twins(changed: DataFrame) -> DataFrame:
-        changed = checkpoint(changed)
-        (candidates,) = narrow_to_batch(changed, roles, holdout)
-        return without_twins(mark_twins(changed, candidates, roles))
-
+    labelled = clean(roles.admit(feed).where(column(roles.target).isNotNull()), roles)
     records = deduplicate(labelled, roles).drop("copies")
+    drop_twins = twin_filter(records, clean(roles.admit(holdout), roles), roles)
     return upsert_into_table(records, out_dir, roles.record(labelled), drop_twins)
 
 
@@ -37,15 +31,20 @@ def encode_flows(
     feed: DataFrame, transformer: FeatureTransformer, out_dir: str, roles: ColumnRoles = RAW_FLOWS
 ) -> StreamJob:
     """Append each flow's features under a frozen transformer, once per id."""
-    encoded = transformer.transform(clean(feed, roles)).drop(*roles.annotations, *roles.ignored)
-    return append_to_table(drop_resends(encoded, [roles.row_id]), out_dir)
+    return append_to_table(_distinct_flows(feed, roles), out_dir, transformer.transform)
 
 
 def detect_attacks(
     feed: DataFrame, detector: Detector, out_dir: str, roles: ColumnRoles = RAW_FLOWS
 ) -> StreamJob:
-    """Append each flow's score, once per id. Scoring comes first, so that narrow rows shuffle."""
-    scores = detector.score(clean(feed, roles)).select(
-        column(roles.row_id), column(roles.target), "score", "prediction"
+    """Append each flow's score, once per id."""
+    wanted = [column(roles.row_id), column(roles.target), "score", "prediction"]
+    return append_to_table(
+        _distinct_flows(feed, roles), out_dir, lambda flows: detector.score(flows).select(*wanted)
     )
-    return append_to_table(drop_resends(scores, [roles.row_id]), out_dir)
+
+
+def _distinct_flows(feed: DataFrame, roles: ColumnRoles) -> DataFrame:
+    """Each flow once, cleaned. Levels are looked up later, where a flood of one can be measured."""
+    flows = clean(feed, roles).drop(*roles.annotations, *roles.ignored)
+    return drop_resends(flows, [roles.row_id])

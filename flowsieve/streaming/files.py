@@ -1,6 +1,7 @@
 """A raw flow table that follows CSV deliveries as they arrive, revisions included."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from flowsieve.schemas import RAW_FLOW
 from flowsieve.sources.change_log import ChangeLog
 from flowsieve.sources.csv_lines import content_lines
 from flowsieve.sources.csv_rows import loaded_rows, parse_lines, rejected_lines
-from flowsieve.sources.scratch import checkpoint
+from flowsieve.sources.scratch import checkpoint, passing_checkpoints, staged_table
 from flowsieve.streaming.jobs import StreamJob
 
 
@@ -22,6 +23,7 @@ class DeliveredFlows:
 
     Batches only ever append. Which delivery of a file is in use is decided when reading, so a
     revision replaces its predecessor, and an older one changes nothing, in any order of arrival.
+    Replaced rows are dropped for good whenever the log folds its commits together.
     """
 
     spark: SparkSession
@@ -32,7 +34,8 @@ class DeliveredFlows:
 
         def write(batch: DataFrame, batch_id: int) -> None:
             if not self._log.has(batch_id):
-                self._take_in(batch, expected, batch_id)
+                with passing_checkpoints():
+                    self._take_in(batch, expected, batch_id)
 
         writer = deliveries.select("delivery_id", "file_name", "content").writeStream
         return StreamJob(self.spark, self.root, writer.foreachBatch(write), self.rows)
@@ -40,24 +43,29 @@ class DeliveredFlows:
     def files(self) -> DataFrame:
         """Each file's `src` and the `delivery_id` in use."""
         accepted = self._log.read("verdicts").where(F.col("reason").isNull())
-        return _latest(accepted)
+        return accepted.groupBy("file_name", "src").agg(F.max("delivery_id").alias("delivery_id"))
 
     def rows(self) -> DataFrame:
         """The flows in use, with their file's name, `src` and `delivery_id`."""
-        flows = self._log.read("flows")
-        return balanced_join(flows, checkpoint(self.files()), "delivery_id", [RAW_FLOWS.row_id])
+        return self._with_files(self._log.read("flows"))
 
     def rejected_deliveries(self) -> DataFrame:
         """The deliveries that were turned down, with the `reason`."""
         return self._log.read("verdicts").where(F.col("reason").isNotNull())
 
     def rejected_lines(self) -> DataFrame:
-        """The lines of loaded deliveries that were turned down, with the `reason`."""
+        """The lines of accepted deliveries that were turned down, with the `reason`."""
         return self._log.read("rejected_lines")
 
-    @property
+    @cached_property
     def _log(self) -> ChangeLog:
-        return ChangeLog(self.spark, self.root, keys={})
+        return ChangeLog(self.spark, self.root, keys={}, still_needed={"flows": self._unrevised})
+
+    def _with_files(self, flows: DataFrame) -> DataFrame:
+        return balanced_join(flows, checkpoint(self.files()), "delivery_id", [RAW_FLOWS.row_id])
+
+    def _unrevised(self, flows: DataFrame) -> DataFrame:
+        return self._with_files(flows).select(*flows.columns)
 
     def _take_in(self, batch: DataFrame, expected: DataFrame, batch_id: int) -> None:
         reason = (
@@ -70,20 +78,13 @@ class DeliveredFlows:
         verdicts = balanced_join(inspected, expected, "file_name", ["delivery_id"], "left").select(
             "delivery_id", "file_name", "src", "sha256", reason.alias("reason")
         )
-        chosen = checkpoint(_latest(verdicts.where(F.col("reason").isNull())).select("delivery_id"))
-        contents = batch.join(broadcast_if_small(chosen), "delivery_id", "left_semi")
+        accepted = checkpoint(verdicts.where(F.col("reason").isNull()).select("delivery_id"))
+        contents = batch.join(broadcast_if_small(accepted), "delivery_id", "left_semi")
         lines = content_lines(contents.drop("file_name"))
-        parsed = parse_lines(lines, RAW_FLOW, RAW_FLOWS).persist()
-        try:
+        with staged_table(parse_lines(lines, RAW_FLOW, RAW_FLOWS), "parsed") as parsed:
             self._log.commit(
                 batch_id,
                 verdicts=verdicts,
                 flows=loaded_rows(parsed),
                 rejected_lines=rejected_lines(parsed),
             )
-        finally:
-            parsed.unpersist()
-
-
-def _latest(accepted: DataFrame) -> DataFrame:
-    return accepted.groupBy("file_name", "src").agg(F.max("delivery_id").alias("delivery_id"))

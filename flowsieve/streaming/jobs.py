@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from flowsieve.sources.change_log import ChangeLog
 from flowsieve.sources.folders import is_file
+from flowsieve.sources.scratch import checkpoint, passing_checkpoints
 
 # A backlog is worked off in micro-batches of about this much input.
 _BATCH_BYTES = 64 << 30
@@ -26,6 +27,9 @@ _STATE_SETTINGS = {
 }
 _starting = threading.Lock()
 
+# A last step that sees a micro-batch as a stored table, in which it can measure hot keys.
+Finish = Callable[[DataFrame], DataFrame]
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -65,31 +69,30 @@ class StreamJob:
         return self.table()
 
 
-def append_to_table(rows: DataFrame, out_dir: str) -> StreamJob:
-    """Append the rows to a Parquet table; the file sink's own log hides unfinished batches."""
-    spark, path = rows.sparkSession, f"{out_dir}/rows"
-    writer = rows.writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, out_dir, writer, lambda: spark.read.schema(rows.schema).parquet(path))
+def append_to_table(rows: DataFrame, out_dir: str, finish: Finish | None = None) -> StreamJob:
+    """Append each micro-batch to a table, after passing it through `finish`."""
+    return _write_log(rows, "append", ChangeLog(rows.sparkSession, out_dir, {}), finish)
 
 
 def upsert_into_table(
-    aggregates: DataFrame,
-    out_dir: str,
-    key: Sequence[str],
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    aggregates: DataFrame, out_dir: str, key: Sequence[str], finish: Finish | None = None
 ) -> StreamJob:
     """Upsert the groups that each micro-batch changes, after passing them through `finish`."""
     log = ChangeLog(aggregates.sparkSession, out_dir, {"rows": key})
+    return _write_log(aggregates, "update", log, finish)
+
 
-    def write(changed: DataFrame, batch_id: int) -> None:
+def _write_log(rows: DataFrame, mode: str, log: ChangeLog, finish: Finish | None) -> StreamJob:
+    def write(batch: DataFrame, batch_id: int) -> None:
         if log.has(batch_id):
             # The batch was written before a stop. It must still run, to advance the state.
-            changed.write.format("noop").mode("append").save()
-        else:
-            log.commit(batch_id, rows=finish(changed))
+            batch.write.format("noop").mode("append").save()
+            return
+        with passing_checkpoints():
+            log.commit(batch_id, rows=finish(checkpoint(batch)) if finish else batch)
 
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(write)
-    return StreamJob(log.spark, out_dir, writer, lambda: log.read("rows"))
+    writer = rows.writeStream.outputMode(mode).foreachBatch(write)
+    return StreamJob(log.spark, log.root, writer, lambda: log.read("rows"))
 
 
 @contextmanager

@@ -9,17 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.defaults import LEAK_THRESHOLDS, UNSEEN_CODE
+from flowsieve.defaults import LEAK_THRESHOLDS
 from flowsieve.features.ordinal import LevelCodes
-from flowsieve.functions.columns import as_rows, column, named
+from flowsieve.functions.columns import column, named
 from flowsieve.functions.metrics import CELLS
-from flowsieve.functions.values import fill_level
 from flowsieve.operators.cleaning import clean
 from flowsieve.operators.evaluation import attach_truth, confusion_metrics
 from flowsieve.operators.leaks import threshold_sweep
 from flowsieve.operators.resends import drop_resends
 from flowsieve.roles import RAW_FLOWS, ColumnRoles
-from flowsieve.sources.scratch import checkpoint
+from flowsieve.sources.scratch import checkpoint, checkpoint_by
 from flowsieve.streaming.jobs import StreamJob, upsert_into_table
 
 _HOUR, _DAY = 3_600, 86_400
@@ -69,20 +68,13 @@ def unseen_levels(
 ) -> StreamJob:
     """The levels that fitted codes lack, with their flows and when these were received.
 
-    Known levels are dropped first, so the state holds the few flows with new levels only.
+    Common levels are dropped first, so the state holds few flows. Whether a level is new or just
+    rare is looked up after counting, when a flood of it has shrunk to one row.
     """
-    codes = {name: f"_code_of_{name}" for name in roles.categories(feed)}
-    cells = as_rows(
-        {"column_name": name, "level": fill_level(column(name)), "code": column(code)}
-        for name, code in codes.items()
-    )
-    unseen = (
-        known.encode(clean(feed, roles), codes)
-        .select(column(roles.row_id), "received_at", cells)
-        .where(F.col("code") == UNSEEN_CODE)
-    )
+    kept = column(roles.row_id), "received_at"
+    doubtful = known.doubtful_cells(clean(feed, roles), roles.categories(feed), *kept)
     levels = (
-        drop_resends(unseen, [roles.row_id, "column_name"])
+        drop_resends(doubtful, [roles.row_id, "column_name"])
         .groupBy("column_name", "level")
         .agg(
             F.count("*").alias("n_rows"),
@@ -90,11 +82,15 @@ def unseen_levels(
             F.max("received_at").alias("last_received"),
         )
     )
-    return upsert_into_table(levels, out_dir, ["column_name", "level"])
+    return upsert_into_table(levels, out_dir, ["column_name", "level"], known.unseen)
 
 
 def model_metrics(outputs: DataFrame, truth: DataFrame, out_dir: str) -> StreamJob:
-    """Per run and split: precision, recall and F1 so far, and the share of flows they cover."""
+    """Per run and split: precision, recall and F1 so far, and the share of flows they cover.
+
+    The truth is laid out by flow once, so that no micro-batch shuffles or sorts it.
+    """
+    truth = checkpoint_by(truth.select("flow_id", "split", "label"), "flow_id")
     sizes = checkpoint(truth.groupBy("split").agg(F.count("*").alias("split_rows")))
     key = ["run_id", "split"]
 

@@ -44,6 +44,21 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(
     assert largest_task(joined) < 1000
 
 
+def test_hundreds_of_hot_keys_are_all_split(spark, shuffle_partitions):
+    shuffle_partitions(100)
+    rows = spark.range(60_000).selectExpr("IF(id < 50000, id % 200, id) AS key")
+    ways = joins._hot_digests(joins._with_digest(rows, "key"))
+    assert len(ways) == 200 and set(ways.values()) == {2}
+
+
+def test_a_table_stored_for_joins_is_not_shuffled_or_sorted_again(spark, no_broadcasts):
+    rows = spark.range(50).selectExpr("struct(id % 7 AS a) AS key", "id")
+    table = joins.stored_for_joins(rows.groupBy("key").count(), "key")
+    joined = joins.wide_key_join(rows, table, "key")
+    plan = physical_plan(joined)
+    assert (plan.count("Exchange"), plan.count("Sort ["), joined.count()) == (1, 1, 50)
+
+
 def test_keys_with_equal_digests_do_not_match(spark):
     """`xxhash64` skips nulls, so these two keys hash alike."""
     keys = small_table(spark, [(1, None, 1), (2, 1, None)], "id int, a int, b int")

@@ -1,22 +1,25 @@
 """Streams fed in shuffled pieces, stopped and replayed, end up with the tables that SQL expects."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from flowsieve.features.one_hot import level_counts
+from flowsieve.features.ordinal import LevelCodes
 from flowsieve.queries import streams_sql
-from flowsieve.queries.inputs import saved_transformer
+from flowsieve.queries.inputs import cleaned, experiment, saved_transformer
 from flowsieve.schemas import TABLES
-from flowsieve.sources import folders
+from flowsieve.sources import change_log, folders
 from flowsieve.sources.change_log import ChangeLog
 from flowsieve.sources.tables import read_table, small_table
 from flowsieve.streaming import feed, monitors
 from flowsieve.streaming.files import DeliveredFlows
-from flowsieve.streaming.jobs import read_stream
-from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_table, rows_of, run_sql, write_rows
+from flowsieve.streaming.jobs import append_to_table, read_stream
+from tests.awkward_tables import START, awkward_tables
+from tests.support import assert_same_table, csv_file, flow, rows_of, run_sql, write_rows
 
 
 @pytest.fixture
@@ -42,12 +45,18 @@ def run_roughly(spark, tmp_path):
     return run
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
+def folding(monkeypatch):
+    """Make a few commits go through as many tiers as thousands would."""
+    monkeypatch.setattr(change_log, "FOLDED_AT_ONCE", 2)
+
+
+@pytest.fixture
 def transformer(spark, awkward_dir):
     return saved_transformer(spark, awkward_dir, "preprocess_tree")
 
 
-def test_class_balance(run_roughly, awkward_dir):
+def test_class_balance(run_roughly, awkward_dir, folding):
     table = run_roughly("flow_feed", monitors.hourly_class_balance)
     assert_same_table(table, run_sql(awkward_dir, streams_sql.STREAM_CLASS_BALANCE))
 
@@ -57,7 +66,7 @@ def test_leak_monitor(run_roughly, awkward_dir):
     assert_same_table(table, run_sql(awkward_dir, streams_sql.STREAM_LEAK_MONITOR))
 
 
-def test_unseen_levels(run_roughly, awkward_dir, transformer):
+def test_unseen_levels(run_roughly, awkward_dir, transformer, no_broadcasts):
     known = transformer.state.codes
     table = run_roughly("flow_feed", lambda flows, out: monitors.unseen_levels(flows, known, out))
     assert_same_table(table, run_sql(awkward_dir, streams_sql.STREAM_UNSEEN_LEVELS))
@@ -70,6 +79,13 @@ def test_features_with_a_vocabulary_too_large_to_broadcast(
     assert_same_table(table, run_sql(awkward_dir, streams_sql.STREAM_TREE_FEATURES))
 
 
+def test_attack_scores(spark, run_roughly, awkward_dir, tmp_path):
+    detector = experiment(spark, awkward_dir).train("logistic", f"{tmp_path}/model")
+    table = run_roughly("flow_feed", lambda flows, out: feed.detect_attacks(flows, detector, out))
+    in_one_go = detector.score(cleaned(spark, awkward_dir, "flow_feed").dropDuplicates(["id"]))
+    assert_same_table(table, in_one_go.select(*table.columns).toArrow())
+
+
 def test_prepared_records(spark, run_roughly, awkward_dir):
     holdout = read_table(spark, awkward_dir, "flows_test")
     table = run_roughly("flow_feed", lambda flows, out: feed.prepare_records(flows, holdout, out))
@@ -115,7 +131,54 @@ def test_change_log_upserts_appends_and_compacts(spark, tmp_path):
         table = small_table(spark, rows, "key string, value int")
         log.commit(number, latest=table, history=table)
         if number == 1:
-            log.compact("latest")
-            log.compact("history")
+            log.compact("latest", "history")
     assert rows_of(log.read("latest")) == [(None, 2), ("a", 4), ("b", 3)]
     assert log.read("history").count() == 6
+
+
+def test_a_long_log_is_read_from_few_segments_and_removes_only_its_own(spark, tmp_path, folding):
+    earlier, later = (ChangeLog(spark, str(tmp_path), {"rows": ["key"]}) for _ in range(2))
+    for number in range(13):
+        log = earlier if number < 3 else later
+        log.commit(number, rows=small_table(spark, [(number % 5, number)], "key int, value int"))
+        assert (log.n_commits(), len(log.segments())) == (number + 1, (number + 1).bit_count())
+    assert rows_of(later.read("rows"), "value") == [(8,), (9,), (10,), (11,), (12,)]
+    left = {int(path.parts[-3]) for path in tmp_path.glob("commits/*/*/rows")}
+    assert left == {0, 1, 2, 10, 11, 12}
+
+
+def test_revisions_quarantine_alike_in_any_batches_and_leave_the_disk(spark, tmp_path, folding):
+    for number in (1, 2):
+        content = csv_file([flow(number), flow(9, label=7)])
+        delivery = {"delivery_id": number, "file_name": "a", "fetched_at": START, "content": content}
+        write_rows(tmp_path / "in" / f"{number}.parquet", "file_deliveries", [delivery])
+    expected = small_table(spark, [("a", "train", 2)], TABLES["expected_files"])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+
+    for per_batch in (2, 1):
+        stream = read_stream(spark, f"{tmp_path}/in", TABLES["file_deliveries"], per_batch)
+        store = DeliveredFlows(spark, f"{tmp_path}/{per_batch}")
+        store.follow(stream, expected).start(availableNow=True).awaitTermination()
+        assert rows_of(store.rejected_lines(), "delivery_id", "line_no") == [(1, 3), (2, 3)]
+    assert set(shared.rglob("part-*")) <= before
+    assert rows_of(spark.read.parquet(f"{tmp_path}/1/folded/*/*/flows"), "id") == [(2,)]
+    assert rows_of(store.rows(), "id") == [(2,)]
+
+
+@pytest.mark.parametrize("in_stream", [False, True], ids=["per batch", "within the stream"])
+def test_a_flood_of_one_unseen_level_is_spread_over_the_tasks(
+    spark, tmp_path, no_broadcasts, in_stream
+):
+    flood = spark.range(3000).selectExpr("id", "'unseen' AS proto")
+    flood.write.parquet(f"{tmp_path}/in")
+    codes = LevelCodes.fit(level_counts(flood.selectExpr("string(id % 9) AS proto"), ["proto"]))
+
+    def encode(flows):
+        return codes.encode(flows, {"proto": "code"}).withColumn("task", F.spark_partition_id())
+
+    stream, out_dir = read_stream(spark, f"{tmp_path}/in", flood.schema), f"{tmp_path}/out"
+    arguments = (encode(stream), out_dir) if in_stream else (stream, out_dir, encode)
+    tasks = rows_of(append_to_table(*arguments).catch_up().groupBy("code", "task").count())
+    assert {code for code, _, _ in tasks} == {-1} and sum(n for _, _, n in tasks) == 3000
+    assert max(n for _, _, n in tasks) < 2000
