@@ -11,6 +11,7 @@ from flowsieve.defaults import SEED, VAL_FRACTION
 from flowsieve.features import ARTIFACTS, load_transformer
 from flowsieve.models.detector import KINDS
 from flowsieve.operators.file_checks import check_folder
+from flowsieve.operators.reshape import stack
 from flowsieve.plans.baseline import score_baselines
 from flowsieve.plans.featurize import fit_artifacts
 from flowsieve.plans.ingest import ingest
@@ -24,6 +25,7 @@ from flowsieve.roles import RAW_FLOWS, STORED_FLOWS, ColumnRoles
 from flowsieve.schemas import RAW_FLOW
 from flowsieve.session import start_session
 from flowsieve.sources.folders import VersionedFolder, read_json
+from flowsieve.sources.lineage import read_raw_files
 from flowsieve.sources.split_store import SplitStore
 from flowsieve.sources.tables import write_report
 
@@ -44,11 +46,11 @@ _OPTIONS = {
     "kind": {"required": True, "choices": KINDS},
     "out": {"required": True, "help": "folder that the job publishes into"},
     "roles": {"default": "raw-flows", "help": f"{', '.join(_PRESETS)} or a JSON file of roles"},
-    "seed": {"type": int, "default": SEED},
+    "seed": {"type": int, "help": f"by default that of the stored splits, or else {SEED}"},
     "val-fraction": {"type": float, "default": VAL_FRACTION},
     "through": {"choices": STAGES, "default": STAGES[-1], "help": "the last stage to run"},
     "force": {"action": "store_true", "help": "take the latest delivery even of valid files"},
-    "infer": {"action": "store_true", "help": "infer the columns instead of expecting flows"},
+    "infer": {"action": "store_true", "help": "read any CSV files instead of expecting flows"},
 }
 
 # A command returns whether it found a problem.
@@ -88,7 +90,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV files into a typed table and a quarantine."""
     schema, roles = (None, None) if args.infer else (RAW_FLOW, RAW_FLOWS)
-    loaded = load_csv(spark, args.csv, args.out, schema, roles)
+    loaded = load_csv(spark, args.csv, args.out, schema, roles, fingerprints=True)
     _show_problems("quarantined lines", loaded.quarantine.groupBy("reason").count())
 
 
@@ -100,13 +102,19 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean, deduplicate, drop hold-out twins and store train, val and test."""
     train, test = _rows(spark, args.train), _rows(spark, args.test)
-    store = prepare(train, test, args.out, _roles(spark, args), args.val_fraction, args.seed)
+    loaded = {src: read_raw_files(spark, getattr(args, src)) for src in ("train", "test")}
+    known = {src: files.drop("src") for src, files in loaded.items() if files is not None}
+    settings = _roles(spark, args), args.val_fraction, _seed(spark, args)
+    store = prepare(train, test, args.out, *settings, stack(**known) if known else None)
     print(json.dumps(store.manifest(), indent=2))
 
 
 def _fit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit, check and save the four transformers."""
-    manifest = fit_artifacts(_splits(spark, args), args.out, _roles(spark, args), args.seed)
+    if args.seed is not None and _stored_seed(spark, args) not in (None, args.seed):
+        raise ValueError(f"the splits were made with seed {_stored_seed(spark, args)}")
+    lineage = _seed(spark, args), read_raw_files(spark, args.splits)
+    manifest = fit_artifacts(_splits(spark, args), args.out, _roles(spark, args), *lineage)
     print(json.dumps(manifest, indent=2))
 
 
@@ -119,12 +127,14 @@ def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _baseline(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the majority and the stratified random classifier."""
-    _show(score_baselines(_splits(spark, args), args.out, _roles(spark, args), args.seed))
+    splits, roles = _splits(spark, args), _roles(spark, args)
+    _show(score_baselines(splits, args.out, roles, _seed(spark, args), shared_ids=True))
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and save a detector, and store its val and test scores and metrics."""
-    setup = Experiment(_splits(spark, args), args.artifacts, _roles(spark, args), args.seed)
+    splits, roles = _splits(spark, args), _roles(spark, args)
+    setup = Experiment(splits, args.artifacts, roles, _seed(spark, args))
     setup.evaluate(setup.train(args.kind, f"{args.out}/detector"), f"{args.out}/evaluation")
 
 
@@ -139,7 +149,7 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all stages from the deliveries on, resuming after the last complete one."""
     expected, deliveries = spark.read.parquet(args.expected), spark.read.parquet(args.deliveries)
     build = Build(spark, args.out)
-    build.run(expected, deliveries, args.val_fraction, args.seed, args.through)
+    build.run(expected, deliveries, args.val_fraction, _seed(spark, args), args.through)
     _show_problems("files that were left out", build.ingest_report.where("status != 'ok'"))
 
 
@@ -162,6 +172,17 @@ def _roles(spark: SparkSession, args: argparse.Namespace) -> ColumnRoles:
     return _PRESETS.get(args.roles) or ColumnRoles.from_dict(read_json(spark, args.roles))
 
 
+def _seed(spark: SparkSession, args: argparse.Namespace) -> int:
+    """One seed runs through all stages unless a command is given its own."""
+    return next(seed for seed in (args.seed, _stored_seed(spark, args), SEED) if seed is not None)
+
+
+def _stored_seed(spark: SparkSession, args: argparse.Namespace) -> int | None:
+    if "splits" in args and (store := SplitStore(spark, args.splits)).versions():
+        return store.manifest().get("random_state")
+    return None
+
+
 def _rows(spark: SparkSession, path: str) -> DataFrame:
     if VersionedFolder(spark, path).versions():
         return read_loaded(spark, path).rows.drop("file_name")

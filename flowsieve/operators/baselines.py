@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.defaults import REPORT_DECIMALS, SEED
-from flowsieve.functions.columns import as_rows, column
+from flowsieve.functions.columns import as_rows, column, digest
 from flowsieve.functions.draws import random_fraction
 from flowsieve.functions.metrics import RATES, Confusion
 from flowsieve.operators.splitting import class_sizes, evaluation_rows, training_rows
@@ -17,6 +17,8 @@ from flowsieve.roles import ColumnRoles
 STRATEGIES = ("majority", "stratified")
 METRICS = (*RATES, "pr_auc")
 
+_COPIES_AT_ONCE = 1 << 16
+
 
 class Prior(NamedTuple):
     """The class counts of the train split: all that a baseline learns."""
@@ -43,25 +45,37 @@ class Prior(NamedTuple):
         return Confusion.of_constant(self.majority, attacks, n_rows - attacks)
 
 
-def baseline_predictions(splits: DataFrame, roles: ColumnRoles, seed: int = SEED) -> DataFrame:
-    """For val and test rows: train's majority, and a guess drawn with train's attack share."""
-    prior = Prior.fit(splits, roles.target)
-    guess = random_fraction(column(roles.row_id), seed, "baseline") < prior.attack_share
-    return evaluation_rows(splits).select(
+def baseline_predictions(
+    splits: DataFrame, roles: ColumnRoles, seed: int = SEED, shared_ids: bool = False
+) -> DataFrame:
+    """For val and test rows: train's majority, and a guess drawn with train's attack share.
+
+    The guess is drawn from the row id. Rows of separate files may have `shared_ids`; these are
+    then numbered within each id, at the price of a narrow shuffle, so that each draws on its own.
+    """
+    prior, key = Prior.fit(splits, roles.target), column(roles.row_id)
+    rows = evaluation_rows(splits).select(key, "split", column(roles.target).alias("label"))
+    if shared_ids:
+        key = digest([*rows.columns, "_copy"])
+        rows = _numbered_copies(rows)
+    guess = random_fraction(key, seed, "baseline") < prior.attack_share
+    return rows.select(
         column(roles.row_id),
         "split",
-        column(roles.target).alias("label"),
+        "label",
         F.lit(prior.majority).alias("majority_prediction"),
         guess.cast("int").alias("stratified_prediction"),
     )
 
 
-def baseline_metrics(splits: DataFrame, roles: ColumnRoles, seed: int = SEED) -> DataFrame:
+def baseline_metrics(
+    splits: DataFrame, roles: ColumnRoles, seed: int = SEED, shared_ids: bool = False
+) -> DataFrame:
     """Counts and rounded metrics of each `strategy` on val and test; a score is its prediction."""
     guesses = ({"strategy": s, "prediction": F.col(f"{s}_prediction")} for s in STRATEGIES)
     cells = Confusion.counting(F.col("label"), F.col("prediction"))
     return (
-        baseline_predictions(splits, roles, seed)
+        baseline_predictions(splits, roles, seed, shared_ids)
         .select("split", "label", as_rows(guesses))
         .groupBy("strategy", "split")
         .agg(
@@ -69,3 +83,16 @@ def baseline_metrics(splits: DataFrame, roles: ColumnRoles, seed: int = SEED) ->
             *(F.round(getattr(cells, name), REPORT_DECIMALS).alias(name) for name in METRICS),
         )
     )
+
+
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """The rows with `_copy`, which numbers equal ones. They are counted, so none is ever ranked."""
+    count, first = F.col("_count"), F.col("_first")
+    last = F.least(first + _COPIES_AT_ONCE - 1, count)
+    return (
+        rows.groupBy(*map(column, rows.columns))
+        .agg(F.count("*").alias("_count"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_AT_ONCE))))
+        .hint("rebalance")
+        .withColumn("_copy", F.explode(F.sequence(first, last)))
+    )

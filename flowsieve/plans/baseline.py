@@ -10,11 +10,15 @@ from flowsieve.sources.tables import small_table
 
 
 def score_baselines(
-    splits: DataFrame, report_dir: str, roles: ColumnRoles, seed: int = SEED
+    splits: DataFrame,
+    report_dir: str,
+    roles: ColumnRoles,
+    seed: int = SEED,
+    shared_ids: bool = False,
 ) -> DataFrame:
     """Write `metrics.json` by strategy and split, and return the same rows with their counts."""
     spark = splits.sparkSession
-    metrics = baseline_metrics(splits, roles, seed)
+    metrics = baseline_metrics(splits, roles, seed, shared_ids)
     rows = sorted(metrics.collect())
     document = {strategy: {} for strategy in STRATEGIES}
     for row in rows:

@@ -16,7 +16,7 @@ from flowsieve.operators.splitting import training_rows
 from flowsieve.roles import ColumnRoles
 from flowsieve.session import run_together
 from flowsieve.sources.folders import VersionedFolder, write_json
-from flowsieve.sources.tables import write_report
+from flowsieve.sources.lineage import RAW_FILES, write_raw_files
 
 
 def fit_artifacts(
@@ -51,8 +51,8 @@ def fit_artifacts(
             "artifacts": {name: _describe(name, transformers, findings) for name in ARTIFACTS},
         }
         if raw_files is not None:
-            manifest["raw_file_fingerprints"] = "raw_files"
-            write_report(raw_files, f"{path}/raw_files")
+            manifest["raw_file_fingerprints"] = RAW_FILES
+            write_raw_files(raw_files, path)
         names = [feature.name for feature in transformers["preprocess_linear"].features]
         write_json(spark, f"{path}/linear_features.json", names)
         write_json(spark, f"{path}/manifest.json", manifest)

@@ -30,12 +30,15 @@ def prepare(
     roles: ColumnRoles = RAW_FLOWS,
     val_fraction: float = VAL_FRACTION,
     seed: int = SEED,
+    raw_files: DataFrame | None = None,
 ) -> SplitStore:
     """Clean, deduplicate, drop hold-out twins, split off val, and store splits and manifest.
 
     Copies that straddled train and val would inflate validation scores, and twins test scores.
     Test is cleaned but keeps every row. Stored rows are identified by `src` and their row id.
+    `raw_files`, the fingerprints of the files behind the tables, is stored for later jobs.
     """
+    train, test = roles.admit(train), roles.admit(test)
     store, holdout = SplitStore(train.sparkSession, store_dir), clean(test, roles)
     # Row ids of separate files may clash, so a record's values are part of its key for the draw.
     key = digest([roles.row_id, *roles.record(train)])
@@ -50,7 +53,7 @@ def prepare(
         )
         sides = split.drop("_key"), holdout.withColumn("split", F.lit("test"))
         splits = for_both(*sides, lambda rows: features_and_target(rows, roles, keep=["split"]))
-        store.write(splits, {**funnel.manifest(seed), "splits": funnel.split_shares()})
+        store.write(splits, {**funnel.manifest(seed), "splits": funnel.split_shares()}, raw_files)
     return store
 
 

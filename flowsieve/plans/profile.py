@@ -41,6 +41,7 @@ def profile(
     sections have a few rows per column whatever the size of the tables: class balance, missing
     values, duplicates, cardinality, and the top values, histograms and rules of the leak columns.
     """
+    train, test = roles.admit(train), roles.admit(test)
     spark, target = train.sparkSession, roles.target
     with VersionedFolder(spark, report_dir).publish() as path:
         parts = run_together(

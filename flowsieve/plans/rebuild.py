@@ -45,14 +45,20 @@ class Build:
         seed: int = SEED,
         through: str = STAGES[-1],
     ) -> None:
-        """Run the stages that are not complete yet, in order, up to and including `through`."""
+        """Run the stages that are not complete yet, in order, up to and including `through`.
+
+        Once the splits are stored, another seed or validation fraction is refused.
+        """
+        self._require_settings(val_fraction=val_fraction, random_state=seed)
         jobs: dict[str, Callable[[str], object]] = {
             "ingest": lambda out: ingest(expected, deliveries, self.folder("raw"), out),
             "load": self._load,
             "profile": lambda out: profile(*self._raw_pair(), out),
             "splits": lambda out: prepare(*self._raw_pair(), out, RAW_FLOWS, val_fraction, seed),
             "artifacts": lambda out: fit_artifacts(self.splits, out, RAW_FLOWS, seed, self.files),
-            "baseline": lambda out: score_baselines(self.splits, out, RAW_FLOWS, seed),
+            "baseline": lambda out: score_baselines(
+                self.splits, out, RAW_FLOWS, seed, shared_ids=True
+            ),
         }
         for stage in STAGES[: STAGES.index(through) + 1]:
             if VersionedFolder(self.spark, self.folder(stage)).versions():
@@ -105,6 +111,12 @@ class Build:
             )
         )
 
+    def _require_settings(self, **settings: float) -> None:
+        store = SplitStore(self.spark, self.folder("splits"))
+        stored = store.manifest() if store.versions() else settings
+        if other := {name: stored[name] for name in settings if stored[name] != settings[name]}:
+            raise ValueError(f"{self.root} was built with {other}; use those or a new folder")
+
     def _load(self, out_dir: str) -> None:
         sides = self.files.select("file_name", "src")
         load_csv(self.spark, self.folder("raw"), out_dir, listed=sides)

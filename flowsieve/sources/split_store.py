@@ -10,15 +10,23 @@ from pyspark.sql.types import StructType
 
 from flowsieve.functions.columns import quoted
 from flowsieve.sources.folders import VersionedFolder, read_json, write_json
+from flowsieve.sources.lineage import write_raw_files
 
 
 @dataclass(frozen=True)
 class SplitStore(VersionedFolder):
     """The one shared copy of train, val and test that every later job reads."""
 
-    def write(self, splits: DataFrame, manifest: Mapping[str, Any] | None = None) -> None:
-        """Replace the stored splits and their manifest in one step."""
+    def write(
+        self,
+        splits: DataFrame,
+        manifest: Mapping[str, Any] | None = None,
+        raw_files: DataFrame | None = None,
+    ) -> None:
+        """Replace the stored splits, their manifest and their raw files' record in one step."""
         with self.publish() as path:
+            if raw_files is not None:
+                write_raw_files(raw_files, path)
             splits.write.partitionBy("split").parquet(f"{path}/rows")
             write_json(self.spark, f"{path}/schema.json", splits.schema.jsonValue())
             write_json(self.spark, f"{path}/manifest.json", manifest or {})

@@ -1,9 +1,13 @@
+import hashlib
 import json
 
+import pytest
+
 from flowsieve.cli import main
+from flowsieve.sources.lineage import read_raw_files
 from flowsieve.sources.split_store import SplitStore
 from tests.awkward_tables import START
-from tests.support import csv_file, flow, published, write_tables
+from tests.support import csv_file, flow, published, rows_of, write_tables
 
 
 def run(spark, folder, command):
@@ -37,7 +41,8 @@ def test_a_table_with_other_columns_goes_from_csv_to_a_detector(spark, tmp_path)
         "load --csv @train.csv --infer --out @train",
         "load --csv @test.csv --infer --out @test",
         "profile --train @train --test @test --roles @roles --out @profile",
-        "prepare --train @train --test @test --roles @roles --val-fraction 0.25 --out @splits",
+        "prepare --train @train --test @test --roles @roles --val-fraction 0.25 --seed 7"
+        " --out @splits",
         "fit --splits @splits --roles @roles --out @fitted",
         "transform --splits @splits --artifacts @fitted --artifact preprocess_tree --out @features",
         "baseline --splits @splits --roles @roles --out @baseline",
@@ -53,3 +58,22 @@ def test_a_table_with_other_columns_goes_from_csv_to_a_detector(spark, tmp_path)
     assert features.columns == ["src", "row.no", "split", "bytes/s", "kind`", "is bad"]
     metrics = published(spark, tmp_path / "model/evaluation", "metrics.json")
     assert all(row["beats_baseline"] for row in metrics)
+
+    assert published(spark, tmp_path / "fitted", "manifest.json")["random_state"] == 7
+    assert rows_of(read_raw_files(spark, f"{tmp_path}/fitted")) == [
+        (f"{src}.csv", src, hashlib.sha256((tmp_path / f"{src}.csv").read_bytes()).hexdigest()[:16])
+        for src in ("test", "train")
+    ]
+    with pytest.raises(ValueError, match="made with seed 7"):
+        run(spark, tmp_path, "fit --splits @splits --roles @roles --seed 42 --out @fitted")
+
+
+@pytest.mark.parametrize("name", ["src", "split", "Copies", "twin_id"])
+def test_a_column_with_a_reserved_name_is_refused_rather_than_dropped(spark, tmp_path, name):
+    spark.range(4).selectExpr("id", f"id AS {name}", "id % 2 AS y").write.parquet(f"{tmp_path}/t")
+    for declared in ([], [name]):
+        roles = {"row_id": "id", "target": "y", "categorical": declared}
+        (tmp_path / "roles").write_text(json.dumps(roles))
+        for command in ("prepare", "profile", "merge --feed @t"):
+            with pytest.raises(ValueError, match=f"'{name}'.* reserved"):
+                run(spark, tmp_path, f"{command} --train @t --test @t --roles @roles --out @out")

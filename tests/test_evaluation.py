@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from flowsieve import RAW_FLOWS
+from flowsieve import RAW_FLOWS, ColumnRoles
 from flowsieve.operators.baselines import METRICS, Prior, baseline_predictions
 from flowsieve.operators.comparison import beside_baseline
 from flowsieve.operators.evaluation import average_precision, confusion_metrics, scorecard
@@ -78,3 +78,14 @@ def test_baseline_report_sums_up_the_baseline_predictions(spark, awkward_dir):
             ]
             assert [row[f"{strategy}_{m}"] for m in METRICS] == pytest.approx(expected, abs=5.1e-5)
         assert (row.stratified_tp, row.stratified_fp) == (cells[1, 1], cells[0, 1])
+
+
+def test_rows_that_share_an_id_are_guessed_independently(spark):
+    roles = ColumnRoles(row_id="row", target="label")
+    splits = spark.range(20_000).selectExpr(
+        "id % 5 AS row", "IF(id < 10000, 'train', 'test') AS split", "int(id % 2) AS label"
+    )
+    guesses = baseline_predictions(splits, roles, shared_ids=True)
+    per_id = guesses.groupBy("row").agg(F.count("*"), F.sum("stratified_prediction")).collect()
+    five_deviations = 5 * (2000 / 4) ** 0.5
+    assert [(n, abs(flagged - 1000) < five_deviations) for _, n, flagged in per_id] == [(2000, True)] * 5

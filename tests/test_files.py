@@ -1,14 +1,21 @@
 """What the file jobs leave on disk. The deliveries, good and corrupt, are made up for the tests."""
 
+import gzip
+import hashlib
+import uuid
+from pathlib import Path
+
 import pytest
 
-from flowsieve.operators.file_checks import check_folder, fingerprint_files
+from flowsieve.operators.file_checks import check_folder, fingerprint_folder
 from flowsieve.plans import rebuild
 from flowsieve.plans.ingest import ingest
 from flowsieve.plans.load import load_csv
 from flowsieve.plans.rebuild import Build
 from flowsieve.queries import files, files_sql
-from flowsieve.sources import csv_lines
+from flowsieve.session import setting
+from flowsieve.sources import file_blocks, raw_folder
+from flowsieve.sources.csv_lines import read_lines
 from flowsieve.sources.folders import VersionedFolder
 from flowsieve.sources.raw_folder import RawFolder, place_files
 from flowsieve.sources.tables import read_table, small_table
@@ -73,25 +80,31 @@ def test_a_forced_fetch_replaces_and_withdraws_but_destroys_nothing(land, tmp_pa
 
 def test_any_name_stays_inside_the_folder_and_comes_back_unchanged(spark, tmp_path):
     names = ["a b+c.csv", "../up.csv", "/top", "_hidden", ".dot", "..", "100%2F.csv", "é:[*]=?"]
+    names += ["流" * 80 + ".csv", "e\u0301\u00a0😀;&.csv", "plain.csv.gz", "x._COPYING_"]
     folder = tmp_path / "raw files"
     named = small_table(spark, zip(names), "file_name string")
     place_files(named.withColumn("content", named.file_name), str(folder))
     assert [path.name for path in tmp_path.iterdir()] == ["raw files"]
-    assert rows_of(RawFolder(spark, str(folder)).contents()) == [(n, n) for n in sorted(names)]
+    lines = read_lines(RawFolder(spark, str(folder)))
+    assert rows_of(lines, "file_name", "line") == [(name, name) for name in sorted(names)]
 
 
-def test_fingerprint_is_the_start_of_the_sha256(spark, tmp_path):
+def test_fingerprint_is_the_start_of_the_sha256_also_of_an_empty_file(spark, tmp_path):
     (tmp_path / "a.txt").write_text("abc")
-    row = fingerprint_files(RawFolder(spark, str(tmp_path)).contents()).first()
-    assert (row.n_bytes, row.fingerprint) == (3, "ba7816bf8f01cfea")
+    (tmp_path / "b.txt").touch()
+    found = rows_of(fingerprint_folder(RawFolder(spark, str(tmp_path))), "n_bytes", "fingerprint")
+    assert found == [(0, "e3b0c44298fc1c14"), (3, "ba7816bf8f01cfea")]
 
 
-def test_types_are_inferred_when_no_schema_is_given(spark, tmp_path):
-    (tmp_path / "t.csv").write_text(f"{BOM}id,a.b,c d\n1,NA,-\n2,4,x\n3\n", encoding="utf-8")
-    loaded = load_csv(spark, f"{tmp_path}/t.csv", f"{tmp_path}/out", schema=None, roles=None)
-    assert loaded.rows.dtypes[1:] == [("id", "bigint"), ("a.b", "double"), ("c d", "string")]
-    assert rows_of(loaded.rows) == [("t.csv", 1, None, "-"), ("t.csv", 2, 4, "x")]
-    assert rows_of(loaded.quarantine) == [("t.csv", 4, "width", None, "3")]
+def test_files_too_large_for_one_value_are_verified_in_chunks(spark, land, tmp_path, monkeypatch):
+    fetches = [("a.csv", FIRST), ("b.csv", SECOND)]
+    report = rows_of(land(fetches))
+    monkeypatch.setattr(file_blocks, "CHUNK_BYTES", 7)
+    with setting(spark, "spark.sql.sources.binaryFile.maxLength", "10"):
+        assert rows_of(land(fetches)) == report
+        found = rows_of(fingerprint_folder(RawFolder(spark, f"{tmp_path}/raw")), "sha256")
+    assert found == sorted((hashlib.sha256(text.encode()).hexdigest(),) for text in (FIRST, SECOND))
+    assert not list(tmp_path.glob("raw/_retired/*"))
 
 
 def test_inferred_scan_keeps_every_line_of_the_right_width(spark, sample_dir):
@@ -104,29 +117,37 @@ def test_inferred_scan_keeps_every_line_of_the_right_width(spark, sample_dir):
     assert_same_table(scanned, run_sql(sample_dir, lines))
 
 
-def test_large_files_are_divided_among_tasks_with_the_same_result(spark, tmp_path, monkeypatch):
+def test_plain_and_compressed_files_read_alike_at_any_size(spark, tmp_path, monkeypatch):
     text = csv_file(flow(n, label=n % 50) for n in range(300)).replace("\n17,", "\n\n17,")
     contents = {
-        "lf": text,
-        "crlf": BOM + text.replace("\n", "\r\n"),
-        "cr": text.replace("\n", "\r").rstrip(),
-        "small": FIRST,
+        "lf.csv": text.encode(),
+        "crlf.csv": (BOM + text.replace("\n", "\r\n")).encode(),
+        "cr é%.csv": text.replace("\n", "\r").rstrip().encode(),
+        "zipped.csv.gz": gzip.compress((BOM + text).encode(), compresslevel=0),
     }
     for name, content in contents.items():
-        (tmp_path / f"{name}.csv").write_bytes(content.encode())
-    whole = rows_of(csv_lines.read_lines(RawFolder(spark, str(tmp_path))))
-
-    monkeypatch.setattr(csv_lines, "WHOLE_FILE_BYTES", 2_000)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 5_001)
-    try:
-        assert rows_of(csv_lines.read_lines(RawFolder(spark, str(tmp_path)))) == whole
-        expected = small_table(spark, [("crlf.csv", 301)], "file_name string, expected_rows bigint")
-        listed = csv_lines.read_lines(RawFolder(spark, str(tmp_path)), expected)
-        assert rows_of(listed.groupBy(*expected.columns).count()) == [("crlf.csv", 301, 302)]
-        verdicts = check_folder(expected, str(tmp_path))
-        assert rows_of(verdicts.where("valid"), "file_name") == [("crlf.csv",)]
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        (tmp_path / name).write_bytes(content)
+    lines = list(enumerate(text.splitlines(), 1))
+    expected = small_table(spark, zip(contents, [301] * 4), "file_name string, expected_rows bigint")
+
+    for block_bytes, n_blocks in [(1 << 20, 4), (9_001, 16)]:
+        monkeypatch.setattr(raw_folder, "BLOCK_BYTES", block_bytes)
+        folder = RawFolder(spark, str(tmp_path))
+        assert folder.blocks().count() >= n_blocks
+        assert rows_of(read_lines(folder)) == [(n, HEADER, *x) for n in sorted(contents) for x in lines]
+        listed = read_lines(RawFolder(spark, str(tmp_path), expected.where("file_name = 'lf.csv'")))
+        assert rows_of(listed.groupBy(*expected.columns).count()) == [("lf.csv", 301, 302)]
+        assert rows_of(check_folder(expected, str(tmp_path)), "valid") == [(True,)] * 4
+
+
+def test_reading_a_large_file_stores_no_copy_of_its_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_folder, "BLOCK_BYTES", 500_000)
+    (tmp_path / "a.csv").write_text("\n".join(uuid.uuid4().hex for _ in range(60_000)))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    lines = read_lines(RawFolder(spark, str(tmp_path)))
+    assert lines.selectExpr("count(DISTINCT line_no)", "max(line_no)").first() == (60_000, 60_000)
+    assert sum(path.stat().st_size for path in set(shared.rglob("part-*")) - before) < 20_000
 
 
 def test_a_stopped_build_resumes_and_ignores_half_written_output(
@@ -151,3 +172,6 @@ def test_a_stopped_build_resumes_and_ignores_half_written_output(
     lineage = spark.read.json(f"{latest_output(spark, tmp_path / 'artifacts')}/raw_files")
     landed = run_sql(awkward_dir, files_sql.FOLDER_FINGERPRINTS).drop_columns("n_bytes")
     assert_same_table(lineage.select("file_name", "fingerprint"), landed)
+    for changed in ({"seed": 7}, {"val_fraction": 0.5}):
+        with pytest.raises(ValueError, match="was built with"):
+            build.run(expected, deliveries, **changed)
