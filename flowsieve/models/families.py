@@ -12,7 +12,6 @@ from flowsieve.features.transformers import FeatureEncoder
 from flowsieve.functions.columns import column
 from flowsieve.functions.values import normalize_category
 from flowsieve.models.detector import training_examples
-from flowsieve.operators.splitting import class_sizes
 from flowsieve.operators.twins import mark_records, without_twins
 from flowsieve.roles import ColumnRoles
 from flowsieve.sources.scratch import staged_table
@@ -31,15 +30,17 @@ def predict_families(
     known = [column(roles.row_id), family.alias("family")]
     records = without_twins(mark_records(train.where(family.isNotNull()), holdout, roles))
     with staged_table(records.withColumn(annotation, family), "family-records") as records:
-        names = sorted(class_sizes(records, annotation))
+        names = sorted(name for (name,) in records.select(column(annotation)).distinct().collect())
         if not names:
             return holdout.select(*known, F.lit(None).cast("string").alias("predicted_family"))
         encoder = FeatureEncoder("preprocess_tree", roles).fit(records)
         examples = training_examples(records, encoder, replace(roles, target=annotation))
 
+    # Left to count the classes itself, MLlib would refuse more than a hundred.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(names), 2)}}
+    number = (F.array_position(F.lit(names), F.col("label")) - 1).cast("double")
     examples = examples.select(
-        array_to_vector("features").alias("features"),
-        (F.array_position(F.lit(names), F.col("label")) - 1).alias("label"),
+        array_to_vector("features").alias("features"), number.alias("label", metadata=classes)
     )
     forest = RandomForestClassifier(numTrees=16, maxDepth=8, seed=seed).fit(examples)
     forest.setRawPredictionCol("").setProbabilityCol("")

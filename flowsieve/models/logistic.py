@@ -9,7 +9,6 @@ of the largest rows enter each step with their exact loss instead. Every row cou
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -26,12 +25,17 @@ send_with_tasks(__name__)
 
 # At most this many rows are outliers, and only if a feature exceeds this size.
 _MAX_OUTLIERS, _OUTLIER_SIZE = 500, 100.0
-_MAX_PASSES, _MAX_INNER_STEPS = 50, 3_000
+# A step that is not found in this many tries is taken as it stands; the next pass carries on.
+_MAX_INNER_STEPS = 3_000
 
 # The rounding noise of a summed objective, relative to its size.
 _NOISE = 1e-12
 
 
+class ConvergenceError(RuntimeError):
+    """The fit did not come within its tolerance of the least objective."""
+
+
 class _Expansion(NamedTuple):
     """A function's value and first two derivatives at one point."""
 
@@ -50,12 +54,17 @@ class _Expansion(NamedTuple):
 
 
 def fit_logistic(
-    examples: DataFrame, width: int, penalty: float = 1.0, tolerance: float = 1e-3
+    examples: DataFrame,
+    width: int,
+    penalty: float = 1.0,
+    tolerance: float = 1e-3,
+    max_passes: int = 500,
 ) -> list[float]:
     """The intercept and weights that minimise summed log loss plus `penalty / 2 * |weights|^2`.
 
     `examples` has a `label` and an array of `width` `features`. The penalty makes the objective
-    strongly convex, so the gradient shows when it is within `tolerance` of its least value.
+    strongly convex, so the gradient shows when it is within `tolerance` of its least value. No
+    other weights are ever returned: after `max_passes` over the rows, the fit raises instead.
     """
     origin = np.zeros(width + 1)
     ridge = _Expansion(0.0, origin, np.diag([0.0] + [penalty] * width))
@@ -74,15 +83,18 @@ def fit_logistic(
             # Beside a huge outlier the rest of the matrix can vanish and leave it singular.
             return value, -np.linalg.solve(hessian + np.diag(hessian.diagonal() * 1e-14), gradient)
 
-        return here.value, _descend(newton_step, origin, _MAX_INNER_STEPS)
+        return here.value, _descend(newton_step, origin, _MAX_INNER_STEPS)[0]
 
     size = F.greatest(F.array_max("features"), -F.array_min("features"), F.lit(0.0))
     examples = examples.select("features", "label", size.alias("size")).persist()
     try:
         bulk, outliers = _set_outliers_apart(examples, width)
-        return _descend(one_pass, origin, _MAX_PASSES).tolist()
+        weights, converged = _descend(one_pass, origin, max_passes)
     finally:
         examples.unpersist()
+    if not converged:
+        raise ConvergenceError(f"logistic regression did not converge in {max_passes} passes")
+    return weights.tolist()
 
 
 def probability(weights: list[float]) -> Column:
@@ -92,19 +104,21 @@ def probability(weights: list[float]) -> Column:
     return 1 / (1 + F.exp(-F.expr(f"aggregate({terms}, {intercept}, (sum, x) -> sum + x)")))
 
 
-def _descend(examine: Callable, point: np.ndarray, max_steps: int) -> np.ndarray:
-    """Follow the steps that `examine` proposes until it has none, halving any that lead uphill."""
+def _descend(examine: Callable, point: np.ndarray, max_steps: int) -> tuple[np.ndarray, bool]:
+    """Follow the steps that `examine` proposes, halving any that lead uphill.
+
+    Returns the point reached, and whether `examine` had no further step from there.
+    """
     step, best = np.zeros_like(point), np.inf
     for _ in range(max_steps):
         objective, onward = examine(point + step)
         if objective > best + _NOISE * abs(best):
             step = step / 2
         elif onward is None:
-            return point + step
+            return point + step, True
         else:
             point, step, best = point + step, onward, objective
-    warnings.warn(f"logistic regression did not converge in {max_steps} steps", stacklevel=2)
-    return point
+    return point, False
 
 
 def _set_outliers_apart(examples: DataFrame, width: int) -> tuple[DataFrame, tuple]:

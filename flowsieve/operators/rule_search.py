@@ -75,14 +75,17 @@ class _Node:
     threshold: float | None = None
 
 
-def rule_tree(df: DataFrame, columns: Sequence[str], target: str, depth: int = 3) -> DataFrame:
+def rule_tree(
+    df: DataFrame, columns: Sequence[str], target: str, depth: int = 3, max_depth: int = MAX_DEPTH
+) -> DataFrame:
     """A tree of `column >= threshold` rules, each with the least Gini impurity of all.
 
     Node k sends rows that meet its rule to 2k + 1 and all others to 2k. Ties go to the earlier
-    column, then to the smaller threshold. All nodes of a level are searched in the same passes.
+    column, then to the smaller threshold. All nodes of a level are searched in the same passes, so
+    each level doubles the histogram that is collected; raise `max_depth` if there is room for that.
     """
-    if depth > MAX_DEPTH:
-        raise ValueError(f"depth must be at most {MAX_DEPTH}")
+    if depth > max_depth:
+        raise ValueError(f"depth must be at most {max_depth}")
     sizes = class_sizes(df, target)
     nodes = {1: _Node(1, sum(sizes.values()), sizes.get(1, 0))}
     members = {1: F.lit(True)}

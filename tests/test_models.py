@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from flowsieve import STORED_FLOWS, ColumnRoles
 from flowsieve.features import FeatureEncoder
 from flowsieve.models.detector import KINDS
-from flowsieve.models.logistic import fit_logistic
+from flowsieve.models.families import predict_families
+from flowsieve.models.logistic import ConvergenceError, fit_logistic
 from flowsieve.models.reliance import feature_reliance
 from flowsieve.plans.train import Experiment, load_detector
 from flowsieve.queries import streams, training
@@ -147,15 +148,24 @@ def test_logistic_fit_converges_despite_huge_outliers_and_equal_columns(spark):
     assert_optimal(features, labels, np.array(fit_logistic(examples, 4)))
 
 
-def test_logistic_fit_needs_few_passes_when_outliers_hem_in_many_weights(spark, monkeypatch):
-    monkeypatch.setattr("flowsieve.models.logistic._MAX_PASSES", 10)
+def test_logistic_fit_needs_few_passes_when_outliers_hem_in_many_weights(spark):
     chance = np.random.default_rng(5)
     features = chance.normal(size=(3000, 12))
     labels = (features[:, :6].sum(axis=1) + chance.normal(size=3000) > 0).astype(int)
     features[:20] *= 10 ** chance.uniform(7, 10, size=(20, 12))
     rows = zip(features.tolist(), labels.tolist(), strict=True)
     examples = small_table(spark, rows, "features array<double>, label int")
-    assert_optimal(features, labels, np.array(fit_logistic(examples, 12)))
+    assert_optimal(features, labels, np.array(fit_logistic(examples, 12, max_passes=10)))
+    with pytest.raises(ConvergenceError):
+        fit_logistic(examples, 12, max_passes=2)
+
+
+def test_more_than_a_hundred_families_are_learned(spark):
+    roles = ColumnRoles(row_id="id", target="label", annotations=("kind",))
+    flows = spark.range(1010).selectExpr("id", "id AS size", "string(id DIV 10) AS kind", "1 AS label")
+    guesses = predict_families(flows.where("id % 10 != 5"), flows.where("id % 10 = 5"), roles, "kind")
+    errors = [abs(int(row.family) - int(row.predicted_family)) for row in guesses.collect()]
+    assert len(errors) == 101 and max(errors) < 8
 
 
 def test_a_planted_giveaway_ranks_first_in_reliance(spark):
