@@ -18,5 +18,8 @@ LEAK_THRESHOLDS = (32, 63, 128, 200, 254)
 TOP_VALUES = 4
 HISTOGRAM_BINS = 60
 
+# The share of attacks in real traffic, for which calibrated scores are restated.
+DEPLOYED_ATTACK_RATE = 0.01
+
 # Decimal places of the shares and metrics in manifests and baseline reports.
 REPORT_DECIMALS = 4

@@ -1,13 +1,14 @@
-"""Describing raw train and test: shape, balance, gaps, duplicates and categories."""
+"""Describing the flows: shape, balance, gaps, duplicates, categories, drift and correlations."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.operators import duplicates, levels, profile
+from flowsieve.features.numeric import fit_numeric, impute
+from flowsieve.operators import distributions, duplicates, levels, profile
 from flowsieve.operators.reshape import for_both
 from flowsieve.plans import profile as audit
-from flowsieve.queries.inputs import raw_pair
-from flowsieve.roles import RAW_FLOWS
+from flowsieve.queries.inputs import cleaned_pair, raw_pair, train_split
+from flowsieve.roles import RAW_FLOWS, STORED_FLOWS
 from flowsieve.sources.scratch import scratch_path
 from flowsieve.sources.tables import read_table
 
@@ -72,3 +73,17 @@ def sorted_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _compared_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.compare_levels(*raw_pair(spark, data_dir), RAW_FLOWS.categorical)
+
+
+def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each cleaned numeric predictor's distribution differs between train and test."""
+    train, test = cleaned_pair(spark, data_dir)
+    return distributions.numeric_drift(train, test, RAW_FLOWS.numbers(train), RAW_FLOWS.target)
+
+
+def predictor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank correlations among the train split's numeric predictors, filled in, and the label."""
+    train = train_split(spark, data_dir)
+    stats = fit_numeric(train, STORED_FLOWS.numbers(train))
+    filled, columns = impute(train, list(stats), stats), [*stats, STORED_FLOWS.target]
+    return distributions.rank_correlations(filled, columns, STORED_FLOWS.row_id)

@@ -2,11 +2,13 @@
 
 from flowsieve.queries.inputs_sql import (
     CATEGORIES,
+    CLEAN,
     FTP_COMMANDS,
     NUMBERS,
     RAW,
     RECORD,
     SPACE,
+    STORED,
     cells,
     is_numeral,
     normalized,
@@ -129,3 +131,44 @@ UNION ALL SELECT 'text_column', 'train', unnest({_TEXT_COLUMNS}), 1
 UNION ALL SELECT 'best_threshold', 'train', 'sttl', threshold FROM best
 UNION ALL SELECT 'best_accuracy', 'train', 'sttl', accuracy FROM best
 """
+
+NUMERIC_DRIFT = f"""
+WITH {CLEAN},
+subsets AS (
+    SELECT *, unnest(['all', if(label = 1, 'attack', 'normal')]) AS subset
+    FROM (SELECT src, label, {cells(NUMBERS)} FROM clean) WHERE value IS NOT NULL
+),
+gaps AS (
+    SELECT column_name, subset, value,
+        {tally("src = 'train'")} OVER whole AS n_train, {tally("src = 'test'")} OVER whole AS n_test,
+        abs({tally("src = 'train'")} OVER (whole ORDER BY value) * n_test
+            - {tally("src = 'test'")} OVER (whole ORDER BY value) * n_train) AS gap
+    FROM subsets WINDOW whole AS (PARTITION BY column_name, subset)
+),
+widest AS (SELECT DISTINCT ON (column_name, subset) * FROM gaps ORDER BY gap DESC, value),
+wanted AS (
+    SELECT column_name, unnest(['all', 'normal', 'attack']) AS subset
+    FROM (SELECT unnest({NUMBERS}) AS column_name)
+)
+SELECT column_name, subset, coalesce(n_train, 0) AS train_values,
+    coalesce(n_test, 0) AS test_values, gap / nullif(n_train * n_test, 0) AS distance,
+    if(n_train * n_test > 0, value, NULL) AS at_value
+FROM wanted LEFT JOIN widest USING (column_name, subset)
+"""
+
+PREDICTOR_CORRELATIONS = f"""
+WITH {STORED},
+filled AS (
+    SELECT * REPLACE (coalesce(value, median(value) OVER (PARTITION BY place)) AS value)
+    FROM (SELECT flow_id, {cells([*NUMBERS, "label"])} FROM stored WHERE split = 'train')
+),
+ranked AS (
+    SELECT flow_id, column_name, place, rank() OVER (PARTITION BY place ORDER BY value)
+        + (count(*) OVER (PARTITION BY place, value) - 1) / 2 AS mean_rank
+    FROM filled WHERE value IS NOT NULL
+)
+SELECT a.column_name, b.column_name AS other_column,
+    if(min(a.mean_rank) < max(a.mean_rank) AND min(b.mean_rank) < max(b.mean_rank),
+        corr(a.mean_rank, b.mean_rank), NULL) AS correlation
+FROM ranked a JOIN ranked b ON a.flow_id = b.flow_id AND a.place < b.place GROUP BY ALL
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.operators import baselines, comparison, evaluation
+from flowsieve.operators import baselines, calibration, comparison, coverage, evaluation
 from flowsieve.plans.baseline import score_baselines
 from flowsieve.queries.inputs import scored_flows, stored_splits
 from flowsieve.roles import STORED_FLOWS
@@ -77,6 +77,16 @@ def detection_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.detection_by_family(scored, _RUN_AND_SPLIT, "attack_cat")
 
 
+def calibrate_run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's scores as probabilities learned on val, and restated for rare attacks."""
+    return calibration.calibrate(scored_flows(spark, data_dir, "score"))
+
+
+def audit_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run scored exactly the shared val and test flows."""
+    return coverage.run_coverage(*_model_tables(spark, data_dir))
+
+
 def _model_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     names = ("model_scores", "eval_labels", "model_runs")
     return [read_table(spark, data_dir, name) for name in names]

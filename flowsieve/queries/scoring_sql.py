@@ -105,3 +105,31 @@ SELECT run_id, split, coalesce({normalized("attack_cat")}, '__missing__') AS fam
     count(*) AS n_rows, {tally("prediction = 1")} AS flagged, avg(prediction) AS flagged_share
 FROM scored WHERE prediction IS NOT NULL GROUP BY ALL
 """
+
+AUDIT_RUN_COVERAGE = f"""
+WITH wanted AS (
+    SELECT run_id, unnest(['train', 'val', 'test', 'unknown']) AS split
+    FROM (SELECT run_id FROM model_runs UNION SELECT run_id FROM model_scores)
+),
+sent AS (
+    SELECT run_id, coalesce(split, 'unknown') AS split, count(*) AS n_rows,
+        count(DISTINCT flow_id) AS flows,
+        count(DISTINCT flow_id) FILTER (
+            WHERE prediction IS NULL OR score IS NULL OR ends_with(score::VARCHAR, 'nan')
+        ) AS spoiled
+    FROM model_scores LEFT JOIN eval_labels USING (flow_id) GROUP BY ALL
+),
+due AS (
+    SELECT run_id, split, count(*) AS n_due, {tally("seen IS NULL")} AS absent,
+        {tally("seen IS NULL AND label = 1")} AS absent_attacks
+    FROM wanted JOIN eval_labels USING (split)
+    LEFT JOIN (SELECT DISTINCT run_id, flow_id, 1 AS seen FROM model_scores) USING (run_id, flow_id)
+    WHERE split != 'train' GROUP BY ALL
+)
+SELECT run_id, split, run_id IN (SELECT run_id FROM model_runs) AS listed,
+    coalesce(n_due, 0) AS expected, coalesce(flows, 0) AS scored,
+    coalesce(n_rows - flows, 0) AS retries, coalesce(spoiled, 0) AS unusable,
+    coalesce(absent, 0) AS unscored, coalesce(absent_attacks, 0) AS unscored_attacks,
+    scored = expected AND unusable = 0 AS ok
+FROM wanted LEFT JOIN sent USING (run_id, split) LEFT JOIN due USING (run_id, split)
+"""
