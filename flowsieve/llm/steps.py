@@ -1,12 +1,13 @@
 """Storing the steps of a long job in the shared folder, without letting their files pile up."""
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from flowsieve.session import setting
 from flowsieve.sources.scratch import checkpoint, staged_table
 
+# Has Spark drop a step's shuffle files once it is stored, not at some later garbage collection.
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -15,22 +16,11 @@ class Steps(ExitStack):
 
     def store(self, df: DataFrame, purpose: str) -> DataFrame:
         """Compute the rows now and return the stored ones."""
-        with _releasing_shuffles(df.sparkSession):
+        with setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
             return self.enter_context(staged_table(df, purpose))
 
 
 def lasting(df: DataFrame) -> DataFrame:
     """Compute the rows now and keep them beyond the `Steps` that they were made from."""
-    with _releasing_shuffles(df.sparkSession):
+    with setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
         return checkpoint(df)
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a step's shuffle files once it is stored, not at some later collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
