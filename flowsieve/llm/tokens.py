@@ -3,19 +3,19 @@
 Most of a text consists of pre-tokens that are a vocabulary entry as they stand. Being an entry is
 not enough, since the merges may never arrive at it, so each is first encoded alone to prove that it
 comes out as one token. Pre-tokens that match a proven string are counted directly. Only the rest
-go through the tokenizer, and a task remembers what they came to.
+are merged, and a task remembers what they came to.
 
 Every row is counted on its own, so repeated rows and null ids need no special treatment. A null
 text is empty and has no tokens. Texts are never truncated. An empty table gives an empty result,
 and columns other than `doc_id` and `text` are ignored.
 """
 
-import functools
 import itertools
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +26,17 @@ from tokenizers import Tokenizer, decoders
 
 from flowsieve.llm.batches import bounded, offsets_of
 from flowsieve.llm.expressions import whole_text
+from flowsieve.llm.merges import LETTERS, WordMerger
 from flowsieve.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-ENCODER_BATCH_BYTES = 6 << 20
+ENCODER_BATCH_BYTES = 12 << 20
 
-_MERGE_BATCH_BYTES = 512 << 10
+_IDS = pa.list_(pa.uint32())
+_WORD_BATCH_BYTES, _OTHER_BATCH_BYTES = 4 << 20, 512 << 10
 _MEMORY_BYTES = 32 << 20
-_CUT_BETWEEN, _CUT_BEFORE = 1, 2
+_ANYTHING, _LETTER, _DIGIT, _MARK, _LINE_END = 1, 2, 4, 8, 16
 # The first bytes of Unicode's white space beyond ASCII.
 _SPACE_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
 _PROBE_PARTS = ["The", "s", "12", "3456", ".", "(", "'", " ", "\n", "é", " "]
@@ -50,15 +52,17 @@ class Vocabulary:
     """A byte-level BPE tokenizer with what has been proven about it.
 
     `whole` has the strings (`text`) that encode alone as one token (`ids`). `cuts` says for each
-    pair of bytes whether a pre-token is sure to begin between them or just before them.
+    pair of bytes what it ends in (low byte), and after what it is sure to begin a pre-token (high
+    byte).
     """
 
     tokenizer: Tokenizer
     whole: pa.RecordBatch
     cuts: np.ndarray
+    words: WordMerger
 
 
-@functools.cache
+@cache
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a `tokenizers` file and prove its whole tokens. This looks at no document.
 
@@ -68,9 +72,12 @@ def load_vocabulary(path: str) -> Vocabulary:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    vocabulary = Vocabulary(tokenizer, _prove_whole_tokens(tokenizer), _safe_cuts(special))
+    words = WordMerger(tokenizer)
+    cuts = _safe_cuts(special, [letter.encode() for letter in words.letters])
+    vocabulary = Vocabulary(tokenizer, _prove_whole_tokens(tokenizer), cuts, words)
 
     probes = ["".join(parts) for parts in itertools.product(_PROBE_PARTS + special[:2], repeat=3)]
+    probes += [f" {letter}x{letter}" for letter in LETTERS]
     expected = tokenizer.encode_batch_fast(probes, add_special_tokens=False)
     if Encoder(vocabulary).encode(pa.array(probes)).to_pylist() != [e.ids for e in expected]:
         raise ValueError(f"{path} does not split texts between letters, digits and punctuation")
@@ -102,15 +109,20 @@ class Encoder:
         if self._known.nbytes > _MEMORY_BYTES:
             self._known = self._vocabulary.whole
         pieces, first = _pre_tokens(texts, self._vocabulary.cuts)
-        n_known = len(self._known)
-        coded = pa.concat_arrays([self._known["text"], pieces]).dictionary_encode()
-        unknown = pa.record_batch({"text": coded.dictionary[n_known:]})
-        merged = [self._merge(part) for part in bounded([unknown], _MERGE_BATCH_BYTES)]
-        self._known = pa.concat_batches([self._known, *merged])
-        return coded.indices.to_numpy()[n_known:], first
-
-    def _merge(self, pieces: pa.RecordBatch) -> pa.RecordBatch:
-        return pieces.append_column("ids", _encode_each(self._vocabulary.tokenizer, pieces["text"]))
+        coded = pa.chunked_array([self._known["text"], pieces]).dictionary_encode().chunks[-1]
+        unknown = coded.dictionary[len(self._known) :]
+        merged = pa.record_batch({"text": unknown, "ids": self._merge(unknown)})
+        self._known = pa.concat_batches([self._known, merged])
+        return coded.indices.to_numpy()[: len(pieces)], first
+
+    def _merge(self, pieces: pa.Array) -> pa.ListArray:
+        words, tokenizer = self._vocabulary.words, self._vocabulary.tokenizer
+        plain = pc.match_substring_regex(pieces, words.plain_word).to_numpy(zero_copy_only=False)
+        ids = [
+            _in_parts(words.encode, pieces.filter(plain), _WORD_BATCH_BYTES),
+            _in_parts(partial(_encode_each, tokenizer), pieces.filter(~plain), _OTHER_BATCH_BYTES),
+        ]
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(~plain, kind="stable")))
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -136,6 +148,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     ).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, n_whole long")
 
 
+def _in_parts(
+    encode: Callable[[pa.Array], pa.ListArray], pieces: pa.Array, batch_bytes: int
+) -> pa.ListArray:
+    parts = bounded([pa.record_batch({"text": pieces})], batch_bytes)
+    return pa.chunked_array([encode(part["text"]) for part in parts], _IDS).combine_chunks()
+
+
 def _encode_each(tokenizer: Tokenizer, pieces: pa.Array) -> pa.ListArray:
     """The ids of each string encoded alone."""
     encoded = tokenizer.encode(pieces.to_pylist(), is_pretokenized=True, add_special_tokens=False)
@@ -154,19 +173,30 @@ def _prove_whole_tokens(tokenizer: Tokenizer) -> pa.RecordBatch:
     return pa.record_batch({"text": candidates, "ids": ids}).filter(proven)
 
 
-def _safe_cuts(special_tokens: list[str]) -> np.ndarray:
+def _safe_cuts(special_tokens: list[str], letters: list[bytes]) -> np.ndarray:
     """Only borders that hold in any context. Apostrophes join contractions, so they make none."""
-    cuts = np.zeros((256, 256), dtype=np.uint8)
-    classes = [string.ascii_letters, string.digits, string.punctuation.replace("'", "")]
-    for left, right in itertools.product(classes, [*classes, " \n"]):
-        if left != right:
-            cuts[np.ix_(list(left.encode()), list(right.encode()))] = _CUT_BETWEEN
-    visible = {*range(0x21, 0x7F), *range(0xC2, 0xF5)} - _SPACE_LEADS
-    cuts[ord(" "), sorted(visible)] = _CUT_BEFORE
+    openers = {token.encode()[0] for token in special_tokens}
+    marks = sorted(set(string.punctuation.encode()) - {ord("'"), *openers})
+    visible = sorted({*range(0x21, 0x7F), *range(0xC2, 0xF5)} - _SPACE_LEADS - openers)
+    classes = {
+        _LETTER: list(string.ascii_letters.encode()),
+        _DIGIT: list(string.digits.encode()),
+        _MARK: marks,
+    }
+    ends, follows = np.full((256, 256), _ANYTHING, np.uint8), np.zeros((256, 256), np.uint8)
+    for kind, members in classes.items():
+        ends[:, members] |= kind
+        ends[members, ord("\n")] |= _LINE_END
+        follows[members] = sum(classes) - kind + _LINE_END
+    for pair in (tuple(letter) for letter in letters if len(letter) == 2):
+        ends[pair] |= _LETTER
+        follows[pair] = _DIGIT | _MARK | _LINE_END
+    follows[list(b" \n")] = sum(classes)
+    follows[ord(" "), visible] = _ANYTHING
     for token in special_tokens:
-        for left, right in itertools.pairwise(f" {token}".encode()):
-            cuts[left, right] = 0
-    return cuts.ravel()
+        for left, right in itertools.pairwise(token.encode()):
+            follows[right] &= ~np.bitwise_or.reduce(ends[:, left])
+    return (follows.astype(np.uint16) << 8 | ends).ravel()
 
 
 def _pre_tokens(texts: pa.Array, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -178,8 +208,9 @@ def _pre_tokens(texts: pa.Array, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray
 
     kinds = cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
     begins = np.zeros(len(data) + 1, dtype=bool)
-    begins[1:-1] = kinds == _CUT_BETWEEN
-    begins[:-2] |= kinds == _CUT_BEFORE
+    begins[2:-2] = kinds[:-2] & kinds[2:] >> 8
+    # A text's last byte was judged together with the next text's first.
+    begins[borders - 1] = False
     begins[borders] = True
     offsets = np.flatnonzero(begins)
     buffers = pa.py_buffer(offsets), pa.py_buffer(data)
