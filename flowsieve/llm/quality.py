@@ -9,7 +9,6 @@ and empty texts have no words and are too short. No text is too long. An empty t
 result.
 """
 
-import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -25,13 +24,12 @@ from flowsieve.llm.expressions import (
     split_words,
     whole_text,
 )
-from flowsieve.sources.scratch import staged_table
 
 SAMPLE_ROWS = 500
 
 _PHRASE_WORDS = 3
 _PLACE_MASK = (1 << 31) - 1
-_LEAST_SECONDS = 1e-3
+_LEAST_SECONDS = 1e-9
 
 # Common English insults. A few may be quoted in any text; the rule looks for a barrage.
 _INSULTS = [
@@ -157,13 +155,20 @@ def plan_cascade(
     if not rules:
         return []
     share = min(1.0, sample_rows / max(docs.count(), 1))
-    drawn = docs.select("text").sample(share, seed=0).limit(sample_rows)
-    with staged_table(drawn, "quality-sample") as sample:
-        fired = Text.read(lambda t: F.array(*(_fires(rule, t) for rule in rules)))
-        outcomes = {tuple(row[0]): row[1] for row in sample.groupBy(fired).count().collect()}
-        overhead = _seconds(sample, Rule("nothing", lambda t: t.n_words < 0))
-        seconds = [max(_seconds(sample, rule) - overhead, _LEAST_SECONDS) for rule in rules]
-    return order_rules(rules, seconds, outcomes)
+    sample = docs.select("text").sample(share, seed=0).limit(sample_rows)
+
+    def clock() -> Column:
+        return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
+
+    def trial(rule: Rule, text: Text) -> Column:
+        return record(began=clock(), fired=rule.rejects(text).eqNullSafe(True), ended=clock())
+
+    trials = Text.read(lambda text: F.array(*(trial(rule, text) for rule in rules)))
+    spent = [F.expr(f"sum(trials[{n}].ended - trials[{n}].began) / 1e9") for n in range(len(rules))]
+    by_outcome = sample.select(trials.alias("trials")).groupBy("trials.fired")
+    found = by_outcome.agg(*spent, F.count("*")).collect()
+    seconds = [_LEAST_SECONDS + sum(row[1 + n] for row in found) for n in range(len(rules))]
+    return order_rules(rules, seconds, {tuple(row[0]): row[-1] for row in found})
 
 
 def order_rules(
@@ -241,15 +246,3 @@ def _with_a_twin(values: Column, alike: Callable[[Column, Column], Column]) -> C
         F.sort_array(values),
         lambda s: F.filter(s, lambda v, n: alike(v, F.get(s, n - 1)) | alike(v, F.get(s, n + 1))),
     )
-
-
-def _fires(rule: Rule, text: Text) -> Column:
-    return F.coalesce(rule.rejects(text), F.lit(False))
-
-
-def _seconds(sample: DataFrame, rule: Rule) -> float:
-    """The time that one rule takes on the sample."""
-    verdicts = sample.select(Text.read(lambda text: _fires(rule, text)))
-    began = time.perf_counter()
-    verdicts.collect()
-    return time.perf_counter() - began

@@ -94,6 +94,13 @@ def test_the_sample_reveals_which_rule_rejects(spark):
     assert [(step.rule.name, step.rejection) for step in cascade] == [("often", 0.75), ("never", 0)]
 
 
+def test_the_sample_reveals_which_rule_is_slow(spark):
+    docs = documents(spark, [(n, prose(n, 2000)) for n in range(40)])
+    rules = [Rule("slow", lambda t: t.n_repeat_words >= 0), Rule("fast", lambda t: t.n_words > 0)]
+    fast, slow = plan_cascade(docs, rules)
+    assert fast.rule.name == "fast" and slow.seconds > 2 * fast.seconds
+
+
 def test_later_rules_do_not_run_once_one_has_fired(spark):
     rules = [Rule("all", lambda t: t.n_words > 0), Rule("bomb", lambda t: 1 / (t.n_words - 1) > 0)]
     cascade = [Estimate(rule, 1.0, 0.0) for rule in rules]
