@@ -23,7 +23,9 @@ def as_of_join(left: DataFrame, right: DataFrame, key: str, time: str) -> DataFr
     spread = F.when(F.col("mark").isNull(), F.xxhash64("probe"))
     timeline = marks.unionByName(probes, allowMissingColumns=True).withColumn("spread", spread)
     order = [key, time, "spread"]
-    blocks = lasting(timeline.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+    # Block borders come from a sample, so both readers below must see one stored outcome of it.
+    timeline = timeline.repartitionByRange(*order)
+    blocks = lasting(timeline.withColumn("block", F.spark_partition_id()))
 
     earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

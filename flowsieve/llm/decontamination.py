@@ -118,7 +118,8 @@ def _extended_hits(training: DataFrame, tests: DataFrame) -> DataFrame:
         equal = F.zip_with(ours, theirs, lambda a, b: a.eqNullSafe(b))
         return F.zeroifnull(F.array_position(F.array_append(equal, False), False) - 1).cast("int")
 
-    tests = tests.drop("position").withColumnsRenamed({s: f"test_{s}" for s in ("before", "onward")})
+    renamed = {side: f"test_{side}" for side in ("before", "onward")}
+    tests = tests.drop("position").withColumnsRenamed(renamed)
     left, right, position = F.col("left"), F.col("right"), F.col("position")
     return (
         balanced_join(training.drop("length"), tests, "fingerprint", ["row", "position"])

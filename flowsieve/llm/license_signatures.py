@@ -324,7 +324,7 @@ _STATEMENTS = _signatures(STATEMENT, """
     no-mining       not be used (?:for training|to train) (?:machine learning|language) models
     no-reproduction no part of this (?:publication|book|work|document|site) may be reproduced
     no-reproduction may not be (?:published broadcast rewritten|copied|reproduced) or redistributed
-    no-reproduction unauthori[sz]ed (?:reproduction|copying|distribution) is (?:strictly )?prohibited
+    no-reproduction unauthori[sz]ed (?:reproduction|copying) is (?:strictly )?prohibited
     no-reproduction reproduction (?:est )?interdite
     no-reproduction nachdruck verboten
     no-reproduction prohibida (?:su|la) reproducción

@@ -30,7 +30,7 @@ from flowsieve.llm.expressions import (
 )
 from flowsieve.llm.license_signatures import BASE_PHRASES, SIGNATURES, Signature
 
-_RULES = "array<struct<rank:int, label:string, priority:int, keywords:array<string>, pattern:string>>"
+_RULES = "array<struct<rank:int,label:string,priority:int,keywords:array<string>,pattern:string>>"
 
 
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataFrame:
@@ -55,7 +55,7 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     return (
         docs.select("doc_id", F.inline(F.array(scanned)))
         .withColumns(
-            {name: F.transform(name, lambda d: d.dropFields("rank")) for name in ("base", "detections")}
+            {c: F.transform(c, lambda d: d.dropFields("rank")) for c in ("base", "detections")}
         )
         .withColumn("labels", F.sort_array(F.array_distinct(both["label"])))
         .withColumn("score", F.zeroifnull(F.array_max(both["priority"])) / 100)

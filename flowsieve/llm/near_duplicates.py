@@ -135,7 +135,7 @@ def _cut_into_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _seats_with_leaders(blocks: DataFrame) -> DataFrame:
-    """Seat each block on its own. Its leaders sit in too, and tie the blocks of a group together."""
+    """Seat each block on its own. Its leaders sit in too, and tie a group's blocks together."""
     seated = blocks.select("block", F.explode(F.array("doc_id", "leader")).alias("doc_id"))
     copies = dict.fromkeys(_MEETING, F.col("block")) | {"component": F.col("doc_id")}
     return seated.distinct().withColumns(copies)

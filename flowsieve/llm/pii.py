@@ -47,14 +47,14 @@ _CONTEXT_CHARACTERS = 40
 
 @dataclass(frozen=True)
 class SpanModel:
-    """The estimated accuracy of each labeler, and the classifier's weights for each learned kind."""
+    """Each labeler's estimated accuracy, and the classifier's weights for each learned kind."""
 
     accuracies: dict[str, float]
     weights: list[list[float]]
 
 
 def fit_span_model(docs: DataFrame) -> SpanModel:
-    """Learn from the candidates of all documents. Only counts per kind of evidence are collected."""
+    """Learn from the candidates of all documents. Only their counts by evidence are collected."""
     found = docs.select(F.explode(_candidates(LEARNED_KINDS)).alias("span"))
     span = F.col("span")
     evidence = F.concat(F.array(span["kind"] - len(BASE_KINDS)), _votes(span), _traits(span))

@@ -80,7 +80,9 @@ _GIVEN_NAMES = _any_of("""
 # Words that end the name of a street.
 _STREET_TYPES = _any_of("Ave Avenue Blvd Boulevard Court Drive Lane Rd Road Square St Street Way")
 # Published prefixes of access keys and tokens.
-_KEY_PREFIXES = _any_of("AIza AKIA ASIA eyJ gh[opsu]_ github_pat_ glpat- hf_ sk- sk_live_ xox[abp]-")
+_KEY_PREFIXES = _any_of(
+    "AIza AKIA ASIA eyJ gh[opsu]_ github_pat_ glpat- hf_ sk- sk_live_ xox[abp]-"
+)
 # Countries of common international bank account numbers.
 _BANK_COUNTRIES = _any_of("AT BE CH CZ DE DK ES FI FR GB IE IT LU NL NO PL PT SE")
 _WEAK_PASSWORDS = _any_of("123456 admin dragon hunter2 iloveyou letmein monkey qwerty welcome")
@@ -99,7 +101,9 @@ BASE_KINDS = (
         "@",
         lambda value: F.lit(True),
     ),
-    Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", "0-9", _whole(rf"{_OCTET}(?:\.{_OCTET}){{3}}")),
+    Kind(
+        "ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", "0-9", _whole(rf"{_OCTET}(?:\.{_OCTET}){{3}}")
+    ),
     Kind("card", "[0-9](?:[ -]?[0-9]){15,}+", "0-9", _card_number(16, 19)),
     Kind(
         "phone",
@@ -137,7 +141,8 @@ LEARNED_KINDS = (
     ),
     Kind(
         "telephone",
-        r"(?<![\w+])(?:\+[0-9]{1,3} ?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b",
+        r"(?<![\w+])(?:\+[0-9]{1,3} ?)?"
+        r"(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b",
         "0-9",
         _only_if(r"(?:\+1 ?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[.-][0-9]{4}"),
         r"\A\+(?:1|3[1-49]|4[134689]|5[25]|61|8[16]|91)",

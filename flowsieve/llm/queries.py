@@ -97,7 +97,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the context limit."""
     counted = count_tokens(_documents(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER))
     over_limit = F.col("n_tokens") > TOKEN_LIMIT
-    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"), "n_whole")
+    return counted.select(*counted.columns[:-1], over_limit.alias("over_limit"), "n_whole")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with its checksum."""
     docs, tokenizer = _documents(spark, data_dir), tokenizer_file(PACKING_TOKENIZER)
     return pack_documents(docs, tokenizer, SEQUENCE_LENGTH, END_ID).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
     )
 
 

@@ -39,7 +39,7 @@ _MEMORY_BYTES = 32 << 20
 _ANYTHING, _LETTER, _DIGIT, _MARK, _LINE_END = 1, 2, 4, 8, 16
 # The first bytes of Unicode's white space beyond ASCII.
 _SPACE_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
-_PROBE_PARTS = ["The", "s", "12", "3456", ".", "(", "'", " ", "\n", "é", " "]
+_PROBE_PARTS = ["The", "s", "12", "3456", ".", "(", "'", " ", "\n", "é", "\u00a0"]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -1,6 +1,6 @@
 """Judging web captures by the block and allow lists as they stood when each page was fetched.
 
-A list is a log of dated changes with the columns `list_name`, `verdict` (block or allow), `pattern`,
+A list is a log of changes with the columns `list_name`, `verdict` (block or allow), `pattern`,
 `action` (add or remove) and `dated`. A pattern is a host, which covers its subdomains, optionally
 followed by a path, which covers everything below it. The changes become validity intervals, and an
 as-of join finds the entries that were active at each capture's `fetched_at`.
@@ -56,7 +56,9 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     )
 
 
-def judge_captures(captures: DataFrame, changes: DataFrame, id_column: str = "page_id") -> DataFrame:
+def judge_captures(
+    captures: DataFrame, changes: DataFrame, id_column: str = "page_id"
+) -> DataFrame:
     """Add `host`, `blocked`, `n_active` (the active entries) and the deciding entry's interval.
 
     `captures` has an id, a `url` and `fetched_at`.
@@ -90,7 +92,7 @@ def _active_entries(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """A row for each `capture` and each entry that covered its URL when it was fetched."""
     pattern, entry = F.col("pattern"), F.struct("list_name", "verdict", "pattern").alias("entry")
     most_labels, most_segments = intervals.agg(
-        F.zeroifnull(F.max(F.size(_labels(pattern)))), F.zeroifnull(F.max(F.size(_segments(pattern))))
+        *(F.zeroifnull(F.max(F.size(parts(pattern)))) for parts in (_labels, _segments))
     ).first()
     covering = _covering_patterns(F.col("capture.url"), most_labels, most_segments)
     lookups = captures.where("capture.at IS NOT NULL").withColumn("pattern", F.explode(covering))

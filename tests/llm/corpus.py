@@ -33,7 +33,7 @@ def odd_rows():
         (901, ""),
         (902, " \t\r\n\x0b\x0c"),
         (903, "one"),
-        (904, "É😀 a b İ\x00x   \x1c q́ ΣΑΣ 漢字"),
+        (904, "É😀 a b İ\x00x   \x1c q\u0301 ΣΑΣ 漢字"),
         (905, prose("long", 30_000)),
         (906, "x" * 100_000),
         (907, prose("twice")),

@@ -88,7 +88,8 @@ def test_the_keyword_gate_loses_no_match_of_any_signature(spark):
 
 
 def test_nested_equal_and_crossing_detections(spark):
-    patterns = [("a b", 50), ("b c", 60), ("a b(?: c){1,3}", 40), ("c a", 60), ("c a", 70), ("b", 90)]
+    patterns = [("a b", 50), ("b c", 60), ("a b(?: c){1,3}", 40)]
+    patterns += [("c a", 60), ("c a", 70), ("b", 90)]
     signatures = [Signature.of(f"l{n}", rank, text) for n, (text, rank) in enumerate(patterns)]
     rng = random.Random(0)
     parts = ["a", "B", "c,", "c", "cc", "by", "é"]

@@ -79,7 +79,8 @@ def test_the_threshold_is_exact_and_odd_rows_are_defined(spark):
     docs = documents(spark, rows + odd_rows())
     found = group_near_duplicates(docs).collect()
     assert len(found) == len(rows + odd_rows())
-    assert {row.doc_id: row.component_id for row in found if not row.kept} == {1: 0, 11: 10, 905: 18}
+    surplus = {row.doc_id: row.component_id for row in found if not row.kept}
+    assert surplus == {1: 0, 11: 10, 905: 18}
     sizes = {row.doc_id: row.n_shingles for row in found}
     assert [sizes[n] for n in (0, 1, 3, 10, 15, 16, 902)] == [100, 80, 79, 1, 0, 0, 0]
 

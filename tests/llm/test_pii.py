@@ -129,7 +129,8 @@ def test_reliabilities_are_recovered_from_votes_alone():
 
     weights = train_classifier(labels, kinds, votes[seen], traits[seen], counts)[0]
     scores = np.column_stack([np.ones(len(truth)), votes, traits]) @ weights
-    learned, by_majority = (((s > 0) == (truth > 0))[10_000:].mean() for s in (scores, votes.sum(1)))
+    correct = (np.stack([scores, votes.sum(axis=1)]) > 0) == (truth > 0)
+    learned, by_majority = correct[:, 10_000:].mean(axis=1)
     assert weights[-1] > 0 and learned > by_majority + 0.03
 
 
@@ -144,7 +145,7 @@ def test_sample_documents(spark, sample_dir):
     for doc_id, text in stored_rows(sample_dir):
         row, base = found[doc_id], base_spans(text)
         listed = ",".join(":".join(map(str, span)) for span in base)
-        counts = [sum(span[0] == kind for span in base) for kind in ("email", "ip", "card", "phone")]
+        counts = [sum(s[0] == kind for s in base) for kind in ("email", "ip", "card", "phone")]
         assert row[1:6] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
         assert row.spans.startswith(listed)
         for secret in re.finditer(r'AKIA\w{16}|(?<=password=)\w+|(?<=token = ")\w+', text):

@@ -9,7 +9,7 @@ from flowsieve.llm.tokens import Encoder, count_tokens, load_vocabulary, tokeniz
 from tests.llm.corpus import documents, in_order, odd_rows, stored_rows
 
 PARTS = [
-    *"aZ09.,=<|>' \n\r\t\x0b\x1c\x00\x85\xa0 　̸́éİΣ漢😀",
+    *"aZ09.,=<|>' \n\r\t\x0b\x1c\x00\x85\xa0 \u3000\u0338\u0301éİΣ漢😀",
     *["'s", "'ll", "the", " the", "  ", "\n\n", "<|endoftext|>", "<|startoftext|>", "endoftext"],
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join) | st.text(), min_size=1)
