@@ -50,7 +50,9 @@ class LevelCodes:
         codes = {outputs[name]: F.coalesce(column(_found(name)), unseen) for name in outputs}
         return df.withColumns(codes).drop(*map(_found, outputs))
 
-    def doubtful_cells(self, df: DataFrame, columns: Sequence[str], *keep: str | Column) -> DataFrame:
+    def doubtful_cells(
+        self, df: DataFrame, columns: Sequence[str], *keep: str | Column
+    ) -> DataFrame:
         """`keep`, `column_name` and `level` of the cells that may be unseen, without a shuffle.
 
         Of a vocabulary too large to broadcast, the rare levels are among them too.

@@ -19,7 +19,7 @@ from flowsieve.sources.tables import small_table
 
 send_with_tasks(__name__)
 
-# A value is common if it fills one in so many rows, so a column has no more common values than this.
+# A value is common if it fills one in so many rows, so a column has at most so many common values.
 COMMON_VALUES = 4096
 
 _SIDES = ("train", "test")

@@ -140,7 +140,8 @@ subsets AS (
 ),
 gaps AS (
     SELECT column_name, subset, value,
-        {tally("src = 'train'")} OVER whole AS n_train, {tally("src = 'test'")} OVER whole AS n_test,
+        {tally("src = 'train'")} OVER whole AS n_train,
+        {tally("src = 'test'")} OVER whole AS n_test,
         abs({tally("src = 'train'")} OVER (whole ORDER BY value) * n_test
             - {tally("src = 'test'")} OVER (whole ORDER BY value) * n_train) AS gap
     FROM subsets WINDOW whole AS (PARTITION BY column_name, subset)

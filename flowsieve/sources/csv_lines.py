@@ -52,7 +52,8 @@ def read_blocks(
 ) -> DataFrame:
     """A row for each item that `read` finds: the file's keys, `header`, `line_no` and `item`."""
     keys = blocks.drop("uri", "start", "end", "lines_before").schema
-    schema = StructType([*keys, *StructType.fromDDL(f"{header} {kind}, line_no long, {item} {kind}")])
+    added = StructType.fromDDL(f"{header} {kind}, line_no long, {item} {kind}")
+    schema = StructType([*keys, *added])
     item_type = to_arrow_schema(schema).types[-1]
 
     def assembled(batch: pa.RecordBatch, parts: list[tuple]) -> pa.RecordBatch:

@@ -30,7 +30,8 @@ def read_records(folder: RawFolder) -> DataFrame:
 
     Empty lines are skipped. A header has null `fields`; a name that it repeats gets `.1`, `.2`, ...
     """
-    return read_blocks(folder.blocks(mind_quotes=True), _records, "names", "fields", "array<string>")
+    blocks = folder.blocks(mind_quotes=True)
+    return read_blocks(blocks, _records, "names", "fields", "array<string>")
 
 
 def infer_schema(records: DataFrame, max_columns: int = MAX_COLUMNS) -> StructType:

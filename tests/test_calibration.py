@@ -26,7 +26,8 @@ def test_worked_example_interpolates_and_holds_its_ends(spark):
     rows += [(1, 10 + n, "test", 1, score) for n, score in enumerate([0.0, 0.25, 0.4, 1.0])]
     rows += [(1, 20, "train", 0, 0.9), (2, 0, "val", 1, 0.5), (2, 10, "test", 0, 0.5)]
     rows += [(3, 10, "test", 0, 0.5)]
-    found = rows_of(calibrate(small_table(spark, rows, SCORED)), "flow_id", "calibrated", "deployed")
+    calibrated = calibrate(small_table(spark, rows, SCORED))
+    found = rows_of(calibrated, "flow_id", "calibrated", "deployed")
     assert [row[1] for row in found] == pytest.approx([0, 0.5, 0.5, 1, 0, 0.5, 0.75, 1])
     assert [row[2] for row in found] == pytest.approx([0, 0.01, 0.01, 1, 0, 0.01, 3 / 102, 1])
 

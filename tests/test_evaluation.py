@@ -88,4 +88,5 @@ def test_rows_that_share_an_id_are_guessed_independently(spark):
     guesses = baseline_predictions(splits, roles, shared_ids=True)
     per_id = guesses.groupBy("row").agg(F.count("*"), F.sum("stratified_prediction")).collect()
     five_deviations = 5 * (2000 / 4) ** 0.5
-    assert [(n, abs(flagged - 1000) < five_deviations) for _, n, flagged in per_id] == [(2000, True)] * 5
+    assert [n_rows for _, n_rows, _ in per_id] == [2000] * 5
+    assert all(abs(flagged - 1000) < five_deviations for _, _, flagged in per_id)

@@ -10,7 +10,6 @@ import pytest
 from flowsieve.operators.file_checks import check_folder, fingerprint_folder
 from flowsieve.plans import rebuild
 from flowsieve.plans.ingest import ingest
-from flowsieve.plans.load import load_csv
 from flowsieve.plans.rebuild import Build
 from flowsieve.queries import files, files_sql
 from flowsieve.session import setting
@@ -128,13 +127,14 @@ def test_plain_and_compressed_files_read_alike_at_any_size(spark, tmp_path, monk
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     lines = list(enumerate(text.splitlines(), 1))
-    expected = small_table(spark, zip(contents, [301] * 4), "file_name string, expected_rows bigint")
+    expected = small_table(spark, zip(contents, [301] * 4), "file_name string, expected_rows long")
 
     for block_bytes, n_blocks in [(1 << 20, 4), (9_001, 16)]:
         monkeypatch.setattr(raw_folder, "BLOCK_BYTES", block_bytes)
         folder = RawFolder(spark, str(tmp_path))
         assert folder.blocks().count() >= n_blocks
-        assert rows_of(read_lines(folder)) == [(n, HEADER, *x) for n in sorted(contents) for x in lines]
+        found = rows_of(read_lines(folder))
+        assert found == [(name, HEADER, *line) for name in sorted(contents) for line in lines]
         listed = read_lines(RawFolder(spark, str(tmp_path), expected.where("file_name = 'lf.csv'")))
         assert rows_of(listed.groupBy(*expected.columns).count()) == [("lf.csv", 301, 302)]
         assert rows_of(check_folder(expected, str(tmp_path)), "valid") == [(True,)] * 4

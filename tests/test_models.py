@@ -162,8 +162,9 @@ def test_logistic_fit_needs_few_passes_when_outliers_hem_in_many_weights(spark):
 
 def test_more_than_a_hundred_families_are_learned(spark):
     roles = ColumnRoles(row_id="id", target="label", annotations=("kind",))
-    flows = spark.range(1010).selectExpr("id", "id AS size", "string(id DIV 10) AS kind", "1 AS label")
-    guesses = predict_families(flows.where("id % 10 != 5"), flows.where("id % 10 = 5"), roles, "kind")
+    flows = spark.range(1010).selectExpr("id", "id AS x", "string(id DIV 10) AS kind", "1 AS label")
+    train, holdout = flows.where("id % 10 != 5"), flows.where("id % 10 = 5")
+    guesses = predict_families(train, holdout, roles, "kind")
     errors = [abs(int(row.family) - int(row.predicted_family)) for row in guesses.collect()]
     assert len(errors) == 101 and max(errors) < 8
 

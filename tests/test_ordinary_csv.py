@@ -80,7 +80,7 @@ def test_a_renamed_added_moved_or_missing_column_costs_no_row(load):
 def test_any_text_comes_back_from_any_dialect_at_any_file_size(load, monkeypatch, block_bytes):
     monkeypatch.setattr(raw_folder, "BLOCK_BYTES", block_bytes)
     chance = random.Random(0)
-    texts = ["".join(chance.choices(',"\\\r\n \t#é😀\0﻿ ', k=9)) for _ in range(60)]
+    texts = ["".join(chance.choices(',"\\\r\n \t#é😀\0\ufeff\u2028', k=9)) for _ in range(60)]
     rows = [("id", "text"), *enumerate(texts)]
     long_row, plain = (99, 'long,"\n' * 1_000_000), [(n, f"plain {n}") for n in range(200)]
     loaded = load(

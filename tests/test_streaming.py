@@ -150,7 +150,7 @@ def test_a_long_log_is_read_from_few_segments_and_removes_only_its_own(spark, tm
 def test_revisions_quarantine_alike_in_any_batches_and_leave_the_disk(spark, tmp_path, folding):
     for number in (1, 2):
         content = csv_file([flow(number), flow(9, label=7)])
-        delivery = {"delivery_id": number, "file_name": "a", "fetched_at": START, "content": content}
+        delivery = dict(delivery_id=number, file_name="a", fetched_at=START, content=content)
         write_rows(tmp_path / "in" / f"{number}.parquet", "file_deliveries", [delivery])
     expected = small_table(spark, [("a", "train", 2)], TABLES["expected_files"])
     shared = Path(spark.conf.get("spark.checkpoint.dir"))

@@ -145,7 +145,11 @@ CASES = {
     leakage.leak_scan_text: (
         "column_name != 'state'",
         "",
-        [("attack_cat", 3, 3, 8, 8, 1), ("proto", 4, 3, 4, 7, 7 / 8), ("service", 1, 0, 0, 5, 5 / 8)],
+        [
+            ("attack_cat", 3, 3, 8, 8, 1),
+            ("proto", 4, 3, 4, 7, 7 / 8),
+            ("service", 1, 0, 0, 5, 5 / 8),
+        ],
     ),
     leakage.overlap_reconciliation: (
         "true",
@@ -160,7 +164,10 @@ CASES = {
     leakage.most_repeated_patterns: (
         "true",
         "position first_id proto train_rows attacks test_rows",
-        [(1, 1, "tcp", 4, 1, 2), (2, 5, "udp", 2, 2, 0), (3, 7, None, 1, 0, 1), (4, 8, "", 1, 0, 0)],
+        [
+            *[(1, 1, "tcp", 4, 1, 2), (2, 5, "udp", 2, 2, 0)],
+            *[(3, 7, None, 1, 0, 1), (4, 8, "", 1, 0, 0)],
+        ],
     ),
     leakage.label_conflicts: ("true", "", [(1, 3, 1, 2)]),
     leakage.split_leakage_audit: (
