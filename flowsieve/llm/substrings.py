@@ -17,7 +17,7 @@ result, and columns other than `doc_id` and `text` are ignored.
 """
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -72,20 +72,20 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
         )
     )
 
-    def with_text(per_source: DataFrame) -> DataFrame:
-        # Texts are always joined by the same key, so one plan shuffles them only once.
-        return texts.join(sources.join(per_source, "source"), "key").drop("key", "copies")
-
     with Steps() as steps:
+        # Texts are joined by the same key both times, so this plan shuffles them only once.
         seeds = _repeated_minimizers(texts.join(sources, "key").select("source", "text"), window)
-        occurrences = with_text(seeds).mapInArrow(
+        suspects = texts.join(sources.join(seeds, "source"), "key").drop("key", "copies")
+        suspects = steps.store(suspects, "suspects")
+        occurrences = suspects.mapInArrow(
             partial(_edge_occurrences, window=window),
             "source long, position int, edge long, lane int, next long",
         )
-        paths = steps.store(_verify(_compact(occurrences), with_text, window), "paths")
+        edges = steps.store(_repeated_edges(occurrences), "edges")
+        paths = steps.store(_verify(_compact(edges, occurrences), suspects, window), "paths")
         repeated = paths.where("confirmed")
         if not paths.where("NOT confirmed").isEmpty():
-            retried = _verify(_single_edges(paths), with_text, window)
+            retried = _verify(_single_edges(paths), suspects, window)
             repeated = repeated.unionByName(retried.where("confirmed"))
         spans = lasting(
             repeated.groupBy("source").agg(
@@ -114,22 +114,23 @@ def _repeated_minimizers(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _compact(occurrences: DataFrame) -> DataFrame:
-    """Per source, its repeated nonbranching `paths` and the positions of their end edges."""
-    edge, count = F.col("edge"), F.col("count")
+def _repeated_edges(occurrences: DataFrame) -> DataFrame:
+    """The edges that occur more than once, with their `count` and the edge that comes `next`."""
     # An edge that branches or ends gets a successor of its own, which no edge matches.
     one_way = (F.min("next") == F.max("next")) & (F.min("next") != _NO_EDGE)
-    successor = F.when(one_way, F.min("next")).otherwise(F.bitwise_not(edge))
-    edges = (
+    successor = F.when(one_way, F.min("next")).otherwise(F.bitwise_not("edge"))
+    return (
         occurrences.groupBy("edge")
         .agg(F.count("*").alias("count"), successor.alias("next"))
-        .where(count > 1)
+        .where("count > 1")
     )
+
+
+def _compact(edges: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Per source, its repeated nonbranching `paths` and the positions of their end edges."""
+    edge, count = F.col("edge"), F.col("count")
     leaving = edges.select(F.col("next").alias("joint"), count, edge.alias("tail_edge"))
-    # Reading `next` on this side too lets both sides share one aggregation of the occurrences.
-    arriving = edges.where(F.col("next") != edge).select(
-        edge.alias("joint"), count, edge.alias("head_edge")
-    )
+    arriving = edges.select(edge.alias("joint"), count, edge.alias("head_edge"))
     lanes = F.sequence(F.lit(0), F.least((count - 1) / _LANE_ROWS, F.lit(_LANES - 1)).cast("int"))
     loose_ends = (
         leaving.join(arriving, ["joint", "count"], "full")
@@ -152,12 +153,10 @@ def _compact(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _verify(
-    paths: DataFrame, with_text: Callable[[DataFrame], DataFrame], window: int
-) -> DataFrame:
+def _verify(paths: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
     """A row per occurrence of a path, `confirmed` if the very same words stand at another one."""
     return (
-        with_text(paths)
+        paths.join(suspects.select("source", "text"), "source")
         .mapInArrow(
             partial(_read_paths, window=window),
             "source long, path long, head int, tail int, digest binary, lane int",
