@@ -46,6 +46,7 @@ WINDOW_WORDS = 35
 _EDGE_BITS = 63
 _NO_EDGE = -1
 _LANES, _LANE_ROWS = 4096, 4
+_KEYS_IN_MIND = 1 << 16
 _RESULT = (
     "doc_id long, n_words long, n_removed long, spans array<struct<start:int,end:int>>, text string"
 )
@@ -176,13 +177,28 @@ def _single_edges(paths: DataFrame) -> DataFrame:
     )
 
 
-def _lanes(keys: np.ndarray) -> np.ndarray:
-    """Deal a batch's rows of each key into lanes, a few at a time, starting with lane 0."""
-    order = np.argsort(keys)
-    sizes = np.diff(run_starts(keys[order]), append=len(keys))
-    lanes = np.empty(len(keys), dtype=np.int32)
-    lanes[order] = ranges(np.zeros_like(sizes), sizes) // _LANE_ROWS % _LANES
-    return lanes
+class _Lanes:
+    """Deals a task's rows of each key into lanes, a few at a time, starting with lane 0.
+
+    Recently repeated keys carry on where the last batch left off; any other starts over.
+    """
+
+    def __init__(self, key_type: type | str) -> None:
+        self._keys, self._dealt = np.empty(0, key_type), np.empty(0, np.int64)
+
+    def deal(self, keys: np.ndarray) -> np.ndarray:
+        order = np.argsort(keys)
+        firsts = run_starts(keys[order])
+        distinct, sizes = keys[order[firsts]], np.diff(firsts, append=len(keys))
+        _, here, there = np.intersect1d(distinct, self._keys, True, return_indices=True)
+        before, lanes = np.zeros_like(sizes), np.empty(len(keys), dtype=np.int32)
+        before[here] = self._dealt[there]
+        lanes[order] = ranges(before, sizes) // _LANE_ROWS % _LANES
+
+        dealt = before + sizes
+        self._keys = np.append(np.delete(self._keys, there), distinct[dealt > 1])[-_KEYS_IN_MIND:]
+        self._dealt = np.append(np.delete(self._dealt, there), dealt[dealt > 1])[-_KEYS_IN_MIND:]
+        return lanes
 
 
 def _occurs_again(key: str) -> Column:
@@ -206,6 +222,7 @@ def _flattened(lists: pa.ListArray, words: Words) -> np.ndarray:
 
 
 def _minimizers(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    lanes = _Lanes(np.int64)
     for batch in bounded(batches):
         words = Words.of(batch["text"])
         chosen, grams = _minimizer_of_each_kmer(words, words.hashes(), window)
@@ -213,13 +230,14 @@ def _minimizers(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
         rows, positions = words.locate(chosen)
         seeds = grams[chosen].view(np.int64)
         yield pa.record_batch(
-            [batch["source"].take(rows), positions, seeds, _lanes(seeds)],
+            [batch["source"].take(rows), positions, seeds, lanes.deal(seeds)],
             ["source", "position", "seed", "lane"],
         )
 
 
 def _edge_occurrences(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The k-mers whose minimizer is a seed, each with the `next` one if that is among them."""
+    lanes = _Lanes(np.int64)
     for batch in bounded(batches):
         words = Words.of(batch["text"])
         hashes = words.hashes()
@@ -231,13 +249,14 @@ def _edge_occurrences(batches: Iterator[pa.RecordBatch], window: int) -> Iterato
         rows, positions = words.locate(at)
         following[:-1] = np.where((np.diff(at) == 1) & (np.diff(rows) == 0), edges[1:], _NO_EDGE)
         yield pa.record_batch(
-            [batch["source"].take(rows), positions, edges, _lanes(edges), following],
+            [batch["source"].take(rows), positions, edges, lanes.deal(edges), following],
             ["source", "position", "edge", "lane", "next"],
         )
 
 
 def _read_paths(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """A digest of the words at each path's coordinates."""
+    lanes = _Lanes("S16")
     for batch in bounded(batches):
         words = Words.of(batch["text"])
         spaced = memoryview(b" ".join(words.data.split()) + b" ")
@@ -252,7 +271,7 @@ def _read_paths(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
                 "head": batch["heads"].flatten(),
                 "tail": batch["tails"].flatten(),
                 "digest": pa.array(digests, pa.binary()),
-                "lane": _lanes(np.array(digests, dtype="S16")),
+                "lane": lanes.deal(np.array(digests, dtype="S16")),
             }
         )
 

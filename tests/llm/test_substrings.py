@@ -2,6 +2,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from flowsieve.llm import queries, substrings
@@ -61,6 +62,13 @@ def test_odd_rows_copies_and_a_passage_in_many_documents(spark, no_broadcasts, m
     assert_as_brute_force(spark, odd_rows() + shared + copies + borderline, 35)
 
 
+def test_a_hot_key_moves_on_to_new_lanes_from_batch_to_batch():
+    lanes = substrings._Lanes(np.int64)
+    dealt = np.array([lanes.deal(np.array([7, 7, 7, 100 + n])) for n in range(8)])
+    assert Counter(dealt[:, :3].ravel().tolist()) == dict.fromkeys(range(6), 4)
+    assert not dealt[:, 3].any()
+
+
 def test_what_is_left_keeps_its_spacing(spark):
     rows = [(1, " a\tb  X Y\nZ c\r\nd "), (2, "X  Y Z"), (3, " untouched \n"), (4, None)]
     left = remove_repeated_spans(documents(spark, rows), 3).select("doc_id", "text")
