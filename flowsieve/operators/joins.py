@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ _PARTS_PER_TASK = 4
 _PARTS_PER_SKETCH = 16
 _SKETCH_SLOTS = 1024
 _STREAM_WAYS = 16
-_DIGEST, _SALT, _WAYS = "_key_digest", "_key_salt", "_key_ways"
+_DIGEST, _SALT = "_key_digest", "_key_salt"
 
 
 def row_bytes(table: DataFrame) -> Column:
@@ -60,19 +61,11 @@ def salted_join(
     that have a hot key are repeated. A stream cannot be measured ahead, so all its keys are split.
     """
     rows, table = _with_digest(rows, key), _with_digest(table, key)
-    if rows.isStreaming:
-        ways = F.lit(_STREAM_WAYS)
-    elif hot := _hot_digests(rows):
-        listed = ", ".join(f"({digest}L, {ways}L)" for digest, ways in hot.items())
-        splits = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS hot({_DIGEST}, {_WAYS})"))
-        rows, table = rows.join(splits, _DIGEST, "left"), table.join(splits, _DIGEST, "left")
-        ways = F.coalesce(_WAYS, F.lit(1))
-    else:
-        return _routed_join(rows, table, key, [_DIGEST], how)
+    ways = F.lit(_STREAM_WAYS) if rows.isStreaming else _ways(_hot_digests(rows))
     # A salt that might be null would make Spark add a filter that computes the key a second time.
     rows = rows.withColumn(_SALT, F.zeroifnull(F.pmod(F.xxhash64(packed(spread_by)), ways)))
     table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return _routed_join(rows.drop(_WAYS), table.drop(_WAYS), key, [_DIGEST, _SALT], how)
+    return _routed_join(rows, table, key, [_DIGEST, _SALT], how)
 
 
 def wide_key_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -101,6 +94,15 @@ def _routed_join(
     return joined.drop(*route, *theirs.values())
 
 
+def _ways(hot: Mapping[int, int]) -> Column:
+    """Each row's number of parts, rounded up to a power of two so that a few sets hold all keys."""
+    sets = defaultdict(list)
+    for digest, ways in hot.items():
+        sets[1 << (ways - 1).bit_length()].append(f"{digest}L")
+    cases = "".join(f"WHEN {_DIGEST} IN ({', '.join(keys)}) THEN {n} " for n, keys in sets.items())
+    return F.expr(f"CASE {cases} ELSE 1 END" if cases else "1")
+
+
 def _hot_digests(rows: DataFrame) -> dict[int, int]:
     """Into how many parts to cut each frequent key, so that none fills over a quarter of a task.
 
