@@ -61,13 +61,18 @@ def frequent_values(
     slots, listed = int(3.5 / error) + 1, int(1 / (share - error)) + 1
     return (
         numeric_cells(df, columns, column(target).alias("label"))
-        .groupBy("position", "label")
+        .groupBy("position", "label", F.spark_partition_id() % _LANES)
         .agg(
             F.count("*").alias("class_rows"),
             # Adding zero turns a negative zero into the same item as zero.
-            F.expr(f"approx_top_k(value + 0D, {listed}, {slots})").alias("items"),
+            F.expr(f"approx_top_k_accumulate(value + 0D, {slots})").alias("sketch"),
+        )
+        .groupBy("position", "label")
+        .agg(
+            F.sum("class_rows").alias("class_rows"),
+            F.expr(f"approx_top_k_combine(sketch, {slots})").alias("sketch"),
         )
-        .select("*", F.inline("items"))
+        .select("*", F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")))
         .where(F.col("item").isNotNull() & (F.col("count") >= share * F.col("class_rows")))
         .select(
             F.lit(list(columns))[F.col("position")].alias("column_name"),

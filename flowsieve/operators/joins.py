@@ -16,8 +16,7 @@ BROADCAST_BYTES = 32 << 20
 
 _FIELD_BYTES = 16
 _PARTS_PER_TASK = 4
-_PARTS_PER_SKETCH = 16
-_SKETCH_SLOTS = 1024
+_SAMPLED_PER_PART = 256
 _STREAM_WAYS = 16
 _DIGEST, _SALT = "_key_digest", "_key_salt"
 
@@ -106,17 +105,11 @@ def _ways(hot: Mapping[int, int]) -> Column:
 def _hot_digests(rows: DataFrame) -> dict[int, int]:
     """Into how many parts to cut each frequent key, so that none fills over a quarter of a task.
 
-    There can be only four such keys per shuffle partition. The keys are dealt out to as many
-    sketches as that number calls for, so no task has to merge them all.
+    There can be only about four such keys per shuffle partition. Like Spark's range partitioning,
+    this goes by a sample that grows with the partitions. It affects the balance, never a result.
     """
     parts = _PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most_frequent = F.expr(f"approx_top_k({_DIGEST}, {8 * _PARTS_PER_SKETCH}, {_SKETCH_SLOTS})")
-    lanes = (
-        rows.groupBy(F.pmod(_DIGEST, F.lit(math.ceil(parts / _PARTS_PER_SKETCH))))
-        .agg(F.count("*").alias("n_rows"), most_frequent.alias("frequent"))
-        .collect()
-    )
-    n_rows = sum(lane.n_rows for lane in lanes)
-    frequent = (pair for lane in lanes for pair in lane.frequent)
-    ways = {key: min(count, math.ceil(parts * count / n_rows)) for key, count in frequent}
-    return {key: n for key, n in ways.items() if n > 1}
+    part_rows = max(rows.count() / parts, 1.0)
+    share = min(_SAMPLED_PER_PART / part_rows, 1.0)
+    ways = F.ceil(F.count("*") / (share * part_rows)).alias("ways")
+    return dict(rows.sample(share, seed=0).groupBy(_DIGEST).agg(ways).where("ways > 1").collect())
