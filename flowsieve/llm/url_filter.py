@@ -44,6 +44,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
         changes.dropna(subset=["list_name", "pattern", "dated"])
         .where(F.col("verdict").isin("block", "allow") & (F.size(_labels(pattern)) > 0))
         .select(entry.alias("entry"), (-F.unix_micros(_instant("dated"))).alias("ago"), "action")
+        .distinct()
     )
     added, removed = (usable.where(F.col("action") == action) for action in ("add", "remove"))
     # With time reversed, the latest removal is the first that follows the addition.
