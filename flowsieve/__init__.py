@@ -2,5 +2,5 @@
 
 from flowsieve.roles import RAW_FLOWS, STORED_FLOWS, ColumnRoles
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 __all__ = ["RAW_FLOWS", "STORED_FLOWS", "ColumnRoles", "__version__"]

@@ -12,7 +12,7 @@ from flowsieve.sources.folders import VersionedFolder, read_json, write_json
 
 
 class VersionMismatchError(RuntimeError):
-    """The state was saved by another version of the library, which may encode differently."""
+    """The state was saved by another version of flowsieve or Spark, which may encode otherwise."""
 
 
 def software_versions(spark: SparkSession) -> dict[str, str]:
@@ -40,11 +40,9 @@ def write_state(state: FittedState, path: str) -> None:
 def read_state(spark: SparkSession, path: str) -> FittedState:
     """Read what `write_state` wrote. Every way of loading passes through this version check."""
     description = read_json(spark, f"{path}/state.json")
-    saved_by = description["versions"]["flowsieve"]
-    if saved_by != flowsieve.__version__:
-        raise VersionMismatchError(
-            f"{path} was saved by flowsieve {saved_by}, not {flowsieve.__version__}; fit it again"
-        )
+    saved_by, running = map(_release, (description["versions"], software_versions(spark)))
+    if saved_by != running:
+        raise VersionMismatchError(f"{path} was saved by {saved_by}, not {running}; fit it again")
     numbers = spark.read.schema(STATS_SCHEMA).parquet(f"{path}/numbers").collect()
     return FittedState(
         numbers=description["numbers"],
@@ -64,3 +62,9 @@ def save_state(state: FittedState, artifacts_dir: str) -> None:
 def load_state(spark: SparkSession, artifacts_dir: str) -> FittedState:
     """The current state of an artifacts folder. The training data is not needed."""
     return read_state(spark, VersionedFolder(spark, artifacts_dir).latest())
+
+
+def _release(versions: dict[str, str]) -> str:
+    """Spark's patch releases keep the meaning of its expressions, so they count as one."""
+    major, minor, *_ = versions["spark"].split(".")
+    return f"flowsieve {versions['flowsieve']} on Spark {major}.{minor}"

@@ -1,6 +1,5 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 

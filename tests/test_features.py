@@ -152,8 +152,12 @@ def test_transforming_needs_no_shuffle_and_no_python(spark, sample_dir, artifact
     assert "partitioning" not in plan and "Python" not in plan
 
 
-def test_state_of_another_version_is_refused(spark, artifacts_dir, monkeypatch):
-    monkeypatch.setattr("flowsieve.__version__", "99.0.0")
+@pytest.mark.parametrize("changed", ["flowsieve", "spark"])
+def test_state_of_another_version_is_refused(spark, artifacts_dir, monkeypatch, changed):
+    if changed == "spark":
+        monkeypatch.setattr(spark, "version", "99.0.0")
+    else:
+        monkeypatch.setattr("flowsieve.__version__", "99.0.0")
     with pytest.raises(VersionMismatchError):
         load_transformer(spark, artifacts_dir, "preprocess_tree")
 
