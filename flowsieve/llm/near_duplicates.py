@@ -31,6 +31,7 @@ BLOCK_BYTES = 4 << 20
 
 # Each document weighs this much besides its text, which bounds the pairs within a block.
 _DOCUMENT_BYTES = 2048
+_BLOCKS_PER_ROW = 256
 _MEETING = ["low_block", "high_block"]
 
 
@@ -99,7 +100,6 @@ def _connect(
         .join(texts, "doc_id"),
         "candidates",
     )
-    sizes = candidates.select("doc_id", "n_bytes")
 
     def link(meeting: pa.Table) -> pa.Table:
         return link_documents(meeting, similarity)
@@ -113,24 +113,26 @@ def _connect(
     components = connected_components(links_at(_seats_with_leaders(blocks)), steps)
 
     labelled = blocks.join(components.toDF("doc_id", "found"), "doc_id", "left").select(
-        "doc_id", "block", F.coalesce("found", "doc_id").alias("component")
+        "doc_id", "n_bytes", "block", F.coalesce("found", "doc_id").alias("component")
     )
     unsettled = _open_members(members.drop("leader").join(labelled, "doc_id"), steps)
     if unsettled is not None:
-        blocks = _cut_into_blocks(unsettled.join(sizes, "doc_id"), block_bytes)
-        seats = _seats_across_blocks(unsettled.join(blocks.select("doc_id", "block"), "doc_id"))
+        blocks = steps.store(_cut_into_blocks(unsettled, block_bytes), "blocks")
+        seats = _seats_across_blocks(unsettled, blocks, steps)
         components = connected_components(components.union(links_at(seats)), steps)
     return components.toDF("doc_id", "component")
 
 
 def _cut_into_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Each document's smallest `leader` and its `block`, in the order of leader and component."""
-    weighed = docs.groupBy("doc_id", "component").agg(
-        F.min("leader").alias("leader"), (F.max("n_bytes") + _DOCUMENT_BYTES).alias("weight")
+    weighed = (
+        docs.groupBy("doc_id", "component")
+        .agg(F.min("leader").alias("leader"), F.max("n_bytes").alias("n_bytes"))
+        .withColumn("weight", F.col("n_bytes") + _DOCUMENT_BYTES)
     )
     order = [F.asc(name) for name in ("leader", "component", "doc_id")]
     return running_totals(weighed, [], order, ["weight"]).selectExpr(
-        "doc_id", "leader", f"(running_weight - weight) DIV {block_bytes} AS block"
+        *weighed.columns[:-1], f"(running_weight - weight) DIV {block_bytes} AS block"
     )
 
 
@@ -157,21 +159,35 @@ def _open_members(members: DataFrame, steps: Steps) -> DataFrame | None:
     return steps.store(salted_join(members.drop("block"), buckets, "bucket", ["doc_id"]), "open")
 
 
-def _seats_across_blocks(members: DataFrame) -> DataFrame:
-    """Seat a document wherever its block meets one with another component in a bucket of its."""
-    parts = members.groupBy("bucket", "block").agg(
-        F.when(F.min("component") == F.max("component"), F.min("component")).alias("only"),
-        F.collect_list("doc_id").alias("docs"),
+def _seats_across_blocks(members: DataFrame, blocks: DataFrame, steps: Steps) -> DataFrame:
+    """Seat a document wherever its block meets one with another component in a bucket of its.
+
+    The blocks that hold just one and the same component of a bucket form a camp, and so do those
+    that hold several. Camps are matched before blocks are, so a settled group is never paired up.
+    """
+    only = F.when(F.min("component") == F.max("component"), F.min("component"))
+    parts = steps.store(
+        members.join(blocks, ["doc_id", "component"])
+        .groupBy("bucket", "block")
+        .agg(only.alias("only"), F.collect_list("doc_id").alias("docs"))
+        .select(F.struct("bucket", "only").alias("camp"), "block", "docs"),
+        "bucket-parts",
     )
-    # Blocks that hold just the same component need not meet, so they are matched as one.
-    kinds = parts.groupBy("bucket", F.col("only").alias("theirs")).agg(
+    stretch = F.expr(f"block DIV {_BLOCKS_PER_ROW}").alias("stretch")
+    theirs = parts.groupBy("camp.bucket", "camp.only", stretch).agg(
         F.collect_list("block").alias("others")
     )
+    opponents = (
+        parts.select("camp", "camp.bucket")
+        .distinct()
+        .join(theirs, "bucket")
+        .where("coalesce(camp.only != only, true)")
+    )
     return (
-        parts.join(kinds, "bucket")
-        .where(F.coalesce(F.col("only") != F.col("theirs"), F.lit(True)))
-        .select("block", "docs", F.explode("others").alias("other"))
-        .groupBy("block", "other")
+        salted_join(parts, opponents, "camp", ["block"])
+        .repartition("block", "stretch")
+        .withColumn("other", F.explode("others"))
+        .groupBy("block", "stretch", "other")
         .agg(F.flatten(F.collect_list("docs")).alias("docs"))
         .select(
             "block",
@@ -179,5 +195,5 @@ def _seats_across_blocks(members: DataFrame) -> DataFrame:
             F.greatest("block", "other").alias("high_block"),
             F.explode(F.array_distinct("docs")).alias("doc_id"),
         )
-        .join(members.select("doc_id", "component").distinct(), "doc_id")
+        .join(blocks.select("doc_id", "component"), "doc_id")
     )
