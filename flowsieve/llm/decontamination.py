@@ -29,7 +29,7 @@ from flowsieve.llm.batches import (
     run_starts,
     window_minima,
 )
-from flowsieve.llm.expressions import record
+from flowsieve.llm.expressions import bind, record
 from flowsieve.llm.steps import lasting
 from flowsieve.operators.joins import balanced_join, broadcast_if_small
 from flowsieve.session import send_with_tasks
@@ -63,6 +63,7 @@ def find_contamination(
             partial(_test_fingerprints, window=window, gram=gram),
             f"item_id {item_type}, {_FINGERPRINT}",
         )
+        .drop("position")
         .distinct()
     )
     per_length = dict(tests.groupBy("length").count().collect())
@@ -118,16 +119,15 @@ def _extended_hits(training: DataFrame, tests: DataFrame) -> DataFrame:
         equal = F.zip_with(ours, theirs, lambda a, b: a.eqNullSafe(b))
         return F.zeroifnull(F.array_position(F.array_append(equal, False), False) - 1).cast("int")
 
-    renamed = {side: f"test_{side}" for side in ("before", "onward")}
-    tests = tests.drop("position").withColumnsRenamed(renamed)
-    left, right, position = F.col("left"), F.col("right"), F.col("position")
-    return (
-        balanced_join(training.drop("length"), tests, "fingerprint", ["row", "position"])
-        .withColumns({"left": shared_words("before"), "right": shared_words("onward")})
-        .where(left + right >= F.col("length"))
-        .withColumn("span", record(first=position - left, last=position + right - 1))
-        .select("row", "item_id", "span")
-    )
+    def filling(shared: Column) -> Column:
+        left, right, position = shared["left"], shared["right"], F.col("position")
+        span = record(first=position - left, last=position + right - 1)
+        return F.when(left + right >= F.col("length"), F.array(span))
+
+    tests = tests.withColumnsRenamed({side: f"test_{side}" for side in ("before", "onward")})
+    pairs = balanced_join(training.drop("length"), tests, "fingerprint", ["row", "position"])
+    spans = bind(record(left=shared_words("before"), right=shared_words("onward")), filling)
+    return pairs.select("row", "item_id", F.explode(spans).alias("span"))
 
 
 def _screen(tests: DataFrame, n_fingerprints: int) -> np.ndarray:

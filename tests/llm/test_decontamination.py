@@ -82,6 +82,10 @@ def test_a_benchmark_too_large_for_screen_and_broadcast(spark, no_broadcasts, mo
     assert_as_brute_force(spark, rows, [(1, prose("hot", 30)), (2, prose("cold", 900))])
 
 
+def test_a_repetitive_item_does_not_meet_a_repetitive_text_at_every_pair_of_places(spark):
+    assert_as_brute_force(spark, [(1, "a " * 20_000)], [(1, "a " * 20_000)])
+
+
 def test_empty_tables(spark):
     assert_as_brute_force(spark, [], [(1, prose(1))])
     assert_as_brute_force(spark, [(1, prose(1))], [])
