@@ -13,7 +13,7 @@ from flowsieve.functions.columns import named
 SPACE = r"\x20\x09-\x0D"
 ASCII_MARKS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 
-_SCAN_CHUNK = 256
+_SCAN_CHUNK = 64
 
 
 def whole_text() -> Column:

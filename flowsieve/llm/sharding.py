@@ -19,7 +19,7 @@ from flowsieve.functions.columns import packed
 from flowsieve.llm.expressions import bind, record
 from flowsieve.sources.folders import VersionedFolder
 
-_DOUBLE_ROUNDS = 3
+_TURNS = 6
 _BUCKETS_PER_TASK = 16
 
 
@@ -66,7 +66,7 @@ class Permutation:
                 return record(left=F.pmod(right - noise, self._side), right=left)
             return record(left=right, right=F.pmod(left + noise, self._side))
 
-        keys = sorted(range(2 * _DOUBLE_ROUNDS), reverse=backward)
+        keys = sorted(range(_TURNS), reverse=backward)
         halves = record(left=_quotient(value, self._side), right=value % self._side)
         return F.aggregate(F.lit(keys), halves, turn, lambda h: h["left"] * self._side + h["right"])
 
