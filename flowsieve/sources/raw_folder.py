@@ -86,7 +86,7 @@ class RawFolder:
         in_file = Window.partitionBy("uri")
         before = F.sum("n_lines").over(in_file.orderBy("start")) - F.col("n_lines")
         numbered = checkpoint(
-            _examine(cuts, _survey, "n_lines long, quoted boolean")
+            _examine(cuts, _scout, "n_lines long, quoted boolean")
             .withColumns({"lines_before": before, "quoted": F.bool_or("quoted").over(in_file)})
             .where(~(F.col("quoted") & F.lit(mind_quotes)))
             .drop("n_lines", "quoted")
@@ -171,7 +171,7 @@ def _outline(block: Block) -> tuple[int, str | None]:
     return sum(map(count_lines, block.texts())), header
 
 
-def _survey(block: Block) -> tuple[int, bool]:
+def _scout(block: Block) -> tuple[int, bool]:
     parts = [(count_lines(text), b'"' in text) for text in block.texts()]
     return sum(n_lines for n_lines, _ in parts), any(quoted for _, quoted in parts)
 
