@@ -1,19 +1,25 @@
 """Running totals and ranks over groups of any size.
 
 A window partitioned by the group alone would sort the whole group in one task. Here the rows are
-cut into ordered blocks of similar size; each block is summed on its own and then shifted by the
-totals of the blocks before it.
+cut into ordered blocks of similar size; each block is summed where it is stored and then shifted
+by the totals of the blocks before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import column, quoted
 from flowsieve.operators.joins import broadcast_if_small
+from flowsieve.session import send_with_tasks
 from flowsieve.sources.scratch import checkpoint
 
+send_with_tasks(__name__)
+
 _BLOCK, _PART = "_block", "_block_and_group"
 
 
@@ -22,33 +28,35 @@ def running_totals(
 ) -> DataFrame:
     """For each amount, add `running_<amount>` (this row included) and its group's `all_<amount>`.
 
-    No two rows of a group may tie in `order`; aggregate ties first.
+    Amounts are whole numbers and never null. No two rows of a group may tie in `order`; aggregate
+    ties first.
     """
     group = [column(name) for name in by]
     # Block borders come from a sample, so every reader below must see one stored outcome of it.
-    blocks = checkpoint(
-        df.repartitionByRange(*group, *order).withColumn(_BLOCK, F.spark_partition_id())
-    )
-    n_blocks, part = blocks.rdd.getNumPartitions(), [_BLOCK, *group]
-    if n_blocks <= 1:
-        return _accumulate(blocks, part, order, amounts).drop(_BLOCK)
+    ordered = df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    blocks = checkpoint(ordered.withColumn(_BLOCK, F.spark_partition_id()))
+    if blocks.rdd.getNumPartitions() <= 1:
+        return _accumulate(blocks.coalesce(1), group, order, amounts).drop(_BLOCK)
 
+    part = [_BLOCK, *group]
     sums = blocks.groupBy(*part).agg(*(F.sum(name).alias(name) for name in amounts))
-    offsets = broadcast_if_small(checkpoint(_accumulate(sums, group, [F.asc(_BLOCK)], amounts)))
-    offsets = offsets.withColumn(_PART, F.struct(*part)).selectExpr(
-        _PART,
-        *(f"running_{name} - {name} AS before_{name}" for name in amounts),
-        *(f"all_{name} AS overall_{name}" for name in amounts),
+    # Tasks sum straight through their block, so its earlier groups are taken off again.
+    in_block = Window.partitionBy(_BLOCK).orderBy(*part)
+    offsets = _accumulate(sums, group, [F.asc(_BLOCK)], amounts).select(
+        *part,
+        *((F.col(f"running_{n}") - F.sum(n).over(in_block)).alias(f"shift_{n}") for n in amounts),
+        *(f"all_{name}" for name in amounts),
     )
-    # Hashing would pile several blocks into some tasks; this gives each task exactly one.
-    within = _accumulate(blocks.repartitionById(n_blocks, _BLOCK), part, order, amounts)
+    offsets = broadcast_if_small(checkpoint(offsets)).withColumn(_PART, F.struct(*part))
+    layout = blocks.withColumns({f"running_{name}": F.lit(0).cast("long") for name in amounts})
     return (
-        within.withColumn(_PART, F.struct(*part))
-        .join(offsets, _PART)
+        blocks.mapInArrow(partial(_sum_through, amounts), layout.schema)
+        .withColumn(_PART, F.struct(*part))
+        .join(offsets.drop(_BLOCK, *by), _PART)
         .selectExpr(
             *map(quoted, df.columns),
-            *(f"before_{name} + running_{name} AS running_{name}" for name in amounts),
-            *(f"overall_{name} AS all_{name}" for name in amounts),
+            *(f"shift_{name} + running_{name} AS running_{name}" for name in amounts),
+            *(f"all_{name}" for name in amounts),
         )
     )
 
@@ -69,3 +77,15 @@ def _accumulate(
     return df.withColumns(
         {f"{kind}_{name}": F.sum(name).over(w) for kind, w in frames.items() for name in amounts}
     )
+
+
+def _sum_through(
+    amounts: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add the running sums of whole-number amounts over all of a task's rows."""
+    carried = dict.fromkeys(amounts, 0)
+    for batch in batches:
+        for name in amounts:
+            sums = carried[name] + np.cumsum(batch[name].to_numpy(), dtype=np.int64)
+            batch, carried[name] = batch.append_column(f"running_{name}", pa.array(sums)), sums[-1]
+        yield batch
