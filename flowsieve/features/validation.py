@@ -15,11 +15,12 @@ class FeatureValidationError(ValueError):
 
 
 def validate_transformers(
-    splits: DataFrame, transformers: Mapping[str, FeatureTransformer]
+    splits: DataFrame, transformers: Mapping[str, FeatureTransformer], *also: Column
 ) -> dict[str, list[Row]]:
     """Apply all transformers to all rows in one scan, and raise unless their output is sound.
 
-    Returns, per transformer and `split`, the `n_rows` and those with a `missing` value.
+    Returns, per transformer and `split`, the `n_rows` and those with a `missing` value, and
+    any aggregates that should `also` come from this scan.
     """
     findings = []
     for name, transformer in transformers.items():
@@ -32,7 +33,7 @@ def validate_transformers(
                 F.count_if(F.size(features) != len(transformer.features)).alias("misshapen"),
             )
         )
-    found = splits.groupBy("split").agg(F.inline(F.array(*findings))).collect()
+    found = splits.groupBy("split").agg(F.inline(F.array(*findings)), *also).collect()
     _require_none("missing values", ((row.name, row.split) for row in found if row.missing))
     _require_none("other features", ((row.name, row.split) for row in found if row.misshapen))
     return {name: [row for row in found if row.name == name] for name in transformers}

@@ -19,10 +19,12 @@ from flowsieve.roles import ColumnRoles
 from flowsieve.sources.tables import small_table
 
 
-def record_counts(train: DataFrame, test: DataFrame, roles: ColumnRoles) -> DataFrame:
-    """Each distinct record with its copies `in_train` and `in_test`."""
+def record_counts(
+    train: DataFrame, test: DataFrame, roles: ColumnRoles, *also: Column
+) -> DataFrame:
+    """Each distinct record with its copies `in_train` and `in_test`, and aggregates in `also`."""
     sides = (F.count_if(F.col("src") == src).alias(f"in_{src}") for src in ("train", "test"))
-    return by_record(nan_to_null(stack(train=train, test=test)), roles).agg(*sides)
+    return by_record(nan_to_null(stack(train=train, test=test)), roles).agg(*sides, *also)
 
 
 def record_overlap(train: DataFrame, test: DataFrame, roles: ColumnRoles) -> DataFrame:

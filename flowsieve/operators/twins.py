@@ -18,8 +18,15 @@ from flowsieve.operators.duplicates import (
     record_key,
     unpack_pattern,
 )
-from flowsieve.operators.joins import fits_broadcast, salted_join, stored_for_joins, wide_key_join
+from flowsieve.operators.joins import (
+    BROADCAST_BYTES,
+    fits_broadcast,
+    salted_join,
+    stored_for_joins,
+    wide_key_join,
+)
 from flowsieve.roles import ColumnRoles
+from flowsieve.session import input_bytes
 
 _DIGEST, _RECORD = "_pattern_digest", "_record"
 
@@ -27,7 +34,9 @@ _DIGEST, _RECORD = "_pattern_digest", "_record"
 def remove_twins(train: DataFrame, holdout: DataFrame, roles: ColumnRoles) -> DataFrame:
     """The rows of `train`, copies included, whose pattern is not in the hold-out."""
     rows, patterns = _comparable(train, holdout, roles)
-    if fits_broadcast(holdout.selectExpr(*map(quoted, roles.predictors(train)))):
+    predictors = holdout.selectExpr(*map(quoted, roles.predictors(train)))
+    # Files that are too large already need not be read to measure their rows.
+    if input_bytes(holdout) <= BROADCAST_BYTES and fits_broadcast(predictors):
         marked = wide_key_join(rows, F.broadcast(patterns), PATTERN, "left")
     else:
         marked = salted_join(rows, patterns, PATTERN, [roles.row_id], "left")

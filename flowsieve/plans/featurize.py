@@ -14,7 +14,6 @@ from flowsieve.features.validation import validate_transformers
 from flowsieve.functions.columns import digest
 from flowsieve.operators.splitting import training_rows
 from flowsieve.roles import ColumnRoles
-from flowsieve.session import run_together
 from flowsieve.sources.folders import VersionedFolder, write_json
 from flowsieve.sources.lineage import RAW_FILES, write_raw_files
 
@@ -33,21 +32,20 @@ def fit_artifacts(
     files behind it, are recorded as lineage.
     """
     spark = splits.sparkSession
-    fitted, fingerprints = run_together(
-        spark,
-        lambda: FittedState.fit(training_rows(splits), roles),
-        lambda: split_fingerprints(splits),
-    )
+    fitted = FittedState.fit(training_rows(splits), roles)
     with VersionedFolder(spark, artifacts_dir).publish() as path:
         write_state(fitted, path)
         state = read_state(spark, path)
         transformers = {name: artifact.build(state) for name, artifact in ARTIFACTS.items()}
-        findings = validate_transformers(splits, transformers)
+        # A sum of hashes depends neither on the order of the rows nor on their files.
+        checksum = F.sum(digest(splits.columns).cast("decimal(28)")).alias("checksum")
+        findings = validate_transformers(splits, transformers, checksum)
+        sums = sorted((row.split, int(row.checksum)) for row in findings["preprocess_linear"])
 
         manifest = {
             "versions": software_versions(spark),
             "random_state": seed,
-            "split_fingerprints": fingerprints,
+            "split_fingerprints": {split: f"{value % 2**64:016x}" for split, value in sums},
             "artifacts": {name: _describe(name, transformers, findings) for name in ARTIFACTS},
         }
         if raw_files is not None:
@@ -59,13 +57,6 @@ def fit_artifacts(
     return manifest
 
 
-def split_fingerprints(splits: DataFrame) -> dict[str, str]:
-    """A checksum of each split's rows that does not depend on their order or their files."""
-    checksum = F.sum(digest(splits.columns).cast("decimal(28)"))
-    sums = splits.groupBy("split").agg(checksum).collect()
-    return {split: f"{int(value) % 2**64:016x}" for split, value in sorted(sums)}
-
-
 def _describe(
     name: str, transformers: Mapping[str, FeatureTransformer], findings: Mapping[str, list[Row]]
 ) -> dict[str, Any]:

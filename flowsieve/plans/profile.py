@@ -1,24 +1,19 @@
 """The read-only audit of a raw train and test pair, on which the cleaning decisions rest."""
 
 from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import as_rows
-from flowsieve.functions.metrics import ratio, total
+from flowsieve.defaults import LEAK_THRESHOLDS
+from flowsieve.functions.columns import column, for_each, named
+from flowsieve.functions.metrics import total
 from flowsieve.operators.cleaning import text_columns
-from flowsieve.operators.leaks import threshold_sweep
+from flowsieve.operators.duplicates import unpack_pattern
 from flowsieve.operators.levels import category_cardinality, compare_levels, sorted_levels
 from flowsieve.operators.overlap import record_counts
-from flowsieve.operators.profile import (
-    class_balance,
-    class_values,
-    histogram,
-    missing_profile,
-    top_values,
-)
-from flowsieve.operators.reshape import for_both
+from flowsieve.operators.profile import CLASS_NAMES, class_values, histogram, top_values
 from flowsieve.roles import RAW_FLOWS, ColumnRoles
 from flowsieve.session import run_together
 from flowsieve.sources.folders import VersionedFolder, write_json
@@ -28,6 +23,8 @@ from flowsieve.sources.tables import small_table, write_report
 _SIDES = ("train", "test")
 _WHOLE_TABLE = "*"
 _SUMMARY_SCHEMA = "measure string, src string, column_name string, value double"
+_MISSING_FIELDS = ("src", "column_name", "missing", "missing_attacks", "share", "position")
+_DUPLICATE_FIELDS = ("src", "rows", "duplicates", "duplicate_share", "overlap")
 
 Sections = dict[str, list[dict]]
 
@@ -42,17 +39,17 @@ def profile(
     values, duplicates, cardinality, and the top values, histograms and rules of the leak columns.
     """
     train, test = roles.admit(train), roles.admit(test)
-    spark, target = train.sparkSession, roles.target
+    spark = train.sparkSession
+    leaks = [name for name in roles.leaks if name in roles.numbers(train)]
     with VersionedFolder(spark, report_dir).publish() as path:
-        parts = run_together(
+        counted, levels, values = run_together(
             spark,
-            lambda: _collect(class_balance=class_balance(train, test, target)),
-            lambda: _collect(missing=for_both(train, test, missing_profile, target)),
-            lambda: _collect(duplicates=_duplicates(train, test, roles)),
+            lambda: _record_sections(train, test, roles),
             lambda: _level_sections(train, test, roles, path),
-            lambda: _leak_sections(train, roles),
+            lambda: checkpoint(class_values(train, leaks, roles.target)) if leaks else None,
         )
-        sections = {name: rows for part in parts for name, rows in part.items()}
+        evidence = _leak_sections(values, leaks[0], counted) if leaks else {"leak_rules": []}
+        sections = counted | levels | evidence
         write_json(spark, f"{path}/report.json", {"columns": train.columns, **sections})
         measures = [(*key, float(value)) for *key, value in _measures(train, test, sections)]
         summary = small_table(spark, measures, _SUMMARY_SCHEMA)
@@ -63,22 +60,52 @@ def _collect(**tables: DataFrame) -> Sections:
     return {name: [row.asDict() for row in sorted(df.collect())] for name, df in tables.items()}
 
 
-def _duplicates(train: DataFrame, test: DataFrame, roles: ColumnRoles) -> DataFrame:
-    """Surplus copies within each table and rows shared with the other, from a single shuffle."""
-
-    def side(src: str, other: str) -> dict[str, str | Column]:
-        n_rows = total(f"in_{src}")
-        surplus = n_rows - F.count_if(F.col(f"in_{src}") > 0)
-        return {
-            "src": src,
-            "rows": n_rows,
-            "duplicates": surplus,
-            "duplicate_share": ratio(surplus, n_rows),
-            "overlap": total(f"in_{src}", F.col(f"in_{other}") > 0),
-        }
+def _record_sections(train: DataFrame, test: DataFrame, roles: ColumnRoles) -> Sections:
+    """Class balance, missing values, copies and shared rows of both tables, from a single pass."""
+    columns, label = roles.record(train), column(roles.target)
+    no_id = column(roles.row_id).isNull()
+    no_ids = {f"{src}_no_id": F.count_if((F.col("src") == src) & no_id) for src in _SIDES}
+    records = record_counts(train, test, roles, *named(**no_ids))
+    records = unpack_pattern(records, [*columns, "in_train", "in_test", *no_ids])
+    sums = {name: total(name) for name in no_ids}
+    for src, other in (_SIDES, _SIDES[::-1]):
+        sums[f"{src}_rows"] = total(f"in_{src}")
+        sums[f"{src}_records"] = F.count_if(F.col(f"in_{src}") > 0)
+        sums[f"{src}_overlap"] = total(f"in_{src}", F.col(f"in_{other}") > 0)
+
+    # Records are summed by which of their cells are missing, and only then by column. A last
+    # place, which is always set, gives the totals.
+    gaps = F.expr(f"concat({for_each('IF({c} IS NULL, "1", "0")', columns)}, '1') AS gaps")
+    tallies = (
+        records.groupBy(F.when(label.isin(*CLASS_NAMES), label.cast("int")).alias("label"), gaps)
+        .agg(*named(**sums))
+        .select("*", F.posexplode(F.split("gaps", "")).alias("place", "is_gap"))
+        .where("is_gap = '1'")
+        .groupBy("label", "place")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .collect()
+    )
 
-    sides = [side("train", "test"), side("test", "train")]
-    return record_counts(train, test, roles).select(as_rows(sides))
+    def tally(name: str, place: int = len(columns), label: int | None = None) -> int:
+        return sum(t[name] for t in tallies if t.place == place and label in (None, t.label))
+
+    balance = [{"label": value, "class_name": name} for value, name in CLASS_NAMES.items()]
+    sections = {"class_balance": balance, "missing": [], "duplicates": []}
+    for src in _SIDES:
+        rows = partial(tally, f"{src}_rows")
+        whole, surplus = max(rows(), 1), rows() - tally(f"{src}_records")
+        for entry in balance:
+            count = rows(label=entry["label"])
+            entry |= {f"{src}_rows": count, f"{src}_share": count / whole}
+        missing = {name: partial(rows, place) for place, name in enumerate(columns)}
+        missing[roles.row_id] = partial(tally, f"{src}_no_id")
+        ranked = sorted((-count(), name, count) for name, count in missing.items() if count())
+        for position, (_, name, count) in enumerate(ranked, 1):
+            found = src, name, count(), count(label=1), count() / whole, position
+            sections["missing"].append(dict(zip(_MISSING_FIELDS, found, strict=True)))
+        found = src, rows(), surplus, surplus / whole, tally(f"{src}_overlap")
+        sections["duplicates"].append(dict(zip(_DUPLICATE_FIELDS, found, strict=True)))
+    return sections
 
 
 def _level_sections(train: DataFrame, test: DataFrame, roles: ColumnRoles, path: str) -> Sections:
@@ -88,17 +115,34 @@ def _level_sections(train: DataFrame, test: DataFrame, roles: ColumnRoles, path:
     return _collect(cardinality=category_cardinality(compared, columns))
 
 
-def _leak_sections(train: DataFrame, roles: ColumnRoles) -> Sections:
-    leaks = [name for name in roles.leaks if name in roles.numbers(train)]
-    if not leaks:
-        return {"leak_rules": []}
-    values = checkpoint(class_values(train, leaks, roles.target))
-    rules = threshold_sweep(train, leaks[0], roles.target)
-    return _collect(
-        leak_rules=rules.withColumn("column_name", F.lit(leaks[0])),
-        leak_top_values=top_values(values),
-        leak_histograms=histogram(values),
+def _leak_sections(values: DataFrame, leak: str, counted: Sections) -> Sections:
+    """The evidence on the leak columns, from their `class_values` and the sizes of the classes."""
+    own = values.where(F.col("column_name") == leak)
+    flagged = [
+        F.array(*(total("n_rows", F.expr(f"label = {n} AND value >= {t}")) for n in CLASS_NAMES))
+        for t in LEAK_THRESHOLDS
+    ]
+    outcomes, commonest, histograms = run_together(
+        values.sparkSession,
+        own.agg(*flagged).first,
+        lambda: _collect(leak_top_values=top_values(values)),
+        lambda: _collect(leak_histograms=histogram(values)),
     )
+    n_rows, n_normal = counted["duplicates"][0]["rows"], counted["class_balance"][0]["train_rows"]
+    correct = [n_normal - normal + attacks for normal, attacks in outcomes]
+    rules = [
+        {
+            "n_rows": n_rows,
+            "threshold": threshold,
+            "flagged": sum(outcomes[place]),
+            "correct": correct[place],
+            "accuracy": correct[place] / max(n_rows, 1),
+            "is_best": place == correct.index(max(correct)) and correct[place] > 0,
+            "column_name": leak,
+        }
+        for place, threshold in enumerate(LEAK_THRESHOLDS)
+    ]
+    return {"leak_rules": rules} | commonest | histograms
 
 
 def _measures(train: DataFrame, test: DataFrame, sections: Sections) -> Iterator[tuple]:

@@ -3,10 +3,12 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowsieve import RAW_FLOWS
 from flowsieve.operators.leaks import threshold_sweep
-from flowsieve.operators.profile import class_values, histogram
+from flowsieve.operators.profile import class_balance, class_values, histogram, missing_profile
+from flowsieve.operators.reshape import for_both
 from flowsieve.operators.rule_search import best_rules, rule_tree
 from flowsieve.plans.profile import profile
 from flowsieve.queries import leakage
@@ -113,3 +115,17 @@ def test_best_rules_match_exhaustive_search(spark):
         expected.append((name, direction, threshold, len(rows) - wrong))
     table = small_table(spark, rows, "a double, b double, c double, label int")
     assert rows_of(best_rules(table, ["a", "b", "c"], "label").drop("accuracy")) == expected
+
+
+def test_the_report_agrees_with_the_single_operators(spark, awkward_dir, tmp_path):
+    train, test = raw_pair(spark, awkward_dir)
+    train = train.withColumn("id", F.nullif("id", F.col("id") - F.col("id") % 3))
+    profile(train, test, str(tmp_path))
+    report = published(spark, tmp_path, "report.json")
+    for section, table in {
+        "class_balance": class_balance(train, test, "label"),
+        "missing": for_both(train, test, missing_profile, "label"),
+        "leak_rules": threshold_sweep(train, "sttl", "label"),
+    }.items():
+        found = sorted(tuple(row[name] for name in table.columns) for row in report[section])
+        assert found == sorted(table.collect())

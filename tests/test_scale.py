@@ -5,7 +5,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from flowsieve import STORED_FLOWS
+from flowsieve.operators.running import running_totals
+from flowsieve.plans.featurize import fit_artifacts
+from flowsieve.plans.profile import profile
 from flowsieve.queries import (
     encoding,
     encoding_sql,
@@ -20,7 +25,9 @@ from flowsieve.queries import (
     streams,
     streams_sql,
 )
+from flowsieve.session import use_all_cores
 from flowsieve.sources.scratch import scratch_path, shared_folder
+from flowsieve.sources.tables import read_table
 from tests.support import assert_same_table, physical_plan, run_sql
 
 
@@ -100,3 +107,41 @@ def test_a_local_session_without_a_shared_folder_gets_its_own():
     )
     folder = shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     assert chosen == [folder] and Path(folder.removeprefix("file://")).is_dir()
+
+
+def test_running_totals_do_not_shuffle_their_stored_blocks(spark):
+    totals = running_totals(spark.range(900).withColumn("n", F.lit(1)), [], [F.asc("id")], ["n"])
+    assert not re.search(r"\bExchange", physical_plan(totals))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "scans"),
+    [
+        (lambda rows, test, out: profile(rows, test, out), "flows_train", 3),
+        (lambda rows, _, out: fit_artifacts(rows, out, STORED_FLOWS), "flow_splits", 4),
+    ],
+    ids=["profile", "fit"],
+)
+def test_jobs_scan_their_input_no_more_than_needed(spark, sample_dir, tmp_path, job, table, scans):
+    rows, read = read_table(spark, sample_dir, table), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    test = read_table(spark, sample_dir, "flows_test")
+    job(rows.mapInArrow(counted, rows.schema), test, str(tmp_path))
+    assert 0 < read.value <= scans * rows.count()
+
+
+def test_a_holdout_whose_files_are_too_large_is_not_measured(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("flowsieve.operators.twins.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("flowsieve.operators.twins.fits_broadcast", None)
+    expected = run_sql(awkward_dir, preparation_sql.REMOVE_HOLDOUT_OVERLAP)
+    assert_same_table(preparation.remove_holdout_overlap(spark, awkward_dir), expected)
+
+
+def test_spreading_a_small_table_runs_nothing_while_the_plan_is_built(spark):
+    failing = spark.range(9).where("assert_true(id < 0) IS NULL").repartition("id")
+    assert "Exchange" in physical_plan(use_all_cores(failing, "id"))
