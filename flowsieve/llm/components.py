@@ -1,6 +1,6 @@
 """Connected components of a graph that fits on no single machine."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.steps import Steps
@@ -14,24 +14,23 @@ def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
     smallest neighbour, moves its other links up to the parents and halves the trees' height, which
     takes a polylogarithmic number of passes (Liu and Tarjan, 2019). Hubs are salted.
     """
-    a, b = (links[name] for name in links.columns)
-    edges = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to"))
-    edges = steps.store(edges.distinct(), "links")
-    while True:
+    edges = steps.store(_downwards(links, *(links[name] for name in links.columns)), "links")
+    while not _are_stars(edges):
         parents = edges.groupBy("node").agg(F.min("to").alias("parent"))
         above = parents.toDF("to", "above")
         known = salted_join(edges, above, "to", ["node"], "left").join(parents, "node")
+        near, far = F.expr("IF(to = parent, node, parent)"), F.coalesce("above", "to")
+        edges = steps.store(_downwards(known, near, far), "links")
+    return edges.toDF("node", "component")
 
-        to, parent = F.col("to"), F.col("parent")
-        near = F.when(to == parent, F.col("node")).otherwise(parent)
-        far = F.coalesce("above", to)
-        moved = (to != parent) | (far != to)
-        edges = steps.store(
-            known.where(near != far)
-            .groupBy(F.greatest(near, far).alias("node"), F.least(near, far).alias("to"))
-            .agg(F.bool_or(moved).alias("moved")),
-            "links",
-        )
-        if edges.where("moved").isEmpty():
-            return edges.select("node", to.alias("component"))
-        edges = edges.drop("moved")
+
+def _downwards(links: DataFrame, a: Column, b: Column) -> DataFrame:
+    """Each link once, from its larger `node` `to` the smaller."""
+    return links.where(a != b).select(F.greatest(a, b), F.least(a, b)).toDF("node", "to").distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that points somewhere has no other edge."""
+    ends = edges.select(F.posexplode(F.array("node", "to")).alias("end", "id"))
+    tangled = ends.groupBy("id").agg(F.expr("min(end) = 0 AND count(*) > 1").alias("tangled"))
+    return tangled.where("tangled").count() == 0

@@ -115,8 +115,8 @@ def _connect(
     labelled = blocks.join(components.toDF("doc_id", "found"), "doc_id", "left").select(
         "doc_id", "n_bytes", "block", F.coalesce("found", "doc_id").alias("component")
     )
-    unsettled = _open_members(members.drop("leader").join(labelled, "doc_id"), steps)
-    if unsettled is not None:
+    unsettled = steps.store(_open_members(members.drop("leader"), labelled), "open-buckets")
+    if not unsettled.isEmpty():
         blocks = steps.store(_cut_into_blocks(unsettled, block_bytes), "blocks")
         seats = _seats_across_blocks(unsettled, blocks, steps)
         components = connected_components(components.union(links_at(seats)), steps)
@@ -143,20 +143,18 @@ def _seats_with_leaders(blocks: DataFrame) -> DataFrame:
     return seated.distinct().withColumns(copies)
 
 
-def _open_members(members: DataFrame, steps: Steps) -> DataFrame | None:
-    """The members of the buckets that may still hide a link, or None if there are none."""
-    members = steps.store(members, "labelled-buckets")
+def _open_members(members: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The labelled members of the buckets that may still hide a link."""
     is_open = (F.min("component") < F.max("component")) & (F.min("block") < F.max("block"))
-    buckets = steps.store(
-        members.groupBy("bucket")
+    buckets = (
+        members.join(labelled, "doc_id")
+        .groupBy("bucket")
         .agg(F.min("component").alias("leader"), is_open.alias("is_open"))
         .where("is_open")
-        .drop("is_open"),
-        "open-buckets",
+        .drop("is_open")
     )
-    if buckets.isEmpty():
-        return None
-    return steps.store(salted_join(members.drop("block"), buckets, "bucket", ["doc_id"]), "open")
+    within = salted_join(members, buckets, "bucket", ["doc_id"])
+    return within.join(labelled.drop("block"), "doc_id")
 
 
 def _seats_across_blocks(members: DataFrame, blocks: DataFrame, steps: Steps) -> DataFrame:
