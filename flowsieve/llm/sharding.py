@@ -20,7 +20,6 @@ from flowsieve.llm.expressions import bind, record
 from flowsieve.sources.folders import VersionedFolder
 
 _TURNS = 6
-_BUCKETS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -74,12 +73,12 @@ class Permutation:
 def number_documents(docs: DataFrame) -> DataFrame:
     """Add `row_number`, gapless from 0 in the order of the ids' hashes, with one shuffle.
 
-    Leading hash bits cut that order into even buckets, whatever the sources and copies. A scan of
-    the ids counts them; the table of counts has at most 32 rows per shuffle partition.
+    Leading hash bits cut that order into one even bucket per shuffle partition, whatever the
+    sources and copies. A scan of the ids counts them, and only those counts are broadcast.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw = F.xxhash64("row.doc_id")
-    bucket = F.shiftright(draw, 64 - (tasks * _BUCKETS_PER_TASK).bit_length())
+    bucket = F.shiftright((F.shiftright(draw, 32) + (1 << 31)) * tasks, 32).cast("int")
     rows = docs.select(packed(docs.drop("row_number").columns).alias("row"))
     rows = rows.withColumn("bucket", bucket)
 
@@ -87,7 +86,8 @@ def number_documents(docs: DataFrame) -> DataFrame:
     offsets = rows.groupBy("bucket").count().select("bucket", before.alias("before"))
     in_bucket = Window.partitionBy("bucket").orderBy(draw, "row.doc_id", F.xxhash64("row.text"))
     return (
-        rows.withColumn("place", F.row_number().over(in_bucket))
+        rows.repartitionById(tasks, "bucket")
+        .withColumn("place", F.row_number().over(in_bucket))
         .join(F.broadcast(offsets), "bucket")
         .select("row.*", (F.col("before") + F.col("place") - 1).alias("row_number"))
     )
