@@ -31,7 +31,7 @@ from flowsieve.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-ENCODER_BATCH_BYTES = 12 << 20
+ENCODER_BATCH_BYTES = 5 << 20
 
 _IDS = pa.list_(pa.uint32())
 _WORD_BATCH_BYTES, _OTHER_BATCH_BYTES = 4 << 20, 512 << 10
