@@ -5,7 +5,8 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 
 from flowsieve.session import setting
-from flowsieve.sources.scratch import checkpoint, staged_table
+from flowsieve.sources.scratch import checkpoint, scratch_path, staged_table
+from flowsieve.sources.tables import write_table
 
 # Has Spark drop a step's shuffle files once it is stored, not at some later garbage collection.
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -24,3 +25,9 @@ def lasting(df: DataFrame) -> DataFrame:
     """Compute the rows now and keep them beyond the `Steps` that they were made from."""
     with setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
         return checkpoint(df)
+
+
+def lasting_table(df: DataFrame, purpose: str) -> DataFrame:
+    """The same as Parquet, which unlike a checkpoint runs a costly last stage only once."""
+    with setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
+        return write_table(df, scratch_path(df.sparkSession, purpose))
