@@ -9,13 +9,16 @@ from flowsieve.llm.decontamination import drop_contaminated
 from flowsieve.llm.licenses import scan_licenses
 from flowsieve.llm.minhash import Similarity
 from flowsieve.llm.near_duplicates import drop_near_duplicates
+from flowsieve.llm.neighbour_vote import fit_neighbour_vote
 from flowsieve.llm.packing import assemble_sequences, pack_documents
 from flowsieve.llm.pii import redact_personal_data
+from flowsieve.llm.prefix_trie import build_prefix_trie
 from flowsieve.llm.quality import drop_low_quality
 from flowsieve.llm.sharding import write_shards
 from flowsieve.llm.substrings import remove_repeated_spans
 from flowsieve.llm.tokens import count_tokens
 from flowsieve.llm.url_filter import judge_captures
+from flowsieve.llm.vector_codes import write_codes
 from flowsieve.session import start_session
 from flowsieve.sources.folders import VersionedFolder
 
@@ -23,6 +26,7 @@ from flowsieve.sources.folders import VersionedFolder
 _OPTIONS = {
     "benchmark": {"required": True, "help": "table of item_id and text"},
     "changes": {"required": True, "help": "table of dated changes to the lists"},
+    "labels": {"required": True, "help": "table of doc_id and a 0/1 label"},
     "tokenizer-path": {"required": True, "help": "a byte-level BPE file of the tokenizers library"},
     "sequence-length": {"required": True, "type": int},
     "end-id": {"required": True, "type": int, "help": "the token that ends documents, and pads"},
@@ -33,8 +37,13 @@ _OPTIONS = {
     "shingle-words": {"type": int},
     "threshold": {"type": float},
     "sample-rows": {"type": int, "help": "the most documents on which the rules are timed"},
+    "label": {"help": "the column of the labels to learn"},
+    "neighbours": {"type": int},
+    "max-examples": {"type": int, "help": "the most labelled documents that may vote"},
+    "parts": {"type": int, "help": "the bytes of a code"},
+    "rounds": {"type": int},
 }
-_TABLES = ("benchmark", "changes")
+_TABLES = ("benchmark", "changes", "labels")
 
 
 def _deduplicate(docs: DataFrame, **similarity: float) -> DataFrame:
@@ -48,6 +57,11 @@ def _pack(docs: DataFrame, sequence_length: int, end_id: int, **options: str | i
     return assemble_sequences(pieces, sequence_length, pad_id=end_id)
 
 
+def _classify(docs: DataFrame, labels: DataFrame, **options: str | int) -> DataFrame:
+    """Score every document by the labels of its nearest neighbours."""
+    return fit_neighbour_vote(docs, labels, **options).score(docs)
+
+
 _COMMANDS: dict[str, tuple[Callable, str]] = {
     "filter": (drop_low_quality, "sample-rows"),
     "urls": (judge_captures, "changes id-column"),
@@ -59,6 +73,9 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "count": (count_tokens, "tokenizer-path"),
     "pack": (_pack, "tokenizer-path sequence-length end-id seed"),
     "shard": (write_shards, "shards seed"),
+    "classify": (_classify, "labels label neighbours max-examples"),
+    "compress": (write_codes, "parts rounds"),
+    "trie": (build_prefix_trie, ""),
 }
 
 
@@ -70,7 +87,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         summary = run.__doc__.splitlines()[0]
         command = commands.add_parser(name, help=summary, argument_default=argparse.SUPPRESS)
         command.set_defaults(run=run)
-        command.add_argument("table", help="the documents, or the captures for urls")
+        command.add_argument("table", help="the documents, captures, vectors or turns")
         command.add_argument("out", help="folder that the result is published into")
         for option in names.split():
             command.add_argument(f"--{option}", **_OPTIONS[option])
@@ -80,8 +97,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     run, out = options.pop("run"), options.pop("out")
     rows = spark.read.parquet(options.pop("table"))
     options |= {name: spark.read.parquet(options[name]) for name in _TABLES if name in options}
-    if run is write_shards:
-        return write_shards(rows, out, **options)
+    if run in (write_shards, write_codes):
+        return run(rows, out, **options)
     with VersionedFolder(spark, out).publish() as path:
         run(rows, **options).write.parquet(path)
     return path

@@ -1,4 +1,4 @@
-"""Ready-made reports on a data folder's `documents`, each a function of `(spark, data_dir)`.
+"""Ready-made reports on the tables of a data folder, each a function of `(spark, data_dir)`.
 
 They run an operator over the whole table and condense its texts, spans and ids into counts and
 digests, which are easy to store and to compare between runs.
@@ -13,6 +13,7 @@ from flowsieve.llm.expressions import SPACE, whole_text
 from flowsieve.llm.licenses import scan_licenses
 from flowsieve.llm.minhash import Similarity
 from flowsieve.llm.near_duplicates import group_near_duplicates
+from flowsieve.llm.neighbour_vote import fit_neighbour_vote
 from flowsieve.llm.packing import pack_documents
 from flowsieve.llm.pii import find_personal_data
 from flowsieve.llm.pii_kinds import BASE_KINDS
@@ -20,12 +21,15 @@ from flowsieve.llm.quality import judge_quality
 from flowsieve.llm.sharding import assign_shards
 from flowsieve.llm.substrings import remove_repeated_spans
 from flowsieve.llm.tokens import count_tokens, tokenizer_file
+from flowsieve.llm.vector_codes import compress_vectors
+from flowsieve.operators.joins import salted_join
 from flowsieve.session import use_all_cores
 from flowsieve.sources.tables import read_table
 
 SHARDS = 16
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
 PACKING_TOKENIZER, SEQUENCE_LENGTH, END_ID = "word_bpe_49k.json", 4096, 2
+FOLDS, LEAST_QUALITY = 5, 0.3
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,5 +139,33 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by the vote of its neighbours. One fold's labels are held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
+    docs = _documents(spark, data_dir)
+    model = fit_neighbour_vote(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"),
+        "similarity",
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four-byte code and error, its label's error, and the codebooks' name."""
+    coded, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"), keep=["label"])
+    coded = coded.withColumn("label", F.struct("label"))
+    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return salted_join(coded, totals, "label", ["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
