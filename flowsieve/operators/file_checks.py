@@ -43,10 +43,18 @@ def inspect_contents(files: DataFrame, rule: HeaderRule) -> DataFrame:
 
 
 def inspect_folder(folder: RawFolder, rule: HeaderRule) -> DataFrame:
-    """The same for the files of a folder, of any size, by `file_name`."""
+    """The same for the files of a folder, of any size and compressed or not, by `file_name`.
+
+    `stored_sha256` is of a file's bytes as they lie there. A file with `damage` has only that.
+    """
     sound = rule.columns_ok(F.col("header")) & rule.names_ok(F.col("header"))
-    sound_rows = F.when(sound, _data_rows()).alias("sound_rows")
-    return folder.digests().select("file_name", sound_rows, "sha256")
+    return folder.digests().select(
+        "file_name",
+        F.when(sound, _data_rows()).alias("sound_rows"),
+        F.col("content_sha256").alias("sha256"),
+        F.col("sha256").alias("stored_sha256"),
+        "damage",
+    )
 
 
 def is_valid() -> Column:
@@ -55,12 +63,17 @@ def is_valid() -> Column:
 
 
 def check_folder(expected: DataFrame, folder: str, rule: HeaderRule = FLOW_HEADER) -> DataFrame:
-    """One verdict for each file that is expected or in the folder. An absent file is no error."""
+    """One verdict for each file that is expected or in the folder.
+
+    An absent file is no error, and neither is one that does not decompress or is not UTF-8. That
+    one is present but has no `data_rows`, fails every test, and `damage` says what is wrong.
+    """
     present = RawFolder(expected.sparkSession, folder).outlines().select(
         "file_name",
-        _data_rows().alias("data_rows"),
+        F.when(F.col("damage").isNull(), _data_rows()).alias("data_rows"),
         rule.columns_ok(F.col("header")).alias("columns_ok"),
         rule.names_ok(F.col("header")).alias("header_ok"),
+        "damage",
     )
     return (
         expected.select("file_name", "expected_rows")
@@ -68,7 +81,8 @@ def check_folder(expected: DataFrame, folder: str, rule: HeaderRule = FLOW_HEADE
         .selectExpr(
             "file_name",
             "expected_rows IS NOT NULL AS listed",
-            "data_rows IS NOT NULL AS present",
+            "data_rows IS NOT NULL OR damage IS NOT NULL AS present",
+            "damage",
             "data_rows",
             "columns_ok",
             "header_ok",
@@ -91,9 +105,9 @@ def fingerprint_files(files: DataFrame) -> DataFrame:
 
 
 def fingerprint_folder(folder: RawFolder) -> DataFrame:
-    """The same for the files of a folder, of any size, by `file_name`."""
+    """The same for the files of a folder as they are stored, damaged or not, by `file_name`."""
     short = fingerprint("sha256").alias("fingerprint")
-    return folder.digests().select("file_name", "n_bytes", short, "sha256")
+    return folder.hashes().select("file_name", "n_bytes", short, "sha256")
 
 
 def trace_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -11,18 +11,23 @@ from flowsieve.roles import RAW_FLOWS, ColumnRoles
 from flowsieve.schemas import RAW_FLOW
 from flowsieve.sources.csv_lines import read_lines
 from flowsieve.sources.csv_records import MAX_COLUMNS, infer_schema, parse_records, read_records
-from flowsieve.sources.csv_rows import loaded_rows, parse_lines, rejected_lines
+from flowsieve.sources.csv_rows import numbered_rows, parse_lines, rejected_lines
 from flowsieve.sources.folders import VersionedFolder, read_json, write_json
 from flowsieve.sources.lineage import write_raw_files
 from flowsieve.sources.raw_folder import RawFolder
 
 
 class LoadedFiles(NamedTuple):
-    """The typed `rows` and the `quarantine` of a load, both keyed by `file_name`."""
+    """The typed rows and the `quarantine` of a load, both with `file_name` and `line_no`."""
 
-    rows: DataFrame
+    numbered_rows: DataFrame
     quarantine: DataFrame
 
+    @property
+    def rows(self) -> DataFrame:
+        """The typed rows without their line numbers."""
+        return self.numbered_rows.drop("line_no")
+
 
 def load_csv(
     spark: SparkSession,
@@ -33,20 +38,28 @@ def load_csv(
     listed: DataFrame | None = None,
     fingerprints: bool = False,
     max_columns: int = MAX_COLUMNS,
+    types: str | None = None,
 ) -> LoadedFiles:
     """Parse every line once, and store it under `outcome=loaded` or `outcome=quarantined`.
 
     With a schema, files are unquoted and must name exactly its columns, and with roles every line
     needs an id and a valid label. Without a schema they are ordinary CSV, as `csv_records`
-    describes, and up to `max_columns` columns are inferred in a pass of their own.
+    describes, and up to `max_columns` columns are inferred in a pass of their own. `types`, such as
+    `"id bigint, share double"`, then declares some of them: a record that does not fit is rejected
+    instead of widening the type, which also keeps the remains of broken records out of the table.
+
+    A compressed file that is cut off or corrupt is quarantined as a whole.
 
     With a table of `listed` file names only those files are loaded, and its other columns, such as
     `src`, divide the rows into further folders. `fingerprints` adds a pass that hashes the files.
     """
     folder = RawFolder(spark, csv_path, listed)
     if schema is None:
-        records = read_records(folder)
-        parsed = parse_records(records, infer_schema(records, max_columns))
+        declared = StructType.fromDDL(types) if types else StructType()
+        records = read_records(folder, declared)
+        parsed = parse_records(records, infer_schema(records, max_columns, declared))
+    elif types:
+        raise ValueError("types are declared only for files without a schema")
     else:
         parsed = parse_lines(read_lines(folder), schema, roles)
     tags = [] if listed is None else listed.drop("file_name").columns
@@ -66,6 +79,6 @@ def read_loaded(spark: SparkSession, out_dir: str) -> LoadedFiles:
     schema = StructType.fromJson(read_json(spark, f"{path}/schema.json"))
     lines = spark.read.schema(schema).parquet(f"{path}/lines")
     return LoadedFiles(
-        loaded_rows(lines.where("outcome = 'loaded'").drop("outcome")),
+        numbered_rows(lines.where("outcome = 'loaded'").drop("outcome")),
         rejected_lines(lines.where("outcome = 'quarantined'")),
     )

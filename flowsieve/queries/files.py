@@ -55,7 +55,8 @@ def csv_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     fetched, folder = _fetched(spark, data_dir), scratch_path(spark, "latest")
     latest = checkpoint(fetched.groupBy("file_name").agg(F.max("delivery_id").alias("delivery_id")))
     place_files(fetched.join(broadcast_if_small(latest), "delivery_id", "left_semi"), folder)
-    return file_checks.check_folder(read_table(spark, data_dir, "expected_files"), folder)
+    expected = read_table(spark, data_dir, "expected_files")
+    return file_checks.check_folder(expected, folder).drop("damage")
 
 
 def file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ _TYPES = {field.name: field.dataType.simpleString() for field in RAW_FLOW}
 _NULL_TOKENS = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None')"
 
 # `deliveries`: each delivery's lines, and whether it is valid for its name.
-_DELIVERIES = r"""
+DELIVERIES = r"""
 texts AS (
     SELECT *,
         regexp_replace(regexp_replace(content, '^\x{FEFF}', ''), '\r\n?', chr(10), 'g') AS text
@@ -41,7 +41,7 @@ _TYPED = ", ".join(
 )
 
 # `parsed`: the non-empty data lines of files with the right names, typed or with a `reason`.
-PARSED = f"""{_DELIVERIES},
+PARSED = f"""{DELIVERIES},
 numbered AS (
     SELECT delivery_id, names, list_sort(names) = {sorted(_TYPES)} AS known,
         generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
@@ -74,7 +74,7 @@ parsed AS (
 loaded AS (SELECT delivery_id, {", ".join(_TYPES)} FROM parsed WHERE reason IS NULL)"""
 
 INGEST_RAW_FILES = f"""
-WITH {_DELIVERIES}
+WITH {DELIVERIES}
 SELECT file_name,
     CASE WHEN landed.valid THEN 'ok' WHEN count(d.delivery_id) > 0 THEN 'failed' ELSE 'missing' END
         AS status,
@@ -86,7 +86,7 @@ GROUP BY file_name, landed.valid, landed.delivery_id, landed.fingerprint
 """
 
 REFRESH_RAW_FILES = f"""
-WITH {_DELIVERIES},
+WITH {DELIVERIES},
 latest AS (FROM deliveries QUALIFY delivery_id = max(delivery_id) OVER (PARTITION BY file_name))
 SELECT file_name, latest.delivery_id,
     CASE WHEN latest.delivery_id IS NULL THEN 'missing' WHEN NOT latest.valid THEN 'failed'
@@ -98,7 +98,7 @@ FROM expected_files LEFT JOIN latest USING (file_name) LEFT JOIN landed USING (f
 """
 
 CSV_CONTRACT_CHECK = f"""
-WITH {_DELIVERIES},
+WITH {DELIVERIES},
 folder AS (
     FROM deliveries WHERE content IS NOT NULL
     QUALIFY delivery_id = max(delivery_id) OVER (PARTITION BY file_name)
@@ -116,7 +116,7 @@ FROM file_deliveries WHERE content IS NOT NULL
 """
 
 FOLDER_FINGERPRINTS = f"""
-WITH {_DELIVERIES} SELECT file_name, strlen(content) AS n_bytes, fingerprint FROM landed
+WITH {DELIVERIES} SELECT file_name, strlen(content) AS n_bytes, fingerprint FROM landed
 """
 
 LOAD_FLOW_CSV = f"WITH {PARSED} FROM loaded"

@@ -4,8 +4,8 @@ Spark's CSV reader takes one header for all files and gives no line numbers, so
 follow files whose columns have moved nor say where a bad line is.
 """
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +16,13 @@ from pyspark.sql.types import StructType
 
 from flowsieve.functions.file_text import split_lines
 from flowsieve.session import send_with_tasks, use_all_cores
-from flowsieve.sources.file_blocks import CHUNK_BYTES, Block, open_blocks
+from flowsieve.sources.file_blocks import CHUNK_BYTES, Block, DamagedFile, open_blocks
 from flowsieve.sources.raw_folder import RawFolder
 
 send_with_tasks(__name__)
 
 # Some of a block's items: the file's header, their line numbers within the block, and the items.
-Part = tuple[object, Sequence[int], list]
+Part = tuple[object, Sequence[int], list | pa.Array]
 
 
 def content_lines(files: DataFrame) -> DataFrame:
@@ -42,35 +42,47 @@ def content_lines(files: DataFrame) -> DataFrame:
 
 
 def read_lines(folder: RawFolder) -> DataFrame:
-    """The same for the folder's files, keyed by `file_name`. No text is shuffled or stored."""
-    lines = read_blocks(folder.blocks(), _lines, "header", "line", "binary")
+    """The same for the folder's files, keyed by `file_name`. No text is shuffled or stored.
+
+    A file that does not decompress to its end has only a line 1, which is null.
+    """
+    lines = read_blocks(folder.blocks(), _lines, "header binary", "line binary")
     return lines.withColumns({name: F.col(name).cast("string") for name in ("header", "line")})
 
 
 def read_blocks(
-    blocks: DataFrame, read: Callable[[Block], Iterable[Part]], header: str, item: str, kind: str
+    blocks: DataFrame, read: Callable[[Block], Iterable[Part]], header: str, item: str
 ) -> DataFrame:
-    """A row for each item that `read` finds: the file's keys, `header`, `line_no` and `item`."""
+    """A row for each item that `read` finds: the file's keys, `header`, `line_no` and `item`.
+
+    Those two are each given as a name and a type.
+    """
     keys = blocks.drop("uri", "start", "end", "lines_before").schema
-    added = StructType.fromDDL(f"{header} {kind}, line_no long, {item} {kind}")
-    schema = StructType([*keys, *added])
-    item_type = to_arrow_schema(schema).types[-1]
+    schema = StructType([*keys, *StructType.fromDDL(f"{header}, line_no long, {item}")])
+    header_type, _, item_type = to_arrow_schema(schema).types[-3:]
 
     def assembled(batch: pa.RecordBatch, parts: list[tuple]) -> pa.RecordBatch:
         rows, headers, numbers, items = zip(*parts)
         part_of_item = np.repeat(np.arange(len(parts)), [len(part) for part in items])
-        own = [pa.array(headers, item_type).take(part_of_item), np.concatenate(numbers)]
+        own = [pa.concat_arrays(headers).take(part_of_item), np.concatenate(numbers)]
         files = batch.select(keys.names).take(list(rows)).take(part_of_item)
         return pa.record_batch([*files.columns, *own, pa.concat_arrays(items)], schema.names)
 
+    def short_parts(block: Block) -> Iterator[tuple[pa.Array, np.ndarray, pa.Array]]:
+        """Every item carries the header, so a long one makes for short parts."""
+        for first, numbers, items in read(block):
+            first, items = pa.array([first], header_type), pa.array(items, item_type)
+            step = max(CHUNK_BYTES // first.nbytes, 1)
+            for at in range(0, len(items), step):
+                yield first, np.array(numbers[at : at + step], np.int64), items[at : at + step]
+
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts, size, before = [], 0, batch["lines_before"].fill_null(0).to_numpy()
             for row, block in enumerate(open_blocks(batch)):
-                for first, numbers, items in read(block):
-                    items = pa.array(items, item_type)
-                    parts.append((row, first, before[row] + np.array(numbers, np.int64), items))
-                    size += items.nbytes + len(first) * len(items)
+                for first, numbers, items in short_parts(block):
+                    parts.append((row, first, before[row] + numbers, items))
+                    size += items.nbytes + first.nbytes * len(items)
                     if size >= CHUNK_BYTES:
                         yield assembled(batch, parts)
                         parts, size = [], 0
@@ -81,10 +93,14 @@ def read_blocks(
 
 
 def _lines(block: Block) -> Iterator[Part]:
+    if block.compression:
+        # The checksum comes last, and no line may be handed on before it has held.
+        try:
+            deque(block.content(), maxlen=0)
+        except DamagedFile:
+            yield b"", [1], [None]
+            return
     header, done = block.header(), 0
-    # Every line carries the header, so a long one makes for short parts.
-    at_once = max(CHUNK_BYTES // (len(header) + 1), 1)
-    for text in block.texts():
-        for lines in map(list, batched(text.splitlines(), at_once)):
-            yield header, np.arange(done + 1, done + len(lines) + 1), lines
-            done += len(lines)
+    for lines in map(bytes.splitlines, block.texts()):
+        yield header, np.arange(done + 1, done + len(lines) + 1), lines
+        done += len(lines)

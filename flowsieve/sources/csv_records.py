@@ -1,90 +1,127 @@
 """Ordinary CSV files as a typed table: quoted fields, compression and a header per file.
 
 Quoting follows RFC 4180, so a field may hold commas, doubled quotes and line breaks, and may be of
-any length. Names and types come from the files alone. Bytes that are not UTF-8 read as U+FFFD.
+any length. Names come from the files, and so do the types that are not declared. Bytes that are not
+UTF-8 read as U+FFFD. Large plain files are read by many tasks, whatever quotes they hold.
+
+Every line that is not empty is part of a header, part of a loaded record, or rejected for a reason:
+
+- `quote`: it has a quote within a field, or opens one that leads to no sound record.
+- `width`: it has another number of fields than the header.
+- `type`: a field does not fit the declared type of `column_name`, the leftmost such.
+- `unreadable`: its file does not decompress to the end. One row, at line 1, stands for them all.
+
+Reading resumes at the line after a rejected one, so a broken record costs no other.
 """
 
-import csv
-import sys
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterator, Mapping
+from dataclasses import replace
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from flowsieve.functions.columns import quoted
 from flowsieve.functions.values import NUMERAL, WHOLE_NUMERAL, matches
 from flowsieve.session import send_with_tasks
-from flowsieve.sources.csv_lines import read_blocks
+from flowsieve.sources.csv_lines import Part, read_blocks
 from flowsieve.sources.csv_rows import NULL_TOKENS
-from flowsieve.sources.file_blocks import CHUNK_BYTES, Block
-from flowsieve.sources.raw_folder import RawFolder
+from flowsieve.sources.csv_syntax import NUMBER, RECORD, TEXT, WHOLE, Stretch
+from flowsieve.sources.file_blocks import BYTE_ORDER_MARK, Block, DamagedFile, count_lines
+from flowsieve.sources.raw_folder import RawFolder, examine
+from flowsieve.sources.record_borders import SUMMARY, Summary, borders, summarize
 
 send_with_tasks(__name__)
 
 MAX_COLUMNS = 10_000
 
+_TYPES = {WHOLE: LongType(), NUMBER: DoubleType(), TEXT: StringType()}
+_FIELD = rb'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_LINE_END = rb"(?:\r\n?|\n|\Z)"
+_SOUND_HEADER = re.compile(rb"(%s(?:,%s)*+)%s" % (_FIELD, _FIELD, _LINE_END))
+_ANY_LINE = re.compile(rb"([^\r\n]*+)" + _LINE_END)
+# A quote that a header has left open for this long is taken to be unclosed.
+_OPEN_HEADER_BYTES = 1 << 20
+
+
+class _Header(NamedTuple):
+    """A file's first record: its `names` with their `kinds`, and how much of the file it takes."""
 
-def read_records(folder: RawFolder) -> DataFrame:
+    names: list[str]
+    kinds: bytes
+    n_bytes: int
+    n_lines: int
+    broken_line: str | None
+
+
+def read_records(folder: RawFolder, types: StructType = StructType()) -> DataFrame:
     """Each record's `fields`, the `line_no` where it begins, and the `names` of its file's header.
 
-    Empty lines are skipped. A header has null `fields`; a name that it repeats gets `.1`, `.2`, ...
+    A rejected line has `reason`, `column_name` and `line` instead of fields, and a header neither.
+    A name that the header repeats gets `.1`, `.2`, ... If the header's own quotes are broken it is
+    rejected too, but its names are still used, as they stand between its commas.
     """
-    blocks = folder.blocks(mind_quotes=True)
-    return read_blocks(blocks, _records, "names", "fields", "array<string>")
+    kinds = _declared_kinds(types)
+    blocks = folder.blocks(partial(_place_at_records, kinds))
+    found = read_blocks(blocks, partial(_records, kinds), "names array<string>", f"record {RECORD}")
+    return found.select("*", "record.*").drop("record")
 
 
-def infer_schema(records: DataFrame, max_columns: int = MAX_COLUMNS) -> StructType:
+def infer_schema(
+    records: DataFrame, max_columns: int = MAX_COLUMNS, types: StructType = StructType()
+) -> StructType:
     """Every column that any header names, in its usual place, with the narrowest type that fits.
 
     That is `bigint`, `double` or `string`, judged by all fields but the missing ones. Whole numbers
-    beyond 64 bits stay text, which loses no digit. More than `max_columns` columns suggest that the
-    files are not one table, and are refused.
+    beyond 64 bits stay text, which loses no digit. The columns of `types` get those types, and come
+    last if no file has them. More than `max_columns` columns suggest that the files are not one
+    table, and are refused.
     """
     field = F.col("col.fields")
+    whole = F.nvl2(field.try_cast("long"), F.lit(WHOLE), F.lit(TEXT))
     kind = (
         F.when(field.isNull() | field.isin(*NULL_TOKENS), None)
-        .when(matches(field, WHOLE_NUMERAL), F.nvl2(field.try_cast("long"), F.lit(0), F.lit(2)))
-        .when(matches(field, NUMERAL), 1)
-        .otherwise(2)
+        .when(matches(field, WHOLE_NUMERAL), whole)
+        .when(matches(field, NUMERAL), NUMBER)
+        .otherwise(TEXT)
     )
     columns = (
-        records.where(F.col("fields").isNull() | _aligned())
-        .withColumn("fields", F.coalesce("fields", F.array()))
+        records.withColumn("fields", F.coalesce("fields", F.array()))
         .select(F.posexplode(F.arrays_zip("names", "fields")))
         .groupBy(F.col("col.names").alias("name"))
-        .agg(F.coalesce(F.max(kind), F.lit(2)).alias("kind"), F.avg("pos").alias("position"))
+        .agg(F.coalesce(F.max(kind), F.lit(TEXT)).alias("kind"), F.avg("pos").alias("position"))
         .orderBy("position", "name")
         .take(max_columns + 1)
     )
     if len(columns) > max_columns:
         raise ValueError(f"the headers name more than {max_columns} columns")
     schema = StructType()
-    for found in columns:
-        schema.add(found.name, ("long", "double", "string")[found.kind])
+    for name, kind in ({c.name: c.kind for c in columns} | _declared_kinds(types)).items():
+        schema.add(name, _TYPES[kind])
     return schema
 
 
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Type each record by its own header, in the layout of `parse_lines`.
 
-    A column that a file lacks is null. A record with another number of fields than its header has
-    the `reason` `width`, and its fields as `line`. A column named like one of the layout's own,
-    such as `line` or `file_name`, gets an underscore appended.
+    A column that a file lacks is null. One named like a column of the layout's own, such as `line`
+    or `file_name`, gets an underscore appended.
     """
-    keys = records.drop("names", "fields").columns
     wanted = F.lit(schema.names).cast("array<string>")
     by_name = F.transform(
         wanted, lambda name: F.get("fields", (F.array_position("names", name) - 1).cast("int"))
     )
     in_order = F.when(F.col("names") == wanted, F.col("fields")).otherwise(by_name)
     values = F.transform(in_order, lambda field: F.when(~field.isin(*NULL_TOKENS), field))
-    described = records.where(F.col("fields").isNotNull()).select(
-        *keys,
-        F.when(~_aligned(), "width").alias("reason"),
-        F.lit(None).cast("string").alias("column_name"),
-        F.when(~_aligned(), F.array_join(F.transform("fields", _requoted), ",")).alias("line"),
-        F.when(_aligned(), values).alias("outcome"),
+    described = (
+        records.where("fields IS NOT NULL OR reason IS NOT NULL")
+        .withColumn("outcome", values)
+        .drop("names", "fields")
     )
     return described.selectExpr(
         *described.columns[:-1],
@@ -95,13 +132,11 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _aligned() -> Column:
-    return F.size("fields") == F.size("names")
-
-
-def _requoted(field: Column) -> Column:
-    enclosed = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(field.rlike('[",\r\n]'), enclosed).otherwise(field)
+def _declared_kinds(types: StructType) -> dict[str, int]:
+    kind_of = {data_type: kind for kind, data_type in _TYPES.items()}
+    if others := [field.name for field in types if field.dataType not in kind_of]:
+        raise ValueError(f"{others} must be declared as bigint, double or string")
+    return {field.name: kind_of[field.dataType] for field in types}
 
 
 def _free_names(names: list[str], reserved: list[str]) -> Iterator[str]:
@@ -114,29 +149,71 @@ def _free_names(names: list[str], reserved: list[str]) -> Iterator[str]:
         yield name
 
 
-def _records(block: Block) -> Iterator[tuple[list[str], list[int], list]]:
-    """The block's records in parts of bounded size, each with the header and the line numbers."""
-    csv.field_size_limit(sys.maxsize)
-    header = next(filter(None, _parse(block.opening())), [])
-    names = []
-    for name in header:
-        variants = (f"{name}.{n}" if n else name for n in range(len(header) + 1))
-        names.append(next(variant for variant in variants if variant not in names))
-
-    reader, before_header = _parse(block.texts()), block.start == 0
-    numbers, records, size, line_no = [], [], 0, 1
-    for fields in reader:
-        if fields:
-            numbers.append(line_no)
-            records.append(None if before_header else fields)
-            size, before_header = size + sum(map(len, fields)) + 16 * len(names), False
-        line_no = reader.line_num + 1
-        if size >= CHUNK_BYTES:
-            yield names, numbers, records
-            numbers, records, size = [], [], 0
-    yield names, numbers, records
-
-
-def _parse(texts: Iterable[bytes]) -> Iterator[list[str]]:
-    lines = (line for text in texts for line in text.splitlines(keepends=True))
-    return csv.reader(line.decode(errors="replace") for line in lines)
+def _place_at_records(declared: Mapping[str, int], cuts: DataFrame) -> DataFrame:
+    """Sum up all blocks side by side, then scan each file's summaries, one row per block."""
+
+    def sum_up(block: Block) -> tuple:
+        header = _read_header(block, declared)
+        kinds, texts = header.kinds, replace(block, skipped=header.n_bytes).texts()
+        whole = reduce(lambda so_far, t: so_far.then(summarize(t, kinds), kinds), texts, Summary())
+        return header.n_bytes, header.n_lines, kinds, *whole
+
+    def scan(blocks: pa.Table) -> pa.Table:
+        rows = blocks.sort_by("start").to_pylist()
+        summaries = (Summary(*(row[name] for name in Summary._fields)) for row in rows)
+        found = np.unique(list(borders(summaries, rows[0]["kinds"])), axis=0)[1:-1]
+        starts, lines_before = (found + [rows[0]["header_bytes"], rows[0]["header_lines"]]).T
+        placed = {
+            "start": [0, *starts],
+            "end": pa.array([*starts, None], pa.int64()),
+            "lines_before": [0, *lines_before],
+        }
+        return pa.table({"uri": [rows[0]["uri"]] * (len(starts) + 1)} | placed)
+
+    found = f"header_bytes long, header_lines long, kinds binary, {SUMMARY}"
+    placed = "uri string, start long, end long, lines_before long"
+    return examine(cuts, sum_up, found).groupBy("uri").applyInArrow(scan, placed)
+
+
+def _records(declared: Mapping[str, int], block: Block) -> Iterator[Part]:
+    """What is in a block that begins and ends at record borders, in parts of bounded size."""
+    try:
+        header = _read_header(block, declared)
+        body = replace(block, skipped=header.n_bytes)
+        summaries = (summarize(text, header.kinds) for text in body.texts())
+        bytes_before, lines_before = np.unique(list(borders(summaries, header.kinds)), axis=0).T
+    except DamagedFile:
+        yield [], [1], [{"reason": "unreadable"}]
+        return
+    if block.start == 0 and header.names:
+        reason = header.broken_line and "quote"
+        yield header.names, [header.n_lines], [{"reason": reason, "line": header.broken_line}]
+        lines_before += header.n_lines
+    for before, text in zip(lines_before, body.content(np.diff(bytes_before).tolist())):
+        valid = text if text.isascii() else text.decode(errors="replace").encode()
+        lines, records = Stretch(valid).read(header.names, header.kinds)
+        yield header.names, before + lines + 1, records
+
+
+def _read_header(block: Block, declared: Mapping[str, int]) -> _Header:
+    """The first record of the block's file, after any empty lines. An empty file has no names."""
+    opening = text = b""
+    for part in block.opening():
+        opening += part
+        text = opening.removeprefix(BYTE_ORDER_MARK).lstrip(b"\r\n")
+        if text and (_SOUND_HEADER.match(text) or len(text) > _OPEN_HEADER_BYTES):
+            break
+    sound = _SOUND_HEADER.match(text)
+    found = sound or _ANY_LINE.match(text)
+    line, names = found[1].decode(errors="replace"), {}
+    if sound:
+        fields = Stretch(line.encode()).records(0, None)[-1].to_pylist() if line else []
+    else:
+        fields = [field.strip('"') for field in line.split(",")]
+    for name in fields:
+        variants = (f"{name}.{n}" if n else name for n in range(len(fields) + 1))
+        free = next(variant for variant in variants if variant not in names)
+        names[free] = declared.get(free, TEXT)
+    taken = opening[: len(opening) - len(text) + found.end()]
+    size = len(taken), count_lines(taken)
+    return _Header(list(names), bytes(names.values()), *size, None if sound else line)

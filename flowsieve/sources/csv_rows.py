@@ -22,6 +22,7 @@ def parse_lines(
 ) -> DataFrame:
     """Type every line by its file's header, or give the first `reason` why it cannot be loaded.
 
+    - `unreadable`: the file is damaged; this is its only row, with a null line 1.
     - `header`: the file does not name exactly the schema's columns; only its line 1 is returned.
     - `width`: the line has another number of fields.
     - `type`: a field does not fit its column; `column_name` is the leftmost such.
@@ -34,8 +35,8 @@ def parse_lines(
         *keys,
         "line",
         "column_name",
-        "CASE WHEN line_no = 1 THEN 'header' WHEN column_name IS NOT NULL THEN 'type' "
-        "WHEN _values IS NULL THEN 'width' END AS reason",
+        "CASE WHEN line IS NULL THEN 'unreadable' WHEN line_no = 1 THEN 'header' "
+        "WHEN column_name IS NOT NULL THEN 'type' WHEN _values IS NULL THEN 'width' END AS reason",
         *(
             f"CAST(_values[{n}] AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
             for n, field in enumerate(schema)
@@ -49,9 +50,14 @@ def parse_lines(
     return typed.selectExpr(*keys, *_VERDICT, *map(quoted, schema.names))
 
 
+def numbered_rows(parsed: DataFrame) -> DataFrame:
+    """The file keys, place and typed values of the lines that `parse_lines` accepted."""
+    return parsed.where(F.col("reason").isNull()).drop(*_VERDICT)
+
+
 def loaded_rows(parsed: DataFrame) -> DataFrame:
-    """The file keys and typed values of the lines that `parse_lines` accepted."""
-    return parsed.where(F.col("reason").isNull()).drop("line_no", *_VERDICT)
+    """The same without the place."""
+    return numbered_rows(parsed).drop("line_no")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

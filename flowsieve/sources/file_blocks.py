@@ -1,14 +1,17 @@
 """Reading files on the executors a chunk at a time, in the same way whatever their size.
 
 Lines end with LF, CRLF or CR, and the last needs no ending. A leading byte-order mark is dropped.
-Compressed files are recognised by their first bytes, not by their names.
+Compressed files are recognised by their first bytes, not by their names. Bytes that cannot be
+decoded raise `DamagedFile`; a failure of the storage stays an `OSError`, so that Spark tries again.
 """
 
 import functools
 import hashlib
+import io
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat, takewhile
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -21,7 +24,7 @@ send_with_tasks(__name__)
 CHUNK_BYTES = 4 << 20
 
 _PEEK_BYTES = 16 << 10
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
 _LINE_END = re.compile(rb"\n|\r(?=[^\n])")
 # How the files of each compression format begin.
 _SIGNATURES = {"gzip": rb"\x1f\x8b", "zstd": rb"\x28\xb5\x2f\xfd", "bz2": rb"BZh[1-9]1AY&SY"}
@@ -32,58 +35,74 @@ def arrow_path(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://", 1))
 
 
+class DamagedFile(Exception):
+    """The bytes of a file are at fault, so that reading it again will not help."""
+
+
 @dataclass(frozen=True)
 class Block:
     """The lines of an open file that begin from byte `start` up to `end`, or up to its end.
 
-    A compressed file cannot be entered midway, so all its lines belong to its first block.
+    A compressed file cannot be entered midway, so all its lines belong to its first block. The
+    first `skipped` bytes of the file's content, which end with a line, belong to none.
     """
 
     file: pa.NativeFile
     start: int = 0
     end: int | None = None
+    skipped: int = 0
+
+    @functools.cached_property
+    def compression(self) -> str | None:
+        """The format in which the file is compressed, if it is."""
+        opening = self.file.read_at(10, 0)
+        return next((name for name, mark in _SIGNATURES.items() if re.match(mark, opening)), None)
+
+    def content(self, sizes: Iterable[int] | None = None) -> Iterator[bytes]:
+        """The block's bytes, decompressed, in pieces of the given sizes or else in chunks."""
+        sizes = repeat(CHUNK_BYTES) if sizes is None else sizes
+        if self.compression:
+            return self._decompressed(sizes) if self.start == 0 else iter(())
+        end = self.file.size() if self.end is None else self._line_start(self.end)
+        return self._stored(max(self._line_start(self.start), self.skipped), end, sizes)
 
     def texts(self, chunk_bytes: int | None = None) -> Iterator[bytes]:
-        """The block's bytes in parts that hold whole lines."""
-        return _whole_lines(self._chunks(chunk_bytes or CHUNK_BYTES), self.start == 0)
+        """The same in parts that hold whole lines."""
+        chunks = self.content(repeat(chunk_bytes or CHUNK_BYTES))
+        return whole_lines(chunks, self.start == self.skipped == 0)
 
     def opening(self) -> Iterator[bytes]:
-        """The same from the start of the file, in small parts, for reading its header."""
-        return Block(self.file).texts(_PEEK_BYTES)
+        """Whole lines from the very start of the file, mark included, in small parts."""
+        return whole_lines(Block(self.file).content(repeat(_PEEK_BYTES)), False)
 
     def header(self) -> bytes:
         """The file's first line."""
-        return next(self.opening(), b"\n").splitlines()[0]
-
-    def digest(self) -> tuple[str, int]:
-        """The SHA-256 of the whole file's stored bytes, and its number of lines."""
-        sha256 = hashlib.sha256()
-
-        def hashed() -> Iterator[bytes]:
-            for chunk in self._stored(0, self.file.size(), CHUNK_BYTES):
-                sha256.update(chunk)
-                yield chunk
-
-        n_lines = sum(map(count_lines, _whole_lines(hashed(), True)))
-        if self._compression():
-            n_lines = sum(map(count_lines, Block(self.file).texts()))
-        return sha256.hexdigest(), n_lines
-
-    def _chunks(self, size: int) -> Iterator[bytes]:
-        length = self.file.size()
-        if not (compression := self._compression()):
-            end = length if self.end is None else self._line_start(self.end)
-            yield from self._stored(self._line_start(self.start), end, size)
-        elif self.start == 0:
-            stream = pa.CompressedInputStream(self.file.get_stream(0, length), compression)
-            yield from iter(lambda: stream.read(size), b"")
-
-    def _stored(self, start: int, end: int, size: int) -> Iterator[bytes]:
-        return (self.file.read_at(min(size, end - at), at) for at in range(start, end, size))
-
-    def _compression(self) -> str | None:
-        opening = self.file.read_at(10, 0)
-        return next((name for name, mark in _SIGNATURES.items() if re.match(mark, opening)), None)
+        return (next(self.opening(), b"").removeprefix(BYTE_ORDER_MARK) or b"\n").splitlines()[0]
+
+    def sha256(self) -> str:
+        """The digest of the whole file's bytes as they are stored, whatever state they are in."""
+        digest = hashlib.sha256()
+        for chunk in self._stored(0, self.file.size(), repeat(CHUNK_BYTES)):
+            digest.update(chunk)
+        return digest.hexdigest()
+
+    def _stored(self, start: int, end: int, sizes: Iterable[int]) -> Iterator[bytes]:
+        for size in sizes:
+            if start >= end:
+                return
+            yield self.file.read_at(min(size, end - start), start)
+            start += size
+
+    def _decompressed(self, sizes: Iterable[int]) -> Iterator[bytes]:
+        source = _Watched(self.file.get_stream(0, self.file.size()))
+        try:
+            stream = pa.CompressedInputStream(source, self.compression)
+            stream.read(self.skipped)
+            yield from takewhile(len, map(stream.read, sizes))
+        except (OSError, pa.ArrowInvalid) as error:
+            if source.failed:
+                raise
+            raise DamagedFile(f"{self.compression}: {error}") from error
 
     def _line_start(self, place: int) -> int:
         """Where the first line begins that does not begin before `place`."""
@@ -95,6 +114,23 @@ class Block:
         return self.file.size()
 
 
+class _Watched(io.RawIOBase):
+    """Notes a failure of the storage, which Arrow reports no differently from corrupt bytes."""
+
+    def __init__(self, stream: pa.NativeFile) -> None:
+        self._stream, self.failed = stream, False
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int) -> bytes:
+        try:
+            return self._stream.read(size)
+        except Exception:
+            self.failed = True
+            raise
+
+
 def open_blocks(rows: pa.RecordBatch) -> Iterator[Block]:
     """Open, one after the other, what each row's `uri` and, if present, `start` and `end` name."""
     folder_at = functools.cache(arrow_path)
@@ -111,8 +147,21 @@ def count_lines(text: bytes) -> int:
     return ends + (not text.endswith((b"\n", b"\r")))
 
 
-def _whole_lines(chunks: Iterable[bytes], opens_file: bool) -> Iterator[bytes]:
-    mark, held = _BYTE_ORDER_MARK if opens_file else b"", []
+def count_valid_lines(texts: Iterable[bytes]) -> int:
+    """The number of lines in all of a block's `texts`, which must be UTF-8."""
+    n_lines = 0
+    for text in texts:
+        try:
+            text.decode()
+        except UnicodeDecodeError as error:
+            raise DamagedFile(f"UTF-8: {error.reason}") from error
+        n_lines += count_lines(text)
+    return n_lines
+
+
+def whole_lines(chunks: Iterable[bytes], opens_file: bool) -> Iterator[bytes]:
+    """The chunks cut anew at line ends, without the mark if they are the first of their file."""
+    mark, held = BYTE_ORDER_MARK if opens_file else b"", []
     for chunk in chunks:
         # A final CR waits for the next chunk, which may begin with its LF.
         if cut := max(chunk.rfind(b"\n"), chunk.rfind(b"\r", 0, -1)) + 1:

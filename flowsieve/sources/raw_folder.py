@@ -4,6 +4,7 @@ File names come from data, so characters that could leave the folder, hide a fil
 upset a file system are percent-encoded on the way in and decoded on the way out.
 """
 
+import hashlib
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -19,7 +20,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowsieve.session import input_bytes, send_with_tasks
-from flowsieve.sources.file_blocks import Block, arrow_path, count_lines, open_blocks
+from flowsieve.sources.file_blocks import (
+    Block,
+    DamagedFile,
+    arrow_path,
+    count_lines,
+    count_valid_lines,
+    open_blocks,
+    whole_lines,
+)
 from flowsieve.sources.folders import absolute_path, make_folder
 from flowsieve.sources.scratch import checkpoint
 
@@ -31,6 +40,7 @@ INCOMING, RETIRED = "_incoming", "_retired"
 # The work of one reading task: about this many bytes, or this many tiny files.
 BLOCK_BYTES, _TASK_FILES = 64 << 20, 2_000
 
+_OUTLINE = "n_lines long, header string, damage string"
 _UNSAFE = re.compile(r'[\x00-\x1f\x7f/\\:%*?\[\]{}"<>|#=]|\A[._]|(?<=\.)_')
 
 
@@ -59,39 +69,42 @@ class RawFolder:
     path: str
     listed: DataFrame | None = None
 
-    def digests(self) -> DataFrame:
-        """Each file's `n_bytes`, `sha256`, `n_lines` and `header`, from one streaming read."""
-        found = "n_bytes long, sha256 string, n_lines long, header string"
-        return _examine(self._dealt_out(self._files), _digest, found).drop("uri")
+    def hashes(self) -> DataFrame:
+        """Each file's `n_bytes` and `sha256` as it is stored, without decompressing it."""
+        files = self._dealt_out(self._files)
+        return examine(files, _hash, "n_bytes long, sha256 string").drop("uri")
 
     def outlines(self) -> DataFrame:
-        """Each file's `n_lines` and `header`. Large files are counted by many tasks."""
+        """Each file's `n_lines` and `header`, or else the `damage` that keeps it from being read.
+
+        Large files are counted by many tasks.
+        """
         blocks = self._dealt_out(self._files.join(self._cuts, "uri", "left"))
-        return (
-            _examine(blocks, _outline, "n_lines long, header string")
-            .groupBy("file_name")
-            .agg(F.sum("n_lines").alias("n_lines"), F.max("header").alias("header"))
+        whole = F.min("damage").isNull()
+        return examine(blocks, _outline, _OUTLINE).groupBy("file_name").agg(
+            F.when(whole, F.sum("n_lines")).alias("n_lines"),
+            F.when(whole, F.max("header")).alias("header"),
+            F.min("damage").alias("damage"),
         )
 
-    def blocks(self, mind_quotes: bool = False) -> DataFrame:
+    def digests(self) -> DataFrame:
+        """Each file's outline, its stored `sha256` and, unless damaged, its `content_sha256`."""
+        found = f"sha256 string, content_sha256 string, {_OUTLINE}"
+        return examine(self._dealt_out(self._files), _digest, found).drop("uri")
+
+    def blocks(self, place: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The work of reading all lines: `uri`, `start`, `end` and `lines_before` of each block.
 
-        Only files of several blocks are read ahead, to count their lines. With `mind_quotes`, a
-        file that holds a quote stays whole, since its records may span lines.
+        Only plain files of several blocks are read ahead, to count their lines. `place` may do that
+        instead for a table of their `uri`, `start` and `end`, and move the cuts as it needs to.
         """
         if self._large.isEmpty():
             whole = dict.fromkeys(["start", "end", "lines_before"], F.lit(None).cast("long"))
             return self._dealt_out(self._files.withColumns(whole))
         cuts = self._dealt_out(self._cuts.join(self._files, "uri", "left_semi"))
-        in_file = Window.partitionBy("uri")
-        before = F.sum("n_lines").over(in_file.orderBy("start")) - F.col("n_lines")
-        numbered = checkpoint(
-            _examine(cuts, _scout, "n_lines long, quoted boolean")
-            .withColumns({"lines_before": before, "quoted": F.bool_or("quoted").over(in_file)})
-            .where(~(F.col("quoted") & F.lit(mind_quotes)))
-            .drop("n_lines", "quoted")
-        )
-        return self._dealt_out(self._files.join(numbered, "uri", "left"))
+        plain = examine(cuts, _is_plain, "plain boolean").where("plain").drop("plain")
+        placed = checkpoint((place or _place_at_lines)(plain))
+        return self._dealt_out(self._files.join(placed, "uri", "left"))
 
     @cached_property
     def _listing(self) -> DataFrame:
@@ -135,56 +148,83 @@ class RawFolder:
         return work.repartition(max(cores, by_size, len(self._uris) // _TASK_FILES))
 
 
-def place_files(files: DataFrame, folder: str) -> None:
+def place_files(files: DataFrame, folder: str, compression: str | None = None) -> None:
     """Write each `content` under its `file_name`; a null content takes the file out of use.
 
     A file gets its name only once it is complete, and whatever had that name before is kept in the
     `_retired` subfolder. Repeating the call, or any task of it, leaves the same files in use.
+    With a `compression` (gzip, bz2 or zstd) the contents are stored in that format.
     """
     spark = files.sparkSession
     for subfolder in (INCOMING, RETIRED):
         make_folder(spark, f"{folder}/{subfolder}")
     files.select("file_name", F.col("content").cast("binary")).mapInArrow(
-        partial(_place_batches, absolute_path(spark, folder)), "file_name string"
+        partial(_place_batches, absolute_path(spark, folder), compression), "file_name string"
     ).write.format("noop").mode("append").save()
 
 
-def _examine(blocks: DataFrame, look: Callable[[Block], tuple], findings: str) -> DataFrame:
+def examine(blocks: DataFrame, look: Callable[[Block], tuple], findings: str) -> DataFrame:
     """Add to each row, as the columns of `findings`, what `look` finds in its block."""
     added = StructType.fromDDL(findings)
     as_struct = pa.struct(to_arrow_schema(added))
 
-    def examine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_findings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([look(block) for block in open_blocks(batch)], as_struct)
             yield pa.record_batch(batch.columns + found.flatten(), batch.column_names + added.names)
 
-    return blocks.mapInArrow(examine, StructType([*blocks.schema, *added]))
+    return blocks.mapInArrow(add_findings, StructType([*blocks.schema, *added]))
+
+
+def _place_at_lines(cuts: DataFrame) -> DataFrame:
+    so_far = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("start"))
+    counted = examine(cuts, lambda block: (sum(map(count_lines, block.texts())),), "n_lines long")
+    return counted.withColumn("lines_before", so_far - F.col("n_lines")).drop("n_lines")
+
+
+def _is_plain(block: Block) -> tuple[bool]:
+    return (block.compression is None,)
+
+
+def _hash(block: Block) -> tuple[int, str]:
+    return block.file.size(), block.sha256()
 
 
-def _digest(block: Block) -> tuple[int, str, int, str]:
-    return block.file.size(), *block.digest(), block.header().decode(errors="replace")
+def _outline(block: Block, texts: Iterator[bytes] | None = None) -> tuple:
+    try:
+        n_lines = count_valid_lines(texts or block.texts())
+        return n_lines, block.header().decode() if block.start == 0 else None, None
+    except DamagedFile as damage:
+        return None, None, str(damage)
 
 
-def _outline(block: Block) -> tuple[int, str | None]:
-    header = block.header().decode(errors="replace") if block.start == 0 else None
-    return sum(map(count_lines, block.texts())), header
+def _digest(block: Block) -> tuple:
+    """A sound plain file is read only once, since its content is its stored bytes."""
+    content = hashlib.sha256()
 
+    def hashed() -> Iterator[bytes]:
+        for chunk in block.content():
+            content.update(chunk)
+            yield chunk
 
-def _scout(block: Block) -> tuple[int, bool]:
-    parts = [(count_lines(text), b'"' in text) for text in block.texts()]
-    return sum(n_lines for n_lines, _ in parts), any(quoted for _, quoted in parts)
+    n_lines, header, damage = _outline(block, whole_lines(hashed(), True))
+    stored = block.sha256() if damage or block.compression else content.hexdigest()
+    return stored, None if damage else content.hexdigest(), n_lines, header, damage
 
 
-def _place_batches(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place_batches(
+    folder: str, compression: str | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     system, root = arrow_path(folder)
     for batch in batches:
         for file in batch.to_pylist():
-            _place(system, root, stored_name(file["file_name"]), file["content"])
+            _place(system, root, stored_name(file["file_name"]), file["content"], compression)
         yield batch.select(["file_name"])
 
 
-def _place(system: fs.FileSystem, root: str, name: str, content: bytes | None) -> None:
+def _place(
+    system: fs.FileSystem, root: str, name: str, content: bytes | None, compression: str | None
+) -> None:
     attempt = uuid.uuid4().hex
     target, staged = f"{root}/{name}", f"{root}/{INCOMING}/{attempt}"
     if system.get_file_info(target).is_file:
@@ -192,6 +232,6 @@ def _place(system: fs.FileSystem, root: str, name: str, content: bytes | None) -
         retire = system.move if content is None else system.copy_file
         retire(target, f"{root}/{RETIRED}/{attempt}/{name}")
     if content is not None:
-        with system.open_output_stream(staged, compression=None) as stream:
+        with system.open_output_stream(staged, compression=compression) as stream:
             stream.write(content)
         system.move(staged, target)
