@@ -14,7 +14,7 @@ from flowsieve.operators.file_checks import check_folder
 from flowsieve.operators.reshape import stack
 from flowsieve.plans.baseline import score_baselines
 from flowsieve.plans.featurize import fit_artifacts
-from flowsieve.plans.ingest import ingest
+from flowsieve.plans.ingest import heal, ingest
 from flowsieve.plans.load import load_csv, read_loaded
 from flowsieve.plans.merge import TrainingStore
 from flowsieve.plans.prepare import prepare
@@ -51,6 +51,8 @@ _OPTIONS = {
     "through": {"choices": STAGES, "default": STAGES[-1], "help": "the last stage to run"},
     "force": {"action": "store_true", "help": "take the latest delivery even of valid files"},
     "infer": {"action": "store_true", "help": "read any CSV files instead of expecting flows"},
+    "types": {"help": "with --infer, columns that must fit a type: 'id bigint, share double'"},
+    "compression": {"choices": ["gzip", "bz2", "zstd", "none"], "default": "gzip"},
 }
 
 # A command returns whether it found a problem.
@@ -79,6 +81,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
     return _show_problems("files that are not in use", report.where("status != 'ok'"))
 
 
+def _heal(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Fetch the absent, damaged and invalid raw files again; fails unless all are then valid."""
+    expected, deliveries = spark.read.parquet(args.expected), spark.read.parquet(args.deliveries)
+    compression = None if args.compression == "none" else args.compression
+    report = heal(expected, deliveries, args.raw, args.out, compression=compression)
+    return _show_problems("files that are not in use", report.where("action = 'failed'"))
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Verify a folder of CSV files; fails unless every expected file is valid."""
     with VersionedFolder(spark, args.out).publish() as path:
@@ -90,7 +100,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV files into a typed table and a quarantine."""
     schema, roles = (None, None) if args.infer else (RAW_FLOW, RAW_FLOWS)
-    loaded = load_csv(spark, args.csv, args.out, schema, roles, fingerprints=True)
+    loaded = load_csv(spark, args.csv, args.out, schema, roles, fingerprints=True, types=args.types)
     _show_problems("quarantined lines", loaded.quarantine.groupBy("reason").count())
 
 
@@ -155,8 +165,9 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _COMMANDS: dict[str, tuple[_Command, str]] = {
     "ingest": (_ingest, "expected deliveries raw force"),
+    "heal": (_heal, "expected deliveries raw compression"),
     "check": (_check, "expected raw"),
-    "load": (_load, "csv infer"),
+    "load": (_load, "csv infer types"),
     "profile": (_profile, "train test roles"),
     "prepare": (_prepare, "train test roles seed val-fraction"),
     "fit": (_fit, "splits roles seed"),

@@ -8,6 +8,7 @@ write the chosen ones; every decision in between is made on digests and counts.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.functions.columns import named
 from flowsieve.functions.file_text import fingerprint
 from flowsieve.operators.file_checks import (
     FLOW_HEADER,
@@ -23,6 +24,9 @@ from flowsieve.sources.raw_folder import RawFolder, place_files
 from flowsieve.sources.scratch import checkpoint
 from flowsieve.sources.tables import write_report
 
+_DELIVERY = ["delivery_id", "file_name", "content"]
+_TO_WRITE = "sha256 IS NOT NULL AND NOT sha256 <=> held_sha256"
+
 
 def ingest(
     expected: DataFrame,
@@ -34,31 +38,90 @@ def ingest(
 ) -> DataFrame:
     """Bring the raw folder up to date, and report each expected file as ok, failed or missing.
 
-    Normally a valid file in the folder stays, and any other gets its first valid delivery; the
-    report counts the deliveries `rejected` before that one and `skipped` after it. With `force`
-    every file gets its latest delivery, or is withdrawn if that is invalid or absent; the report
-    gives the `action` and the `old_fingerprint`.
+    Normally a valid file in the folder stays, and any other, also a damaged one, gets its first
+    valid delivery; the report counts the deliveries `rejected` before that one and `skipped` after
+    it. With `force` every file gets its latest delivery, or is withdrawn if that is invalid or
+    absent; the report gives the `action` and the `old_fingerprint`.
     """
-    spark = expected.sparkSession
-    make_folder(spark, raw_dir)
-    contents = deliveries.select("delivery_id", "file_name", "content")
-    files, fetches = run_together(
-        spark,
-        lambda: checkpoint(_folder_state(expected, raw_dir, rule)),
-        lambda: checkpoint(inspect_contents(contents, rule).drop("content")),
-    )
+    files, fetches = _take_stock(expected, deliveries, raw_dir, rule)
+    files = files.drop("stored_sha256", "damage")
     plan = checkpoint(_take_latest(files, fetches) if force else _take_first_valid(files, fetches))
-    place_files(_changes(plan, contents), raw_dir)
+    place_files(_changes(plan, deliveries), raw_dir)
 
     status = F.when(F.col("sha256").isNotNull(), "ok").when(F.col("delivered"), "failed")
     report = _refresh_details(plan) if force else _fetch_counts(plan, fetches)
     report = report.withColumns(
         {"status": status.otherwise("missing"), "fingerprint": fingerprint("sha256")}
     ).drop("expected_rows", "held_sha256", "sha256", "delivered")
-    with VersionedFolder(spark, report_dir).publish() as path:
+    return _publish(report, report_dir)
+
+
+def heal(
+    expected: DataFrame,
+    deliveries: DataFrame,
+    raw_dir: str,
+    report_dir: str,
+    rule: HeaderRule = FLOW_HEADER,
+    compression: str | None = "gzip",
+) -> DataFrame:
+    """Judge every expected file by its bytes, and fetch those again that are not valid.
+
+    A file is `found` absent, unreadable (`damage` says why), invalid or valid, and has the
+    `found_fingerprint` of its stored bytes. Valid files are `kept` untouched. The others get their
+    first valid delivery in the given compression, and count as `healed` once that has been read
+    back and verified. Any file left has `failed` and is taken out of use. `delivery_id` and
+    `fingerprint` are those of the uncompressed content in use afterwards.
+    """
+    files, fetches = _take_stock(expected, deliveries, raw_dir, rule)
+    plan = checkpoint(_take_first_valid(files, fetches))
+    place_files(_changes(plan, deliveries), raw_dir, compression)
+
+    kept, fetched = F.col("held_sha256").isNotNull(), plan.where(_TO_WRITE)
+    read_back = _folder_state(fetched.select("file_name", "src", "expected_rows"), raw_dir, rule)
+    read_back = read_back.selectExpr("file_name", "held_sha256 AS landed_sha256")
+    healed = F.col("landed_sha256").eqNullSafe(F.col("sha256")) & F.expr(_TO_WRITE)
+    outcome = checkpoint(plan.join(read_back, "file_name", "left"))
+    spoiled = outcome.where(F.expr(_TO_WRITE) & ~healed)
+    place_files(spoiled.withColumn("content", F.lit(None)), raw_dir)
+
+    found = (
+        F.when(F.col("stored_sha256").isNull(), "absent")
+        .when(F.col("damage").isNotNull(), "unreadable")
+        .when(kept, "valid")
+        .otherwise("invalid")
+    )
+    report = outcome.select(
+        "file_name",
+        "src",
+        "damage",
+        *named(
+            found=found,
+            found_fingerprint=fingerprint("stored_sha256"),
+            action=F.when(kept, "kept").when(healed, "healed").otherwise("failed"),
+            delivery_id=F.when(kept | healed, F.col("delivery_id")),
+            fingerprint=F.when(kept | healed, fingerprint("sha256")),
+        ),
+    )
+    return _publish(report, report_dir)
+
+
+def _publish(report: DataFrame, report_dir: str) -> DataFrame:
+    with VersionedFolder(report.sparkSession, report_dir).publish() as path:
         return write_report(report, f"{path}/files")
 
 
+def _take_stock(
+    expected: DataFrame, deliveries: DataFrame, raw_dir: str, rule: HeaderRule
+) -> list[DataFrame]:
+    """Inspect, at the same time, the expected files in the folder and all deliveries."""
+    make_folder(expected.sparkSession, raw_dir)
+    return run_together(
+        expected.sparkSession,
+        lambda: checkpoint(_folder_state(expected, raw_dir, rule)),
+        lambda: checkpoint(inspect_contents(deliveries.select(_DELIVERY), rule).drop("content")),
+    )
+
+
 def _folder_state(expected: DataFrame, raw_dir: str, rule: HeaderRule) -> DataFrame:
     """The expected files, with the `held_sha256` of those that are valid in the folder."""
     folder = RawFolder(expected.sparkSession, raw_dir, listed=expected.select("file_name"))
@@ -67,6 +130,8 @@ def _folder_state(expected: DataFrame, raw_dir: str, rule: HeaderRule) -> DataFr
         "src",
         "expected_rows",
         F.when(is_valid(), F.col("sha256")).alias("held_sha256"),
+        "stored_sha256",
+        "damage",
     )
 
 
@@ -98,11 +163,11 @@ def _take_latest(files: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
-def _changes(plan: DataFrame, contents: DataFrame) -> DataFrame:
+def _changes(plan: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The contents to write, and a null content for each file to withdraw."""
-    chosen = plan.where("sha256 IS NOT NULL AND NOT sha256 <=> held_sha256").select("delivery_id")
+    chosen = broadcast_if_small(plan.where(_TO_WRITE).select("delivery_id"))
     withdrawn = plan.where("sha256 IS NULL").select("file_name")
-    landing = contents.join(broadcast_if_small(chosen), "delivery_id", "left_semi")
+    landing = deliveries.select(_DELIVERY).join(chosen, "delivery_id", "left_semi")
     return landing.unionByName(withdrawn, allowMissingColumns=True)
 
 
