@@ -10,7 +10,8 @@ _DOUBLES = [field.name for field in RAW_FLOW if field.dataType.typeName() == "do
 
 CATEGORIES = ["proto", "service", "state"]
 NUMBERS = [name for name in _NAMES if name not in CATEGORIES]
-PRIMARY_NUMBERS = [name for name in NUMBERS if name not in ("sttl", "dttl", "ct_state_ttl")]
+PRIMARY = [name for name in _NAMES if name not in ("sttl", "dttl", "ct_state_ttl")]
+PRIMARY_NUMBERS = [name for name in NUMBERS if name in PRIMARY]
 PATTERN = ", ".join(_NAMES)
 RECORD = f"{PATTERN}, attack_cat, label"
 THRESHOLDS = "unnest([32, 63, 128, 200, 254])"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions import values
-from flowsieve.operators import duplicates, leaks, overlap, profile, rule_search
+from flowsieve.operators import duplicates, leaks, near_twins, overlap, profile, rule_search, twins
 from flowsieve.queries.inputs import cleaned, cleaned_pair, raw_pair, stored_splits
 from flowsieve.roles import RAW_FLOWS, STORED_FLOWS
 from flowsieve.sources.tables import read_table
@@ -84,6 +84,13 @@ def memorized_test_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.memorized_score(*cleaned_pair(spark, data_dir), RAW_FLOWS)
 
 
+def near_twin_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hold-out flow, the prepared training flow that is at most two predictors away."""
+    train, holdout = cleaned_pair(spark, data_dir)
+    prepared = twins.without_twins(twins.mark_records(train, holdout, RAW_FLOWS))
+    return near_twins.near_twins(prepared, holdout, RAW_FLOWS)
+
+
 def _leak_values(spark: SparkSession, data_dir: str) -> DataFrame:
     train = read_table(spark, data_dir, "flows_train")
     return profile.class_values(train, RAW_FLOWS.leaks, "label")

@@ -8,11 +8,13 @@ from flowsieve.queries.inputs_sql import (
     F1,
     NUMBERS,
     PATTERN,
+    PRIMARY,
     RAW,
     RECORD,
     STORED,
     THRESHOLDS,
     cells,
+    each,
     normalized,
     share,
     tally,
@@ -191,3 +193,20 @@ SELECT subset, count(label) AS n_rows, {CONFUSION}, {ACCURACY} AS accuracy, {F1}
 FROM (SELECT unnest(['seen', 'unseen', 'all']) AS subset) LEFT JOIN guesses USING (subset)
 GROUP BY subset
 """
+
+_DISTANCE = " + ".join(f"(a.{name} IS DISTINCT FROM b.{name})::INT" for name in PRIMARY)
+_DIFFERING = each("if(a.{c} IS DISTINCT FROM b.{c}, ['{c}'], [])", PRIMARY)
+
+NEAR_TWIN_AUDIT = f"""
+WITH {CLEAN},
+prepared AS (FROM clean QUALIFY bool_and(src = 'train') OVER (PARTITION BY {PATTERN})),
+holdout AS (FROM clean WHERE src = 'test'),
+closest AS (
+    SELECT a.id, b.id AS train_id, b.label AS train_label, {_DISTANCE} AS distance,
+        flatten([{_DIFFERING}]) AS differing
+    FROM holdout a, prepared b WHERE distance <= 2
+    QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY distance, b.id) = 1
+)
+SELECT id, label, train_id, train_label, distance, differing
+FROM holdout LEFT JOIN closest USING (id)
+"""
