@@ -60,7 +60,7 @@ def average_precision(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(
             total(F.expr("attacks + normal")).alias("n_rows"),
             total("attacks").alias("attacks"),
-            _area().alias("pr_auc"),
+            step_area().alias("pr_auc"),
         )
     )
 
@@ -74,7 +74,7 @@ def scorecard(scored: DataFrame, by: Sequence[str], **conditions: Column) -> Dat
         .groupBy(*by)
         .agg(
             *Confusion(*map(total, CELLS)).columns("n_rows", "attacks", *CELLS, *RATES),
-            _area().alias("pr_auc"),
+            step_area().alias("pr_auc"),
             *(total(name).alias(name) for name in conditions),
         )
     )
@@ -116,12 +116,12 @@ def detection_by_family(scored: DataFrame, by: Sequence[str], annotation: str) -
     )
 
 
+def step_area() -> Column:
+    """Aggregate over `score_steps`: each step's gain in recall times its precision."""
+    return F.least(F.sum(ratio("attacks", "all_attacks") * _at_step().precision), F.lit(1.0))
+
+
 def _at_step() -> Confusion:
     """The confusion matrix at one of the `score_steps`."""
     tp, fp = F.col("running_attacks"), F.col("running_normal")
     return Confusion(tp, fp, F.col("all_attacks") - tp, F.col("all_normal") - fp)
-
-
-def _area() -> Column:
-    """Aggregate over `score_steps`: each step's gain in recall times its precision."""
-    return F.least(F.sum(ratio("attacks", "all_attacks") * _at_step().precision), F.lit(1.0))

@@ -56,10 +56,10 @@ def saved_transformer(spark: SparkSession, data_dir: str, name: str) -> FeatureT
     return load_transformer(spark, saved_artifacts(spark, data_dir), name)
 
 
-def scored_flows(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    """The `prediction` or the `score` of each model run for each known flow, with the truth."""
+def scored_flows(spark: SparkSession, data_dir: str, *outputs: str) -> DataFrame:
+    """The `prediction`, the `score` or both of each run for each known flow, with the truth."""
     truth = read_table(spark, data_dir, "eval_labels")
-    return attach_truth(read_table(spark, data_dir, "model_scores"), truth, output)
+    return attach_truth(read_table(spark, data_dir, "model_scores"), truth, *outputs)
 
 
 def experiment(spark: SparkSession, data_dir: str) -> Experiment:

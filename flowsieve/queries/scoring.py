@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.operators import baselines, calibration, comparison, coverage, evaluation
+from flowsieve.operators import baselines, bootstrap, calibration, comparison, coverage, evaluation
 from flowsieve.plans.baseline import score_baselines
 from flowsieve.queries.inputs import scored_flows, stored_splits
 from flowsieve.roles import STORED_FLOWS
@@ -41,6 +41,14 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.average_precision(scored_flows(spark, data_dir, "score"), _RUN_AND_SPLIT)
 
 
+def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1 and PR-AUC of every run and split, with 95% intervals that show how much is chance."""
+    scored = scored_flows(spark, data_dir, "prediction", "score")
+    shown = (metric + end for metric in ("f1", "pr_auc") for end in ("", "_low", "_high"))
+    intervals = bootstrap.confidence_intervals(scored, _RUN_AND_SPLIT)
+    return intervals.select(*_RUN_AND_SPLIT, "n_rows", *shown)
+
+
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of the precision-recall curve of every run and split."""
     return evaluation.precision_recall_curve(scored_flows(spark, data_dir, "score"), _RUN_AND_SPLIT)
