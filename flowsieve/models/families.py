@@ -12,25 +12,33 @@ from flowsieve.features.transformers import FeatureEncoder
 from flowsieve.functions.columns import column
 from flowsieve.functions.values import normalize_category
 from flowsieve.models.detector import training_examples
+from flowsieve.operators.splitting import class_sizes
 from flowsieve.operators.twins import mark_records, without_twins
 from flowsieve.roles import ColumnRoles
 from flowsieve.sources.scratch import staged_table
 
+MAX_FAMILIES = 10_000
+
 
 def predict_families(
-    train: DataFrame, holdout: DataFrame, roles: ColumnRoles, annotation: str, seed: int = SEED
+    train: DataFrame,
+    holdout: DataFrame,
+    roles: ColumnRoles,
+    annotation: str,
+    seed: int = SEED,
+    max_families: int = MAX_FAMILIES,
 ) -> DataFrame:
     """Each cleaned hold-out row's `family`, the normalized annotation, and a forest's guess at it.
 
     The encoder and the forest learn only from distinct training records that have a family and no
     twin in the hold-out, and they never see the leak columns or the binary label. Without any such
-    record, there is no guess.
+    record, there is no guess. More than `max_families` suggest free text, and are refused.
     """
     family = normalize_category(column(annotation))
     known = [column(roles.row_id), family.alias("family")]
     records = without_twins(mark_records(train.where(family.isNotNull()), holdout, roles))
     with staged_table(records.withColumn(annotation, family), "family-records") as records:
-        names = sorted(name for (name,) in records.select(column(annotation)).distinct().collect())
+        names = sorted(class_sizes(records, annotation, max_families))
         if not names:
             return holdout.select(*known, F.lit(None).cast("string").alias("predicted_family"))
         encoder = FeatureEncoder("preprocess_tree", roles).fit(records)

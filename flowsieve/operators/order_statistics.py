@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from flowsieve.operators.reshape import numeric_cells
 from flowsieve.sources.scratch import checkpoint
@@ -122,6 +123,15 @@ class OrderStatistics:
         return cells.join(F.broadcast(bounds), "position").where(within)
 
 
+class GroupOrderStatistics(OrderStatistics):
+    """The same for a table of `group` and `value`, where each listed group stands for a column."""
+
+    def _cells(self, columns: Sequence) -> DataFrame:
+        groups = F.lit(list(columns)).cast(ArrayType(self._df.schema["group"].dataType))
+        position = (F.array_position(groups, F.col("group")) - 1).cast("int").alias("position")
+        return self._df.select(position, "value", F.lit(1).alias("count")).where("position >= 0")
+
+
 def _finer_bucket(kind: str) -> Column:
     """The value itself in a small interval; otherwise its slice of the interval."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")

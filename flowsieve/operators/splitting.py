@@ -6,13 +6,14 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from flowsieve.defaults import REPORT_DECIMALS, SEED, VAL_FRACTION
 from flowsieve.functions.columns import column, named
 from flowsieve.functions.draws import random_bits, random_fraction
-from flowsieve.operators.order_statistics import OrderStatistics
+from flowsieve.operators.order_statistics import GroupOrderStatistics
 
-# The most classes that a target may have; more suggests that the wrong column was named.
+# By default, more classes than this suggest that the wrong column was named.
 MAX_CLASSES = 100
 
 
@@ -26,11 +27,11 @@ def evaluation_rows(splits: DataFrame) -> DataFrame:
     return splits.where(F.col("split").isin("val", "test"))
 
 
-def class_sizes(df: DataFrame, target: str) -> dict:
-    """The number of rows in each class."""
-    sizes = dict(df.groupBy(column(target)).count().take(MAX_CLASSES + 1))
-    if None in sizes or len(sizes) > MAX_CLASSES:
-        raise ValueError(f"{target} must have no nulls and at most {MAX_CLASSES} classes")
+def class_sizes(df: DataFrame, target: str, max_classes: int = MAX_CLASSES) -> dict:
+    """The number of rows in each class, of which there may be `max_classes`."""
+    sizes = dict(df.groupBy(column(target)).count().take(max_classes + 1))
+    if None in sizes or len(sizes) > max_classes:
+        raise ValueError(f"{target} must have no nulls and at most {max_classes} classes")
     return sizes
 
 
@@ -53,25 +54,30 @@ def train_quotas(sizes: Mapping, val_fraction: float = VAL_FRACTION) -> dict:
 
 
 def stratified_split(
-    df: DataFrame, target: str, key: Column, val_fraction: float = VAL_FRACTION, seed: int = SEED
+    df: DataFrame,
+    target: str,
+    key: Column,
+    val_fraction: float = VAL_FRACTION,
+    seed: int = SEED,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Add `split`, giving train exactly its quota of each class and val the rest.
 
     Every row draws a number from its `key`, which must be unique. The draw at which a class fills
     its quota is found from the key and label alone; assigning rows is then a plain projection.
+    The driver holds a histogram for each class, so more than `max_classes` are refused.
     """
-    quotas = train_quotas(class_sizes(df, target), val_fraction)
-    classes = {f"class_{n}": label for n, label in enumerate(quotas) if quotas[label]}
+    quotas = train_quotas(class_sizes(df, target, max_classes), val_fraction)
+    last_ranks = {label: [quota - 1] for label, quota in quotas.items() if quota}
     label, draw = column(target), random_bits(key, seed, "split")
 
-    draws = df.select(*(F.when(label == value, draw).alias(n) for n, value in classes.items()))
+    draws = df.select(*named(group=label, value=draw))
     # Draws are uniform, so their leading twelve bits make an even grid.
-    ordered = OrderStatistics(draws, list(classes), "bigint", lambda bits: F.shiftright(bits, 52))
-    cuts = ordered.values_at({name: [quotas[value] - 1] for name, value in classes.items()})
-    in_train = F.lit(False)
-    for name, value in classes.items():
-        in_train |= (label == value) & (draw <= cuts[name][quotas[value] - 1])
-    return df.withColumn("split", F.when(in_train, "train").otherwise("val"))
+    ordered = GroupOrderStatistics(draws, [*last_ranks], "bigint", lambda n: F.shiftright(n, 52))
+    cuts = [cut for at_rank in ordered.values_at(last_ranks).values() for cut in at_rank.values()]
+    labels = F.lit([*last_ranks]).cast(ArrayType(draws.schema["group"].dataType))
+    cut = F.try_element_at(F.map_from_arrays(labels, F.lit(cuts).cast("array<bigint>")), label)
+    return df.withColumn("split", F.when(draw <= cut, "train").otherwise("val"))
 
 
 def stable_split(

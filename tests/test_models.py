@@ -167,6 +167,8 @@ def test_more_than_a_hundred_families_are_learned(spark):
     guesses = predict_families(train, holdout, roles, "kind")
     errors = [abs(int(row.family) - int(row.predicted_family)) for row in guesses.collect()]
     assert len(errors) == 101 and max(errors) < 8
+    with pytest.raises(ValueError, match="at most 100 classes"):
+        predict_families(train, holdout, roles, "kind", max_families=100)
 
 
 def test_a_planted_giveaway_ranks_first_in_reliance(spark):

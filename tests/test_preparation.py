@@ -82,6 +82,15 @@ def test_stratified_split_is_exact_random_and_repeatable(spark):
     assert "Exchange" not in physical_plan(split)
 
 
+def test_many_classes_are_split_exactly_once_they_are_allowed(spark):
+    rows = spark.range(7_500).selectExpr("id", "concat('class ', id DIV 5) AS label")
+    with pytest.raises(ValueError, match="at most 100 classes"):
+        stratified_split(rows, "label", rows.id)
+    split = stratified_split(rows, "label", rows.id, max_classes=1_500)
+    sizes = Counter(rows_of(split.groupBy("label", "split").count(), "split", "count"))
+    assert sizes == {("train", 4): 1_500, ("val", 1): 1_500}
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_split_of_the_raw_flows_keeps_every_row(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
