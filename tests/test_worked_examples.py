@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from flowsieve.queries import encoding, leakage, preparation, profiling, scoring, streams
+from flowsieve.queries import encoding, files, leakage, preparation, profiling, scoring, streams
 from tests.support import flow, rows_of, write_tables
 
 NAN, MISSING = float("nan"), "__missing__"
@@ -300,3 +300,49 @@ def test_report_has_the_rows_worked_out_by_hand(results, query):
         for row in CASES[query][2]
     ]
     assert results[query].result() == expected
+
+
+def test_split_balance_worked_out_by_hand(spark, tmp_path):
+    """Of 17 rows, 2 are copies and 2 twins. Train gets 10 of the 13 left: 3.85 of the 5 attacks and
+    6.15 of the 8 normal rows, and the spare row goes to the attacks' larger remainder.
+    """
+    distinct = [flow(n, sbytes=n, label=int(n < 5)) for n in range(13)]
+    copies = [flow(20, sbytes=0, label=1), flow(21, sbytes=12, proto=" TCP")]
+    twins = [flow(22, sbytes=50, label=1), flow(23, sbytes=51, dur=NAN)]
+    holdout = [flow(1, sbytes=50), flow(2, sbytes=50), flow(3, sbytes=51, dur=None, label=1)]
+    write_tables(tmp_path, {"flows_train": distinct + copies + twins, "flows_test": holdout})
+    assert rows_of(preparation.split_balance(spark, str(tmp_path))) == [
+        ("test", 3, 1, 0.6667, 0.3333),
+        ("train", 10, 4, 0.6, 0.4),
+        ("val", 3, 1, 0.6667, 0.3333),
+    ]
+
+
+def test_rank_correlations_worked_out_by_hand(spark, tmp_path):
+    """With its gap filled by the median, sbytes ranks 1, 2.5, 2.5, 4; dbytes ranks 1, 3, 2, 4."""
+    values = [(1, 10, 1), (2, 30, 1), (None, 20, 0), (1000, 40, 0)]
+    rows = [stored(n, "train", sbytes=s, dbytes=d, label=y) for n, (s, d, y) in enumerate(values)]
+    write_tables(tmp_path, {"flow_splits": [*rows, stored(9, "val", sbytes=-5, dbytes=99)]})
+    found = profiling.predictor_correlations(spark, str(tmp_path))
+    assert found.count() == 780
+    assert rows_of(found.where("correlation IS NOT NULL")) == [
+        ("dbytes", "label", pytest.approx(-(0.2**0.5))),
+        ("sbytes", "dbytes", pytest.approx(0.9**0.5)),
+        ("sbytes", "label", pytest.approx(-(0.5**0.5))),
+    ]
+
+
+def test_inferred_types_worked_out_by_hand(spark, tmp_path):
+    # Made-up files; the last is no flow file, and one line of the first is too short.
+    header = "id,dur,proto,service,state"
+    contents = [f"{header}\n1,2,tcp,7,1\n2,3,6,NA,1e3\n3,x\n", f"{header}\r\n +4 ,1d,17,8,5"]
+    rows = [(n, "f.csv", at(0), content) for n, content in enumerate([*contents, "id\nx"])]
+    deliveries = table("delivery_id file_name fetched_at content", *rows)
+    write_tables(tmp_path, {"file_deliveries": deliveries})
+    assert rows_of(files.csv_type_inference(spark, str(tmp_path))) == [
+        ("dur", 2, 3, 0, 1, 1, "text"),
+        ("id", 2, 3, 0, 0, 0, "integer"),
+        ("proto", 2, 3, 0, 1, 1, "text"),
+        ("service", 2, 3, 1, 0, 0, "float"),
+        ("state", 2, 3, 0, 0, 0, "float"),
+    ]
