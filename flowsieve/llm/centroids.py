@@ -25,6 +25,8 @@ from flowsieve.session import send_with_tasks
 
 send_with_tasks(__name__)
 
+_NOT_WORTH_SPLITTING = 256
+
 
 def subtree_totals(
     nodes: DataFrame, paths: DataFrame, amounts: Sequence[str], task_nodes: int, steps: Steps
@@ -33,8 +35,11 @@ def subtree_totals(
 
     `nodes` has `node`, `parent`, the `top` of its tree, the `mass` of its subtree under any
     positive weights, and the id of a `path` that leads to it. `paths` has the edges of those, as
-    `path`, `parent` and `node`. No task is given a component of more than `task_nodes` nodes.
+    `path`, `parent` and `node`. No task is given a component of more than `task_nodes` nodes, or
+    of more than its fair share of all nodes unless that is tiny.
     """
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task_nodes = min(task_nodes, max(nodes.count() // tasks, _NOT_WORTH_SPLITTING))
     nodes = nodes.withColumns({f"total_{name}": F.lit(0).cast("long") for name in amounts})
     small = nodes.limit(0)
     while True:
@@ -74,7 +79,7 @@ def decompose(parents: np.ndarray, mass: np.ndarray, amounts: np.ndarray) -> tup
 
 
 def _split(nodes: DataFrame, paths: DataFrame, amounts: Sequence[str], steps: Steps) -> DataFrame:
-    """One level for components with their `whole` mass. A centroid becomes a component by itself."""
+    """One level for components with their `whole` mass. A centroid becomes one by itself."""
     on_path = 2 * F.col("mass") > F.col("whole")
     centroids = steps.store(
         nodes.where(on_path)

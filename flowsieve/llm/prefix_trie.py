@@ -33,7 +33,7 @@ from flowsieve.sources.scratch import checkpoint, passing_checkpoints
 
 send_with_tasks(__name__)
 
-TASK_NODES = 4096
+TASK_NODES = 200_000
 
 _PRIME, _BASE = 2**127 - 1, 0x5851F42D4C957F2D14057B7EF767814F
 _ROOT = 1
@@ -206,7 +206,7 @@ def _nodes(visits: DataFrame) -> DataFrame:
 
 
 def _digests_of_ends(visits: DataFrame) -> DataFrame:
-    """Many tasks sort and spell out the ids, in pieces of bounded size, for one to stream through."""
+    """Many tasks sort and spell out the ids, in pieces of bounded size, for one to hash."""
     listed = F.array_join(F.sort_array(F.collect_list("path")).cast("array<string>"), ",")
     return (
         visits.where("turns_left = 0")

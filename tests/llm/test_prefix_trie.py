@@ -98,7 +98,8 @@ def test_one_conversation_may_fill_many_blocks_and_another_have_many_copies(spar
 
 def test_nulls_repeated_rows_long_texts_and_conversations_without_turns(spark):
     long = "x" * 300_000
-    rows = [(1, 5, "user", long), (1, None, None, None), (2, -3, "", ""), (2, 0, "user", long + "y")]
+    rows = [(1, 5, "user", long), (1, None, None, None), (2, -3, "", "")]
+    rows += [(2, 0, "user", long + "y")]
     rows += [(3, 1, "user", "again")] * 2 + [(None, 0, "user", "nobody's")]
     listed = small_table(spark, [(1,), (10,), (9,), (9,), (None,)], "conv_id int")
     assert described(build_prefix_trie(turn_table(spark, rows), listed)) == trie_by_hand(

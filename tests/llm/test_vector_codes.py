@@ -20,7 +20,8 @@ from tests.llm.corpus import in_order
 
 def vectors(spark, rows):
     table = small_table(spark, rows, "vec_id long, embedding array<double>").repartition(3)
-    return table.withColumns(dict.fromkeys(["code", "error", "kept", "point", "a.b"], F.lit("mine")))
+    clashing = ["code", "error", "kept", "point", "a.b"]
+    return table.withColumns(dict.fromkeys(clashing, F.lit("mine")))
 
 
 def nearest_by_hand(points, entries):
