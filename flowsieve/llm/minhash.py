@@ -20,10 +20,7 @@ from flowsieve.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-SKETCH = (
-    "doc_id long, n_bytes long, n_shingles long, content binary, bands array<long>, "
-    "signature binary"
-)
+SKETCH = "n_bytes long, n_shingles long, content binary, bands array<long>, signature binary"
 
 _BATCH_HASHES = 32
 _BATCHES = 8
@@ -52,6 +49,11 @@ class Similarity:
         if min(self.shingle_words, self.band_rows) < 1:
             raise ValueError("shingles and bands cannot be empty")
 
+    @property
+    def fraction(self) -> Fraction:
+        """The threshold as the ratio of whole numbers that was meant, for exact comparisons."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @property
     def bands(self) -> int:
         """The fewest bands that keep to the miss probability."""
@@ -76,8 +78,21 @@ class Similarity:
         return least
 
 
+def hashed_sets(words: Words, width: int) -> Iterator[np.ndarray]:
+    """The sorted, distinct hashes of each text's shingles."""
+    hashes = words.hashes()
+    grams = gram_hashes(hashes, width)
+    for first, last in zip(words.first[:-1], words.first[1:]):
+        if last - first >= width:
+            members = np.sort(grams[first : last - width + 1])
+            yield members[run_starts(members)]
+        else:
+            whole = [xxhash.xxh3_64_intdigest(hashes[first:last])] if last > first else []
+            yield np.array(whole, dtype=np.uint64)
+
+
 def sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Per document: the size and a digest (`content`) of its set, its band keys and its signature.
+    """Replace each text by the size and a digest (`content`) of its set, bands and a signature.
 
     A text without words has no digest. One shorter than a shingle can only equal another, so it
     needs no bands.
@@ -89,17 +104,9 @@ def sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterato
 
     for batch in bounded(batches):
         words = Words.of(batch["text"], lower=True)
-        hashes = words.hashes()
-        grams = gram_hashes(hashes, width)
         minima = np.full((len(batch), len(multipliers)), 0xFFFFFFFF, dtype=np.uint32)
         sizes, contents = [], []
-        for least, first, last in zip(minima, words.first[:-1], words.first[1:]):
-            if last - first >= width:
-                members = np.sort(grams[first : last - width + 1])
-                members = members[run_starts(members)]
-            else:
-                whole = [xxhash.xxh3_64_intdigest(hashes[first:last])] if last > first else []
-                members = np.array(whole, dtype=np.uint64)
+        for least, members in zip(minima, hashed_sets(words, width)):
             sizes.append(len(members))
             contents.append(hashlib.sha256(members).digest()[:16] if len(members) else None)
             for start in range(0, len(members), _SHINGLES_AT_ONCE):
@@ -111,8 +118,8 @@ def sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterato
         offsets = np.arange(len(batch) + 1) * similarity.bands
         too_short = pa.array(words.counts < width)
         yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
+            {name: batch[name] for name in batch.column_names if name != "text"}
+            | {
                 "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
                 "n_shingles": sizes,
                 "content": pa.array(contents, pa.binary()),
@@ -123,49 +130,72 @@ def sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterato
         )
 
 
-def link_documents(docs: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links (`a`, `b`) between components that suffice to join all similar pairs among `docs`.
+def surviving_nodes(nodes: pa.Table, similarity: Similarity) -> pa.Table:
+    """Those of a meeting's `nodes` that are in a pair which the sequential test cannot prune."""
+    meeting = _Meeting(nodes, similarity)
+    survives = np.zeros(len(nodes), dtype=bool)
+    for node, others in meeting.candidates(meeting.components):
+        # Pairs of two known survivors need no test, so a group of true copies takes few.
+        known = others[survives[others]]
+        tried = [others[~survives[others]], known[:_PAIRS_AT_ONCE]]
+        found = meeting.plausible(node, np.concatenate(tried))
+        if not len(found):
+            found = meeting.plausible(node, known[_PAIRS_AT_ONCE:])
+        survives[found], survives[node] = True, len(found) > 0
+    return meeting.nodes.filter(survives)
+
+
+def link_nodes(nodes: pa.Table, similarity: Similarity) -> pa.Table:
+    """Links (`a`, `b`) between components that suffice to join all similar pairs of a meeting.
 
-    A pair is looked at if it shares a band and is not connected yet. Its signatures are compared
-    a batch at a time for as long as the posterior allows it to be similar, and then its full sets
-    decide. Where `docs` come from two blocks, only pairs across them are looked at.
+    The full sets decide each pair that survives the sequential test and is not connected yet.
     """
-    docs = docs.sort_by([("block", "ascending"), ("doc_id", "ascending")])
-    bands = pc.list_flatten(docs["bands"]).to_numpy().reshape(len(docs), -1)
-    signatures = np.frombuffer(b"".join(docs["signature"].to_pylist()), dtype=np.uint8)
-    signatures = signatures.reshape(len(docs), _BATCHES, _BATCH_HASHES)
-    sets = _ShingleSets(docs["text"].combine_chunks(), similarity)
-    blocks, components = docs["block"].to_numpy(), docs["component"].to_numpy()
-    labels, second_block = components.copy(), np.searchsorted(blocks, blocks[-1])
-
-    for doc in range(second_block, len(docs)):
-        before = second_block or doc
-        apart = labels[:before] != labels[doc]
-        others = np.flatnonzero(apart & (bands[:before] == bands[doc]).any(axis=1))
-        others = _plausible(signatures, doc, others, similarity.least_matches)
-        at_once = 1
+    meeting = _Meeting(nodes, similarity)
+    sets = _ShingleSets(meeting.nodes["text"].combine_chunks(), similarity)
+    components, labels = meeting.components, meeting.components.copy()
+    for node, others in meeting.candidates(labels):
+        others, at_once = meeting.plausible(node, others), 1
         while len(others):
-            joined = np.append(labels[sets.similar_to(doc, others[:at_once])], labels[doc])
+            joined = np.append(labels[sets.similar_to(node, others[:at_once])], labels[node])
             if len(joined) > 1:
                 labels[np.isin(labels, joined)] = joined.min()
             others, at_once = others[at_once:], _PAIRS_AT_ONCE
-            others = others[labels[others] != labels[doc]]
+            others = others[labels[others] != labels[node]]
 
     links = np.unique(np.stack([components, labels])[:, components != labels], axis=1)
     return pa.table({"a": links[0], "b": links[1]})
 
 
-def _plausible(
-    signatures: np.ndarray, doc: int, others: np.ndarray, least_matches: list[int]
-) -> np.ndarray:
-    """The candidates that survive every batch of the sequential test, likeliest first."""
-    matches = np.zeros(len(others), dtype=np.int64)
-    for batch, least in enumerate(least_matches):
-        if not len(others):
-            break
-        matches += (signatures[others, batch] == signatures[doc, batch]).sum(axis=1)
-        others, matches = others[matches >= least], matches[matches >= least]
-    return others[np.argsort(-matches, kind="stable")]
+class _Meeting:
+    """The nodes of one block, whose pairs all count, or of two, where only pairs across them do."""
+
+    def __init__(self, nodes: pa.Table, similarity: Similarity) -> None:
+        self.nodes = nodes = nodes.sort_by([("block", "ascending"), ("node", "ascending")])
+        self.components = nodes["component"].to_numpy()
+        signatures = np.frombuffer(b"".join(nodes["signature"].to_pylist()), dtype=np.uint8)
+        self._signatures = signatures.reshape(len(nodes), _BATCHES, _BATCH_HASHES)
+        self._least_matches = similarity.least_matches
+
+    def candidates(self, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each node with the earlier ones that share a band and, by then, have another label."""
+        bands = pc.list_flatten(self.nodes["bands"]).to_numpy().reshape(len(labels), -1)
+        blocks = self.nodes["block"].to_numpy()
+        second_block = np.searchsorted(blocks, blocks[-1])
+        for node in range(second_block, len(labels)):
+            before = second_block or node
+            apart = labels[:before] != labels[node]
+            yield node, np.flatnonzero(apart & (bands[:before] == bands[node]).any(axis=1))
+
+    def plausible(self, node: int, others: np.ndarray) -> np.ndarray:
+        """The candidates that survive every batch of the sequential test, likeliest first."""
+        matches = np.zeros(len(others), dtype=np.int64)
+        for batch, least in enumerate(self._least_matches):
+            if not len(others):
+                break
+            hashes = self._signatures[:, batch]
+            matches += (hashes[others] == hashes[node]).sum(axis=1)
+            others, matches = others[matches >= least], matches[matches >= least]
+        return others[np.argsort(-matches, kind="stable")]
 
 
 class _ShingleSets:
@@ -183,7 +213,7 @@ class _ShingleSets:
         self._sets = [members[run_starts(members)] for members in in_order]
         self._sizes = np.array([len(members) for members in self._sets])
         self._holder = np.full(len(codes), -1, dtype=np.int32)
-        self._threshold = Fraction(similarity.threshold).limit_denominator(10**6)
+        self._threshold = similarity.fraction
 
     def similar_to(self, doc: int, others: np.ndarray) -> np.ndarray:
         """Those of `others` whose exact similarity to `doc` reaches the threshold."""

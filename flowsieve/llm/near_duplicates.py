@@ -1,36 +1,44 @@
 """Grouping near-duplicate documents by MinHash bands and sequential Bayesian verification.
 
-Documents with equal sets collapse first. The others become candidates by sharing a bucket, that is,
-one band of their signatures. Candidate pairs are never written out as rows. Instead, documents meet
-in blocks of bounded size, where `minhash.link_documents` prunes and verifies the pairs:
-
-1. Documents are lined up by the smallest id in any of their buckets and cut into blocks, each of
-   which also gets those leaders. That settles small groups and connects most of a huge one.
-2. A bucket that still holds several components and was spread over several blocks stays open. Its
-   documents are cut into blocks again, by component, and two blocks meet only if they have
+Documents with equal sets collapse into one node first. Nodes become candidates by sharing a bucket,
+that is, one band of their signatures. Candidate pairs are never written out as rows. Instead, nodes
+meet in blocks of bounded size: first with their signatures alone, for the sequential test, and then
+only those with a surviving pair bring their texts, for the comparison of full sets.
+
+1. Nodes are lined up by the first node in any of their buckets and cut into blocks, each of which
+   also gets those leaders. That settles small groups and connects most of a huge one.
+2. A bucket that still holds several components and was spread over several blocks stays open. If it
+   is crowded, as that of a shared template is, `prefix_filter` replaces it by the buckets of the
+   rare shingles through which its nodes could still reach the threshold.
+3. The nodes of open buckets are cut into blocks again, and two blocks meet only if they have
    different components in such a bucket. No bucket is capped, so no candidate is lost.
 
-Null and empty texts, and rows without an id, link with nothing. Rows that share an id are taken as
-one document. Ties go to the smallest id. An empty table gives an empty result.
+A row is known by its id and its text together, so rows with a null or a shared id link like any
+other, and ids may be of any sortable type. Null and empty texts link with nothing. Very long texts
+count whole. An empty table gives an empty result.
 """
 
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from flowsieve.functions.columns import column
+from flowsieve.functions.columns import named, packed
 from flowsieve.llm.components import connected_components
-from flowsieve.llm.minhash import SKETCH, Similarity, link_documents, sketch
+from flowsieve.llm.minhash import SKETCH, Similarity, link_nodes, sketch, surviving_nodes
+from flowsieve.llm.prefix_filter import rare_shingle_buckets
 from flowsieve.llm.steps import Steps, lasting
-from flowsieve.operators.joins import salted_join
+from flowsieve.operators.joins import balanced_join, salted_join
 from flowsieve.operators.running import running_totals
 
 BLOCK_BYTES = 4 << 20
 
-# Each document weighs this much besides its text, which bounds the pairs within a block.
-_DOCUMENT_BYTES = 2048
+# Each node weighs this much besides its text, which bounds the pairs within a block.
+_NODE_BYTES = 2048
+# An open bucket with more nodes than this is worth the cost of the prefix filter.
+_CROWD = 32
 _BLOCKS_PER_ROW = 256
 _MEETING = ["low_block", "high_block"]
 
@@ -40,106 +48,160 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, `component_id` and `kept`. Other columns are ignored.
 
-    The component is the smallest id that links lead to, and that document is the one kept. Words
-    are separated by ASCII white space, with A-Z lower-cased. A text shorter than a shingle has all
-    its words as its only one. A task holds about twice `block_bytes` of text at a time.
+    The component is the smallest id that links lead to, null counting as the largest, and that
+    document is the one kept. Words are separated by ASCII white space, with A-Z lower-cased. A text
+    shorter than a shingle has all its words as its only one. A task holds about twice `block_bytes`
+    of text at a time.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return _grouped(docs, similarity, block_bytes).drop("identity")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """One row, with all its columns, of each group. Of repeated rows, too, only one stays."""
+    surplus = lasting(
+        _grouped(docs, similarity, block_bytes)
+        .groupBy("identity", "kept")
+        .count()
+        .where("NOT kept OR count > 1")
+        .selectExpr("identity", "kept AS keep_one")
+    )
+    rows = docs.select(
+        *named(identity=_identity(), serial=F.monotonically_increasing_id()),
+        packed(docs.columns).alias("row"),
+    )
+    marked = balanced_join(rows, surplus, "identity", ["serial"], "left")
+    kept = marked.where("keep_one IS NULL").select("row")
+    if not surplus.where("keep_one").isEmpty():
+        firsts = marked.where("keep_one").groupBy("identity").agg(F.min_by("row", "serial"))
+        kept = kept.union(firsts.drop("identity"))
+    return kept.select("row.*")
+
+
+def _identity() -> Column:
+    return F.concat_ws(":", F.xxhash64("text"), F.col("doc_id").cast("string"))
+
+
+def _grouped(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    texts = docs.select("doc_id", _identity().alias("identity"), "text")
+    sketched = StructType([*texts.drop("text").schema, *StructType.fromDDL(SKETCH)])
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "identity").alias("rank")
     with Steps() as steps:
-        sketches = texts.mapInArrow(partial(sketch, similarity=similarity), SKETCH)
-        content = F.when(F.col("doc_id").isNotNull(), F.col("content"))
-        sketches = steps.store(sketches.withColumn("content", content), "sketches")
-        originals = steps.store(
+        sketches = texts.mapInArrow(partial(sketch, similarity=similarity), sketched)
+        sketches = sketches.withColumn("node", F.monotonically_increasing_id())
+        sketches = steps.store(sketches, "sketches")
+        nodes = steps.store(
             sketches.where("content IS NOT NULL")
             .groupBy("content")
-            .agg(F.min(F.struct("doc_id", "n_bytes", "bands", "signature")).alias("first"))
+            .agg(F.min(F.struct(rank, "node", "n_bytes", "bands", "signature")).alias("first"))
             .select("content", "first.*"),
-            "originals",
+            "nodes",
         )
-        components = _connect(originals, texts, similarity, block_bytes, steps)
-        classes = originals.join(components, "doc_id", "left").select(
-            "content", F.coalesce("component", "doc_id").alias("component")
+        components = _connect(nodes, texts.drop("doc_id"), similarity, block_bytes, steps)
+        classes = steps.store(
+            _labelled(nodes.select("node", "content", "rank"), components), "classes"
         )
-        rows = sketches.select("doc_id", "n_shingles", "content")
-        component = F.coalesce("component", "doc_id")
+        firsts = classes.groupBy("component").agg(F.min("rank").alias("first"))
+        classes = salted_join(classes, firsts, "component", ["node"]).select("content", "first")
+        rows = sketches.select(rank, "node", "n_shingles", "content")
+        first = F.coalesce("first", "rank")
         return lasting(
-            salted_join(rows, classes, "content", ["doc_id"], "left").select(
-                "doc_id",
+            salted_join(rows, classes, "content", ["node"], "left").select(
+                "rank.doc_id",
                 "n_shingles",
-                component.alias("component_id"),
-                component.eqNullSafe(F.col("doc_id")).alias("kept"),
+                *named(component_id=first["doc_id"], kept=first == F.col("rank")),
+                "rank.identity",
             )
         )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """One row, with all its columns, of each group. Of repeated rows, too, only one stays."""
-    surplus = group_near_duplicates(docs, similarity, block_bytes).where("NOT kept")
-    kept = docs.join(surplus.select("doc_id"), "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"]).select(*map(column, docs.columns))
-
-
 def _connect(
-    originals: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int, steps: Steps
+    nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int, steps: Steps
 ) -> DataFrame:
-    """The `component` of each `doc_id` that is linked to a smaller one."""
-    keys = originals.select("doc_id", F.explode("bands").alias("bucket"))
+    """The `component` of each `node` that is linked to a smaller one."""
+    keys = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = (
         keys.groupBy("bucket")
-        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
+        .agg(F.min("node").alias("leader"), F.count("*").alias("size"))
         .where("size > 1")
         .drop("size")
     )
-    members = steps.store(salted_join(keys, shared, "bucket", ["doc_id"]), "buckets")
-    candidates = steps.store(
-        members.groupBy("doc_id")
-        .agg(F.min("leader").alias("leader"))
-        .join(originals.drop("content"), "doc_id")
-        .join(texts, "doc_id"),
+    members = steps.store(salted_join(keys, shared, "bucket", ["node"]), "buckets")
+    candidates = _with_texts(members, nodes, texts, steps)
+
+    alone = candidates.selectExpr("node", "n_bytes", "leader", "node AS component", "true AS early")
+    blocks = steps.store(_cut_into_blocks(alone, block_bytes).drop("component"), "blocks")
+    links = _links_at(_seats_with_leaders(blocks), candidates, similarity, steps)
+    components = connected_components(links, steps)
+
+    labelled = _labelled(blocks.select("node", "n_bytes", "block"), components)
+    members = members.selectExpr("node", "bucket", "true AS early")
+    unsettled = steps.store(_open_members(members, labelled), "open-buckets")
+    if not (crowds := unsettled.where("crowded")).isEmpty():
+        crowded = candidates.join(crowds.select("node").distinct(), "node", "left_semi")
+        narrowed = _open_members(rare_shingle_buckets(crowded, similarity, steps), labelled)
+        unsettled = steps.store(narrowed.unionByName(unsettled.where("NOT crowded")), "narrowed")
+    if unsettled.isEmpty():
+        return components
+    blocks = steps.store(_cut_into_blocks(unsettled, block_bytes), "blocks")
+    links = _links_at(_seats_across_blocks(unsettled, blocks, steps), candidates, similarity, steps)
+    return connected_components(components.union(links), steps)
+
+
+def _with_texts(members: DataFrame, nodes: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
+    """Each node that shares a bucket, with its first `leader`, its sketch and its text."""
+    led = members.groupBy("node").agg(F.min("leader").alias("leader"))
+    wanted = steps.store(led.join(nodes.select("node", "rank.identity"), "node"), "wanted")
+    texts = texts.withColumn("serial", F.monotonically_increasing_id())
+    return steps.store(
+        balanced_join(texts, wanted, "identity", ["serial"])
+        .select("node", "leader", "text")
+        .dropDuplicates(["node"])
+        .join(nodes.select("node", "n_bytes", "bands", "signature"), "node"),
         "candidates",
     )
 
-    def link(meeting: pa.Table) -> pa.Table:
-        return link_documents(meeting, similarity)
 
-    def links_at(seats: DataFrame) -> DataFrame:
-        seated = seats.join(candidates.select("doc_id", "bands", "signature", "text"), "doc_id")
-        return seated.groupBy(*_MEETING).applyInArrow(link, "a long, b long")
+def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    joined = nodes.join(components, "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
 
-    alone = candidates.select("doc_id", "n_bytes", "leader", F.col("doc_id").alias("component"))
-    blocks = steps.store(_cut_into_blocks(alone, block_bytes), "blocks")
-    components = connected_components(links_at(_seats_with_leaders(blocks)), steps)
 
-    labelled = blocks.join(components.toDF("doc_id", "found"), "doc_id", "left").select(
-        "doc_id", "n_bytes", "block", F.coalesce("found", "doc_id").alias("component")
-    )
-    unsettled = steps.store(_open_members(members.drop("leader"), labelled), "open-buckets")
-    if not unsettled.isEmpty():
-        blocks = steps.store(_cut_into_blocks(unsettled, block_bytes), "blocks")
-        seats = _seats_across_blocks(unsettled, blocks, steps)
-        components = connected_components(components.union(links_at(seats)), steps)
-    return components.toDF("doc_id", "component")
+def _links_at(
+    seats: DataFrame, candidates: DataFrame, similarity: Similarity, steps: Steps
+) -> DataFrame:
+    """Hold the meetings: on signatures, and then again with the texts of the survivors."""
+
+    def prune(meeting: pa.Table) -> pa.Table:
+        return surviving_nodes(meeting, similarity)
 
+    def verify(meeting: pa.Table) -> pa.Table:
+        return link_nodes(meeting, similarity)
 
-def _cut_into_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Each document's smallest `leader` and its `block`, in the order of leader and component."""
+    signed = seats.join(candidates.select("node", "bands", "signature"), "node")
+    survivors = signed.groupBy(*_MEETING).applyInArrow(prune, signed.schema)
+    seated = steps.store(survivors, "survivors").join(candidates.select("node", "text"), "node")
+    return seated.groupBy(*_MEETING).applyInArrow(verify, "a long, b long")
+
+
+def _cut_into_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Each node's smallest `leader` and its `block`, by leader, earliness and component."""
     weighed = (
-        docs.groupBy("doc_id", "component")
-        .agg(F.min("leader").alias("leader"), F.max("n_bytes").alias("n_bytes"))
-        .withColumn("weight", F.col("n_bytes") + _DOCUMENT_BYTES)
-    )
-    order = [F.asc(name) for name in ("leader", "component", "doc_id")]
-    return running_totals(weighed, [], order, ["weight"]).selectExpr(
-        *weighed.columns[:-1], f"(running_weight - weight) DIV {block_bytes} AS block"
+        members.groupBy("node", "component", "n_bytes")
+        .agg(F.min("leader").alias("leader"), F.bool_or("early").alias("early"))
+        .withColumn("weight", F.col("n_bytes") + _NODE_BYTES)
     )
+    order = [F.asc(name) for name in ("leader", "early", "component", "node")]
+    block = f"(running_weight - weight) DIV {block_bytes} AS block"
+    numbered = running_totals(weighed, [], order, ["weight"])
+    return numbered.selectExpr("node", "component", "n_bytes", "leader", block)
 
 
 def _seats_with_leaders(blocks: DataFrame) -> DataFrame:
     """Seat each block on its own. Its leaders sit in too, and tie a group's blocks together."""
-    seated = blocks.select("block", F.explode(F.array("doc_id", "leader")).alias("doc_id"))
-    copies = dict.fromkeys(_MEETING, F.col("block")) | {"component": F.col("doc_id")}
+    seated = blocks.select("block", F.explode(F.array("node", "leader")).alias("node"))
+    copies = dict.fromkeys(_MEETING, F.col("block")) | {"component": F.col("node")}
     return seated.distinct().withColumns(copies)
 
 
@@ -147,51 +209,52 @@ def _open_members(members: DataFrame, labelled: DataFrame) -> DataFrame:
     """The labelled members of the buckets that may still hide a link."""
     is_open = (F.min("component") < F.max("component")) & (F.min("block") < F.max("block"))
     buckets = (
-        members.join(labelled, "doc_id")
+        members.join(labelled, "node")
         .groupBy("bucket")
-        .agg(F.min("component").alias("leader"), is_open.alias("is_open"))
+        .agg(*named(leader=F.min("component"), is_open=is_open, crowded=F.count("*") > _CROWD))
         .where("is_open")
         .drop("is_open")
     )
-    within = salted_join(members, buckets, "bucket", ["doc_id"])
-    return within.join(labelled.drop("block"), "doc_id")
+    within = salted_join(members, buckets, "bucket", ["node"])
+    return within.join(labelled.drop("block"), "node")
 
 
 def _seats_across_blocks(members: DataFrame, blocks: DataFrame, steps: Steps) -> DataFrame:
-    """Seat a document wherever its block meets one with another component in a bucket of its.
+    """Seat a node wherever its block meets one with another component in a bucket of its.
 
-    The blocks that hold just one and the same component of a bucket form a camp, and so do those
-    that hold several. Camps are matched before blocks are, so a settled group is never paired up.
+    One of the two must be `early` there, as all are in a band. The blocks that hold just one and
+    the same component of a bucket form a camp, and so do those that hold several. Camps are matched
+    before blocks are, so a settled group is never paired up.
     """
     only = F.when(F.min("component") == F.max("component"), F.min("component"))
     parts = steps.store(
-        members.join(blocks, ["doc_id", "component"])
-        .groupBy("bucket", "block")
-        .agg(only.alias("only"), F.collect_list("doc_id").alias("docs"))
-        .select(F.struct("bucket", "only").alias("camp"), "block", "docs"),
+        members.join(blocks, ["node", "component"])
+        .groupBy("bucket", "block", "early")
+        .agg(only.alias("only"), F.collect_list("node").alias("nodes"))
+        .select(F.struct("bucket", "only", "early").alias("camp"), "block", "nodes"),
         "bucket-parts",
     )
     stretch = F.expr(f"block DIV {_BLOCKS_PER_ROW}").alias("stretch")
-    theirs = parts.groupBy("camp.bucket", "camp.only", stretch).agg(
+    theirs = parts.groupBy("camp.bucket", "camp.only", "camp.early", stretch).agg(
         F.collect_list("block").alias("others")
     )
     opponents = (
         parts.select("camp", "camp.bucket")
         .distinct()
         .join(theirs, "bucket")
-        .where("coalesce(camp.only != only, true)")
+        .where("coalesce(camp.only != only, true) AND (camp.early OR early)")
     )
     return (
         salted_join(parts, opponents, "camp", ["block"])
         .repartition("block", "stretch")
         .withColumn("other", F.explode("others"))
         .groupBy("block", "stretch", "other")
-        .agg(F.flatten(F.collect_list("docs")).alias("docs"))
+        .agg(F.flatten(F.collect_list("nodes")).alias("nodes"))
         .select(
             "block",
             F.least("block", "other").alias("low_block"),
             F.greatest("block", "other").alias("high_block"),
-            F.explode(F.array_distinct("docs")).alias("doc_id"),
+            F.explode(F.array_distinct("nodes")).alias("node"),
         )
-        .join(blocks.select("doc_id", "component"), "doc_id")
+        .join(blocks.select("node", "component"), "node")
     )

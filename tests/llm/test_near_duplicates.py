@@ -1,14 +1,15 @@
 import itertools
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from flowsieve.llm import queries
+from flowsieve.llm import near_duplicates, queries
 from flowsieve.llm.components import connected_components
 from flowsieve.llm.minhash import Similarity
 from flowsieve.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from flowsieve.llm.prefix_filter import rare_shingle_buckets
 from flowsieve.llm.steps import Steps
 from flowsieve.sources.tables import small_table
 from tests.llm.corpus import (
@@ -80,16 +81,60 @@ def test_the_threshold_is_exact_and_odd_rows_are_defined(spark):
     found = group_near_duplicates(docs).collect()
     assert len(found) == len(rows + odd_rows())
     surplus = {row.doc_id: row.component_id for row in found if not row.kept}
-    assert surplus == {1: 0, 11: 10, 905: 18}
+    assert surplus == {1: 0, 11: 10, 905: 18, None: 17}
     sizes = {row.doc_id: row.n_shingles for row in found}
     assert [sizes[n] for n in (0, 1, 3, 10, 15, 16, 902)] == [100, 80, 79, 1, 0, 0, 0]
 
     kept = drop_near_duplicates(docs)
     expected = {row for row in rows + odd_rows() if row[0] not in (1, 11, 905)}
+    expected.remove((None, prose("no id")))
     assert kept.columns == docs.columns
     assert in_order(kept.select("doc_id", "text").collect()) == in_order(expected)
 
 
+def test_exactly_one_row_of_each_group_stays_under_shared_null_and_text_ids(spark, no_broadcasts):
+    a, b, c, d, e = (prose(name) for name in "abcde")
+    rows = [("x", a), ("y", a), ("y", b), (None, c + " more"), ("z", c), *[(None, d)] * 50]
+    rows += [("w", e), ("w", e + " more")]
+    docs = small_table(spark, rows, "doc_id string, text string").repartition(3)
+    kept = [(n, text.removesuffix(" more")) for n, text in drop_near_duplicates(docs).collect()]
+    assert in_order(kept) == in_order([("x", a), ("y", b), ("z", c), (None, d), ("w", e)])
+
+
+def test_similar_texts_share_a_rare_shingle_that_is_early_in_one_of_them(spark):
+    rng = random.Random(1)
+    sets = [set(rng.sample("abcdefghijkl", rng.randrange(1, 12))) for _ in range(300)]
+    texts = small_table(spark, enumerate(map(" ".join, sets)), "node long, text string")
+    found, early = defaultdict(set), defaultdict(set)
+    with Steps() as steps:
+        for row in rare_shingle_buckets(texts, Similarity(1), steps).collect():
+            found[row.node].add(row.bucket)
+            early[row.node].update([row.bucket] * row.early)
+    for (m, a), (n, b) in itertools.combinations(enumerate(sets), 2):
+        if 5 * len(a & b) >= 4 * len(a | b):
+            assert early[m] & found[n] or early[n] & found[m]
+
+
+@pytest.mark.parametrize(("own_words", "texts_moved"), [(100, 2), (16, 700)])
+def test_pages_of_one_template_meet_no_other_block(spark, monkeypatch, own_words, texts_moved):
+    stored = Counter()
+
+    class Counting(Steps):
+        def store(self, df, purpose):
+            df = super().store(df, purpose)
+            stored[purpose] += df.count() if purpose in ("survivors", "bucket-parts") else 0
+            return df
+
+    monkeypatch.setattr(near_duplicates, "Steps", Counting)
+    monkeypatch.setattr(near_duplicates, "_CROWD", 2)
+    own = [" ".join(f"w{n}-{k}" for k in range(own_words)) for n in range(600)]
+    rows = [(n, f"{prose('template', 100)} {words}") for n, words in enumerate(own)]
+    rows.append((600, rows[77][1] + " more"))
+    found = group_near_duplicates(documents(spark, rows), block_bytes=200_000)
+    assert [row[::2] for row in found.where("NOT kept").collect()] == [(600, 77)]
+    assert 2 <= stored["survivors"] <= texts_moved and stored["bucket-parts"] < 200
+
+
 def test_a_pair_at_the_threshold_is_hardly_ever_missed_and_a_poor_one_is_pruned():
     similarity = Similarity()
 
