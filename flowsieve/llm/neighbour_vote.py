@@ -45,12 +45,13 @@ class NeighbourVote:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `score` and the `similarity` of its nearest example. No shuffle."""
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        examples = docs.sparkSession.sparkContext.broadcast((self.vectors, self.labels))
+        space, neighbours = self.space, self.neighbours
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = shared.value
+            model = NeighbourVote(space, *examples.value, neighbours)
             for batch in bounded(batches):
-                scores, nearest = model.vote(model.space.embed(batch["text"]))
+                scores, nearest = model.vote(space.embed(batch["text"]))
                 yield pa.record_batch([batch["doc_id"], scores, nearest], schema.names)
 
         schema = StructType([docs.schema["doc_id"]]).add("score", "double")
