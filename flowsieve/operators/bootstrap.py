@@ -25,6 +25,7 @@ send_with_tasks(__name__)
 
 RESAMPLES, CONFIDENCE = 1000, 0.95
 
+_IS_ATTACK = np.isin(CELLS, ["tp", "fn"])
 _LEAST_BLOCK_ROWS = 2048
 _RESAMPLES_AT_ONCE = 100
 # Areas are summed as whole multiples of this, so that the order of the blocks cannot matter.
@@ -107,7 +108,7 @@ def _share_out(blocks: pa.Table, resamples: int, seed: int) -> pa.Table:
     chance = _generator(seed, blocks["stream"][0].as_py(), 0, first)
     cells = _spread(chance, n_draws, sizes.ravel()).reshape(-1, *sizes.shape).swapaxes(0, 1)
 
-    attacks, rows = Confusion(*np.moveaxis(cells, 2, 0)).attacks, cells.sum(axis=2)
+    attacks, rows = cells @ _IS_ATTACK, cells.sum(axis=2)
     above = [amounts.cumsum(axis=0) - amounts for amounts in (attacks, rows)]
     draws = np.dstack([cells, *above, np.broadcast_to(attacks.sum(axis=0), attacks.shape)])
     keys = blocks.select(["stream", "block", "first_resample"])
@@ -118,17 +119,16 @@ def _draw_within(scores: pa.Table, shares: pa.Table, seed: int) -> pa.Table:
     """Spread a block's draws over its scores, and add up recall gained times precision."""
     stream, block = (scores[name][0].as_py() for name in ("stream", "block"))
     scores = scores.sort_by([("score", "descending")])
-    own = Confusion(*(scores[cell].to_numpy() for cell in CELLS))
+    sizes = np.column_stack([scores[cell] for cell in CELLS])
     # Only scores with attacks add area, so the normal rows above each are drawn together.
-    starts = np.append(0, np.flatnonzero(own.attacks[:-1]) + 1)
-    attacks, normal = (np.add.reduceat(sizes, starts) for sizes in (own.attacks, own.fp + own.tn))
+    sizes = np.add.reduceat(sizes, np.append(0, np.flatnonzero(sizes[:-1] @ _IS_ATTACK) + 1))
 
     chance, results = _generator(seed, stream, 1, block), []
     for stored in shares.sort_by("first_resample")["draws"].to_pylist():
         draws = np.frombuffer(stored, np.int64).reshape(-1, len(CELLS) + 3).T
-        cells, (attacks_above, rows_above, n_attacks) = Confusion(*draws[:-3]), draws[-3:]
-        gained = _spread(chance, cells.attacks, attacks)
-        rows = gained + _spread(chance, cells.fp + cells.tn, normal)
+        cells, (attacks_above, rows_above, n_attacks) = draws[:-3], draws[-3:]
+        gained = _spread(chance, _IS_ATTACK @ cells, sizes @ _IS_ATTACK)
+        rows = gained + _spread(chance, ~_IS_ATTACK @ cells, sizes @ ~_IS_ATTACK)
         found = attacks_above[:, None] + gained.cumsum(axis=1)
         precision = found / np.maximum(rows_above[:, None] + rows.cumsum(axis=1), 1)
         area = (gained * precision).sum(axis=1) / np.maximum(n_attacks, 1)
