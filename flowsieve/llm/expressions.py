@@ -4,8 +4,9 @@ import operator
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowsieve.functions.columns import named
 
@@ -14,6 +15,7 @@ SPACE = r"\x20\x09-\x0D"
 ASCII_MARKS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 
 _SCAN_CHUNK = 64
+_COPIES_AT_ONCE = 1 << 16
 
 
 def whole_text() -> Column:
@@ -21,6 +23,19 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def with_id(docs: DataFrame, columns: str) -> StructType:
+    """The schema of the documents' `doc_id`, whatever its type, followed by these columns."""
+    return StructType([docs.schema["doc_id"], *StructType.fromDDL(columns)])
+
+
+def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+    """Each row, without its column `times`, as often as that says. No long array is built."""
+    starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(_COPIES_AT_ONCE))
+    portions = F.transform(starts, lambda n: F.least(F.col(times) - n, F.lit(_COPIES_AT_ONCE)))
+    each = F.sequence(F.lit(1), F.col(times))
+    return df.withColumn(times, F.explode(portions)).withColumn(times, F.explode(each)).drop(times)
+
+
 def record(**fields: Column) -> Column:
     """A struct of the named values."""
     return F.struct(*named(**fields))
@@ -35,6 +50,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def quotient(value: Column, divisor: int) -> Column:
+    """Whole-number division, exact for any long."""
+    return F.call_function("div", value, F.lit(divisor))
+
+
 def lower_ascii(text: Column) -> Column:
     """The text with A-Z, and no other letters, in lower case."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -54,8 +54,8 @@ class NeighbourVote:
                 scores, nearest = model.vote(space.embed(batch["text"]))
                 yield pa.record_batch([batch["doc_id"], scores, nearest], schema.names)
 
-        schema = StructType([docs.schema["doc_id"]]).add("score", "double")
-        schema.add("similarity", "double")
+        added = StructType.fromDDL("score double, similarity double")
+        schema = StructType([docs.schema["doc_id"], *added])
         return docs.select("doc_id", "text").mapInArrow(score_batches, schema)
 
     def vote(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,8 +11,9 @@
 A passage may occur in any share of the documents. The rows of one key are therefore dealt into
 lanes by the task that makes them, and windows and joins go by key and lane.
 
-Every row is a document of its own, so repeated rows are copies of each other and null ids do no
-harm. Null, empty and short texts hold no k-mer and stay as they are. An empty table gives an empty
+Every row is a document of its own, so repeated rows are copies of each other; they are carried as
+one row with a count. Ids may be null and of any sortable type. Null, empty and short texts hold no
+k-mer and stay as they are, and very long ones are searched whole. An empty table gives an empty
 result, and columns other than `doc_id` and `text` are ignored.
 """
 
@@ -26,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.functions.columns import named
 from flowsieve.llm.batches import (
     Words,
     bounded,
@@ -35,7 +37,7 @@ from flowsieve.llm.batches import (
     run_starts,
     window_minima,
 )
-from flowsieve.llm.expressions import record, whole_text
+from flowsieve.llm.expressions import record, repeat_rows, with_id
 from flowsieve.llm.steps import Steps, lasting
 from flowsieve.session import send_with_tasks
 
@@ -47,9 +49,7 @@ _EDGE_BITS = 63
 _NO_EDGE = -1
 _LANES, _LANE_ROWS = 4096, 4
 _KEYS_IN_MIND = 1 << 16
-_RESULT = (
-    "doc_id long, n_words long, n_removed long, spans array<struct<start:int,end:int>>, text string"
-)
+_RESULT = "n_words long, n_removed long, spans array<struct<start:int,end:int>>, text string"
 
 
 def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -61,11 +61,11 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     """
     if window < 1:
         raise ValueError(f"a window must have at least one word, not {window}")
-    key = record(doc_id=F.col("doc_id").cast("long"), digest=F.unhex(F.sha2(whole_text(), 256)))
-    texts = docs.select(key.alias("key"), "text")
+    key = record(doc_id=F.col("doc_id"), digest=F.unhex(F.sha2("text", 256)))
+    texts = docs.groupBy(key.alias("key")).agg(*named(text=F.first("text"), rows=F.count("*")))
     sources = lasting(
         texts.groupBy("key.digest")
-        .agg(F.min("key.doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .agg(F.min("key.doc_id").alias("doc_id"), F.sum("rows").alias("copies"))
         .select(
             F.struct("doc_id", "digest").alias("key"),
             F.monotonically_increasing_id().alias("source"),
@@ -76,7 +76,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     with Steps() as steps:
         # Texts are joined by the same key both times, so this plan shuffles them only once.
         seeds = _repeated_minimizers(texts.join(sources, "key").select("source", "text"), window)
-        suspects = texts.join(sources.join(seeds, "source"), "key").drop("key", "copies")
+        suspects = texts.join(sources.join(seeds, "source"), "key").drop("key", "copies", "rows")
         suspects = steps.store(suspects, "suspects")
         occurrences = suspects.mapInArrow(
             partial(_edge_occurrences, window=window),
@@ -95,11 +95,12 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
         )
 
     copied = ~F.col("copies").eqNullSafe(1)
-    return (
+    cut = (
         texts.join(sources.join(spans, "source", "left"), "key", "left")
-        .select("key.doc_id", "text", copied.alias("copied"), "heads", "tails")
-        .mapInArrow(partial(_cut_out, window=window), _RESULT)
+        .select("key.doc_id", "rows", "text", copied.alias("copied"), "heads", "tails")
+        .mapInArrow(partial(_cut_out, window=window), with_id(docs, f"rows long, {_RESULT}"))
     )
+    return repeat_rows(cut, "rows")
 
 
 def _repeated_minimizers(texts: DataFrame, window: int) -> DataFrame:
@@ -293,6 +294,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
+                "rows": batch["rows"],
                 "n_words": words.counts,
                 "n_removed": [sum(end - start for start, end in merged) for merged in spans],
                 "spans": pa.array(spans, span_list),

@@ -5,9 +5,9 @@ not enough, since the merges may never arrive at it, so each is first encoded al
 comes out as one token. Pre-tokens that match a proven string are counted directly. Only the rest
 are merged, and a task remembers what they came to.
 
-Every row is counted on its own, so repeated rows and null ids need no special treatment. A null
-text is empty and has no tokens. Texts are never truncated. An empty table gives an empty result,
-and columns other than `doc_id` and `text` are ignored.
+Every row is counted on its own, so repeated rows and ids that are null or not integers need no
+special treatment. A null text is empty and has no tokens. Texts are never truncated. An empty table
+gives an empty result, and columns other than `doc_id` and `text` are ignored.
 """
 
 import itertools
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
 from flowsieve.llm.batches import bounded, offsets_of
-from flowsieve.llm.expressions import whole_text
+from flowsieve.llm.expressions import whole_text, with_id
 from flowsieve.llm.merges import LETTERS, WordMerger
 from flowsieve.session import send_with_tasks
 
@@ -142,10 +142,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             )
 
     return docs.select(
-        F.col("doc_id").cast("long"),
+        "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         whole_text().alias("text"),
-    ).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, n_whole long")
+    ).mapInArrow(count, with_id(docs, "n_bytes long, n_tokens long, n_whole long"))
 
 
 def _in_parts(

@@ -5,8 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from flowsieve.llm import queries, substrings
+from flowsieve.llm import expressions, queries, substrings
 from flowsieve.llm.substrings import remove_repeated_spans
+from flowsieve.sources.tables import small_table
 from tests.llm.corpus import (
     documents,
     in_order,
@@ -62,6 +63,18 @@ def test_odd_rows_copies_and_a_passage_in_many_documents(spark, no_broadcasts, m
     assert_as_brute_force(spark, odd_rows() + shared + copies + borderline, 35)
 
 
+def test_thousands_of_identical_rows_count_as_one_source(spark, monkeypatch):
+    monkeypatch.setattr(expressions, "_COPIES_AT_ONCE", 3_000)
+    rows = [(1, prose("same", 40))] * 10_000 + [(None, prose("same", 50))] * 10_000
+    assert_as_brute_force(spark, [*rows, (2, prose("same", 60)), (3, None), (3, ""), (3, "")], 35)
+
+
+def test_ids_may_be_text(spark):
+    docs = small_table(spark, [("a", "x y z"), ("b", "w x y")], "doc_id string, text string")
+    left = remove_repeated_spans(docs, 2).select("doc_id", "text")
+    assert dict(left.collect()) == {"a": "z", "b": "w"}
+
+
 def test_a_hot_key_moves_on_to_new_lanes_from_batch_to_batch():
     lanes = substrings._Lanes(np.int64)
     dealt = np.array([lanes.deal(np.array([7, 7, 7, 100 + n])) for n in range(8)])
