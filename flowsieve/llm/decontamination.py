@@ -2,14 +2,15 @@
 
 Of the k-word grams within every window of consecutive words, only the one with the smallest hash is
 kept as a fingerprint. Two texts that share a window choose the same gram in it, so joining their
-fingerprints misses no shared span of a window's length. Each fingerprint carries the words around
-it, and a hit is extended over these to see whether a whole window really is shared.
+fingerprints misses no shared span of a window's length. Each fingerprint carries the words of the
+windows that chose it, and a hit is extended to these windows, which are then looked up word for
+word. Items come in only after that, so a stock phrase never pairs documents with items.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased. An item that is
 shorter than a window must occur whole. Null and empty texts have no words and match nothing. Every
 row of the documents gets its own result, also if it is repeated or its id is null. A repeated item
-counts once; one without an id marks words but is not listed. Either table may be empty, and other
-columns are ignored.
+counts once; one without an id marks words but is not listed. Very long texts are searched whole,
+ids may be of any type, either table may be empty, and other columns are ignored.
 """
 
 from collections.abc import Iterator
@@ -41,7 +42,7 @@ GRAM_WORDS = 7
 
 # The screen has between 2**14 and 2**22 cells of 64 bits, so it never exceeds 32 MiB.
 _SCREEN_POWERS = (14, 22)
-_FINGERPRINT = "fingerprint long, length int, position int, before string, onward string"
+_FINGERPRINT = "fingerprint long, length int, position int, stretch string"
 
 
 def find_contamination(
@@ -63,7 +64,7 @@ def find_contamination(
             partial(_test_fingerprints, window=window, gram=gram),
             f"item_id {item_type}, {_FINGERPRINT}",
         )
-        .drop("position")
+        .select("item_id", "fingerprint", "length", F.explode(_windows()).alias("window"))
         .distinct()
     )
     per_length = dict(tests.groupBy("length").count().collect())
@@ -76,19 +77,22 @@ def find_contamination(
     )
 
     is_header = F.col("fingerprint").isNull()
-    covered = F.transform(F.collect_set("span"), lambda s: F.sequence(s["first"], s["last"]))
-    hits = (
-        _extended_hits(scanned.where(~is_header), tests)
+    hits = lasting(_extended_hits(scanned.where(~is_header), tests))
+    position = F.col("position")
+    covered = F.collect_set(F.sequence(position, position + F.col("length") - 1))
+    words = hits.groupBy("row").agg(
+        F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words")
+    )
+    owners = tests.select("window", "item_id")
+    items = (
+        balanced_join(hits.select("row", "window").distinct(), owners, "window", ["row"])
         .groupBy("row")
-        .agg(
-            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     hit_words, item_ids = (F.coalesce(name, F.array()) for name in ("hit_words", "item_ids"))
     return (
         scanned.where(is_header)
-        .join(hits, "row", "left")
+        .join(words.join(items, "row"), "row", "left")
         .select(
             "doc_id",
             "n_words",
@@ -112,22 +116,25 @@ def drop_contaminated(
 
 
 def _extended_hits(training: DataFrame, tests: DataFrame) -> DataFrame:
-    """The span of equal words around each pair of equal fingerprints, if it fills a window."""
+    """Each `window` of an item that stands around a training fingerprint, and its `position`."""
+    fingerprints, known = (tests.select(name).distinct() for name in ("fingerprint", "window"))
+    windows = (
+        balanced_join(training, fingerprints, "fingerprint", ["row", "position"])
+        .select("row", "position", "length", F.posexplode(_windows()).alias("shift", "window"))
+        .selectExpr("row", "position + shift AS position", "length", "window")
+    )
+    return balanced_join(windows, known, "window", ["row", "position"])
 
-    def shared_words(side: str) -> Column:
-        ours, theirs = (F.split(F.nullif(name, F.lit("")), " ") for name in (side, f"test_{side}"))
-        equal = F.zip_with(ours, theirs, lambda a, b: a.eqNullSafe(b))
-        return F.zeroifnull(F.array_position(F.array_append(equal, False), False) - 1).cast("int")
 
-    def filling(shared: Column) -> Column:
-        left, right, position = shared["left"], shared["right"], F.col("position")
-        span = record(first=position - left, last=position + right - 1)
-        return F.when(left + right >= F.col("length"), F.array(span))
+def _windows() -> Column:
+    """The windows of `length` words within a fingerprint's `stretch`."""
+    length = F.col("length")
 
-    tests = tests.withColumnsRenamed({side: f"test_{side}" for side in ("before", "onward")})
-    pairs = balanced_join(training.drop("length"), tests, "fingerprint", ["row", "position"])
-    spans = bind(record(left=shared_words("before"), right=shared_words("onward")), filling)
-    return pairs.select("row", "item_id", F.explode(spans).alias("span"))
+    def within(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(words) - length + 1)
+        return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, length)))
+
+    return bind(F.split("stretch", " "), within)
 
 
 def _screen(tests: DataFrame, n_fingerprints: int) -> np.ndarray:
@@ -152,34 +159,33 @@ def _passes(screen: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     return screen[fingerprints >> 12 & len(screen) - 1] & bits == bits
 
 
-def _winnow(
-    words: Words, hashes: np.ndarray, length: int, gram: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the hash of the smallest gram in every window of `length` words."""
+def _winnow(words: Words, hashes: np.ndarray, length: int, gram: int) -> np.ndarray:
+    """The smallest grams of the windows of `length` words, one per column.
+
+    Its rows hold the gram's hash, and where the first and the last window that chose it begin.
+    """
     width = min(gram, length)
-    grams = gram_hashes(hashes, width)
-    chosen = window_minima(grams, length - width + 1)[words.window_starts(length)]
-    chosen = chosen[run_starts(chosen)]
-    return chosen, (grams[chosen] + np.uint64(length)).view(np.int64)
+    grams, starts = gram_hashes(hashes, width), words.window_starts(length)
+    chosen = window_minima(grams, length - width + 1)[starts]
+    firsts = run_starts(chosen)
+    fingerprints = (grams[chosen[firsts]] + np.uint64(length)).view(np.int64)
+    return np.stack([fingerprints, starts[firsts], starts[np.roll(firsts, -1) - 1]])
 
 
 def _described(
-    texts: pa.RecordBatch, words: Words, at: np.ndarray, hashes: np.ndarray, length: int, gram: int
+    texts: pa.RecordBatch, words: Words, winnowed: np.ndarray, length: int
 ) -> pa.RecordBatch:
-    """A row per fingerprint: its text's columns, and the words that its windows can reach."""
-    rows, positions = words.locate(at)
-    lows = np.maximum(at - max(length - gram, 0), words.first[rows])
-    highs = np.minimum(at + length, words.first[rows + 1])
-    before = [b" ".join(reversed(words.between(*bounds))) for bounds in zip(lows, at)]
-    onward = [b" ".join(words.between(*bounds)) for bounds in zip(at, highs)]
+    """A row per fingerprint: its text's columns, and the `stretch` that its windows cover."""
+    fingerprints, firsts, lasts = winnowed
+    rows, positions = words.locate(firsts)
+    stretches = [b" ".join(words.between(*bounds)) for bounds in zip(firsts, lasts + length)]
     return pa.record_batch(
         {name: texts[name].take(rows) for name in texts.column_names}
         | {
-            "fingerprint": hashes,
-            "length": np.full(len(at), length, dtype=np.int32),
+            "fingerprint": fingerprints,
+            "length": np.full(len(firsts), length, dtype=np.int32),
             "position": positions,
-            "before": pa.array(before, pa.string()),
-            "onward": pa.array(onward, pa.string()),
+            "stretch": pa.array(stretches, pa.string()),
         }
     )
 
@@ -191,16 +197,16 @@ def _test_fingerprints(
         words = Words.of(batch["text"], NOT_ASCII_MARK, lower=True)
         hashes, lengths = words.hashes(), np.minimum(words.counts, window)
         for length in set(lengths.tolist()) - {0}:
-            at, found = _winnow(words, hashes, length, gram)
-            own = lengths[words.locate(at)[0]] == length
-            yield _described(batch.select(["item_id"]), words, at[own], found[own], length, gram)
+            found = _winnow(words, hashes, length, gram)
+            own = lengths[words.locate(found[1])[0]] == length
+            yield _described(batch.select(["item_id"]), words, found[:, own], length)
 
 
 def _training_fingerprints(
     batches: Iterator[pa.RecordBatch], lengths: list[int], gram: int, screen: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     """A header row per document, then its fingerprints for each window length that items have."""
-    blanks = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.string()]
+    blanks = [pa.int64(), pa.int32(), pa.int32(), pa.string()]
     names = [field.split()[0] for field in _FINGERPRINT.split(",")]
     for batch in bounded(batches):
         words = Words.of(batch["text"], NOT_ASCII_MARK, lower=True)
@@ -209,6 +215,5 @@ def _training_fingerprints(
         yield pa.record_batch(texts.columns + nulls, texts.column_names + names)
         hashes = words.hashes()
         for length in lengths:
-            at, found = _winnow(words, hashes, length, gram)
-            passed = _passes(screen.value, found)
-            yield _described(texts, words, at[passed], found[passed], length, gram)
+            found = _winnow(words, hashes, length, gram)
+            yield _described(texts, words, found[:, _passes(screen.value, found[0])], length)

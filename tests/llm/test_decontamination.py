@@ -86,6 +86,22 @@ def test_a_repetitive_item_does_not_meet_a_repetitive_text_at_every_pair_of_plac
     assert_as_brute_force(spark, [(1, "a " * 20_000)], [(1, "a " * 20_000)])
 
 
+def test_a_stock_phrase_pairs_no_document_with_an_item(spark, monkeypatch):
+    joined, join = [], decontamination.balanced_join
+
+    def counting(*sides):
+        joined.append(join(*sides).count())
+        return join(*sides)
+
+    monkeypatch.setattr(decontamination, "balanced_join", counting)
+    phrase = "which of the following statements is true about"
+    rows, items = (
+        [(n, f"{side}{n} a{side} {phrase} b{side} {side}{n}") for n in range(1000)] for side in "xy"
+    )
+    assert_as_brute_force(spark, [*rows, items[7]], items)
+    assert 500 < max(joined) <= 2 * len(rows) + 3
+
+
 def test_empty_tables(spark):
     assert_as_brute_force(spark, [], [(1, prose(1))])
     assert_as_brute_force(spark, [(1, prose(1))], [])
