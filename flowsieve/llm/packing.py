@@ -5,8 +5,9 @@ range-sorted along a Hilbert curve, which keeps close points close. The document
 end in that order and cut into sequences, so only the last sequence has any padding.
 
 Every row is packed, also if it is repeated or its id is null. A null or empty text is just the end
-token, and a long one spans as many sequences as it needs. Documents at the same point go by id.
-An empty table gives an empty result, and columns other than `doc_id` and `text` are ignored.
+token, and a long one spans as many sequences as it needs. Documents at the same point go by id,
+which may be of any sortable type. An empty table gives an empty result, and columns other than
+`doc_id` and `text` are ignored.
 """
 
 from collections.abc import Iterator
@@ -14,11 +15,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.llm.batches import bounded, scramble
-from flowsieve.llm.expressions import whole_text
+from flowsieve.llm.batches import bounded, offsets_of, scramble
+from flowsieve.llm.expressions import bind, quotient, record, whole_text, with_id
 from flowsieve.llm.steps import lasting
 from flowsieve.llm.tokens import ENCODER_BATCH_BYTES, Encoder, Vocabulary, load_vocabulary
 from flowsieve.operators.running import running_totals
@@ -29,10 +30,6 @@ send_with_tasks(__name__)
 _DIMENSIONS = 4
 _BITS = 15
 _ID = np.dtype("<u4")
-_PIECE = pa.schema(
-    dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"], pa.int64())
-    | {"ids": pa.binary()}
-)
 
 
 def pack_documents(
@@ -50,8 +47,8 @@ def pack_documents(
     tokenize = partial(_tokenize, vocabulary=vocabulary, n_ids=n_ids, end_id=end_id, seed=seed)
     # Texts are tokenized once. The sort moves only keys and counts, and the ids then move once.
     tokenized = lasting(
-        docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        .mapInArrow(tokenize, "doc_id long, curve long, doc_tokens long, ids binary")
+        docs.select("doc_id", whole_text().alias("text"))
+        .mapInArrow(tokenize, with_id(docs, "curve long, doc_tokens long, ids binary"))
         .withColumn("row", F.monotonically_increasing_id())
     )
     sizes = lasting(tokenized.withColumn("ids", F.xxhash64("ids")))
@@ -59,14 +56,9 @@ def pack_documents(
     places = running_totals(sizes, [], order, ["doc_tokens"]).select(
         "row", F.expr("running_doc_tokens - doc_tokens").alias("place")
     )
-    return (
-        tokenized.join(places, "row")
-        .select("doc_id", "place", "ids")
-        .mapInArrow(
-            partial(_cut, n_ids=n_ids, sequence_length=sequence_length),
-            ", ".join(f"{name} long" for name in _PIECE.names[:-1]) + ", ids binary",
-        )
-    )
+    narrow = np.min_scalar_type(n_ids - 1)
+    pieces = _cut(tokenized.join(places, "row"), sequence_length, narrow.itemsize)
+    return pieces.mapInArrow(partial(_widen, narrow=narrow), pieces.schema)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int, pad_id: int) -> DataFrame:
@@ -133,22 +125,33 @@ def _tokenize(
         )
 
 
-def _cut(
-    batches: Iterator[pa.RecordBatch], n_ids: int, sequence_length: int
-) -> Iterator[pa.RecordBatch]:
-    """Cut each document wherever a sequence ends, given its place among all tokens."""
-    narrow = np.min_scalar_type(n_ids - 1)
+def _cut(docs: DataFrame, sequence_length: int, id_bytes: int) -> DataFrame:
+    """Cut each document wherever a sequence ends, given its `place` among all tokens."""
+    place, n_tokens = F.col("place"), F.col("doc_tokens")
+
+    def piece(ids: Column, sequence_id: Column) -> Column:
+        begins = sequence_id * sequence_length - place
+        start = F.greatest(begins, F.lit(0))
+        length = F.least(begins + sequence_length, n_tokens) - start
+        return record(
+            start=start,
+            length=length,
+            doc_tokens=n_tokens,
+            sequence_id=sequence_id,
+            offset=start - begins,
+            ids=F.substr(ids, start * id_bytes + 1, length * id_bytes),
+        )
+
+    touched = F.sequence(*(quotient(at, sequence_length) for at in (place, place + n_tokens - 1)))
+    pieces = bind(F.col("ids"), lambda ids: F.transform(touched, lambda n: piece(ids, n)))
+    return docs.select("doc_id", F.inline_outer(pieces))
+
+
+def _widen(batches: Iterator[pa.RecordBatch], narrow: np.dtype) -> Iterator[pa.RecordBatch]:
+    """Ids are stored and shuffled narrow. Give a whole batch of them their four bytes at once."""
     for batch in batches:
-        pieces = []
-        for doc_id, place, stored in zip(*batch.to_pydict().values()):
-            ids, start = np.frombuffer(stored, narrow), 0
-            while start < len(ids):
-                sequence_id, offset = divmod(place + start, sequence_length)
-                part = ids[start : start + sequence_length - offset].astype(_ID)
-                piece = doc_id, start, len(part), len(ids), sequence_id, offset, part.tobytes()
-                pieces.append(dict(zip(_PIECE.names, piece)))
-                start += len(part)
-            if len(pieces) * sequence_length * _ID.itemsize >= ENCODER_BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(pieces, _PIECE)
-                pieces = []
-        yield pa.RecordBatch.from_pylist(pieces, _PIECE)
+        ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), narrow).astype(_ID)
+        offsets = (offsets_of(batch["length"].to_numpy()) * _ID.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        wide = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
+        yield batch.drop_columns("ids").append_column("ids", wide)

@@ -1,15 +1,19 @@
 import itertools
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from flowsieve.llm import queries
+from flowsieve.llm.batches import scramble
 from flowsieve.llm.packing import assemble_sequences, hilbert_keys, pack_documents
 from flowsieve.llm.tokens import tokenizer_file
-from tests.llm.corpus import documents, in_order, odd_rows, stored_rows
+from flowsieve.sources.tables import small_table
+from tests.llm.corpus import documents, in_order, odd_rows, prose, stored_rows
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +73,25 @@ def test_documents_on_one_topic_end_up_together_however_they_arrive(spark, path)
     assert in_order(again.collect()) == in_order(pieces)
 
 
+def test_documents_lie_in_the_order_of_their_keys_worked_out_one_by_one(spark, path):
+    def coordinate(ids, axis):
+        total = 0
+        for token, count in Counter(ids).items():
+            hashed = scramble(scramble(np.array([4 * token + axis], np.uint64)) + np.uint64(5))[0]
+            total += math.sqrt(count / len(ids)) * (1 if hashed >= 2**63 else -1)
+        return int((1 + math.tanh(0.85 * total)) / 2 * (2**15 - 1))
+
+    def key(document):
+        doc_id, ids = document
+        return hilbert_keys(np.array([[coordinate(ids, axis) for axis in range(4)]]), 15)[0], doc_id
+
+    rows = [(f"page {n}", prose(n % 50, n % 50)) for n in range(80)]
+    docs = small_table(spark, rows, "doc_id string, text string").repartition(3)
+    pieces = laid_out(pack_documents(docs, path, 64, end_id=2, seed=5).collect(), 64)
+    expected = [doc_id for doc_id, _ in sorted(encoded(path, rows), key=key)]
+    assert [piece.doc_id for piece in pieces if piece.start == 0] == expected
+
+
 def test_empty_table(spark, path):
     assert pack_documents(documents(spark, []), path, 16, end_id=2).collect() == []
 
