@@ -42,13 +42,14 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Shards are balanced by rows, so there is no shard that a row would keep if one were added.
     """
-    return assign_shards(read_table(spark, data_dir, "documents"), SHARDS).select(
+    sizes = read_table(spark, data_dir, "documents").select(
         "doc_id",
-        *named(
-            size=F.octet_length(whole_text()).cast("long") + 1,
-            text_crc32=F.crc32(whole_text().cast("binary")),
-            law=F.lit("rows"),
-        ),
+        (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
+        F.crc32(whole_text().cast("binary")).alias("text_crc32"),
+    )
+    return assign_shards(sizes, SHARDS, identity=sizes.columns).select(
+        *sizes.columns,
+        F.lit("rows").alias("law"),
         "shard",
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),

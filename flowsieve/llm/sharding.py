@@ -4,21 +4,24 @@ Rows get global numbers, a keyed Feistel network permutes the numbers, and a row
 gives its shard and its slot there. The permutation is a formula that also runs backwards, so the
 row in any slot can be computed, and another seed gives another epoch's order.
 
-Every row gets a slot, whatever its text, also if its id is null or repeated. Rows that tie in id
-are ordered by text; beyond that they are interchangeable. An empty table gives an empty result.
+Every row gets a slot, whatever its text, also if its id is null, repeated or not an integer. Rows
+that are equal in both id and text are interchangeable. An empty table gives an empty result.
 Columns named like the added ones are replaced, and all others are kept.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import packed
-from flowsieve.llm.expressions import bind, record
+from flowsieve.functions.columns import digest, packed
+from flowsieve.llm.expressions import bind, quotient, record
 from flowsieve.sources.folders import VersionedFolder
 
+IDENTITY = ("doc_id", "text")
+
 _TURNS = 6
 
 
@@ -66,25 +69,24 @@ class Permutation:
             return record(left=right, right=F.pmod(left + noise, self._side))
 
         keys = sorted(range(_TURNS), reverse=backward)
-        halves = record(left=_quotient(value, self._side), right=value % self._side)
+        halves = record(left=quotient(value, self._side), right=value % self._side)
         return F.aggregate(F.lit(keys), halves, turn, lambda h: h["left"] * self._side + h["right"])
 
 
-def number_documents(docs: DataFrame) -> DataFrame:
-    """Add `row_number`, gapless from 0 in the order of the ids' hashes, with one shuffle.
+def number_documents(docs: DataFrame, identity: Sequence[str] = IDENTITY) -> DataFrame:
+    """Add `row_number`, gapless from 0 in the order of a hash of `identity`, with one shuffle.
 
     Leading hash bits cut that order into one even bucket per shuffle partition, whatever the
-    sources and copies. A scan of the ids counts them, and only those counts are broadcast.
+    sources, ids and copies. A scan counts them, and only those counts are broadcast.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draw = F.xxhash64("row.doc_id")
-    bucket = F.shiftright((F.shiftright(draw, 32) + (1 << 31)) * tasks, 32).cast("int")
-    rows = docs.select(packed(docs.drop("row_number").columns).alias("row"))
-    rows = rows.withColumn("bucket", bucket)
+    bucket = F.shiftright((F.shiftright("draw", 32) + (1 << 31)) * tasks, 32).cast("int")
+    row, draw = packed(docs.drop("row_number").columns), digest(identity)
+    rows = docs.select(row.alias("row"), draw.alias("draw")).withColumn("bucket", bucket)
 
     before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
     offsets = rows.groupBy("bucket").count().select("bucket", before.alias("before"))
-    in_bucket = Window.partitionBy("bucket").orderBy(draw, "row.doc_id", F.xxhash64("row.text"))
+    in_bucket = Window.partitionBy("bucket").orderBy("draw", *(F.col("row")[c] for c in identity))
     return (
         rows.repartitionById(tasks, "bucket")
         .withColumn("place", F.row_number().over(in_bucket))
@@ -93,16 +95,22 @@ def number_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """Add `row_number`, `shard` and `slot`. They do not depend on how `docs` is partitioned."""
+def assign_shards(
+    docs: DataFrame, shards: int, seed: int = 0, identity: Sequence[str] = IDENTITY
+) -> DataFrame:
+    """Add `row_number`, `shard` and `slot`. They do not depend on how `docs` is partitioned.
+
+    All columns are shuffled once. To plan shards without moving the texts, pass a table that has a
+    checksum in their place, and name that in `identity`.
+    """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")
     position = Permutation(docs.count(), seed).forward(F.col("row_number"))
     slot = F.col("slot")
     return (
-        number_documents(docs)
+        number_documents(docs, identity)
         .withColumn("slot", position)
-        .withColumns({"shard": (slot % shards).cast("int"), "slot": _quotient(slot, shards)})
+        .withColumns({"shard": (slot % shards).cast("int"), "slot": quotient(slot, shards)})
     )
 
 
@@ -115,7 +123,3 @@ def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 0) -> st
         ordered = assign_shards(docs, shards, seed).orderBy("shard", "slot")
         ordered.write.partitionBy("shard").parquet(path)
     return path
-
-
-def _quotient(value: Column, divisor: int) -> Column:
-    return F.call_function("div", value, F.lit(divisor))

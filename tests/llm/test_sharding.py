@@ -1,3 +1,4 @@
+import math
 import re
 import zlib
 from collections import Counter
@@ -6,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from flowsieve.llm import queries
@@ -14,6 +16,32 @@ from tests.llm.corpus import documents, in_order, odd_rows, stored_rows
 from tests.support import physical_plan
 
 
+def spark_hash(*values):
+    """Spark's xxhash64 of bytes and of pairs of an integer and its width; nulls are skipped."""
+    state = 42
+    for value in values:
+        if isinstance(value, tuple):
+            value = None if value[0] is None else value[0].to_bytes(value[1], "little", signed=True)
+        state = state if value is None else xxhash.xxh64_intdigest(value, state)
+    return state - (state >> 63 << 64)
+
+
+def placed_by_hand(rows, shards, seed):
+    def draw(row):
+        doc_id, text = row[0], None if row[1] is None else row[1].encode()
+        return spark_hash((doc_id, 8), (doc_id is None, 4), text, (text is None, 4))
+
+    side = math.ceil(math.sqrt(len(rows)))
+    for number, row in enumerate(sorted(rows, key=draw)):
+        position = None
+        while position is None or position >= len(rows):
+            left, right = divmod(number if position is None else position, side)
+            for turn in range(6):
+                left, right = right, (left + spark_hash((seed, 4), (turn, 4), (right, 8))) % side
+            position = left * side + right
+        yield *row, number, position % shards, position // shards
+
+
 def assert_even_and_gapless(rows, shards):
     expected = [(n % shards, n // shards) for n in range(len(rows))]
     assert sorted((row.shard, row.slot) for row in rows) == sorted(expected)
@@ -52,6 +80,19 @@ def test_odd_rows_get_slots_that_do_not_depend_on_the_partitioning(spark):
     assert places(assign_shards(docs, 7, seed=1)) != places(sharded)
 
 
+def test_numbers_and_slots_equal_those_worked_out_row_by_row(spark):
+    rows = odd_rows() + [(n % 7 or None, str(n)) for n in range(90)]
+    sharded = assign_shards(documents(spark, rows), 5, seed=3)
+    found = sharded.select("doc_id", "text", "row_number", "shard", "slot").collect()
+    assert in_order(found) == in_order(placed_by_hand(rows, 5, seed=3))
+
+
+def test_rows_without_ids_spread_over_the_tasks(spark):
+    sharded = assign_shards(documents(spark, [(None, str(n)) for n in range(900)]), 4)
+    by_task = sharded.select("slot", F.spark_partition_id().alias("task")).collect()
+    assert max(Counter(row.task for row in by_task).values()) < 400
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     path = write_shards(documents(spark, [(n, str(n)) for n in range(41)]), str(tmp_path), 2)
     for shard, size in enumerate([21, 20]):
@@ -67,6 +108,7 @@ def test_empty_table(spark):
 def test_sample_documents(spark, sample_dir):
     assigned = queries.shard_assignments(spark, sample_dir)
     assert not re.search("Python|Arrow", physical_plan(assigned))
+    assert "text#" not in physical_plan(assigned).split("Exchange")[0]
     rows = assigned.collect()
     assert_even_and_gapless(rows, 16)
     encoded = [(doc_id, text.encode()) for doc_id, text in stored_rows(sample_dir)]
