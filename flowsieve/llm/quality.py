@@ -31,10 +31,10 @@ _PHRASE_WORDS = 3
 _PLACE_MASK = (1 << 31) - 1
 _LEAST_SECONDS = 1e-9
 
-# Common English insults. A few may be quoted in any text; the rule looks for a barrage.
+# Common English insults that have no harmless everyday meaning.
 _INSULTS = [
-    "clown", "cretin", "disgusting", "dumb", "idiot", "idiots", "imbecile", "jerk", "loser",
-    "losers", "moron", "morons", "pathetic", "scum", "stupid", "trash", "worthless",
+    "cretin", "cretins", "dumbass", "idiot", "idiotic", "idiots", "imbecile", "imbeciles", "loser",
+    "losers", "moron", "moronic", "morons", "pathetic", "scumbag", "stupid",
 ]
 
 
@@ -68,6 +68,12 @@ class Text:
         """The characters that are typical of markup and spam."""
         return count_characters(self.text, "#*$%&|<>").cast("long")
 
+    @property
+    def n_insults(self) -> Column:
+        """The insults, in any case and whatever punctuation they stand in."""
+        words = F.split(F.lower(self.text), r"\P{L}+")
+        return F.size(F.filter(words, lambda word: word.isin(_INSULTS))).cast("long")
+
     @property
     def n_dup_lines(self) -> Column:
         """The lines that equal an earlier one."""
@@ -144,7 +150,8 @@ RULES = (
     Rule("teasers", lambda t: t.share_of_lines(lambda s: s.endswith("...")) > 0.5),
     Rule("undecodable", lambda t: 20 * (F.size(F.split(t.text, "�")) - 1) > t.n_words),
     Rule("filler", lambda t: t.text.contains("orem ipsum dolor")),
-    Rule("insults", lambda t: F.size(F.array_intersect(t.words, F.lit(_INSULTS))) >= 3),
+    # Any text may quote an insult. A barrage has at least three, and one in a hundred words.
+    Rule("insults", lambda t: 100 * t.n_insults >= F.greatest(t.n_words, F.lit(300))),
 )
 
 

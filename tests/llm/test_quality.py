@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from flowsieve.llm import queries
+from flowsieve.llm import quality, queries
 from flowsieve.llm.quality import (
     Estimate,
     Rule,
@@ -41,7 +41,7 @@ SPOILED = {
     "teasers": prose(9).replace("\n", "...\n"),
     "undecodable": prose(10).replace("é", "�"),
     "filler": "Lorem ipsum dolor sit amet " + prose(11),
-    "insults": prose(12) + " stupid pathetic loser",
+    "insults": prose(12) + " Stupid, pathetic loser!",
 }
 
 
@@ -56,6 +56,26 @@ def counted(doc_id, text):
     return doc_id, *sizes, symbols, len(lines) - len(set(lines)), len(repeats), failed
 
 
+def kept_by_hand(text):
+    _, n_words, word_chars, symbols, dup_lines, _, failed = counted(None, text)
+    if failed:
+        return False
+    lines = [line for line in text.split("\n") if spaced_words(line)]
+    insults = sum(word in quality._INSULTS for word in re.findall(r"[^\W\d_]+", text.lower()))
+    faults = [
+        symbols > n_words / 10,
+        not 2.5 <= word_chars / n_words <= 12,
+        dup_lines > len(lines) / 2,
+        *(len(re.findall(kind, text)) > len(text) / 2 for kind in ("[0-9]", "[A-Z]")),
+        sum(line.startswith(("- ", "• ")) for line in lines) > 0.9 * len(lines),
+        sum(line.endswith("...") for line in lines) > len(lines) / 2,
+        text.count("\N{REPLACEMENT CHARACTER}") > n_words / 20,
+        "orem ipsum dolor" in text,
+        insults >= max(3, n_words / 100),
+    ]
+    return not any(faults)
+
+
 def test_counts_match_brute_force_on_odd_and_random_rows(spark):
     rng = random.Random(0)
     parts = ["a", "b", "A", "#", " ", " ", "\n", "\r\n", "\t", "é"]
@@ -79,6 +99,18 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
     )
 
 
+def test_harmless_words_and_a_few_insults_in_a_long_text_are_kept(spark):
+    texts = [prose(1) + " the clown put pond scum in the trash", SPOILED["insults"] + prose(2, 900)]
+    assert drop_low_quality(documents(spark, enumerate(texts))).count() == 2
+
+
+def test_verdicts_equal_all_rules_applied_by_hand_to_partly_spoiled_texts(spark):
+    texts = [f"{junk}\n{prose(-n, n)}" for junk in SPOILED.values() for n in range(0, 400, 9)]
+    verdicts = judge_quality(documents(spark, enumerate(texts))).select("doc_id", "kept")
+    expected = dict(enumerate(map(kept_by_hand, texts)))
+    assert dict(verdicts.collect()) == expected and 100 < sum(expected.values()) < len(texts) - 100
+
+
 def test_rules_go_by_rejections_per_second_among_the_texts_left():
     rules = [Rule(name, None) for name in ("slow", "cheap", "redundant", "idle")]
     outcomes = {(True, True, True, False): 30, (True, False, False, False): 20, (False,) * 4: 50}
@@ -115,8 +147,8 @@ def test_empty_table(spark):
 def test_sample_documents_are_judged_as_their_labels_say(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir)
     assert not re.search("Python|Arrow", physical_plan(verdicts))
-    expected = [counted(*row) for row in stored_rows(sample_dir)]
-    assert in_order(verdicts.select(*COUNTS, "base_failed").collect()) == in_order(expected)
+    expected = [(*counted(*row), kept_by_hand(row[1])) for row in stored_rows(sample_dir)]
+    assert in_order(verdicts.collect()) == in_order(expected)
 
     labelled = verdicts.join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
     right = F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int"))
