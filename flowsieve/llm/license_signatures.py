@@ -32,7 +32,7 @@ class Signature:
         outside, n_groups = pattern.replace(" ?", "#"), 1
         while n_groups:
             outside, n_groups = _GROUP.subn(_blank_out, outside)
-        words = sorted({word for word in outside.split() if word.isalnum()})
+        words = sorted({word for word in outside.split() if word.isalnum() or word == "©"})
         if not words or "|" in outside:
             raise ValueError(f"no word is certain to be in every match of {pattern!r}")
         keywords = sorted(words, key=lambda word: (word.isdigit(), -len(word)))[:_MOST_KEYWORDS]
@@ -354,6 +354,8 @@ _STATEMENTS = _signatures(STATEMENT, """
 
 _HINTS = _signatures(HINT, """
     copyright         copyright (?:c |© )?(?:19|20)[0-9]{2}
+    copyright         © (?:copyright )?(?:19|20)[0-9]{2}
+    copyright         copyright ©
     copyright         protected by copyright
     copyright         urheberrechtlich geschützt
     creative-commons  creative commons

@@ -1,10 +1,12 @@
 """Scanning texts for license statements with ordered signature rules, within each row.
 
 A text is reduced to its words: runs of letters, digits and non-ASCII characters, with A-Z
-lower-cased. One set lookup finds the keywords among them, and only the signatures whose keywords
-are all there run their pattern. Overlapping detections are then resolved: one that lies within
-another is suppressed, and among equal or crossing ones the higher priority wins, then the earlier
-signature. Three base phrases are reported wherever they stand and are never suppressed.
+lower-cased. Three base phrases are reported wherever they stand among these. For the signatures,
+typographic spaces, quotes and dashes part words too, and the copyright sign is a word of its own.
+
+One set lookup finds the keywords among the words, and only the signatures whose keywords are all
+there run their pattern. Overlapping detections are then resolved: one that lies within another is
+suppressed, and among equal or crossing ones the higher priority wins, then the earlier signature.
 
 Every row is scanned on its own, so repeated rows and null ids need no special treatment. Null and
 empty texts have no words and no detections. Texts are scanned whole. An empty table gives an empty
@@ -30,6 +32,8 @@ from flowsieve.llm.expressions import (
 )
 from flowsieve.llm.license_signatures import BASE_PHRASES, SIGNATURES, Signature
 
+# Unicode spaces, punctuation and invisible format characters, as the inside of a character class.
+_TYPOGRAPHY = r"\p{Z}\p{P}\p{Cf}®™"
 _RULES = "array<struct<rank:int,label:string,priority:int,keywords:array<string>,pattern:string>>"
 
 
@@ -38,18 +42,23 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
 
     `base` has every place of a base phrase, and `detections` what is left of the signatures'
     matches. Each has a `start` and an exclusive `end` in words from 0, a `label` and a `priority`.
-    The score is the highest priority found, as a share of 100.
+    The two count words as they part them. The score is the highest priority, as a share of 100.
     """
-    ranked = [*BASE_PHRASES, *sorted(signatures, key=lambda signature: -signature.priority)]
-
-    def report(n_words: Column, found: Column) -> Column:
-        base = F.sort_array(F.filter(found, lambda d: d["rank"] < len(BASE_PHRASES)))
-        detections = _resolve(F.filter(found, lambda d: d["rank"] >= len(BASE_PHRASES)))
-        return record(n_words=n_words.cast("long"), base=base, detections=detections)
+    ranked = sorted(signatures, key=lambda signature: -signature.priority)
+
+    def report(text: Column, words: Column) -> Column:
+        spaced = F.replace(F.replace(text, F.lit("\N{SOFT HYPHEN}")), F.lit("©"), F.lit(" © "))
+        is_typeset = text.rlike(rf"[[^\x00-\x7F]&&[{_TYPOGRAPHY}©]]")
+        folded = F.when(is_typeset, split_words(spaced, ASCII_MARKS + _TYPOGRAPHY)).otherwise(words)
+        return record(
+            n_words=F.size(words).cast("long"),
+            base=F.sort_array(_detect(words, BASE_PHRASES)),
+            detections=bind(folded, lambda parted: _resolve(_detect(parted, ranked))),
+        )
 
     scanned = bind(
-        split_words(lower_ascii(whole_text()), ASCII_MARKS),
-        lambda words: bind(_detect(words, ranked), lambda found: report(F.size(words), found)),
+        lower_ascii(whole_text()),
+        lambda text: bind(split_words(text, ASCII_MARKS), lambda words: report(text, words)),
     )
     both = F.concat("base", "detections")
     return (

@@ -1,5 +1,6 @@
 import random
 import re
+import unicodedata
 
 import pytest
 from hypothesis import given, settings
@@ -34,9 +35,16 @@ def base_places(text):
     ]
 
 
+def folded(character):
+    if character in "©\N{SOFT HYPHEN}":
+        return " © " * (character == "©")
+    parts_words = unicodedata.category(character).startswith(("Z", "P", "Cf")) or character in "®™"
+    return " " if parts_words else character
+
+
 def resolved(text, signatures):
     """Run every signature without any gate, and compare all pairs of detections."""
-    spaced = " " + " ".join(plain_words(text)) + " "
+    spaced = " " + " ".join(plain_words("".join(map(folded, text or "")))) + " "
     found = [
         (spaced.count(" ", 0, match.start()), spaced.count(" ", 0, match.end()), rank, rule.label)
         for rank, rule in enumerate(sorted(signatures, key=lambda rule: -rule.priority))
@@ -72,6 +80,19 @@ def test_common_notices_get_their_most_specific_label(spark):
     assert [row.score for row in rows] == [0.9, 0.9, 0.75, 0.9, 0.95, 0.9, 0.6, 0.0]
 
 
+def test_web_typography_hides_no_notice_and_leaves_the_base_as_it_is(spark):
+    notices = {
+        "Released under the “MIT License”.": ["mit"],
+        "Apache License, Version 2.0".replace(" ", "\N{NO-BREAK SPACE}"): ["apache-2.0"],
+        "CC BY-NC-SA 4.0".replace("-", "\N{NON-BREAKING HYPHEN}"): ["cc-by-nc-sa"],
+        "© 2020 Foo": ["copyright"],
+        "©2020—all rights re\N{SOFT HYPHEN}served": ["copyright", "reserved"],
+    }
+    rows = sorted(scan_licenses(documents(spark, enumerate(notices))).collect())
+    assert [row.labels for row in rows] == list(notices.values())
+    assert_as_brute_force(spark, list(enumerate(notices)), SIGNATURES)
+
+
 def test_the_keyword_gate_loses_no_match_of_any_signature(spark):
     texts = []
     for signature in SIGNATURES:
