@@ -29,6 +29,8 @@ from flowsieve.llm.pii_kinds import (
 )
 from flowsieve.llm.weak_supervision import estimate_reliabilities, train_classifier
 
+CONTEXT_CHARACTERS = 200
+
 # The labelers, and how often each is expected to be right before any corpus has been seen.
 LABELERS = {"regex": 0.9, "placeholder_regex": 0.99, "gazetteer": 0.9, "context": 0.9}
 
@@ -42,7 +44,6 @@ _TRAITS = (
     ("before", r"(?:\A|[.!?\n]) ?\z"),
     ("after", r"\A ?[0-9]"),
 )
-_CONTEXT_CHARACTERS = 40
 
 
 @dataclass(frozen=True)
@@ -51,11 +52,16 @@ class SpanModel:
 
     accuracies: dict[str, float]
     weights: list[list[float]]
+    context_characters: int
+
 
+def fit_span_model(docs: DataFrame, context_characters: int = CONTEXT_CHARACTERS) -> SpanModel:
+    """Learn from the candidates of all documents. Only their counts by evidence are collected.
 
-def fit_span_model(docs: DataFrame) -> SpanModel:
-    """Learn from the candidates of all documents. Only their counts by evidence are collected."""
-    found = docs.select(F.explode(_candidates(LEARNED_KINDS)).alias("span"))
+    A cue votes if it stands within `context_characters` before a candidate, here and wherever the
+    model is applied. Candidates and base spans are sought in the whole text regardless.
+    """
+    found = docs.select(F.explode(_candidates(LEARNED_KINDS, context_characters)).alias("span"))
     span = F.col("span")
     evidence = F.concat(F.array(span["kind"] - len(BASE_KINDS)), _votes(span), _traits(span))
     counted = found.groupBy(evidence.alias("evidence")).count().collect()
@@ -67,7 +73,8 @@ def fit_span_model(docs: DataFrame) -> SpanModel:
     beliefs = np.array(list(LABELERS.values()))
     labels = estimate_reliabilities(kinds, votes, counts, len(LEARNED_KINDS), beliefs)
     weights = train_classifier(labels, kinds, votes, traits, counts)
-    return SpanModel(dict(zip(LABELERS, labels.accuracies.tolist())), weights.tolist())
+    accuracies = dict(zip(LABELERS, labels.accuracies.tolist()))
+    return SpanModel(accuracies, weights.tolist(), context_characters)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
@@ -130,7 +137,7 @@ def _spans(model: SpanModel) -> Column:
         return F.when(is_base(span), well_formed).otherwise(decision)
 
     places = F.transform(
-        F.filter(_candidates(KINDS), accepted),
+        F.filter(_candidates(KINDS, model.context_characters), accepted),
         lambda s: record(kind=s["kind"], start=s["start"], end=s["end"]),
     )
     return F.filter(
@@ -139,7 +146,7 @@ def _spans(model: SpanModel) -> Column:
     )
 
 
-def _candidates(kinds: Sequence[Kind]) -> Column:
+def _candidates(kinds: Sequence[Kind], context_characters: int) -> Column:
     """The matches of the kinds' finders with their context, and the kind's number in `KINDS`."""
     text = whole_text()
 
@@ -159,8 +166,8 @@ def _candidates(kinds: Sequence[Kind]) -> Column:
                 start=match["start"],
                 end=match["end"],
                 value=match["value"],
-                before=F.right(match["before"], F.lit(_CONTEXT_CHARACTERS)),
-                after=F.left(match["after"], F.lit(_CONTEXT_CHARACTERS)),
+                before=F.right(match["before"], F.lit(context_characters)),
+                after=F.left(match["after"], F.lit(context_characters)),
             ),
         )
 

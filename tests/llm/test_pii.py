@@ -99,6 +99,24 @@ def test_learned_kinds_are_found_in_new_documents_and_decoys_are_not(spark, mode
     assert found == [[(value, kind)] for _, value, kind in PLANTED] + [[]] * len(DECOYS)
 
 
+def test_a_corpus_full_of_order_numbers_teaches_distrust_of_the_checksum(spark):
+    passes_luhn = "9123456789016"
+
+    def kinds_after(texts):
+        model = fit_span_model(documents(spark, enumerate(texts)))
+        found = find_personal_data(documents(spark, [(1, f"just {passes_luhn} here")]), model)
+        return [span.kind for span in found.first().spans]
+
+    assert kinds_after([]) == ["payment"]
+    assert kinds_after([f"your order {passes_luhn} has left"] * 300) == []
+
+
+def test_a_cue_votes_from_as_far_as_the_context_reaches(spark):
+    docs = documents(spark, [(1, "password" + " " * 60 + "= c0rrecthorse")])
+    assert [span.kind for span in find_personal_data(docs).first().spans] == ["secret"]
+    assert find_personal_data(docs, fit_span_model(docs, context_characters=40)).first().spans == []
+
+
 def test_redaction_replaces_spans_and_nothing_else(spark, model):
     cases = {
         "😀 a@b.co\nand 10.0.0.1.": "😀 [EMAIL]\nand [IP].",
