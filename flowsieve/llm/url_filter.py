@@ -2,47 +2,48 @@
 
 A list is a log of changes with the columns `list_name`, `verdict` (block or allow), `pattern`,
 `action` (add or remove) and `dated`. A pattern is a host, which covers its subdomains, optionally
-followed by a path, which covers everything below it. The changes become validity intervals, and an
-as-of join finds the entries that were active at each capture's `fetched_at`.
+followed by a path, which covers everything below it. With a query it covers that very path where
+the query begins with the same parameters. Both sides are normalised as `urls` describes. The
+changes become validity intervals, and an as-of join finds the entries active at each capture's
+`fetched_at`.
 
-The most specific active entry decides: the longest host, then the longest path, then allow before
+The most specific active entry decides: the longest host, then the most steps, then allow before
 block, then the first list by name. A capture without a host or a fetch time, or without an active
-entry, is not blocked. Changes with a null or unknown field are ignored, repeated ones count once,
-and a removal beats an addition at the same instant. Every capture keeps its row and its columns,
-except those named like the added ones, which are replaced. Either table may be empty.
+entry, is not blocked. Changes with a null or unknown field, or with a host longer than DNS allows,
+are ignored; repeated ones count once, and a removal beats an addition at the same instant. URLs and
+patterns may be of any length, since only their digests are joined. Every capture keeps its row and
+its columns, except those named like the added ones, which are replaced. Either table may be empty.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import column, packed
+from flowsieve.functions.columns import column, named, packed
 from flowsieve.llm.as_of import as_of_join
 from flowsieve.llm.expressions import bind, indices, record
 from flowsieve.llm.steps import lasting
-from flowsieve.operators.joins import balanced_join
+from flowsieve.llm.urls import host_of, steps_of
+from flowsieve.operators.joins import balanced_join, salted_join
 
-_URL = (
-    r"\A\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/\\?#]*@)?"
-    r"(\[[^\]/]*\]|[^/\\?#:\s]*)[^/\\?#]*([^?#\s]*)"
-)
+# The longest name in the domain name system.
+_HOST_CHARACTERS = 253
 _DECISION = ["list_name", "verdict", "pattern", "valid_from", "valid_to"]
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """When each entry was listed: from `valid_from` until just before `valid_to`, if that is set.
 
-    Patterns are normalised like URLs. Adding a listed entry, or removing one that is not listed,
-    changes nothing, so the intervals of an entry never overlap.
+    The normalised `pattern` has a `site` and `depth` steps below it. Adding a listed entry, or
+    removing one that is not listed, changes nothing, so the intervals of an entry never overlap.
     """
-    pattern = F.col("pattern")
-    entry = record(
-        list_name=F.col("list_name"),
-        verdict=F.col("verdict"),
-        pattern=F.concat_ws("/", F.concat_ws(".", _labels(pattern)), _segments(pattern)),
-    )
-    usable = (
+    site, steps = F.col("site"), F.col("steps")
+    place = named(pattern=_spelled(site, steps), site=site, depth=F.size(steps))
+    entry = F.struct("list_name", "verdict", *place)
+    usable = lasting(
         changes.dropna(subset=["list_name", "pattern", "dated"])
-        .where(F.col("verdict").isin("block", "allow") & (F.size(_labels(pattern)) > 0))
+        .withColumns({"site": host_of(F.col("pattern")), "steps": steps_of(F.col("pattern"))})
+        .where(F.col("verdict").isin("block", "allow"))
+        .where(F.length(site).between(1, _HOST_CHARACTERS))
         .select(entry.alias("entry"), (-F.unix_micros(_instant("dated"))).alias("ago"), "action")
         .distinct()
     )
@@ -64,81 +65,80 @@ def judge_captures(
 
     `captures` has an id, a `url` and `fetched_at`.
     """
-    intervals = lasting(validity_intervals(changes))
-    capture = record(id=column(id_column), url=F.col("url"), at=_instant("fetched_at"))
-    pattern = F.col("pattern")
-    precedence = F.struct(
-        -F.size(_labels(pattern)), -F.size(_segments(pattern)), "verdict", "list_name"
+    intervals = lasting(validity_intervals(changes).withColumn("key", _digest(F.col("pattern"))))
+    url = F.col("url")
+    capture = record(url=_digest(url), at=_instant("fetched_at")).alias("capture")
+    visits = lasting(
+        captures.select(capture, url)
+        .where("capture.at IS NOT NULL")
+        .distinct()
+        .select("capture", *named(host=host_of(url), steps=steps_of(url)))
     )
-    decisions = (
-        _active_entries(captures.select(capture.alias("capture")).distinct(), intervals)
+    by = F.struct("breadth", "verdict", "list_name", "key", "valid_from", "valid_to")
+    decisions = lasting(
+        _active_entries(visits, intervals)
         .groupBy("capture")
-        .agg(F.count("*").alias("n_active"), F.min_by(F.struct(*_DECISION), precedence).alias("by"))
+        .agg(F.count("*").alias("n_active"), F.min(by).alias("by"))
+        .select("capture", "n_active", "by.*")
     )
+    patterns = intervals.select("key", "pattern").distinct()
+    decisions = balanced_join(decisions, patterns, "key", ["capture"])
+
     own = captures.drop("host", "blocked", "n_active", *_DECISION).columns
-    return (
-        captures.select(packed(own).alias("row"), capture.alias("capture"))
-        .join(decisions, "capture", "left")
-        .select(
-            "row.*",
-            F.nullif(F.concat_ws(".", _labels(F.col("capture.url"))), F.lit("")).alias("host"),
-            F.col("by.verdict").eqNullSafe("block").alias("blocked"),
-            F.zeroifnull("n_active").alias("n_active"),
-            "by.*",
-        )
+    rows = captures.select(*named(row=packed(own), id=column(id_column), url=url), capture)
+    return salted_join(rows, decisions, "capture", ["id"], "left").select(
+        "row.*",
+        F.nullif(host_of(url), F.lit("")).alias("host"),
+        F.col("verdict").eqNullSafe("block").alias("blocked"),
+        F.zeroifnull("n_active").alias("n_active"),
+        *_DECISION,
     )
 
 
-def _active_entries(captures: DataFrame, intervals: DataFrame) -> DataFrame:
+def _active_entries(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     """A row for each `capture` and each entry that covered its URL when it was fetched."""
-    pattern, entry = F.col("pattern"), F.struct("list_name", "verdict", "pattern").alias("entry")
-    most_labels, most_segments = intervals.agg(
-        *(F.zeroifnull(F.max(F.size(parts(pattern)))) for parts in (_labels, _segments))
-    ).first()
-    covering = _covering_patterns(F.col("capture.url"), most_labels, most_segments)
-    lookups = captures.where("capture.at IS NOT NULL").withColumn("pattern", F.explode(covering))
-    entries = intervals.select("list_name", "verdict", "pattern").distinct()
-    probes = balanced_join(lookups, entries, "pattern", ["capture"])
+    entry = F.struct("list_name", "verdict", "key").alias("entry")
+    entries = intervals.select("list_name", "verdict", "key").distinct()
+    probes = balanced_join(_lookups(visits, intervals), entries, "key", ["capture"])
     return (
         as_of_join(
-            probes.select(entry, F.col("capture.at").alias("at"), "capture"),
+            probes.select(entry, F.col("capture.at").alias("at"), "capture", "breadth"),
             intervals.select(entry, F.col("valid_from").alias("at"), "valid_to"),
             "entry",
             "at",
         )
         .where("latest IS NOT NULL AND (latest.valid_to IS NULL OR at < latest.valid_to)")
-        .selectExpr("capture", "entry.*", "latest.at AS valid_from", "latest.valid_to")
+        .selectExpr("capture", "breadth", "entry.*", "latest.at AS valid_from", "latest.valid_to")
     )
 
 
-def _covering_patterns(url: Column, most_labels: int, most_segments: int) -> Column:
-    """Each suffix of the host with each prefix of the path, as deep as any entry goes."""
+def _lookups(visits: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The `key` of each pattern that covers a URL, but only at the depths listed for its site."""
+    site, steps = F.col("site"), F.col("steps")
 
-    def patterns(parts: Column) -> Column:
-        labels, segments = parts["labels"], parts["segments"]
+    def suffixes(labels: Column) -> Column:
+        lengths = indices(1, F.least(F.size(labels), F.lit(_HOST_CHARACTERS // 2 + 1)) + 1)
+        return F.transform(lengths, lambda n: F.concat_ws(".", F.slice(labels, -n, n)))
 
-        def below(n_labels: Column) -> Column:
-            host = F.concat_ws(".", F.slice(labels, -n_labels, n_labels))
-            depths = indices(0, F.least(F.size(segments), F.lit(most_segments)) + 1)
-            return F.transform(depths, lambda n: F.concat_ws("/", host, F.slice(segments, 1, n)))
+    def lookup(depth: Column) -> Column:
+        breadth = record(site=-F.length(site), depth=-depth)
+        return record(key=_digest(_spelled(site, F.slice(steps, 1, depth))), breadth=breadth)
 
-        lengths = indices(1, F.least(F.size(labels), F.lit(most_labels)) + 1)
-        return F.flatten(F.transform(lengths, below))
+    sites = F.explode(bind(F.split("host", r"\."), suffixes)).alias("site")
+    on_sites = visits.select("capture", "steps", sites).where(F.length(site) <= _HOST_CHARACTERS)
+    depths = intervals.groupBy("site").agg(F.collect_set("depth").alias("depths"))
+    reached = F.filter("depths", lambda depth: depth <= F.size(steps))
+    listed = salted_join(on_sites, depths, "site", ["capture"])
+    return listed.select("capture", F.inline(F.transform(reached, lookup)))
 
-    return bind(record(labels=_labels(url), segments=_segments(url)), patterns)
 
-
-def _instant(name: str) -> Column:
-    return F.col(name).cast("timestamp")
+def _spelled(site: Column, steps: Column) -> Column:
+    return F.concat_ws("", site, steps)
 
 
-def _labels(url: Column) -> Column:
-    """The lower-cased parts of the host, without scheme, user, port or a wildcard."""
-    host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _URL, 1))
-    return F.array_remove(F.array_remove(F.split(host, r"\."), ""), "*")
+def _digest(text: Column) -> Column:
+    return F.unhex(F.left(F.sha2(text, 256), F.lit(32)))
 
 
-def _segments(url: Column) -> Column:
-    """The parts of the path, whose case matters, without query or fragment."""
-    path = F.regexp_extract(F.coalesce(url, F.lit("")), _URL, 2)
-    return F.array_remove(F.split(path, r"[/\\]"), "")
+def _instant(name: str) -> Column:
+    return F.col(name).cast("timestamp")

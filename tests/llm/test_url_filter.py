@@ -1,5 +1,6 @@
 """All hosts and lists in these tests are made up."""
 
+import posixpath
 import random
 import re
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsieve.llm.url_filter import judge_captures, validity_intervals
+from flowsieve.llm.urls import steps_of
 from flowsieve.sources.tables import small_table
 from tests.llm.corpus import in_order
 from tests.support import physical_plan
@@ -89,6 +91,47 @@ def test_odd_captures(spark):
     assert in_order(found) == in_order(expected)
 
 
+def test_spellings_of_one_address_meet_the_same_entries(spark):
+    patterns = ["q.test/watch?v=1", "a.test/bad", "bücher.test", "xn--caf-dma.test/é/x%2Fy"]
+    cases = {
+        "q.test/watch?v=1": "q.test/watch?v=1",
+        "q.test/watch/?v=%31&t=30#end": "q.test/watch?v=1",
+        "q.test/watch?v=2": None,
+        "q.test/watch?v=10": None,
+        "q.test/watch": None,
+        "q.test/watch%3Fv=1": None,
+        "a.test/%62ad/x": "a.test/bad",
+        "a.test/ok/../bad/x": "a.test/bad",
+        "a.test/../a/./b/%2e%2E/../bad": "a.test/bad",
+        "%61.test/bad/100%/%ff": "a.test/bad",
+        "a.test/bad/../ok": None,
+        "a.test/bad%2Fx": None,
+        "www.xn--bcher-kva.test": "xn--bcher-kva.test",
+        "BÜCHER。test/x": "xn--bcher-kva.test",
+        "café.test/%c3%a9/x%2fy": "xn--caf-dma.test/é/x%2Fy",
+        "café.test/é/x/y": None,
+    }
+    log = changes(spark, [("ads", "block", pattern, "add", 1) for pattern in patterns])
+    judged = judge_captures(captures(spark, [(1, url, 5) for url in cases]), log)
+    assert dict(judged.select("url", "pattern").collect()) == cases
+
+
+def test_dot_segments_resolve_as_in_a_file_path(spark):
+    rng = random.Random(0)
+    paths = ["/" + "/".join(rng.choices(["a", "b", ".", ".."], k=n)) for n in range(200)]
+    urls = small_table(spark, zip(paths), "path string")
+    found = urls.select("path", F.concat_ws("", steps_of(F.concat(F.lit("a.test"), "path"))))
+    assert dict(found.collect()) == {path: posixpath.normpath(path).rstrip("/") for path in paths}
+
+
+def test_a_very_deep_entry_matches_without_spelling_out_every_prefix(spark):
+    deep = "trap.test" + "/again" * 20_000
+    log = changes(spark, [("traps", "block", entry, "add", 1) for entry in (deep, "a." * 9_000)])
+    rows = [(1, f"{deep}/more", 5), (2, f"{deep}st", 5), (3, "a." * 20_000 + deep, 5)]
+    judged = judge_captures(captures(spark, rows), log)
+    assert dict(judged.select("page_id", "blocked").collect()) == {1: True, 2: False, 3: True}
+
+
 def test_empty_tables(spark):
     log = changes(spark, [("ads", "block", "bad.test", "add", 5)])
     assert judge_captures(captures(spark, []), log).collect() == []
