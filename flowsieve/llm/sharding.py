@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import digest, packed
+from flowsieve.functions.columns import digest, named, packed
 from flowsieve.llm.expressions import bind, quotient, record
+from flowsieve.llm.steps import lasting
 from flowsieve.sources.folders import VersionedFolder
 
 IDENTITY = ("doc_id", "text")
@@ -76,23 +77,20 @@ class Permutation:
 def number_documents(docs: DataFrame, identity: Sequence[str] = IDENTITY) -> DataFrame:
     """Add `row_number`, gapless from 0 in the order of a hash of `identity`, with one shuffle.
 
-    Leading hash bits cut that order into one even bucket per shuffle partition, whatever the
-    sources, ids and copies. A scan counts them, and only those counts are broadcast.
+    That order is cut into even blocks, which even a flood of identical rows can span. The blocks
+    are stored, and only their sizes are broadcast.
     """
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.shiftright((F.shiftright("draw", 32) + (1 << 31)) * tasks, 32).cast("int")
-    row, draw = packed(docs.drop("row_number").columns), digest(identity)
-    rows = docs.select(row.alias("row"), draw.alias("draw")).withColumn("bucket", bucket)
-
-    before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
-    offsets = rows.groupBy("bucket").count().select("bucket", before.alias("before"))
-    in_bucket = Window.partitionBy("bucket").orderBy("draw", *(F.col("row")[c] for c in identity))
-    return (
-        rows.repartitionById(tasks, "bucket")
-        .withColumn("place", F.row_number().over(in_bucket))
-        .join(F.broadcast(offsets), "bucket")
-        .select("row.*", (F.col("before") + F.col("place") - 1).alias("row_number"))
-    )
+    draw = record(first=digest(identity), second=F.xxhash64(F.lit("again"), packed(identity)))
+    row, serial = packed(docs.drop("row_number").columns), F.monotonically_increasing_id()
+    rows = docs.select(*named(row=row, draw=draw, serial=serial))
+    ordered = rows.repartitionByRange("draw", "serial").sortWithinPartitions("draw")
+    # Block borders come from a sample, so both readers below must see one stored outcome of it.
+    blocks = lasting(ordered.select("row", *named(block=F.spark_partition_id(), serial=serial)))
+
+    sizes = blocks.groupBy("block").agg(*named(size=F.count("*"), first=F.min("serial")))
+    shift = F.sum("size").over(Window.orderBy("block")) - F.col("size") - F.col("first")
+    shifted = blocks.join(F.broadcast(sizes.select("block", shift.alias("shift"))), "block")
+    return shifted.selectExpr("row.*", "serial + shift AS row_number")
 
 
 def assign_shards(
@@ -105,12 +103,10 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")
-    position = Permutation(docs.count(), seed).forward(F.col("row_number"))
-    slot = F.col("slot")
-    return (
-        number_documents(docs, identity)
-        .withColumn("slot", position)
-        .withColumns({"shard": (slot % shards).cast("int"), "slot": quotient(slot, shards)})
+    numbered, slot = number_documents(docs, identity), F.col("slot")
+    position = Permutation(numbered.count(), seed).forward(F.col("row_number"))
+    return numbered.withColumn("slot", position).withColumns(
+        {"shard": (slot % shards).cast("int"), "slot": quotient(slot, shards)}
     )
 
 

@@ -3,6 +3,7 @@ import re
 import zlib
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from flowsieve.llm import queries
+from flowsieve.llm import queries, sharding
 from flowsieve.llm.sharding import Permutation, assign_shards, write_shards
 from tests.llm.corpus import documents, in_order, odd_rows, stored_rows
 from tests.support import physical_plan
@@ -87,8 +88,9 @@ def test_numbers_and_slots_equal_those_worked_out_row_by_row(spark):
     assert in_order(found) == in_order(placed_by_hand(rows, 5, seed=3))
 
 
-def test_rows_without_ids_spread_over_the_tasks(spark):
-    sharded = assign_shards(documents(spark, [(None, str(n)) for n in range(900)]), 4)
+def test_rows_without_ids_and_identical_rows_spread_over_the_tasks(spark):
+    sharded = assign_shards(documents(spark, [(None, str(max(n, 600))) for n in range(900)]), 4)
+    assert_even_and_gapless(sharded.collect(), 4)
     by_task = sharded.select("slot", F.spark_partition_id().alias("task")).collect()
     assert max(Counter(row.task for row in by_task).values()) < 400
 
@@ -105,10 +107,12 @@ def test_empty_table(spark):
     assert assign_shards(documents(spark, []), 4).collect() == []
 
 
-def test_sample_documents(spark, sample_dir):
+def test_sample_documents(spark, sample_dir, monkeypatch):
+    numbering = Mock(wraps=sharding.number_documents)
+    monkeypatch.setattr(sharding, "number_documents", numbering)
     assigned = queries.shard_assignments(spark, sample_dir)
     assert not re.search("Python|Arrow", physical_plan(assigned))
-    assert "text#" not in physical_plan(assigned).split("Exchange")[0]
+    assert "text" not in numbering.call_args.args[0].columns
     rows = assigned.collect()
     assert_even_and_gapless(rows, 16)
     encoded = [(doc_id, text.encode()) for doc_id, text in stored_rows(sample_dir)]
