@@ -31,7 +31,6 @@ _OPTIONS = {
     "sequence-length": {"required": True, "type": int},
     "end-id": {"required": True, "type": int, "help": "the token that ends documents, and pads"},
     "shards": {"required": True, "type": int},
-    "id-column": {},
     "seed": {"type": int},
     "window": {"type": int, "help": "the fewest consecutive words that count as shared"},
     "shingle-words": {"type": int},
@@ -64,7 +63,7 @@ def _classify(docs: DataFrame, labels: DataFrame, **options: str | int) -> DataF
 
 _COMMANDS: dict[str, tuple[Callable, str]] = {
     "filter": (drop_low_quality, "sample-rows"),
-    "urls": (judge_captures, "changes id-column"),
+    "urls": (judge_captures, "changes"),
     "licenses": (scan_licenses, ""),
     "deduplicate": (_deduplicate, "shingle-words threshold"),
     "cut-repeats": (remove_repeated_spans, "window"),

@@ -18,7 +18,7 @@ its columns, except those named like the added ones, which are replaced. Either
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import column, named, packed
+from flowsieve.functions.columns import named, packed
 from flowsieve.llm.as_of import as_of_join
 from flowsieve.llm.expressions import bind, indices, record
 from flowsieve.llm.steps import lasting
@@ -58,12 +58,10 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     )
 
 
-def judge_captures(
-    captures: DataFrame, changes: DataFrame, id_column: str = "page_id"
-) -> DataFrame:
+def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """Add `host`, `blocked`, `n_active` (the active entries) and the deciding entry's interval.
 
-    `captures` has an id, a `url` and `fetched_at`.
+    `captures` needs only a `url` and `fetched_at`.
     """
     intervals = lasting(validity_intervals(changes).withColumn("key", _digest(F.col("pattern"))))
     url = F.col("url")
@@ -85,8 +83,9 @@ def judge_captures(
     decisions = balanced_join(decisions, patterns, "key", ["capture"])
 
     own = captures.drop("host", "blocked", "n_active", *_DECISION).columns
-    rows = captures.select(*named(row=packed(own), id=column(id_column), url=url), capture)
-    return salted_join(rows, decisions, "capture", ["id"], "left").select(
+    serial = F.monotonically_increasing_id()
+    rows = captures.select(*named(row=packed(own), serial=serial, url=url), capture)
+    return salted_join(rows, decisions, "capture", ["serial"], "left").select(
         "row.*",
         F.nullif(host_of(url), F.lit("")).alias("host"),
         F.col("verdict").eqNullSafe("block").alias("blocked"),
