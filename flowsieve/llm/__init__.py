@@ -1,5 +1,5 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-They take documents with the columns `doc_id` (an integer) and `text`. The rest of the library does
-not depend on this package.
+Most take documents with the columns `doc_id` and `text`. The rest of the library does not depend on
+this package.
 """
