@@ -4,8 +4,9 @@ Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folde
 works on all that the stage before it kept. All but the last return the columns of the documents.
 
 Null, empty and short texts go in the first stage, and all but one of repeated rows in the second.
-Run alone, each stage treats such rows as its operator describes. Very long texts are processed
-whole, other columns pass through whatever their names, and an empty table gives an empty result.
+Rows are told apart by id and text together, so those with a null or a shared id are each judged on
+their own. Run alone, each stage treats such rows as its operator describes. Very long texts are
+processed whole, other columns pass through whatever their names, and no rows give no rows.
 """
 
 from contextlib import ExitStack
