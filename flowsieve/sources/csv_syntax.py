@@ -30,6 +30,7 @@ RECORD = "struct<reason: string, column_name: string, line: string, fields: arra
 _REASONS = [None, "quote", "width", "type"]
 _SOUND, _BAD_QUOTE, _BAD_WIDTH, _BAD_TYPE = range(len(_REASONS))
 _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
+_SHORT_RUN = 3
 _MAY_TOUCH_QUOTES = np.isin(np.arange(256), [_QUOTE, _COMMA, _CR, _LF])
 
 
@@ -62,7 +63,12 @@ class Stretch:
 
     def last_odd_line_reached(self, kinds: bytes) -> tuple[bool, bool]:
         """Whether reading arrives there from the top, and whether from after the first odd line."""
-        sound = self._judge(kinds)[0][self.odd[:-1]] == _SOUND
+        # Only the run of sound records just before it matters, and that is nearly always short.
+        for first in dict.fromkeys([self.odd[-_SHORT_RUN:][0], self.odd[0]]):
+            rest = Stretch(self.data[self.starts[first] :].tobytes())
+            sound = rest._judge(kinds)[0][rest.odd[:-1]] == _SOUND
+            if not sound.all():
+                break
         return not _taken(False, sound)[-1], not _taken(True, sound)[-1]
 
     def records(self, parity: int, width: int | None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
