@@ -7,6 +7,7 @@ to. The shingles of a template are common and come last, and so make no candidat
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import named
-from flowsieve.llm.batches import Words, bounded
+from flowsieve.llm.batches import Words, bounded, run_starts
 from flowsieve.llm.minhash import Similarity, hashed_sets
 from flowsieve.llm.steps import Steps
 from flowsieve.operators.joins import salted_join
+from flowsieve.session import send_with_tasks
+
+send_with_tasks(__name__)
+
+_POSTINGS = "bucket long, holders array<struct<node: long, size: long>>"
 
 
 def rare_shingle_buckets(texts: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
@@ -26,25 +32,17 @@ def rare_shingle_buckets(texts: DataFrame, similarity: Similarity, steps: Steps)
     Any two similar texts share a bucket in which at least one is early, which means that enough of
     its shingles are left for a partner as large as itself.
     """
-
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            sets = hashed_sets(Words.of(batch["text"], lower=True), similarity.shingle_words)
-            shingles = pa.array([members.view(np.int64) for members in sets], pa.list_(pa.int64()))
-            yield pa.record_batch({"node": batch["node"], "shingles": shingles})
-
     above, below = similarity.fraction.as_integer_ratio()
     with Steps() as own:
-        sets = texts.select("node", "text").mapInArrow(shingled, "node long, shingles array<long>")
-        held = own.store(sets, "shingles").select(
-            "node", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket")
-        )
-        counts = held.groupBy("bucket").count().where("count > 1")
+        invert = partial(_postings, width=similarity.shingle_words)
+        postings = own.store(texts.select("node", "text").mapInArrow(invert, _POSTINGS), "postings")
+        counts = postings.groupBy("bucket").agg(F.sum(F.size("holders")).alias("count"))
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
         # Similar sets of sizes m and n share at least (m + n) * t / (1 + t) members.
         reach = f"remaining * {above + below}L DIV {above} - size AS reach"
         prefixes = own.store(
-            salted_join(held, counts, "bucket", ["node"])
+            salted_join(postings, counts.where("count > 1"), "bucket", ["holders"])
+            .select("bucket", "count", F.inline("holders"))
             .withColumn("remaining", F.row_number().over(commonest_first))
             .where(f"remaining * {below}L >= size * {above}L")
             .selectExpr("node", "bucket", "size", reach),
@@ -59,3 +57,16 @@ def rare_shingle_buckets(texts: DataFrame, similarity: Similarity, steps: Steps)
             .selectExpr("node", "bucket", "reach >= size AS early"),
             "rare-shingles",
         )
+
+
+def _postings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Each shingle of a batch once, with its holders, so that a template's rows collapse early."""
+    for batch in bounded(batches):
+        sets = list(hashed_sets(Words.of(batch["text"], lower=True), width))
+        sizes, shingles = [len(members) for members in sets], np.concatenate(sets).view(np.int64)
+        order = np.argsort(shingles)
+        starts = run_starts(shingles[order])
+        texts = pa.StructArray.from_arrays([batch["node"], sizes], ["node", "size"])
+        holders = texts.take(np.repeat(np.arange(len(sets)), sizes)[order])
+        listed = pa.ListArray.from_arrays(np.append(starts, len(order)), holders)
+        yield pa.record_batch({"bucket": shingles[order[starts]], "holders": listed})
