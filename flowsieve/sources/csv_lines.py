@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from flowsieve.functions.file_text import split_lines
 from flowsieve.session import send_with_tasks, use_all_cores
-from flowsieve.sources.file_blocks import CHUNK_BYTES, Block, DamagedFile, open_blocks
+from flowsieve.sources.file_blocks import CHUNK_BYTES, Block, DamagedFile, as_utf8, open_blocks
 from flowsieve.sources.raw_folder import RawFolder
 
 send_with_tasks(__name__)
@@ -44,7 +44,8 @@ def content_lines(files: DataFrame) -> DataFrame:
 def read_lines(folder: RawFolder) -> DataFrame:
     """The same for the folder's files, keyed by `file_name`. No text is shuffled or stored.
 
-    A file that does not decompress to its end has only a line 1, which is null.
+    Bytes that are not UTF-8 read as U+FFFD. A file that does not decompress to its end has only a
+    line 1, which is null.
     """
     lines = read_blocks(folder.blocks(), _lines, "header binary", "line binary")
     return lines.withColumns({name: F.col(name).cast("string") for name in ("header", "line")})
@@ -100,7 +101,8 @@ def _lines(block: Block) -> Iterator[Part]:
         except DamagedFile:
             yield b"", [1], [None]
             return
-    header, done = block.header(), 0
-    for lines in map(bytes.splitlines, block.texts()):
+    header, done = as_utf8(block.header()), 0
+    for text in block.texts():
+        lines = as_utf8(text).splitlines()
         yield header, np.arange(done + 1, done + len(lines) + 1), lines
         done += len(lines)

@@ -32,7 +32,7 @@ from flowsieve.session import send_with_tasks
 from flowsieve.sources.csv_lines import Part, read_blocks
 from flowsieve.sources.csv_rows import NULL_TOKENS
 from flowsieve.sources.csv_syntax import NUMBER, RECORD, TEXT, WHOLE, Stretch
-from flowsieve.sources.file_blocks import BYTE_ORDER_MARK, Block, DamagedFile, count_lines
+from flowsieve.sources.file_blocks import BYTE_ORDER_MARK, Block, DamagedFile, as_utf8, count_lines
 from flowsieve.sources.raw_folder import RawFolder, examine
 from flowsieve.sources.record_borders import SUMMARY, Summary, borders, summarize
 
@@ -190,8 +190,7 @@ def _records(declared: Mapping[str, int], block: Block) -> Iterator[Part]:
         yield header.names, [header.n_lines], [{"reason": reason, "line": header.broken_line}]
         lines_before += header.n_lines
     for before, text in zip(lines_before, body.content(np.diff(bytes_before).tolist())):
-        valid = text if text.isascii() else text.decode(errors="replace").encode()
-        lines, records = Stretch(valid).read(header.names, header.kinds)
+        lines, records = Stretch(as_utf8(text)).read(header.names, header.kinds)
         yield header.names, before + lines + 1, records
 
 

@@ -31,18 +31,21 @@ _REASONS = [None, "quote", "width", "type"]
 _SOUND, _BAD_QUOTE, _BAD_WIDTH, _BAD_TYPE = range(len(_REASONS))
 _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 _SHORT_RUN = 3
-_MAY_TOUCH_QUOTES = np.isin(np.arange(256), [_QUOTE, _COMMA, _CR, _LF])
+_IS_MARK = np.isin(np.arange(256), [_QUOTE, _COMMA, _CR, _LF])
 
 
 class Stretch:
     """Whole lines of text. Line n is `data[starts[n]:ends[n]]`; `odd` lists the odd lines."""
 
     def __init__(self, text: bytes) -> None:
-        self.data = np.frombuffer(b"\n" + text.removesuffix(b"\n") + b"\n", dtype=np.uint8)
-        breaks = np.flatnonzero((self.data == _LF) | (self.data == _CR))
+        padded = b"".join([b"\n", text, b"" if text.endswith(b"\n") else b"\n"])
+        self.data = np.frombuffer(padded, dtype=np.uint8)
+        marks = np.flatnonzero(np.frombuffer(padded.translate(_IS_MARK), dtype=bool))
+        is_quote, is_comma = self.data[marks] == [[_QUOTE], [_COMMA]]
+        self._quotes, self._commas = marks[is_quote], marks[is_comma]
+        breaks = marks[~(is_quote | is_comma)]
         ends_crlf = (self.data[breaks] == _LF) & (self.data[breaks - 1] == _CR)
         self.starts, self.ends = breaks[~np.roll(ends_crlf, -1)] + 1, breaks[~ends_crlf][1:]
-        self._quotes = np.flatnonzero(self.data == _QUOTE)
         self._quotes_before = np.searchsorted(self._quotes, self.starts)
         self.odd = np.flatnonzero(np.diff(self._quotes_before) % 2)
 
@@ -79,11 +82,11 @@ class Stretch:
         """
         borders = np.flatnonzero(self._quotes_before % 2 == parity)
         opens = np.arange(len(self._quotes)) % 2 == parity
-        strays = self._quotes[~_MAY_TOUCH_QUOTES[self.data[self._quotes + np.where(opens, -1, 1)]]]
+        # On its outer side a quote must touch a comma, a line end or its double.
+        strays = self._quotes[~_IS_MARK[self.data[self._quotes + np.where(opens, -1, 1)]]]
         well_quoted = np.diff(np.searchsorted(strays, self.starts[borders])) == 0
 
-        commas = np.flatnonzero(self.data == _COMMA)
-        commas = commas[np.searchsorted(self._quotes, commas) % 2 == parity]
+        commas = self._commas[np.searchsorted(self._quotes, self._commas) % 2 == parity]
         commas_before = np.searchsorted(commas, self.starts[borders])
         widths = np.diff(commas_before) + 1
         width = width or widths.max(initial=1)

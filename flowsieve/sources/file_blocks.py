@@ -159,6 +159,15 @@ def count_valid_lines(texts: Iterable[bytes]) -> int:
     return n_lines
 
 
+def as_utf8(text: bytes) -> bytes:
+    """The text with U+FFFD in place of any bytes that are not UTF-8."""
+    try:
+        pa.scalar(text).cast(pa.string())
+    except pa.ArrowInvalid:
+        return text.decode(errors="replace").encode()
+    return text
+
+
 def whole_lines(chunks: Iterable[bytes], opens_file: bool) -> Iterator[bytes]:
     """The chunks cut anew at line ends, without the mark if they are the first of their file."""
     mark, held = BYTE_ORDER_MARK if opens_file else b"", []

@@ -107,6 +107,7 @@ def test_loading_sets_damaged_files_aside_whole(spark, raw, tmp_path, monkeypatc
     loaded = load_csv(spark, str(raw), f"{tmp_path}/out", schema)
     counts = loaded.rows.groupBy("file_name").count()
     assert rows_of(counts) == [("good.csv", ROWS), ("latin.csv", ROWS)]
+    assert rows_of(loaded.rows, "attack_cat")[-1] == ("Normal\N{REPLACEMENT CHARACTER}",)
     assert rows_of(loaded.quarantine) == [(n, 1, "unreadable", None, None) for n in sorted(DAMAGED)]
 
 
