@@ -41,7 +41,7 @@ TERMS = _WORD_BUCKETS + _KINDS**2 + 3 * _MAGNITUDES
 
 _PHRASE_WORDS = 3
 _TERM_SCALE, _DIRECTION_SCALE = 255, 1 << 16
-_SUMMED_BYTES_PER_TASK = 256 << 20
+_SUMMED_BYTES_PER_TASK = 32 << 20
 
 
 @dataclass(frozen=True)
