@@ -91,3 +91,44 @@ SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.do
     min(origin) AS component_id, doc_id = min(origin) AS kept
 FROM reached GROUP BY doc_id
 """
+
+_ASSIGNED = """
+assigned_{n} AS MATERIALIZED (
+    SELECT parts.*, entry,
+        list_sum([(p[1] - p[2]) * (p[1] - p[2]) FOR p IN list_zip(point, centre)]) AS error
+    FROM parts JOIN entries_{n} USING (part)
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY error, entry) = 1
+)"""
+_RECENTRED = """,
+entries_{following} AS MATERIALIZED (
+    SELECT part, entry, coalesce(mean, centre) AS centre FROM entries_{n} LEFT JOIN (
+        SELECT part, entry, list(mean ORDER BY place) AS mean FROM (
+            SELECT part, entry, place, floor(sum(x) / count(*))::BIGINT AS mean
+            FROM (SELECT *, generate_subscripts(point, 1) AS place, unnest(point) AS x
+                FROM assigned_{n})
+            GROUP BY ALL
+        ) GROUP BY ALL
+    ) USING (part, entry)
+),"""
+
+VECTOR_CODES = f"""
+WITH parts AS (
+    SELECT vec_id, label, part, len(embedding) // 4 AS width,
+        [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding[part * width + 1:(part + 1) * width]]
+            AS point
+    FROM embeddings, range(4) AS numbers(part)
+    WHERE list_bool_and([isfinite(x) IS TRUE FOR x IN embedding])
+),
+entries_0 AS (
+    SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS entry, point AS centre
+    FROM parts QUALIFY entry < 256
+),
+{"".join((_ASSIGNED + _RECENTRED).format(n=n, following=n + 1) for n in range(4))}
+{_ASSIGNED.format(n=4)}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+    sum(a.error)::BIGINT AS error,
+    sum(sum(a.error)) OVER (PARTITION BY label)::BIGINT AS label_error,
+    (SELECT sha256(string_agg(array_to_string(centre, ','), ',' ORDER BY part, entry))
+        FROM entries_4) AS codebooks_sha256
+FROM assigned_4 a GROUP BY vec_id, label
+"""

@@ -172,10 +172,10 @@ def _first_codebooks(
 def _recentred(books: Codebooks, dtype: type, rows: DataFrame) -> Codebooks:
     """Move each entry that has any parts to the floor of their mean."""
     parts, n_entries, width = books.entries.shape
-    shape = (parts, n_entries * (width + 1))
+    shape = (parts * n_entries, width + 1)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((parts * n_entries, width + 1), dtype=np.int64)
+        totals = np.zeros(shape, dtype=np.int64)
         for batch in batches:
             points = unpacked(batch["point"], dtype, parts * width).reshape(-1, width)
             codes = unpacked(batch["code"], np.uint8, parts) + np.arange(parts) * n_entries
@@ -183,7 +183,7 @@ def _recentred(books: Codebooks, dtype: type, rows: DataFrame) -> Codebooks:
             used, starts, counts = np.unique(codes.ravel()[order], True, return_counts=True)
             totals[used, :-1] += np.add.reduceat(points[order], starts, dtype=np.int64)
             totals[used, -1] += counts
-        yield matrix_rows(totals.reshape(shape))
+        yield matrix_rows(totals)
 
     totals = sum_matrices(rows.select("point", "code"), add_up, shape)
     sums, counts = np.split(totals.reshape(parts, n_entries, width + 1), [width], axis=2)

@@ -28,12 +28,25 @@ def test_commands_chain_from_documents_to_sequences(spark, tmp_path):
     assert {len(row.ids) for row in sequences} == {4 * 64}
 
 
+def test_commands_score_documents_and_build_the_trie(spark, sample_dir, tmp_path):
+    def run(command, table, *options):
+        source = f"{sample_dir}/{table}.parquet"
+        result = main([command, source, f"{tmp_path}/{command}", *options], spark)
+        return spark.read.parquet(source), spark.read.parquet(result)
+
+    docs, scores = run("classify", "documents", "--labels", f"{sample_dir}/labels.parquet")
+    assert scores.where("score BETWEEN 0 AND 1").count() == docs.count()
+    turns, trie = run("trie", "conversations")
+    assert trie.where("depth > 0").groupBy().sum("n_convs").first()[0] == turns.count()
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
         (queries.repeated_span_removal, queries_sql.REPEATED_SPAN_REMOVAL),
         (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION),
         (queries.near_duplicate_groups, queries_sql.NEAR_DUPLICATE_GROUPS),
+        (queries.vector_codes, queries_sql.VECTOR_CODES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
