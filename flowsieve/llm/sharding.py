@@ -5,8 +5,8 @@ gives its shard and its slot there. The permutation is a formula that also runs
 row in any slot can be computed, and another seed gives another epoch's order.
 
 Every row gets a slot, whatever its text, also if its id is null, repeated or not an integer. Rows
-that are equal in both id and text are interchangeable. An empty table gives an empty result.
-Columns named like the added ones are replaced, and all others are kept.
+that are equal in both id and text are ordered by a hash of their other columns. An empty table
+gives an empty result. Columns named like the added ones are replaced, and all others are kept.
 """
 
 import math
@@ -80,9 +80,11 @@ def number_documents(docs: DataFrame, identity: Sequence[str] = IDENTITY) -> Dat
     That order is cut into even blocks, which even a flood of identical rows can span. The blocks
     are stored, and only their sizes are broadcast.
     """
-    draw = record(first=digest(identity), second=F.xxhash64(F.lit("again"), packed(identity)))
     row, serial = packed(docs.drop("row_number").columns), F.monotonically_increasing_id()
-    rows = docs.select(*named(row=row, draw=draw, serial=serial))
+    draw = record(identity=digest(identity), tie=F.xxhash64(row.cast("string")))
+    # Sorted first, rows get the same serial numbers when a lost task is run again.
+    rows = docs.select(*named(row=row, draw=draw)).sortWithinPartitions("draw")
+    rows = rows.withColumn("serial", serial)
     ordered = rows.repartitionByRange("draw", "serial").sortWithinPartitions("draw")
     # Block borders come from a sample, so both readers below must see one stored outcome of it.
     blocks = lasting(ordered.select("row", *named(block=F.spark_partition_id(), serial=serial)))

@@ -82,10 +82,9 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     patterns = intervals.select("key", "pattern").distinct()
     decisions = balanced_join(decisions, patterns, "key", ["capture"])
 
-    own = captures.drop("host", "blocked", "n_active", *_DECISION).columns
-    serial = F.monotonically_increasing_id()
-    rows = captures.select(*named(row=packed(own), serial=serial, url=url), capture)
-    return salted_join(rows, decisions, "capture", ["serial"], "left").select(
+    own = packed(captures.drop("host", "blocked", "n_active", *_DECISION).columns)
+    rows = captures.select(*named(row=own, spread=F.xxhash64(own.cast("string")), url=url), capture)
+    return salted_join(rows, decisions, "capture", ["spread"], "left").select(
         "row.*",
         F.nullif(host_of(url), F.lit("")).alias("host"),
         F.col("verdict").eqNullSafe("block").alias("blocked"),
