@@ -30,7 +30,7 @@ from flowsieve.llm.components import connected_components
 from flowsieve.llm.minhash import SKETCH, Similarity, link_nodes, sketch, surviving_nodes
 from flowsieve.llm.prefix_filter import rare_shingle_buckets
 from flowsieve.llm.steps import Steps, lasting
-from flowsieve.operators.joins import balanced_join, salted_join
+from flowsieve.operators.joins import fits_broadcast, salted_join, wide_key_join
 from flowsieve.operators.running import running_totals
 
 BLOCK_BYTES = 4 << 20
@@ -67,11 +67,8 @@ def drop_near_duplicates(
         .where("NOT kept OR count > 1")
         .selectExpr("identity", "kept AS keep_one")
     )
-    rows = docs.select(
-        *named(identity=_identity(), serial=F.monotonically_increasing_id()),
-        packed(docs.columns).alias("row"),
-    )
-    marked = balanced_join(rows, surplus, "identity", ["serial"], "left")
+    rows = docs.select(*named(identity=_identity(), row=packed(docs.columns)))
+    marked = _join_by_identity(rows, surplus, "left")
     kept = marked.where("keep_one IS NULL").select("row")
     if not surplus.where("keep_one").isEmpty():
         firsts = marked.where("keep_one").groupBy("identity").agg(F.min_by("row", "serial"))
@@ -83,6 +80,14 @@ def _identity() -> Column:
     return F.concat_ws(":", F.xxhash64("text"), F.col("doc_id").cast("string"))
 
 
+def _join_by_identity(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """The rows, with a `serial` number, stay where they are if the table measures small."""
+    rows = rows.withColumn("serial", F.monotonically_increasing_id())
+    if fits_broadcast(table):
+        return wide_key_join(rows, F.broadcast(table), "identity", how)
+    return salted_join(rows, table, "identity", ["serial"], how)
+
+
 def _grouped(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     texts = docs.select("doc_id", _identity().alias("identity"), "text")
     sketched = StructType([*texts.drop("text").schema, *StructType.fromDDL(SKETCH)])
@@ -153,9 +158,8 @@ def _with_texts(members: DataFrame, nodes: DataFrame, texts: DataFrame, steps: S
     """Each node that shares a bucket, with its first `leader`, its sketch and its text."""
     led = members.groupBy("node").agg(F.min("leader").alias("leader"))
     wanted = steps.store(led.join(nodes.select("node", "rank.identity"), "node"), "wanted")
-    texts = texts.withColumn("serial", F.monotonically_increasing_id())
     return steps.store(
-        balanced_join(texts, wanted, "identity", ["serial"])
+        _join_by_identity(texts, wanted, "inner")
         .select("node", "leader", "text")
         .dropDuplicates(["node"])
         .join(nodes.select("node", "n_bytes", "bands", "signature"), "node"),
