@@ -29,7 +29,7 @@ from flowsieve.functions.columns import named, packed
 from flowsieve.llm.components import connected_components
 from flowsieve.llm.minhash import SKETCH, Similarity, link_nodes, sketch, surviving_nodes
 from flowsieve.llm.prefix_filter import rare_shingle_buckets
-from flowsieve.llm.steps import Steps, lasting
+from flowsieve.llm.steps import Steps, lasting_table
 from flowsieve.operators.joins import fits_broadcast, salted_join, wide_key_join
 from flowsieve.operators.running import running_totals
 
@@ -60,12 +60,13 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """One row, with all its columns, of each group. Of repeated rows, too, only one stays."""
-    surplus = lasting(
+    surplus = lasting_table(
         _grouped(docs, similarity, block_bytes)
         .groupBy("identity", "kept")
         .count()
         .where("NOT kept OR count > 1")
-        .selectExpr("identity", "kept AS keep_one")
+        .selectExpr("identity", "kept AS keep_one"),
+        "surplus",
     )
     rows = docs.select(*named(identity=_identity(), row=packed(docs.columns)))
     marked = _join_by_identity(rows, surplus, "left")
@@ -111,13 +112,14 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataF
         classes = salted_join(classes, firsts, "component", ["node"]).select("content", "first")
         rows = sketches.select(rank, "node", "n_shingles", "content")
         first = F.coalesce("first", "rank")
-        return lasting(
+        return lasting_table(
             salted_join(rows, classes, "content", ["node"], "left").select(
                 "rank.doc_id",
                 "n_shingles",
                 *named(component_id=first["doc_id"], kept=first == F.col("rank")),
                 "rank.identity",
-            )
+            ),
+            "groups",
         )
 
 
@@ -141,7 +143,7 @@ def _connect(
     components = connected_components(links, steps)
 
     labelled = _labelled(blocks.select("node", "n_bytes", "block"), components)
-    members = members.selectExpr("node", "bucket", "true AS early")
+    members = members.selectExpr("node", "bucket", "0L AS size", "0L AS reach")
     unsettled = steps.store(_open_members(members, labelled), "open-buckets")
     if not (crowds := unsettled.where("crowded")).isEmpty():
         crowded = candidates.join(crowds.select("node").distinct(), "node", "left_semi")
@@ -210,17 +212,21 @@ def _seats_with_leaders(blocks: DataFrame) -> DataFrame:
 
 
 def _open_members(members: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The labelled members of the buckets that may still hide a link."""
+    """The labelled members of the buckets that may still hide a link, if any size is in reach."""
     is_open = (F.min("component") < F.max("component")) & (F.min("block") < F.max("block"))
+    found = named(crowded=F.count("*") > _CROWD, smallest=F.min("size"), farthest=F.max("reach"))
     buckets = (
         members.join(labelled, "node")
         .groupBy("bucket")
-        .agg(*named(leader=F.min("component"), is_open=is_open, crowded=F.count("*") > _CROWD))
-        .where("is_open")
-        .drop("is_open")
+        .agg(*named(leader=F.min("component"), is_open=is_open), *found)
+        .where("is_open AND farthest >= smallest")
+    )
+    return (
+        salted_join(members, buckets, "bucket", ["node"])
+        .where("reach >= smallest AND farthest >= size")
+        .selectExpr("node", "bucket", "leader", "crowded", "reach >= size AS early")
+        .join(labelled.drop("block"), "node")
     )
-    within = salted_join(members, buckets, "bucket", ["node"])
-    return within.join(labelled.drop("block"), "node")
 
 
 def _seats_across_blocks(members: DataFrame, blocks: DataFrame, steps: Steps) -> DataFrame:

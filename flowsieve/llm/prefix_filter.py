@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named
 from flowsieve.llm.batches import Words, bounded, run_starts
 from flowsieve.llm.minhash import Similarity, hashed_sets
 from flowsieve.llm.steps import Steps
@@ -27,10 +26,10 @@ _POSTINGS = "bucket long, holders array<struct<node: long, size: long>>"
 
 
 def rare_shingle_buckets(texts: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
-    """Rows of `node`, `bucket` and `early`, for `texts` with `node` and `text`.
+    """Rows of `node`, `bucket`, `size` and `reach`, for `texts` with `node` and `text`.
 
-    Any two similar texts share a bucket in which at least one is early, which means that enough of
-    its shingles are left for a partner as large as itself.
+    Any two similar texts share a bucket in which the size of each is within the other's reach. At
+    least one of them is therefore *early* there: its reach is no less than its own size.
     """
     above, below = similarity.fraction.as_integer_ratio()
     with Steps() as own:
@@ -40,7 +39,7 @@ def rare_shingle_buckets(texts: DataFrame, similarity: Similarity, steps: Steps)
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
         # Similar sets of sizes m and n share at least (m + n) * t / (1 + t) members.
         reach = f"remaining * {above + below}L DIV {above} - size AS reach"
-        prefixes = own.store(
+        return steps.store(
             salted_join(postings, counts.where("count > 1"), "bucket", ["holders"])
             .select("bucket", "count", F.inline("holders"))
             .withColumn("remaining", F.row_number().over(commonest_first))
@@ -48,15 +47,6 @@ def rare_shingle_buckets(texts: DataFrame, similarity: Similarity, steps: Steps)
             .selectExpr("node", "bucket", "size", reach),
             "prefixes",
         )
-        extremes = prefixes.groupBy("bucket").agg(
-            *named(smallest=F.min("size"), farthest=F.max("reach"))
-        )
-        return steps.store(
-            salted_join(prefixes, extremes.where("farthest >= smallest"), "bucket", ["node"])
-            .where("reach >= smallest AND farthest >= size")
-            .selectExpr("node", "bucket", "reach >= size AS early"),
-            "rare-shingles",
-        )
 
 
 def _postings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

@@ -109,7 +109,7 @@ def test_similar_texts_share_a_rare_shingle_that_is_early_in_one_of_them(spark):
     with Steps() as steps:
         for row in rare_shingle_buckets(texts, Similarity(1), steps).collect():
             found[row.node].add(row.bucket)
-            early[row.node].update([row.bucket] * row.early)
+            early[row.node].update([row.bucket] * (row.reach >= row.size))
     for (m, a), (n, b) in itertools.combinations(enumerate(sets), 2):
         if 5 * len(a & b) >= 4 * len(a | b):
             assert early[m] & found[n] or early[n] & found[m]
