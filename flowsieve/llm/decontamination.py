@@ -31,6 +31,7 @@ from flowsieve.llm.batches import (
     window_minima,
 )
 from flowsieve.llm.expressions import bind, record
+from flowsieve.llm.memory import lean_task
 from flowsieve.llm.steps import lasting
 from flowsieve.operators.joins import balanced_join, broadcast_if_small
 from flowsieve.session import send_with_tasks
@@ -190,6 +191,7 @@ def _described(
     )
 
 
+@lean_task
 def _test_fingerprints(
     batches: Iterator[pa.RecordBatch], window: int, gram: int
 ) -> Iterator[pa.RecordBatch]:
@@ -202,6 +204,7 @@ def _test_fingerprints(
             yield _described(batch.select(["item_id"]), words, found[:, own], length)
 
 
+@lean_task
 def _training_fingerprints(
     batches: Iterator[pa.RecordBatch], lengths: list[int], gram: int, screen: Broadcast
 ) -> Iterator[pa.RecordBatch]:

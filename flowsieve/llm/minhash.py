@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from flowsieve.llm.batches import Words, bounded, gram_hashes, offsets_of, run_starts, scramble
+from flowsieve.llm.memory import lean_task
 from flowsieve.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -91,6 +92,7 @@ def hashed_sets(words: Words, width: int) -> Iterator[np.ndarray]:
             yield np.array(whole, dtype=np.uint64)
 
 
+@lean_task
 def sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """Replace each text by the size and a digest (`content`) of its set, bands and a signature.
 

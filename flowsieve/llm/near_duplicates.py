@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from flowsieve.functions.columns import named, packed
 from flowsieve.llm.components import connected_components
+from flowsieve.llm.memory import lean_heap
 from flowsieve.llm.minhash import SKETCH, Similarity, link_nodes, sketch, surviving_nodes
 from flowsieve.llm.prefix_filter import rare_shingle_buckets
 from flowsieve.llm.steps import Steps, lasting_table
@@ -183,7 +184,8 @@ def _links_at(
         return surviving_nodes(meeting, similarity)
 
     def verify(meeting: pa.Table) -> pa.Table:
-        return link_nodes(meeting, similarity)
+        with lean_heap():
+            return link_nodes(meeting, similarity)
 
     signed = seats.join(candidates.select("node", "bands", "signature"), "node")
     survivors = signed.groupBy(*_MEETING).applyInArrow(prune, signed.schema)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.llm.batches import bounded, offsets_of, scramble
 from flowsieve.llm.expressions import bind, quotient, record, whole_text, with_id
+from flowsieve.llm.memory import lean_task
 from flowsieve.llm.steps import lasting
 from flowsieve.llm.tokens import ENCODER_BATCH_BYTES, Encoder, Vocabulary, load_vocabulary
 from flowsieve.operators.running import running_totals
@@ -96,6 +97,7 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
+@lean_task
 def _tokenize(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, n_ids: int, end_id: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
@@ -147,6 +149,7 @@ def _cut(docs: DataFrame, sequence_length: int, id_bytes: int) -> DataFrame:
     return docs.select("doc_id", F.inline_outer(pieces))
 
 
+@lean_task
 def _widen(batches: Iterator[pa.RecordBatch], narrow: np.dtype) -> Iterator[pa.RecordBatch]:
     """Ids are stored and shuffled narrow. Give a whole batch of them their four bytes at once."""
     for batch in batches:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.llm.batches import Words, bounded, run_starts
+from flowsieve.llm.memory import lean_task
 from flowsieve.llm.minhash import Similarity, hashed_sets
 from flowsieve.llm.steps import Steps
 from flowsieve.operators.joins import salted_join
@@ -49,6 +50,7 @@ def rare_shingle_buckets(texts: DataFrame, similarity: Similarity, steps: Steps)
         )
 
 
+@lean_task
 def _postings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Each shingle of a batch once, with its holders, so that a template's rows collapse early."""
     for batch in bounded(batches):
