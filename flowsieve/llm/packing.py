@@ -18,19 +18,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.llm.batches import bounded, offsets_of, scramble
+from flowsieve.llm.batches import BATCH_BYTES, bounded, offsets_of, scramble
 from flowsieve.llm.expressions import bind, quotient, record, whole_text, with_id
 from flowsieve.llm.memory import lean_task
 from flowsieve.llm.steps import lasting
-from flowsieve.llm.tokens import ENCODER_BATCH_BYTES, Encoder, Vocabulary, load_vocabulary
+from flowsieve.llm.tokens import Encoder, Vocabulary, load_vocabulary
 from flowsieve.operators.running import running_totals
-from flowsieve.session import send_with_tasks
+from flowsieve.session import send_with_tasks, setting
 
 send_with_tasks(__name__)
 
 _DIMENSIONS = 4
 _BITS = 15
 _ID = np.dtype("<u4")
+_PIECES_AT_ONCE = 256
+# A batch on its way to Python is held several times over, all of it outside the JVM's heap.
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def pack_documents(
@@ -47,11 +50,12 @@ def pack_documents(
     n_ids = max(vocabulary.tokenizer.get_vocab_size(), end_id + 1)
     tokenize = partial(_tokenize, vocabulary=vocabulary, n_ids=n_ids, end_id=end_id, seed=seed)
     # Texts are tokenized once. The sort moves only keys and counts, and the ids then move once.
-    tokenized = lasting(
-        docs.select("doc_id", whole_text().alias("text"))
-        .mapInArrow(tokenize, with_id(docs, "curve long, doc_tokens long, ids binary"))
-        .withColumn("row", F.monotonically_increasing_id())
-    )
+    with setting(docs.sparkSession, _ARROW_BATCH_BYTES, str(BATCH_BYTES)):
+        tokenized = lasting(
+            docs.select("doc_id", whole_text().alias("text"))
+            .mapInArrow(tokenize, with_id(docs, "curve long, doc_tokens long, ids binary"))
+            .withColumn("row", F.monotonically_increasing_id())
+        )
     sizes = lasting(tokenized.withColumn("ids", F.xxhash64("ids")))
     order = [F.asc(name) for name in ("curve", "doc_id", "ids", "row")]
     places = running_totals(sizes, [], order, ["doc_tokens"]).select(
@@ -111,7 +115,7 @@ def _tokenize(
         tokens, counts = np.unique(ids, return_counts=True)
         return np.sqrt(counts / len(ids)) @ signs.take(tokens, axis=0)
 
-    for batch in bounded(batches, ENCODER_BATCH_BYTES):
+    for batch in bounded(batches):
         encoded = encoder.encode(batch["text"])
         ends = encoded.offsets.to_numpy()[1:]
         ids = np.insert(encoded.values.to_numpy().astype(narrow), ends, end_id)
@@ -151,8 +155,9 @@ def _cut(docs: DataFrame, sequence_length: int, id_bytes: int) -> DataFrame:
 
 @lean_task
 def _widen(batches: Iterator[pa.RecordBatch], narrow: np.dtype) -> Iterator[pa.RecordBatch]:
-    """Ids are stored and shuffled narrow. Give a whole batch of them their four bytes at once."""
-    for batch in batches:
+    """Ids are stored and shuffled narrow. Give those of many pieces their four bytes at once."""
+    step = _PIECES_AT_ONCE
+    for batch in (whole.slice(at, step) for whole in batches for at in range(0, len(whole), step)):
         ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), narrow).astype(_ID)
         offsets = (offsets_of(batch["length"].to_numpy()) * _ID.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
