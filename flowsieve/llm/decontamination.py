@@ -31,7 +31,7 @@ from flowsieve.llm.batches import (
     window_minima,
 )
 from flowsieve.llm.expressions import bind, record
-from flowsieve.llm.memory import lean_task
+from flowsieve.llm.memory import lean_task, small_batches
 from flowsieve.llm.steps import lasting
 from flowsieve.operators.joins import balanced_join, broadcast_if_small
 from flowsieve.session import send_with_tasks
@@ -70,12 +70,13 @@ def find_contamination(
     )
     per_length = dict(tests.groupBy("length").count().collect())
     screen = docs.sparkSession.sparkContext.broadcast(_screen(tests, sum(per_length.values())))
-    scanned = lasting(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-            partial(_training_fingerprints, lengths=list(per_length), gram=gram, screen=screen),
-            f"row long, doc_id {id_type}, n_words long, {_FINGERPRINT}",
+    with small_batches(docs.sparkSession):
+        scanned = lasting(
+            docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+                partial(_training_fingerprints, lengths=list(per_length), gram=gram, screen=screen),
+                f"row long, doc_id {id_type}, n_words long, {_FINGERPRINT}",
+            )
         )
-    )
 
     is_header = F.col("fingerprint").isNull()
     hits = lasting(_extended_hits(scanned.where(~is_header), tests))

@@ -7,15 +7,26 @@ task ever needed, and that counts against the executor's memory through all late
 import ctypes
 import sys
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import wraps
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-from flowsieve.session import send_with_tasks
+from flowsieve.session import send_with_tasks, setting
 
 send_with_tasks(__name__)
 
+_SENT_BYTES = 3 << 20
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs that run within the block send Python a few megabytes of whole rows at a time.
+
+    A batch is buffered several times on its way, all of it outside the JVM's heap.
+    """
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_SENT_BYTES))
+
 
 @contextmanager
 def lean_heap() -> Iterator[None]:

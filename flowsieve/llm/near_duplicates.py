@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from flowsieve.functions.columns import named, packed
 from flowsieve.llm.components import connected_components
-from flowsieve.llm.memory import lean_heap
+from flowsieve.llm.memory import lean_heap, small_batches
 from flowsieve.llm.minhash import SKETCH, Similarity, link_nodes, sketch, surviving_nodes
 from flowsieve.llm.prefix_filter import rare_shingle_buckets
 from flowsieve.llm.steps import Steps, lasting_table
@@ -97,7 +97,8 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataF
     with Steps() as steps:
         sketches = texts.mapInArrow(partial(sketch, similarity=similarity), sketched)
         sketches = sketches.withColumn("node", F.monotonically_increasing_id())
-        sketches = steps.store(sketches, "sketches")
+        with small_batches(docs.sparkSession):
+            sketches = steps.store(sketches, "sketches")
         nodes = steps.store(
             sketches.where("content IS NOT NULL")
             .groupBy("content")

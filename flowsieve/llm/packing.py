@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.llm.batches import BATCH_BYTES, bounded, offsets_of, scramble
+from flowsieve.llm.batches import bounded, offsets_of, scramble
 from flowsieve.llm.expressions import bind, quotient, record, whole_text, with_id
-from flowsieve.llm.memory import lean_task
+from flowsieve.llm.memory import lean_task, small_batches
 from flowsieve.llm.steps import lasting
-from flowsieve.llm.tokens import Encoder, Vocabulary, load_vocabulary
+from flowsieve.llm.tokens import ENCODER_BATCH_BYTES, Encoder, Vocabulary, load_vocabulary
 from flowsieve.operators.running import running_totals
-from flowsieve.session import send_with_tasks, setting
+from flowsieve.session import send_with_tasks
 
 send_with_tasks(__name__)
 
@@ -32,8 +32,6 @@ _DIMENSIONS = 4
 _BITS = 15
 _ID = np.dtype("<u4")
 _PIECES_AT_ONCE = 256
-# A batch on its way to Python is held several times over, all of it outside the JVM's heap.
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def pack_documents(
@@ -50,7 +48,7 @@ def pack_documents(
     n_ids = max(vocabulary.tokenizer.get_vocab_size(), end_id + 1)
     tokenize = partial(_tokenize, vocabulary=vocabulary, n_ids=n_ids, end_id=end_id, seed=seed)
     # Texts are tokenized once. The sort moves only keys and counts, and the ids then move once.
-    with setting(docs.sparkSession, _ARROW_BATCH_BYTES, str(BATCH_BYTES)):
+    with small_batches(docs.sparkSession):
         tokenized = lasting(
             docs.select("doc_id", whole_text().alias("text"))
             .mapInArrow(tokenize, with_id(docs, "curve long, doc_tokens long, ids binary"))
@@ -115,7 +113,7 @@ def _tokenize(
         tokens, counts = np.unique(ids, return_counts=True)
         return np.sqrt(counts / len(ids)) @ signs.take(tokens, axis=0)
 
-    for batch in bounded(batches):
+    for batch in bounded(batches, ENCODER_BATCH_BYTES):
         encoded = encoder.encode(batch["text"])
         ends = encoded.offsets.to_numpy()[1:]
         ids = np.insert(encoded.values.to_numpy().astype(narrow), ends, end_id)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.llm.batches import Words, bounded, run_starts
-from flowsieve.llm.memory import lean_task
+from flowsieve.llm.memory import lean_task, small_batches
 from flowsieve.llm.minhash import Similarity, hashed_sets
 from flowsieve.llm.steps import Steps
 from flowsieve.operators.joins import salted_join
@@ -33,7 +33,7 @@ def rare_shingle_buckets(texts: DataFrame, similarity: Similarity, steps: Steps)
     least one of them is therefore *early* there: its reach is no less than its own size.
     """
     above, below = similarity.fraction.as_integer_ratio()
-    with Steps() as own:
+    with Steps() as own, small_batches(texts.sparkSession):
         invert = partial(_postings, width=similarity.shingle_words)
         postings = own.store(texts.select("node", "text").mapInArrow(invert, _POSTINGS), "postings")
         counts = postings.groupBy("bucket").agg(F.sum(F.size("holders")).alias("count"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from flowsieve.llm.memory import lean_task
+from flowsieve.llm.memory import lean_task, small_batches
 
 
 def resident_megabytes():
@@ -51,3 +51,15 @@ def test_freed_memory_leaves_the_worker():
 
     [(peak, _)] = hungry()
     assert resident_megabytes() < peak - 100
+
+
+def test_small_batches_bring_every_row_whole(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [pc.sum(pc.binary_length(batch["text"])).as_py()]})
+
+    texts = spark.range(0, 40, 1, 1).selectExpr("repeat('x', 500000 + int(id)) AS text")
+    with small_batches(spark):
+        sizes = [row.size for row in texts.mapInArrow(measure, "size long").collect()]
+    assert sum(sizes) == sum(range(500000, 500040))
+    assert max(sizes) < 4 << 20
