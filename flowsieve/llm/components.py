@@ -24,6 +24,18 @@ def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
     return edges.toDF("node", "component")
 
 
+def merge_components(components: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
+    """The result of `connected_components` after adding `links` between its components.
+
+    A link names components, or nodes that belong to none yet. Only these links go through the
+    passes; the nodes that are settled already move once, however many passes it takes.
+    """
+    merged = connected_components(links, steps)
+    above = merged.toDF("component", "above")
+    moved = salted_join(components, above, "component", ["node"], "left")
+    return merged.union(moved.select("node", F.coalesce("above", "component")))
+
+
 def _downwards(links: DataFrame, a: Column, b: Column) -> DataFrame:
     """Each link once, from its larger `node` `to` the smaller."""
     return links.where(a != b).select(F.greatest(a, b), F.least(a, b)).toDF("node", "to").distinct()

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowsieve.functions.columns import named, packed
-from flowsieve.llm.components import connected_components
+from flowsieve.llm.components import connected_components, merge_components
 from flowsieve.llm.memory import lean_heap, small_batches
 from flowsieve.llm.minhash import SKETCH, Similarity, link_nodes, sketch, surviving_nodes
 from flowsieve.llm.prefix_filter import rare_shingle_buckets
@@ -54,21 +54,24 @@ def group_near_duplicates(
     shorter than a shingle has all its words as its only one. A task holds about twice `block_bytes`
     of text at a time.
     """
-    return _grouped(docs, similarity, block_bytes).drop("identity")
+    with Steps() as steps:
+        groups = _grouped(docs, similarity, block_bytes, steps)
+        return lasting_table(groups.drop("identity"), "groups")
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """One row, with all its columns, of each group. Of repeated rows, too, only one stays."""
-    surplus = lasting_table(
-        _grouped(docs, similarity, block_bytes)
-        .groupBy("identity", "kept")
-        .count()
-        .where("NOT kept OR count > 1")
-        .selectExpr("identity", "kept AS keep_one"),
-        "surplus",
-    )
+    with Steps() as steps:
+        surplus = lasting_table(
+            _grouped(docs, similarity, block_bytes, steps)
+            .groupBy("identity", "kept")
+            .count()
+            .where("NOT kept OR count > 1")
+            .selectExpr("identity", "kept AS keep_one"),
+            "surplus",
+        )
     rows = docs.select(*named(identity=_identity(), row=packed(docs.columns)))
     marked = _join_by_identity(rows, surplus, "left")
     kept = marked.where("keep_one IS NULL").select("row")
@@ -90,39 +93,34 @@ def _join_by_identity(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
     return salted_join(rows, table, "identity", ["serial"], how)
 
 
-def _grouped(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+def _grouped(docs: DataFrame, similarity: Similarity, block_bytes: int, steps: Steps) -> DataFrame:
+    """Each row's group and `identity`, which can be read as long as the `steps` last."""
     texts = docs.select("doc_id", _identity().alias("identity"), "text")
     sketched = StructType([*texts.drop("text").schema, *StructType.fromDDL(SKETCH)])
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "identity").alias("rank")
-    with Steps() as steps:
-        sketches = texts.mapInArrow(partial(sketch, similarity=similarity), sketched)
-        sketches = sketches.withColumn("node", F.monotonically_increasing_id())
-        with small_batches(docs.sparkSession):
-            sketches = steps.store(sketches, "sketches")
-        nodes = steps.store(
-            sketches.where("content IS NOT NULL")
-            .groupBy("content")
-            .agg(F.min(F.struct(rank, "node", "n_bytes", "bands", "signature")).alias("first"))
-            .select("content", "first.*"),
-            "nodes",
-        )
-        components = _connect(nodes, texts.drop("doc_id"), similarity, block_bytes, steps)
-        classes = steps.store(
-            _labelled(nodes.select("node", "content", "rank"), components), "classes"
-        )
-        firsts = classes.groupBy("component").agg(F.min("rank").alias("first"))
-        classes = salted_join(classes, firsts, "component", ["node"]).select("content", "first")
-        rows = sketches.select(rank, "node", "n_shingles", "content")
-        first = F.coalesce("first", "rank")
-        return lasting_table(
-            salted_join(rows, classes, "content", ["node"], "left").select(
-                "rank.doc_id",
-                "n_shingles",
-                *named(component_id=first["doc_id"], kept=first == F.col("rank")),
-                "rank.identity",
-            ),
-            "groups",
-        )
+    sketches = texts.mapInArrow(partial(sketch, similarity=similarity), sketched)
+    sketches = sketches.withColumn("node", F.monotonically_increasing_id())
+    with small_batches(docs.sparkSession):
+        sketches = steps.store(sketches, "sketches")
+    nodes = steps.store(
+        sketches.where("content IS NOT NULL")
+        .groupBy("content")
+        .agg(F.min(F.struct(rank, "node", "n_bytes", "bands", "signature")).alias("first"))
+        .select("content", "first.*"),
+        "nodes",
+    )
+    components = _connect(nodes, texts.drop("doc_id"), similarity, block_bytes, steps)
+    classes = steps.store(_labelled(nodes.select("node", "content", "rank"), components), "classes")
+    firsts = classes.groupBy("component").agg(F.min("rank").alias("first"))
+    classes = salted_join(classes, firsts, "component", ["node"]).select("content", "first")
+    rows = sketches.select(rank, "node", "n_shingles", "content")
+    first = F.coalesce("first", "rank")
+    return salted_join(rows, classes, "content", ["node"], "left").select(
+        "rank.doc_id",
+        "n_shingles",
+        *named(component_id=first["doc_id"], kept=first == F.col("rank")),
+        "rank.identity",
+    )
 
 
 def _connect(
@@ -150,12 +148,15 @@ def _connect(
     if not (crowds := unsettled.where("crowded")).isEmpty():
         crowded = candidates.join(crowds.select("node").distinct(), "node", "left_semi")
         narrowed = _open_members(rare_shingle_buckets(crowded, similarity, steps), labelled)
-        unsettled = steps.store(narrowed.unionByName(unsettled.where("NOT crowded")), "narrowed")
+        unsettled = steps.store(narrowed, "narrowed").unionByName(unsettled.where("NOT crowded"))
     if unsettled.isEmpty():
         return components
-    blocks = steps.store(_cut_into_blocks(unsettled, block_bytes), "blocks")
+    waiting = unsettled.groupBy("node", "component", "n_bytes").agg(
+        *named(leader=F.min("leader"), early=F.bool_or("early"))
+    )
+    blocks = steps.store(_cut_into_blocks(waiting, block_bytes), "blocks")
     links = _links_at(_seats_across_blocks(unsettled, blocks, steps), candidates, similarity, steps)
-    return connected_components(components.union(links), steps)
+    return merge_components(components, links, steps)
 
 
 def _with_texts(members: DataFrame, nodes: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
@@ -194,13 +195,9 @@ def _links_at(
     return seated.groupBy(*_MEETING).applyInArrow(verify, "a long, b long")
 
 
-def _cut_into_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Each node's smallest `leader` and its `block`, by leader, earliness and component."""
-    weighed = (
-        members.groupBy("node", "component", "n_bytes")
-        .agg(F.min("leader").alias("leader"), F.bool_or("early").alias("early"))
-        .withColumn("weight", F.col("n_bytes") + _NODE_BYTES)
-    )
+def _cut_into_blocks(nodes: DataFrame, block_bytes: int) -> DataFrame:
+    """The `block` of each of these distinct nodes, by leader, earliness and component."""
+    weighed = nodes.withColumn("weight", F.col("n_bytes") + _NODE_BYTES)
     order = [F.asc(name) for name in ("leader", "early", "component", "node")]
     block = f"(running_weight - weight) DIV {block_bytes} AS block"
     numbered = running_totals(weighed, [], order, ["weight"])

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from flowsieve.llm import near_duplicates, queries
-from flowsieve.llm.components import connected_components
+from flowsieve.llm.components import connected_components, merge_components
 from flowsieve.llm.minhash import Similarity
 from flowsieve.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from flowsieve.llm.prefix_filter import rare_shingle_buckets
@@ -159,6 +159,19 @@ def test_components_of_a_long_path_a_hub_and_a_random_graph(spark):
     assert sorted(found) == sorted((n, least) for n, least in smallest.items() if n != least)
 
 
+def test_merging_components_equals_connecting_all_links_at_once(spark):
+    rng = random.Random(2)
+    settled = [(n, 40) for n in range(100, 300)] + [(n, n % 60) for n in range(300, 500)]
+    links = [(rng.randrange(80), rng.randrange(80)) for _ in range(40)] + [(40, 3), (3, 40)]
+    smallest = smallest_reachable(range(500), settled + links)
+    components = small_table(spark, settled, "node long, component long")
+    with Steps() as steps:
+        found = merge_components(components, small_table(spark, links, "a long, b long"), steps)
+        assert sorted(found.collect()) == [(n, least) for n, least in smallest.items() if n > least]
+        same = merge_components(components, small_table(spark, [], "a long, b long"), steps)
+        assert sorted(same.collect()) == settled
+
+
 def test_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
