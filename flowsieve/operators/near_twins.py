@@ -9,6 +9,11 @@ few rows on one side is settled by comparing those with the other side. A crowde
 up: its groups are halved, and its rows meet again under the narrower masks. Once groups are single
 columns, all training rows of a bucket are near twins and only the first matters. So none is missed,
 and however alike the rows are, none makes more than a fixed number of keys and comparisons.
+
+Buckets get more crowded as tables grow, so narrowing them must not cost a shuffle each time. Spark
+counts the buckets, leaves behind the rows of those with only one side, and deals the others out to
+tasks, which narrow them in place (`twin_buckets`). Only a bucket too large for a task is narrowed
+by Spark and dealt out again.
 """
 
 import json
@@ -18,12 +23,15 @@ from contextlib import ExitStack
 from functools import reduce
 from itertools import chain, combinations, count, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from flowsieve.functions.columns import column, named, packed, quoted
 from flowsieve.operators.joins import salted_join
 from flowsieve.operators.reshape import stack
+from flowsieve.operators.twin_buckets import closest_pairs
 from flowsieve.roles import ColumnRoles
 from flowsieve.sources.scratch import checkpoint, staged_table
 
@@ -31,6 +39,11 @@ MAX_DISTANCE = 2
 
 # A bucket is settled by comparisons if one of its sides has no more rows than this.
 _FEW_ROWS = 16
+# A task takes whole buckets with about `_PART_ROWS` rows at a time, and none over `_BUCKET_ROWS`.
+_PART_ROWS = 25_000
+_BUCKET_ROWS = 100_000
+# The most 64-bit words in the Bloom filter of buckets, which bounds its broadcast.
+_SCREEN_WORDS = 1 << 20
 
 
 def near_twins(
@@ -52,12 +65,9 @@ def near_twins(
         def store(df: DataFrame) -> DataFrame:
             return held.enter_context(staged_table(df, "near-twins"))
 
-        firsts = rows.groupBy("src", "pattern").agg(F.min(F.struct("id", "label")).alias("first"))
-        # A pattern goes by its first row; the serial number keeps apart those that share an id.
-        row = F.col("first").withField("serial", F.monotonically_increasing_id())
-        patterns = store(firsts.select("src", "pattern", row.alias("row")))
-        pairs = reduce(DataFrame.union, _candidates(patterns, names, max_distance, store))
-        closest = checkpoint(_closest(store(pairs.distinct()), patterns, names, max_distance))
+        stored = store(rows.select("src", "pattern", F.struct("id", "label").alias("row")))
+        pairs = reduce(DataFrame.union, _candidates(stored, names, max_distance, store))
+        closest = checkpoint(_closest(pairs, names, max_distance))
     return salted_join(rows.where("src = 'test'"), closest, "pattern", ["id"], "left").select(
         F.col("id").alias(roles.row_id),
         F.col("label").alias(roles.target),
@@ -90,35 +100,35 @@ def mask_levels(n_columns: int, max_distance: int) -> Iterator[tuple[int, list[l
 
 
 def _candidates(
-    patterns: DataFrame,
+    rows: DataFrame,
     names: Sequence[str],
     max_distance: int,
     store: Callable[[DataFrame], DataFrame],
 ) -> Iterator[DataFrame]:
-    """Pairs of a hold-out `row` and an `other` from train, which include each one's closest."""
-    waiting = patterns.withColumns({"mask": F.lit(0), "key": F.lit(0).cast("long")})
+    """A few training rows (`other`, `theirs`) per hold-out `pattern`, which include its closest."""
+    waiting = rows.withColumn("mask", F.lit(0))
     is_test = F.col("src") == "test"
-    for n_groups, narrower in mask_levels(len(names), max_distance):
-        keys = store(_bucket_keys(waiting, names, n_groups, narrower))
-        if n_groups == len(names):
-            firsts = keys.where(~is_test).groupBy("bucket").agg(F.min("row").alias("other"))
-            yield salted_join(keys.where(is_test), firsts, "bucket", ["row"]).select("row", "other")
+    levels = list(mask_levels(len(names), max_distance))
+    for level, (n_groups, narrower) in enumerate(levels):
+        keys = _bucket_keys(waiting, names, n_groups, narrower)
+        sizes = keys.groupBy("bucket").agg(*named(size=F.count("*"), n_test=F.count_if(is_test)))
+        shared = store(sizes.where("n_test > 0 AND n_test < size").drop("n_test"))
+        n_keys, largest = shared.agg(F.zeroifnull(F.sum("size")), F.max("size")).first()
+        large = shared.where(F.col("size") > _BUCKET_ROWS)
+        small = _screened(keys, shared).join(F.broadcast(large), "bucket", "left_anti")
+        yield _settled(small, n_keys // _PART_ROWS + 1, levels[level:], max_distance)
+        if not n_keys or largest <= _BUCKET_ROWS:
             return
 
-        n_test, n_train = F.count_if(is_test), F.count_if(~is_test)
-        fewer_side = F.when(n_test < n_train, "test").otherwise("train")
-        sizes = keys.groupBy("bucket").agg(*named(fewer=F.least(n_test, n_train), side=fewer_side))
-        keys = store(salted_join(keys, sizes.where("fewer > 0"), "bucket", ["row"]))
-
-        settled = keys.where(F.col("fewer") <= _FEW_ROWS)
-        few = settled.where("src = side").selectExpr("bucket", "row AS other")
-        yield salted_join(settled.where("src != side"), few, "bucket", ["row"]).selectExpr(
-            "if(src = 'test', row, other) AS row", "if(src = 'test', other, row) AS other"
-        )
-        crowded = keys.where(F.col("fewer") > _FEW_ROWS).select("row", "mask", "bucket.key")
-        if crowded.isEmpty():
-            return
-        waiting = crowded.join(patterns, "row")
+        crowded = keys.join(F.broadcast(large), "bucket", "left_semi")
+        if n_groups < len(names):
+            copies = crowded.groupBy("src", "pattern", "mask")
+            waiting = store(copies.agg(F.min("row").alias("row")))
+        else:
+            first = F.min(F.struct(*named(other=F.col("row"), theirs=F.col("pattern"))))
+            firsts = crowded.where(~is_test).groupBy("bucket").agg(first.alias("first"))
+            met = crowded.where(is_test).join(F.broadcast(store(firsts)), "bucket")
+            yield met.select("pattern", "first.*")
 
 
 def _bucket_keys(
@@ -133,30 +143,47 @@ def _bucket_keys(
     return (
         rows.withColumn("hashes", F.expr(f"CAST(array({by_group}) AS array<bigint>)"))
         .withColumn("whole", F.expr("aggregate(hashes, 0L, (done, hash) -> done ^ hash)"))
-        .select("src", "row", "key", "hashes", "whole", F.inline(masks))
-        # The key under the wider mask stays part of the bucket, so that no two collide in practice.
-        .selectExpr("src", "row", "mask", f"struct(key AS within, {unmasked} AS key) AS bucket")
+        .select("src", "row", "pattern", "hashes", "whole", F.inline(masks))
+        .selectExpr("src", "row", "pattern", "mask", f"{unmasked} AS bucket")
     )
 
 
-def _closest(
-    pairs: DataFrame, patterns: DataFrame, names: Sequence[str], max_distance: int
-) -> DataFrame:
+def _screened(keys: DataFrame, shared: DataFrame) -> DataFrame:
+    """All `keys` whose bucket is `shared` and some others, by a Bloom filter and so without moving.
+
+    A fuller filter lets more of the others through, which costs time but changes no result.
+    """
+    word = F.pmod("bucket", F.lit(_SCREEN_WORDS))
+    bit = "shiftleft(1L, CAST(shiftright(bucket, {}) & 63 AS int))".format
+    bits = F.expr(" | ".join(map(bit, (40, 46, 52))))
+    screen = shared.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    passes = [word == F.col("word"), F.col("bits").bitwiseAND(bits) == bits]
+    return keys.join(F.broadcast(screen), passes, "left_semi")
+
+
+def _settled(keys: DataFrame, n_parts: int, levels: Sequence, max_distance: int) -> DataFrame:
+    """Deal whole buckets out into parts, and find each hold-out pattern's best twin in a part."""
+    pair = keys.selectExpr("pattern", "row AS other", "pattern AS theirs").schema
+    arrow_pair, few_rows = to_arrow_schema(pair), _FEW_ROWS
+
+    def settle(part: pa.Table) -> pa.Table:
+        return closest_pairs(part, levels, max_distance, few_rows).cast(arrow_pair)
+
+    parts = keys.withColumn("part", F.pmod("bucket", F.lit(n_parts))).drop("bucket")
+    return parts.groupBy("part").applyInArrow(settle, pair)
+
+
+def _closest(pairs: DataFrame, names: Sequence[str], max_distance: int) -> DataFrame:
     """Compare the pairs by value, and give each hold-out `pattern` its best `twin`."""
 
     def name_if_differing(name: str) -> Column:
         return F.when(~F.col("pattern")[name].eqNullSafe(F.col("theirs")[name]), name)
 
-    theirs = patterns.where("src = 'train'").selectExpr("row AS other", "pattern AS theirs")
-    ours = patterns.where("src = 'test'").select("row", "pattern")
-    both = salted_join(salted_join(pairs, theirs, "other", ["row"]), ours, "row", ["other"])
     differing = F.array_compact(F.array(*map(name_if_differing, names)).cast("array<string>"))
     twin = F.struct(F.size("differing").alias("distance"), "other", "differing")
     return (
-        both.withColumn("differing", differing)
-        .groupBy("row")
+        pairs.withColumn("differing", differing)
+        .groupBy("pattern")
         .agg(F.min(twin).alias("twin"))
         .where(F.col("twin.distance") <= max_distance)
-        .join(ours, "row")
-        .drop("row")
     )

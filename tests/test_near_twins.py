@@ -1,12 +1,18 @@
 import random
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from decimal import Decimal
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from flowsieve.operators import near_twins as search
+from flowsieve.operators import twin_buckets
 from flowsieve.operators.near_twins import mask_levels, near_twins
 from flowsieve.queries import leakage
 from flowsieve.roles import ColumnRoles
+from flowsieve.sources.scratch import staged_table
 from flowsieve.sources.tables import small_table
 from tests.support import flow, rows_of, write_tables
 
@@ -69,6 +75,79 @@ def test_a_flood_that_varies_in_few_columns_is_never_paired_up(spark, monkeypatc
     assert compared == [1499]
 
 
+def test_crowded_buckets_store_no_more_per_row_than_sparse_ones(spark, monkeypatch):
+    stored = []
+
+    @contextmanager
+    def counting(df, purpose):
+        with staged_table(df, purpose) as rows:
+            stored.append(rows.count())
+            yield rows
+
+    monkeypatch.setattr(search, "staged_table", counting)
+    chance = random.Random(0)
+    for n_rows in (120, 1200):
+        stored.clear()
+        rows = [(n, n % 2, *chance.choices(range(3), k=8)) for n in range(n_rows)]
+        train, holdout = rows[: n_rows // 2], rows[n_rows // 2 :]
+        found = near_twins(table(spark, train), table(spark, holdout), ROLES)
+        assert rows_of(found) == sorted(by_all_pairs(train, holdout, 2))
+        assert sum(stored) < 1.5 * n_rows
+
+
+def test_buckets_too_large_for_a_task_and_a_full_screen_lose_no_twin(spark, monkeypatch):
+    for name, value in {"_BUCKET_ROWS": 12, "_PART_ROWS": 200, "_SCREEN_WORDS": 2}.items():
+        monkeypatch.setattr(search, name, value)
+    chance = random.Random(4)
+    ids = chance.sample(range(-500, 500), 500)
+    rows = [(n, n % 2, *chance.choices([0, 1, None, n], [8, 2, 1, 3], k=8)) for n in ids]
+    train = rows[:300] + [(n, 1, *rows[0][2:]) for n in range(-540, -500)]
+    holdout = rows[280:] + [(n, 0, *rows[0][2:]) for n in range(500, 540)]
+    found = near_twins(table(spark, train), table(spark, holdout), ROLES)
+    assert rows_of(found) == sorted(by_all_pairs(train, holdout, 2))
+
+
+def test_a_task_compares_each_row_of_a_flood_a_few_times(monkeypatch):
+    compared, pairs = [], twin_buckets._pairs
+
+    def counting(*arguments):
+        found = pairs(*arguments)
+        compared.append(len(found[0]))
+        return found
+
+    monkeypatch.setattr(twin_buckets, "_pairs", counting)
+    rows = {
+        "src": ["train"] * 3000 + ["test"] * 3000,
+        "row": [{"id": n, "label": 0} for n in range(6000)],
+        "pattern": [dict(zip(NAMES, (n, 0, 0, n, 0, 0, 0, 0))) for n in range(6000)],
+        "mask": [0] * 6000,
+    }
+    found = twin_buckets.closest_pairs(pa.table(rows), list(mask_levels(8, 2)), 2, 16)
+    assert found["other"].to_pylist() == [{"id": 0, "label": 0}] * 3000
+    assert sum(compared) == 3000
+
+
+def test_values_of_any_type_compare_as_in_spark_and_a_null_id_comes_first(spark):
+    schema = "n string, y int, x double, at timestamp, price decimal(5, 2), ports array<int>"
+    noon, night = (datetime(2024, 1, 1, hour, tzinfo=UTC) for hour in (12, 23))
+    train = [
+        ("b", 0, -0.0, noon, Decimal("1.50"), [1, 2]),
+        ("a", 1, float("nan"), night, None, None),
+        (None, 0, float("nan"), night, None, []),
+    ]
+    holdout = [
+        ("p", 0, 0.0, noon, Decimal("1.50"), [2, 1]),
+        ("q", 1, float("nan"), night, None, [3]),
+        ("r", 1, None, noon, None, None),
+    ]
+    train, holdout = (small_table(spark, rows, schema) for rows in (train, holdout))
+    assert rows_of(near_twins(train, holdout, ROLES, 1)) == [
+        ("p", 0, "b", 0, 1, ["ports"]),
+        ("q", 1, None, 0, 1, ["ports"]),
+        ("r", 1, None, None, None, None),
+    ]
+
+
 def test_audit_sees_through_leak_columns_and_spelling_but_skips_removed_twins(spark, tmp_path):
     train = [
         flow(1, sbytes=5),
