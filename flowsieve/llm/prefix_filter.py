@@ -4,6 +4,9 @@ Put every text's shingles in one order, rarest first. Two texts can share no mor
 either has left from the first that they have in common. So a text needs to be looked up only under
 its first few, its prefix, and each of those limits the size of a partner that it could be similar
 to. The shingles of a template are common and come last, and so make no candidates.
+
+They make no row per text either. A batch of texts lists each shingle once, gets back how common it
+is in the whole corpus, and picks the prefixes from those lists.
 """
 
 from collections.abc import Iterator
@@ -11,11 +14,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.batches import Words, bounded, run_starts
-from flowsieve.llm.memory import lean_task, small_batches
+from flowsieve.llm.memory import lean_heap, lean_task, small_batches
 from flowsieve.llm.minhash import Similarity, hashed_sets
 from flowsieve.llm.steps import Steps
 from flowsieve.operators.joins import salted_join
@@ -23,7 +27,8 @@ from flowsieve.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-_POSTINGS = "bucket long, holders array<struct<node: long, size: long>>"
+_POSTINGS = "batch long, bucket long, holders array<struct<node: long, size: long>>"
+_PREFIXES = "node long, bucket long, size long, reach long"
 
 
 def rare_shingle_buckets(texts: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
@@ -32,27 +37,22 @@ def rare_shingle_buckets(texts: DataFrame, similarity: Similarity, steps: Steps)
     Any two similar texts share a bucket in which the size of each is within the other's reach. At
     least one of them is therefore *early* there: its reach is no less than its own size.
     """
-    above, below = similarity.fraction.as_integer_ratio()
+
+    def pick(postings: pa.Table) -> pa.Table:
+        with lean_heap():
+            return _prefixes(postings, similarity)
+
     with Steps() as own, small_batches(texts.sparkSession):
         invert = partial(_postings, width=similarity.shingle_words)
         postings = own.store(texts.select("node", "text").mapInArrow(invert, _POSTINGS), "postings")
         counts = postings.groupBy("bucket").agg(F.sum(F.size("holders")).alias("count"))
-        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-        # Similar sets of sizes m and n share at least (m + n) * t / (1 + t) members.
-        reach = f"remaining * {above + below}L DIV {above} - size AS reach"
-        return steps.store(
-            salted_join(postings, counts.where("count > 1"), "bucket", ["holders"])
-            .select("bucket", "count", F.inline("holders"))
-            .withColumn("remaining", F.row_number().over(commonest_first))
-            .where(f"remaining * {below}L >= size * {above}L")
-            .selectExpr("node", "bucket", "size", reach),
-            "prefixes",
-        )
+        shared = salted_join(postings, counts.where("count > 1"), "bucket", ["batch"])
+        return steps.store(shared.groupBy("batch").applyInArrow(pick, _PREFIXES), "prefixes")
 
 
 @lean_task
 def _postings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Each shingle of a batch once, with its holders, so that a template's rows collapse early."""
+    """Each shingle of a batch once, with its holders. A batch goes by its first node."""
     for batch in bounded(batches):
         sets = list(hashed_sets(Words.of(batch["text"], lower=True), width))
         sizes, shingles = [len(members) for members in sets], np.concatenate(sets).view(np.int64)
@@ -61,4 +61,21 @@ def _postings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         texts = pa.StructArray.from_arrays([batch["node"], sizes], ["node", "size"])
         holders = texts.take(np.repeat(np.arange(len(sets)), sizes)[order])
         listed = pa.ListArray.from_arrays(np.append(starts, len(order)), holders)
-        yield pa.record_batch({"bucket": shingles[order[starts]], "holders": listed})
+        name = pa.repeat(batch["node"][0], len(starts))
+        yield pa.record_batch({"batch": name, "bucket": shingles[order[starts]], "holders": listed})
+
+
+def _prefixes(postings: pa.Table, similarity: Similarity) -> pa.Table:
+    """The prefixes of one batch's texts, from its postings with each shingle's `count`."""
+    above, below = similarity.fraction.as_integer_ratio()
+    commonest_first = postings.sort_by([("count", "descending"), ("bucket", "ascending")])
+    holders = commonest_first["holders"].combine_chunks()
+    buckets = np.repeat(commonest_first["bucket"].to_numpy(), pc.list_value_length(holders))
+    nodes, sizes = (field.to_numpy() for field in holders.flatten().flatten())
+    by_node = np.argsort(nodes, kind="stable")
+    nodes, buckets, sizes = nodes[by_node], buckets[by_node], sizes[by_node]
+    remaining = np.arange(1, len(nodes) + 1) - np.searchsorted(nodes, nodes)
+    # Similar sets of sizes m and n share at least (m + n) * t / (1 + t) members.
+    reach = remaining * (above + below) // above - sizes
+    ranked = pa.table({"node": nodes, "bucket": buckets, "size": sizes, "reach": reach})
+    return ranked.filter(remaining * below >= sizes * above)

@@ -1,6 +1,7 @@
 import itertools
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -22,6 +23,7 @@ from tests.llm.corpus import (
     stored_rows,
     windows,
 )
+from tests.support import physical_plan
 
 
 def smallest_reachable(nodes, links):
@@ -115,6 +117,25 @@ def test_similar_texts_share_a_rare_shingle_that_is_early_in_one_of_them(spark):
             assert early[m] & found[n] or early[n] & found[m]
 
 
+def test_shingles_that_all_texts_share_are_not_expanded_to_a_row_per_text(spark):
+    plans = []
+
+    class Watching(Steps):
+        def store(self, df, purpose):
+            plans.append(physical_plan(df))
+            return super().store(df, purpose)
+
+    template = " ".join(f"w{k}" for k in range(18))
+    rows = [(n, f"{template} pair{n // 2} own{n}") for n in range(200)]
+    texts = small_table(spark, rows, "node long, text string").repartition(5)
+    with Watching() as steps:
+        found = rare_shingle_buckets(texts, Similarity(1), steps).collect()
+    reaches = [(n, 20, reach) for n in range(200) for reach in (16, 18, 20, 22)]
+    assert sorted((row.node, row.size, row.reach) for row in found) == reaches
+    assert Counter(Counter(row.bucket for row in found).values()) == {2: 100, 200: 3}
+    assert plans and not any(re.search("Generate .*holders|Window", plan) for plan in plans)
+
+
 @pytest.mark.parametrize(("own_words", "texts_moved"), [(100, 2), (16, 700)])
 def test_pages_of_one_template_meet_no_other_block(spark, monkeypatch, own_words, texts_moved):
     stored = Counter()
