Shuffle the predictors once in row_fates

Symptom: row_fates shuffled 580 MB to read 0.07 GB of flows, although it returns only ids.
Evidence: All 42 predictors went through every grouping and join; the four train-side exchanges alone wrote 148, 121, 111 and about 110 MB.
Fix: The distinct patterns are shuffled once, to find digests that stand for more than one. The groupings and joins then run on stored rows that hold the digest; rows whose digest clashes keep their values, so matches stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 729 -> 750 s, shuffle 5.75 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.40 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2458 -> 2019 s, shuffle 34.73 -> 15.84 GB, spill 0.00 -> 0.00 GB, read 10.55 -> 8.41 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 700 -> 651 s, shuffle 6.08 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.39 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -25,6 +25,7 @@ from flowsieve.operators.joins import (
     stored_for_joins,
     wide_key_join,
 )
+from flowsieve.operators.short_keys import shorten
 from flowsieve.roles import ColumnRoles
 from flowsieve.session import input_bytes
 
@@ -82,6 +83,12 @@ def without_twins(marked: DataFrame) -> DataFrame:
 
 def row_fates(train: DataFrame, holdout: DataFrame, roles: ColumnRoles) -> DataFrame:
     """Whether each training row is kept, a duplicate or a twin, and which row decides that."""
+    predictors = roles.predictors(train)
+    train, holdout = shorten(
+        train.selectExpr(*map(quoted, [roles.row_id, *roles.record(train)])),
+        holdout.selectExpr(*map(quoted, [roles.row_id, *predictors])),
+        predictors,
+    )
     rows, patterns = _comparable(train, holdout, roles)
     row_id = column(roles.row_id)
     rows = rows.select(row_id, packed(record_key(train, roles)).alias(_RECORD))
