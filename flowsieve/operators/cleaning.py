Shuffle the untouched predictors once in overlap_reconciliation

Symptom: overlap_reconciliation shuffled 458 MB to read 0.07 GB of flows and return four rows.
Evidence: Whole rows were shuffled three times: as raw records (172 MB), as cleaned records (161 MB) and as cleaned patterns (126 MB). Yet no cleaning rule applies to 36 of the 42 predictors.
Fix: Those predictors are compared by value once and replaced by a short key that all four definitions share. The three aggregations carry only that key and the remaining columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 589 -> 664 s, shuffle 4.52 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.34 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2154 -> 2035 s, shuffle 27.33 -> 14.02 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 8.03 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 680 -> 705 s, shuffle 4.73 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.33 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -38,6 +38,12 @@ def clean(df: DataFrame, roles: ColumnRoles) -> DataFrame:
     return nan_to_null(df).withColumns({fix.name: fix.after for fix in _fixes(df, roles)})
 
 
+def untouched_predictors(df: DataFrame, roles: ColumnRoles) -> list[str]:
+    """The predictors that no rule applies to. Cleaning only turns their NaNs into nulls."""
+    fixed = {fix.name for fix in _fixes(df, roles)}
+    return [name for name in roles.predictors(df) if name not in fixed]
+
+
 def cleaning_impact(df: DataFrame, roles: ColumnRoles) -> DataFrame:
     """The number and share of cells that each rule changes in each of its columns."""
     fixes = list(_fixes(df, roles))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from flowsieve.defaults import SPLITS
 from flowsieve.functions.columns import as_rows, column, named
 from flowsieve.functions.metrics import CELLS, Confusion, total
-from flowsieve.operators.cleaning import clean, nan_to_null
+from flowsieve.operators.cleaning import clean, nan_to_null, untouched_predictors
 from flowsieve.operators.duplicates import PATTERN, by_record, pack_pattern
 from flowsieve.operators.reshape import stack
+from flowsieve.operators.short_keys import shorten
 from flowsieve.roles import ColumnRoles
 from flowsieve.sources.tables import small_table
 
@@ -34,6 +35,9 @@ def record_overlap(train: DataFrame, test: DataFrame, roles: ColumnRoles) -> Dat
 
 def reconcile_overlap(train: DataFrame, test: DataFrame, roles: ColumnRoles) -> DataFrame:
     """The overlap of two raw tables under each definition, from the audit's to preparation's."""
+    train, test = (nan_to_null(raw.drop(roles.row_id, *roles.ignored)) for raw in (train, test))
+    # Every definition compares these columns alike, so one key serves them all.
+    train, test = shorten(train, test, untouched_predictors(train, roles))
     raw = record_overlap(train, test, roles).select(F.lit("raw_record").alias("definition"), "*")
     of_records = _matches("in_train")
     patterns = (

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from flowsieve import ColumnRoles
 from flowsieve.operators import short_keys
+from flowsieve.operators.overlap import reconcile_overlap
 from flowsieve.operators.twins import row_fates
-from flowsieve.queries import preparation, preparation_sql
+from flowsieve.queries import leakage, leakage_sql, preparation, preparation_sql
 from flowsieve.sources.tables import small_table
 from tests.support import assert_same_table, physical_plan, rows_of, run_sql
 
@@ -24,7 +25,7 @@ def clashing_digests(request, monkeypatch):
     monkeypatch.setattr(short_keys, "MOST_CLASHES", request.param)
 
 
-@pytest.mark.parametrize("query", [preparation.row_fates])
+@pytest.mark.parametrize("query", [preparation.row_fates, leakage.overlap_reconciliation])
 def test_predictors_stay_out_of_joins_and_groups(spark, awkward_dir, no_broadcasts, query):
     plan = physical_plan(query(spark, awkward_dir))
     assert "Exchange" in plan and not re.search(r"\b(dur|sbytes)\b", plan)
@@ -32,7 +33,10 @@ def test_predictors_stay_out_of_joins_and_groups(spark, awkward_dir, no_broadcas
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(preparation.row_fates, preparation_sql.ROW_FATES)],
+    [
+        (preparation.row_fates, preparation_sql.ROW_FATES),
+        (leakage.overlap_reconciliation, leakage_sql.OVERLAP_RECONCILIATION),
+    ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_clashing_digests_change_no_result(spark, awkward_dir, clashing_digests, query, statement):
@@ -76,3 +80,23 @@ def test_fates_across_number_types_and_column_orders(spark, b_type):
     train = small_table(spark, [(1, 5, 7, 0), (2, 7, 5, 0)], "id int, a bigint, b int, label int")
     holdout = small_table(spark, [(9, 7, 5.0)], f"id int, b {b_type}, a double")
     assert rows_of(row_fates(train, holdout, TOY)) == [(1, "overlap", 1, 9), (2, "kept", 2, None)]
+
+
+def test_overlap_of_missing_values_spellings_and_repeated_ids(spark):
+    roles = ColumnRoles(row_id="id", target="label", categorical=("x",))
+    schema = "id int, a double, b double, x string, label int"
+    rows = [
+        (1, None, 1.0, None, 0),
+        (1, float("nan"), 1.0, None, 0),
+        (2, 1.0, None, None, 0),
+        (None, 0.0, 2.0, " TCP", 1),
+        (3, 3.0, 3.0, "udp", None),
+    ]
+    held = [(1, float("nan"), 1.0, None, 0), (1, -0.0, 2.0, "tcp", 1), (2, 3.0, 3.0, "udp", 1)]
+    train, test = small_table(spark, rows, schema), small_table(spark, held, schema)
+    assert rows_of(reconcile_overlap(train, test, roles)) == [
+        ("clean_pattern", 4, 3, 3),
+        ("clean_record", 3, 2, 2),
+        ("dedup_pattern", 3, 3, 3),
+        ("raw_record", 2, 1, 1),
+    ]
